@@ -1,0 +1,44 @@
+"""Keyed tables that a stream updates by rewriting only the shards that a batch touches."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from costward.sources.tables import ParquetTable
+from costward.storage import Storage
+from costward.workspace import materialize, shuffle_partitions
+
+SHARD = "shard"
+
+
+def hash_shard(table: ParquetTable, *keys: Column | str, shards: int | None = None) -> Column:
+    """The shard of ``table`` that holds ``keys``.
+
+    A new table gets ``shards`` shards, or one per shuffle partition of the session. An existing
+    table keeps the number it was created with, since another would look for keys in wrong places.
+    """
+    wanted = str(shards or shuffle_partitions(table.spark))
+    count = Storage(table.spark, table.path).remember(f"{table.path}/_shard_count", wanted)
+    return F.pmod(F.xxhash64(*keys), F.lit(int(count))).cast("int").alias(SHARD)
+
+
+def touched_shards(rows: DataFrame) -> list[int]:
+    return [row[SHARD] for row in rows.select(SHARD).distinct().collect()]
+
+
+def merge_batch(
+    table: ParquetTable,
+    changes: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    change_id: str,
+) -> None:
+    """Merge ``changes`` into ``table``, once.
+
+    ``combine`` is given the stored rows of the touched shards together with the changes, and
+    reduces them to one row per key.
+    """
+    changes = materialize(changes)
+    if shards := touched_shards(changes):
+        stored = table.read().where(F.col(SHARD).isin(shards))
+        table.replace_partitions(combine(stored.unionByName(changes)), shards, change_id)
