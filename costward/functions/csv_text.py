@@ -4,6 +4,8 @@ Spark's ``from_csv`` needs one fixed schema and cannot say how many fields a lin
 landed file brings its own layout.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,13 @@ def csv_fields(line: Column) -> Column:
     )
 
 
+def lower_case(name: Column) -> Column:
+    """``name`` in lower case. Spark's ``lower`` spends seconds loading Unicode tables on first use."""
+    is_ascii = F.octet_length(name) == F.length(name)
+    plain = F.translate(name, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, plain).otherwise(F.lower(name))
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after_closing_quote = F.regexp_extract(field, _QUOTED_FIELD, 2)

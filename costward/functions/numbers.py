@@ -51,7 +51,8 @@ def parse_number(text: Column, to: str) -> Column:
     """
     if to == "bigint":
         return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(to))
-    return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast(to)))
+    # The remainder keeps a finite number and turns an overflow into NaN, without parsing twice.
+    return F.when(text.rlike(DECIMAL_PATTERN), F.nanvl(text.cast(to) % math.inf, F.lit(None)))
 
 
 def log_cell(value: Column, cells_per_unit: int) -> Column:

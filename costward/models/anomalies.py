@@ -1,21 +1,21 @@
 """Ranking providers for audit by how unusual their billing is for their specialty.
 
 Each row is described by a few signals, such as its markup and its services per patient. Every signal
-is measured from the specialty's median in units of the specialty's own spread, which the anomalies
-themselves cannot inflate. The score is the Mahalanobis distance of these deviations, so a
+is measured from the specialty's mean in the specialty's own standard deviations, both taken without
+the extreme rows so that anomalies do not hide themselves. The score is the Mahalanobis distance of these deviations, so a
 combination that rarely occurs, like intensive treatment of healthy patients, stands out even if no
 single signal does. A high score is a reason to look, not evidence of wrongdoing.
 """
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costward.functions.numbers import clamp, within
-from costward.operators.joins import Lookup
+from costward.functions.numbers import within
+from costward.models.matrices import map_rows, sum_batches
+from costward.models.peer_norms import PeerNorms
 from costward.operators.ranks import with_rank_counts
 from costward.schema import (
     AGE,
@@ -31,16 +31,13 @@ from costward.schema import (
     YEAR,
 )
 from costward.sources.dataset import read_providers
-from costward.workspace import materialize, materialize_as_table
-
-# A specialty with fewer values of a signal than this is compared with all providers instead.
-FEWEST_PEERS = 30
-_QUARTILE_ACCURACY = 1000
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_QUARTILE_RANGE = 1.349
-# No specialty counts as tighter than this share of the national spread, even if most rows tie.
-_NARROWEST_SPREAD = 0.05
-# Deviations are cut off here while their correlations are estimated.
+from costward.workspace import materialize_as_table
+
+# A specialty's norms lean on the national ones as if it had this many more rows.
+_PRIOR_ROWS = 5
+# A signal that is the same for nearly everybody still needs a unit to measure exceptions in.
+_NARROWEST_SPREAD = 0.01
+# Values beyond this many standard deviations do not shape what counts as normal.
 _TYPICAL_DEVIATION = 3.0
 _RIDGE = 0.05
 
@@ -70,23 +67,27 @@ def score_anomalies(providers: DataFrame, keep: Sequence[str]) -> DataFrame:
     distance in standard deviations, and ``signals_used`` counts those the row has.
     """
     signals = billing_signals()
-    deviations = _deviations(providers.withColumns(signals), list(signals), keep)
-    filled = [F.coalesce(name, F.lit(0.0)) for name in signals]
-    whitening = np.linalg.inv(np.linalg.cholesky(_covariance(deviations, filled)))
-    independent = [
-        sum(value * float(weight) for value, weight in zip(filled, weights[: index + 1]))
-        for index, weights in enumerate(whitening)
-    ]
-    candidates = [
-        F.struct(F.abs(name).alias("size"), F.lit(name).alias("name"), F.col(name).alias("value"))
-        for name in signals
-    ]
-    return deviations.withColumn("main", F.greatest(*candidates)).select(
+    vector, width = F.array(*signals.values()), len(signals)
+    rough = PeerNorms.fit(providers, vector, width, _PRIOR_ROWS)
+    norms = PeerNorms.fit(rough.attach_to(providers), vector, width, _PRIOR_ROWS, _is_typical)
+    rows = norms.attach_to(providers).withColumn("signals", vector)
+    whitening = _whitening(rows, width)
+
+    def assess(own: np.ndarray, means: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+        deviations = _deviations(own, means, spreads)
+        distance = np.linalg.norm(np.einsum("ij,kj->ik", deviations, whitening), axis=1)
+        main = np.abs(deviations).argmax(axis=1)
+        main_deviation = deviations[np.arange(len(own)), main]
+        return np.column_stack([distance, main, main_deviation, (~np.isnan(own)).sum(axis=1)])
+
+    distance, main, main_deviation, used = (F.col("assessment")[index] for index in range(4))
+    main_signal = F.get(F.lit(list(signals)), main.cast("int"))
+    return rows.withColumn("assessment", map_rows(assess, "signals", "means", "spreads")).select(
         *keep,
-        F.sqrt(sum(part**2 for part in independent)).alias("anomaly_score"),
-        F.when(F.col("main.size") > 0, F.col("main.name")).alias("main_signal"),
-        F.col("main.value").alias("main_deviation"),
-        sum(F.col(name).isNotNull().cast("int") for name in signals).alias("signals_used"),
+        distance.alias("anomaly_score"),
+        F.when(main_deviation != 0, main_signal).alias("main_signal"),
+        main_deviation.alias("main_deviation"),
+        used.cast("int").alias("signals_used"),
     )
 
 
@@ -102,44 +103,24 @@ def billing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*scored.columns, *ranks)
 
 
-def _deviations(rows: DataFrame, signals: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Replace each signal by its distance from the peers' median, in robust standard deviations."""
+def _is_typical(signal: Column, index: Column) -> Column:
+    spread = F.greatest(F.get("spreads", index), F.lit(_NARROWEST_SPREAD))
+    return F.abs(signal - F.get("means", index)) <= _TYPICAL_DEVIATION * spread
 
-    def summary(name: str) -> Column:
-        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-        spread = (quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE
-        figures = F.count(name).alias("count"), quartiles[1].alias("median"), spread.alias("spread")
-        return F.struct(*figures).alias(f"{name}_peers")
 
-    summaries = materialize(
-        rows.rollup(SPECIALTY).agg(F.grouping(SPECIALTY).alias("national"), *map(summary, signals))
-    )
-    national = summaries.where(F.col("national") == 1).first()
-
-    def deviation(name: str) -> Column:
-        _, median, spread = national[f"{name}_peers"] if national else (0, None, None)
-        peers, spread = F.col(f"{name}_peers"), spread or 1.0
-        own_spread = F.greatest(peers["spread"], F.lit(spread * _NARROWEST_SPREAD))
-        among_peers = (F.col(name) - peers["median"]) / own_spread
-        among_all = (F.col(name) - F.lit(median)) / spread
-        return F.when(peers["count"] >= FEWEST_PEERS, among_peers).otherwise(among_all).alias(name)
-
-    specialties = Lookup(summaries.where(F.col("national") == 0), [SPECIALTY])
-    return specialties.attach_to(rows).select(*keep, *map(deviation, signals))
-
-
-def _covariance(deviations: DataFrame, values: Sequence[Column]) -> np.ndarray:
-    """How the deviations of ordinary providers vary together, pooled over all specialties."""
-    size = len(values)
-    typical = deviations.select(
-        *(
-            clamp(value, -_TYPICAL_DEVIATION, _TYPICAL_DEVIATION).alias(f"z{index}")
-            for index, value in enumerate(values)
-        )
-    )
-    entries = list(combinations_with_replacement(range(size), 2))
-    products = typical.agg(*(F.avg(F.col(f"z{i}") * F.col(f"z{j}")) for i, j in entries)).first()
-    matrix = np.zeros((size, size))
-    for (i, j), product in zip(entries, products):
-        matrix[i, j] = matrix[j, i] = product or 0.0
-    return matrix + _RIDGE * np.eye(size)
+def _deviations(own: np.ndarray, means: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    return np.nan_to_num((own - means) / np.maximum(spreads, _NARROWEST_SPREAD))
+
+
+def _whitening(rows: DataFrame, width: int) -> np.ndarray:
+    """The matrix that turns ordinary rows' deviations into uncorrelated ones of variance 1."""
+
+    def cross_products(own: np.ndarray, means: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+        bounded = _deviations(own, means, spreads).clip(-_TYPICAL_DEVIATION, _TYPICAL_DEVIATION)
+        counted = np.column_stack([bounded, np.ones(len(own))])
+        return counted.T @ counted
+
+    inputs = rows.select("signals", "means", "spreads")
+    products = sum_batches(inputs, cross_products, (width + 1, width + 1))
+    covariance = products[:-1, :-1] / max(products[-1, -1], 1.0) + _RIDGE * np.eye(width)
+    return np.linalg.inv(np.linalg.cholesky(covariance))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costward.functions.numbers import clamp
-from costward.models.peer_regression import PeerMeans, practice_profile
+from costward.models.peer_regression import PeerRegression, practice_profile
 from costward.operators.history import latest_year
 from costward.schema import NPI, PAYMENT, SPECIALTY, YEAR
 from costward.sources.dataset import read_providers
@@ -20,14 +20,11 @@ def score_payments(training: DataFrame, scored: DataFrame) -> DataFrame:
     rows. No dollar amount is a predictor, so a ratio far above 1 is not explained away by the
     provider's own charges.
     """
-    profile = practice_profile()
-    examples = training.withColumns({**profile, "log_payment": F.log(PAYMENT)})
-    means = PeerMeans.fit(examples, ["log_payment", *profile])
-    predicted = means.regress(means.attach_to(examples), "log_payment", list(profile))
-    expected = F.exp(clamp(F.col("predicted"), -_LARGEST_LOG, _LARGEST_LOG))
+    variables = {**practice_profile(), "log_payment": F.log(PAYMENT)}
+    expected = F.exp(clamp(F.col("log_payment_estimate"), -_LARGEST_LOG, _LARGEST_LOG))
     return (
-        means.attach_to(scored.withColumns(profile))
-        .withColumn("predicted", predicted)
+        PeerRegression.fit(training, variables, ["log_payment"])
+        .predict(scored)
         .select(*scored.columns, expected.alias("expected_payment"))
         .withColumn("payment_ratio", F.col(PAYMENT) / F.col("expected_payment"))
     )

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costward.functions.numbers import clamp, within
-from costward.models.peer_regression import PeerMeans, practice_profile
+from costward.models.peer_regression import PeerRegression, practice_profile
 from costward.schema import CONDITIONS, NPI, PERCENTAGES, YEAR
 from costward.sources.dataset import read_providers
 
-ESTIMATES = {name: f"{name}_estimate" for name in CONDITIONS}
+ESTIMATES = [f"{name}_estimate" for name in CONDITIONS]
 
 
 def estimate_percentages(training: DataFrame, scored: DataFrame) -> DataFrame:
@@ -18,16 +18,9 @@ def estimate_percentages(training: DataFrame, scored: DataFrame) -> DataFrame:
     percentage itself. It is learned from the ``training`` rows where it lies between 0 and 100, and
     is null if there are none.
     """
-    profile = practice_profile()
-    means = PeerMeans.fit(training.withColumns(profile), list(profile))
-    examples = means.attach_to(training.withColumns(profile))
-    predictions = {
-        estimate: means.regress(examples, name, [other for other in profile if other != name])
-        for name, estimate in ESTIMATES.items()
-    }
-    in_range = [clamp(F.col(estimate), 0.0, 100.0).alias(estimate) for estimate in predictions]
-    predicted = means.attach_to(scored.withColumns(profile)).withColumns(predictions)
-    return predicted.select(*scored.columns, *in_range)
+    model = PeerRegression.fit(training, practice_profile(), list(CONDITIONS))
+    in_range = {estimate: clamp(F.col(estimate), 0.0, 100.0) for estimate in ESTIMATES}
+    return model.predict(scored).withColumns(in_range)
 
 
 def chronic_pct_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +28,4 @@ def chronic_pct_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     providers = read_providers(spark, data_dir)
     observed = [within(name, 0, 100).alias(name) for name in PERCENTAGES]
     estimated = estimate_percentages(providers, providers)
-    return estimated.select(NPI, YEAR, *observed, *ESTIMATES.values())
+    return estimated.select(NPI, YEAR, *observed, *ESTIMATES)

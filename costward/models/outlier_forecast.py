@@ -51,7 +51,7 @@ def fit_outlier_probability(history: DataFrame) -> Column:
         .agg(F.count("*").cast("double").alias("weight"))
     )
     prior = small_table(history.sparkSession, _PRIOR_EXAMPLES, observed.schema.toDDL())
-    examples = materialize(observed.union(prior).repartition(1))
+    examples = materialize(observed.union(prior))
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = LogisticRegression(weightCol="weight", family="binomial", tol=1e-7).fit(assembled)
     effects = (value * float(weight) for value, weight in zip(features.values(), model.coefficients))

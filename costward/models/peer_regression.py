@@ -3,29 +3,17 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costward.functions.numbers import within
-from costward.operators.joins import Lookup
-from costward.schema import (
-    AGE,
-    BENEFICIARIES,
-    CONDITIONS,
-    COPD,
-    ENTITY,
-    RISK_SCORE,
-    SERVICES,
-    SPECIALTY,
-)
-from costward.workspace import materialize
+from costward.models.matrices import map_rows, sum_batches
+from costward.models.peer_norms import PeerNorms
+from costward.schema import AGE, BENEFICIARIES, CONDITIONS, COPD, ENTITY, RISK_SCORE, SERVICES
 
 # A specialty's means are pulled toward the national ones as if it had this many more rows.
 _PRIOR_ROWS = 2
-# Just enough of a ridge penalty to keep equal or constant predictors from breaking the solver.
-_RIDGE = 1e-4
 
 
 def practice_profile() -> dict[str, Column]:
@@ -43,58 +31,66 @@ def practice_profile() -> dict[str, Column]:
 
 
 @dataclass(frozen=True)
-class PeerMeans:
-    """The means of some columns in every specialty of the training rows, and over all of them.
+class PeerRegression:
+    """Ridge regressions of some ``variables`` on all the others, within specialties.
 
-    Working with differences from these means gives each specialty its own level without a predictor
-    per specialty, and lets a missing value simply count as typical.
+    Every variable enters as its difference from the specialty's mean. That gives each specialty its
+    own level without a predictor per specialty, and lets a missing value count as typical.
     """
 
-    by_specialty: Lookup
-    national: Mapping[str, float | None]
+    values: Column
+    norms: PeerNorms
+    targets: Mapping[str, int]
+    weights: np.ndarray
 
     @classmethod
-    def fit(cls, training: DataFrame, columns: Sequence[str]) -> "PeerMeans":
-        sums = materialize(
-            training.groupBy(SPECIALTY).agg(
-                *(F.sum(name).alias(f"{name}_sum") for name in columns),
-                *(F.count(name).alias(f"{name}_count") for name in columns),
-            )
-        )
-        overall = [F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")) for name in columns]
-        national = dict(zip(columns, sums.agg(*overall).first()))
-
-        def shrunk_mean(name: str) -> Column:
-            total = F.col(f"{name}_sum") + F.lit(national[name]) * _PRIOR_ROWS
-            return (total / (F.col(f"{name}_count") + _PRIOR_ROWS)).alias(f"{name}_peer")
-
-        return cls(Lookup(sums.select(SPECIALTY, *map(shrunk_mean, columns)), [SPECIALTY]), national)
-
-    def attach_to(self, rows: DataFrame) -> DataFrame:
-        """Add ``<name>_peer`` for each column: the specialty's mean, or else the national one."""
-        known = {f"{name}_peer": mean for name, mean in self.national.items() if mean is not None}
-        return self.by_specialty.attach_to(rows, "left").fillna(known)
-
-    def regress(self, training: DataFrame, target: str, predictors: Sequence[str]) -> Column:
-        """Fit ``target`` in one pass and return the prediction as an expression.
-
-        Both ``training`` and the rows to predict must have been through :meth:`attach_to`. The
-        prediction is null only if no training row has a target.
-        """
-        if self.national[target] is None:
-            return F.lit(None).cast("double")
-        terms = {}
-        for name in predictors:
-            terms[f"{name}_difference"] = F.coalesce(_difference(name), F.lit(0.0))
-            terms[f"{name}_missing"] = F.col(name).isNull().cast("double")
-        examples = training.where(F.col(target).isNotNull()).select(
-            _difference(target).alias("label"), *(term.alias(name) for name, term in terms.items())
-        )
-        assembled = VectorAssembler(inputCols=list(terms), outputCol="features").transform(examples)
-        model = LinearRegression(solver="normal", regParam=_RIDGE).fit(assembled)
-        effects = (term * float(weight) for term, weight in zip(terms.values(), model.coefficients))
-        return sum(effects, F.col(f"{target}_peer") + model.intercept)
-
-
-def _difference(name: str) -> Column:
-    return F.col(name) - F.col(f"{name}_peer")
+    def fit(
+        cls, training: DataFrame, variables: Mapping[str, Column], targets: Sequence[str]
+    ) -> "PeerRegression":
+        """Learn to predict each of the ``targets`` where it is not null, in two passes in all."""
+        values, width = F.array(*variables.values()), len(variables)
+        indexes = {target: list(variables).index(target) for target in targets}
+        norms = PeerNorms.fit(training, values, width, _PRIOR_ROWS)
+
+        def cross_products(own: np.ndarray, means: np.ndarray) -> np.ndarray:
+            terms = _terms(own, means)
+            observed = (terms[~np.isnan(own[:, index])] for index in indexes.values())
+            return np.array([examples.T @ examples for examples in observed])
+
+        inputs = norms.attach_to(training).select(values.alias("own"), "means")
+        term_count = 2 * width + 1
+        products = sum_batches(inputs, cross_products, (len(targets), term_count, term_count))
+        weights = [_least_squares(*problem, width) for problem in zip(products, indexes.values())]
+        return cls(values, norms, indexes, np.column_stack(weights))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``<target>_estimate`` for each target; null only if no training row had the target."""
+        estimates = [
+            (F.get("means", index) + F.get("effects", number)).alias(f"{target}_estimate")
+            for number, (target, index) in enumerate(self.targets.items())
+        ]
+        weights = self.weights
+
+        def apply_weights(own: np.ndarray, means: np.ndarray) -> np.ndarray:
+            # Unlike a BLAS product, this gives equal rows the same last bit anywhere in a batch.
+            return np.einsum("ij,jk->ik", _terms(own, means), weights)
+
+        effects = map_rows(apply_weights, self.values, "means")
+        predicted = self.norms.attach_to(rows).withColumn("effects", effects)
+        return predicted.select(*rows.columns, *estimates)
+
+
+def _terms(own: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Each variable's difference from its peers, then whether each is missing, then a constant."""
+    return np.column_stack([np.nan_to_num(own - means), np.isnan(own), np.ones(len(own))])
+
+
+def _least_squares(products: np.ndarray, target: int, width: int) -> np.ndarray:
+    """The weights of all terms, zero for the target's own, with a ridge penalty worth one row."""
+    used = np.setdiff1d(np.arange(len(products)), [target, width + target])
+    matrix = products[np.ix_(used, used)]
+    row_count = max(products[-1, -1], 1.0)
+    penalty = np.diag(np.diag(matrix) / row_count + 1e-9)
+    weights = np.zeros(len(products))
+    weights[used] = np.linalg.solve(matrix + penalty, products[used, target])
+    return weights

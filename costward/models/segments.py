@@ -1,4 +1,9 @@
-"""Segments of providers that are alike in cost, volume and chronic-condition mix."""
+"""Segments of providers that are alike in cost, volume and chronic-condition mix.
+
+k-means needs dozens of passes. So the rows are first condensed, in one pass, to the centroids of the
+cells of a grid, each weighted by its rows. The passes run on those, and every row is then assigned
+to its nearest centre.
+"""
 
 from collections.abc import Sequence
 
@@ -10,12 +15,16 @@ from pyspark.sql import functions as F
 from costward.operators.cleaning import fill_with_zero
 from costward.schema import BENEFICIARIES, NPI, PAYMENT, PERCENTAGES, SERVICES, YEAR
 from costward.sources.dataset import read_providers
+from costward.workspace import materialize
 
 SEGMENT_COUNT = 8
 _VOLUMES = (PAYMENT, BENEFICIARIES, SERVICES)
 # Fitting ends once no centre moves by more than this many standard deviations.
 _SETTLED_MOVE = 0.02
 _MOST_ITERATIONS = 100
+# The first grid has cells of this many standard deviations. It is refined while it is too coarse.
+_CELL_WIDTHS = (1.0, 2.0**-2, 2.0**-8, 2.0**-50)
+_FEWEST_CELLS_PER_SEGMENT = 100
 
 
 def with_segments(
@@ -30,11 +39,17 @@ def with_segments(
         (feature - mean) / deviation if varies else F.lit(0.0)
         for feature, (mean, deviation, varies) in zip(features, statistics)
     ]
-    points = rows.withColumn("features", array_to_vector(F.array(*standardised)))
     kmeans = KMeans(
-        k=count, seed=seed, tol=_SETTLED_MOVE, maxIter=_MOST_ITERATIONS, predictionCol="segment"
+        k=count,
+        seed=seed,
+        tol=_SETTLED_MOVE,
+        maxIter=_MOST_ITERATIONS,
+        weightCol="weight",
+        predictionCol="segment",
     )
-    return kmeans.fit(points).transform(points).drop("features")
+    model = kmeans.fit(_condense(rows, standardised, count * _FEWEST_CELLS_PER_SEGMENT))
+    points = rows.withColumn("features", array_to_vector(F.array(*standardised)))
+    return model.transform(points).drop("features")
 
 
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +59,16 @@ def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         active = active.where(F.col(volume) > 0)
     features = [*map(F.log, _VOLUMES), *map(F.col, PERCENTAGES)]
     return with_segments(fill_with_zero(active, PERCENTAGES), features)
+
+
+def _condense(rows: DataFrame, coordinates: Sequence[Column], fewest_cells: int) -> DataFrame:
+    names = [f"x{index}" for index in range(len(coordinates))]
+    points = rows.select(*coordinates).toDF(*names)
+    centroid = array_to_vector(F.array(*map(F.avg, names))).alias("features")
+    for width in _CELL_WIDTHS:
+        grid = points.groupBy(*(F.rint(F.col(name) / width) for name in names))
+        cells = grid.agg(centroid, F.count("*").alias("weight")).select("features", "weight")
+        cells = materialize(cells)
+        if cells.count() >= fewest_cells:
+            break
+    return cells

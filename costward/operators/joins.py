@@ -14,14 +14,18 @@ BROADCAST_BYTES = 64 * 2**20
 _SMALLEST_HOT_SHARE = 1e-4
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *further: Column
+) -> DataFrame:
     """An inner or left-sided join in which null matches null, keeping one copy of the keys.
 
-    This suits sides with one row per key. Use :class:`Lookup` where keys of ``left`` repeat.
+    Rows must also meet any ``further`` conditions. This suits sides with one row per key.
+    Use :class:`Lookup` where keys of ``left`` repeat.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+    joined = left.join(right.withColumnsRenamed(aliases), [*same_keys, *further], how)
+    return joined.drop(*aliases.values())
 
 
 class Lookup:
@@ -48,20 +52,19 @@ class Lookup:
         return self._salted_join(rows, how)
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        salts = shuffle_partitions(rows.sparkSession)
-        key_hash = F.xxhash64(*self.keys)
-        hot_share = max(0.5 / salts, _SMALLEST_HOT_SHARE)
+        tasks = shuffle_partitions(rows.sparkSession)
+        key_types = self.facts.select(*self.keys).dtypes
+        key_hash = F.xxhash64(*(F.col(key).try_cast(dtype) for key, dtype in key_types))
+        hot_share = max(0.5 / tasks, _SMALLEST_HOT_SHARE)
         hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0]
-        is_hot = key_hash.isin(hot_hashes)
+        is_hot, home = key_hash.isin(hot_hashes), F.pmod(key_hash, F.lit(tasks)).cast("int")
         # Salting by input partition also splits identical rows, and a retried task repeats it.
-        own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        return join_on(
-            rows.withColumn("_salt", own_salt),
-            self.facts.withColumn("_salt", every_salt).hint("merge"),
-            [*self.keys, "_salt"],
-            how,
-        ).drop("_salt")
+        own_task = F.when(is_hot, (home + F.spark_partition_id()) % tasks).otherwise(home)
+        every_task = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
+        left = rows.withColumn("_task", own_task).repartitionById(tasks, "_task")
+        right = self.facts.withColumn("_copy", F.explode(every_task)).repartitionById(tasks, "_copy")
+        same_task = F.col("_task") == F.col("_copy")
+        return join_on(left, right.hint("merge"), self.keys, how, same_task).drop("_task", "_copy")
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from costward.functions.numbers import as_column, finite, log_cell
 from costward.functions.reshape import one_row_each
 from costward.operators.joins import Lookup
-from costward.operators.ranks import with_running_total
+from costward.operators.ranks import ROWS_PER_SORT, with_running_total
 
 # Neighbouring cells of the histogram differ by about three percent in value.
 _CELLS_PER_LOG_UNIT = 32
@@ -39,13 +39,13 @@ def exact_quantiles(
     )
     cell_keys = [*by, "_cell"]
     cells = Lookup(_cells_holding_ranks(values, quantiles, by), cell_keys)
-    largest_cell = cells.facts.agg(F.max("_rows")).first()[0] or 0
+    small_cells = cells.facts.where(F.col("_rows") > ROWS_PER_SORT).where("_varies").isEmpty()
     distinct_values = (
         cells.attach_to(values)
         .groupBy(*cell_keys, "_before", "value_count", "_value")
         .agg(F.count("*").alias("_rows"))
     )
-    ordered = with_running_total(distinct_values, "_value", "_rows", cell_keys, largest_cell)
+    ordered = with_running_total(distinct_values, "_value", "_rows", cell_keys, small_cells)
     before = F.col("_before") + F.col("running_total") - F.col("_rows")
     return _interpolate(ordered.withColumn("_before", before), quantiles, by)
 
@@ -68,7 +68,7 @@ def _cells_holding_ranks(
     group = Window.partitionBy(*by)
     histogram = (
         values.groupBy(*by, "_cell")
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.count("*").alias("_rows"), (F.min("_value") < F.max("_value")).alias("_varies"))
         .withColumn("_before", F.sum("_rows").over(group.orderBy("_cell")) - F.col("_rows"))
         .withColumn("value_count", F.sum("_rows").over(group))
     )

@@ -22,7 +22,7 @@ from costward.workspace import materialize, shuffle_partitions
 ROWS_PER_SORT = 1_000_000
 _CUTS_PER_PARTITION = 8
 _MOST_CUTS = 20_000
-_SLICE_KEYS = ("_slice", "_share")
+_SLICE_KEYS = ("_task", "_slice")
 
 
 def with_rank_counts(
@@ -36,7 +36,7 @@ def with_rank_counts(
     All rankings share one shuffle.
     """
     sliced = _with_slices(rows, value)
-    ranked = sliced.repartition(*_SLICE_KEYS)
+    ranked = _dealt_to_tasks(sliced)
     counts = {}
     for name, by in rankings.items():
         in_slice = Window.partitionBy(*_SLICE_KEYS, *by).orderBy(value)
@@ -49,26 +49,27 @@ def with_rank_counts(
         counts[at_most] = F.when(_is_between_cuts(), before + F.col(at_most)).otherwise(through)
     totals = _slice_totals(sliced, F.lit(1), rankings)
     added = [f"{name}_{count}" for name in rankings for count in ("below", "at_most", "count")]
-    return totals.attach_to(ranked, "left").withColumns(counts).select(*rows.columns, *added)
+    counted = totals.attach_to(ranked.drop("_task"), "left").withColumns(counts)
+    return counted.select(*rows.columns, *added)
 
 
 def with_running_total(
-    rows: DataFrame, value: str, weight: str, by: Sequence[str], largest_group: int
+    rows: DataFrame, value: str, weight: str, by: Sequence[str], small_groups: bool = False
 ) -> DataFrame:
     """Add ``running_total``: the group's summed ``weight`` over all values up to the row's own.
 
-    Values must not be null. ``largest_group`` is an upper bound on the rows of any one group; if
-    it is small, slicing is not worth its extra passes.
+    Values must not be null. A caller that has checked that no group has over ``ROWS_PER_SORT`` rows
+    can say so with ``small_groups``, which saves the passes that slicing takes.
     """
-    if largest_group <= ROWS_PER_SORT:
+    if small_groups:
         in_group = Window.partitionBy(*by).orderBy(value)
         return rows.withColumn("running_total", F.sum(weight).over(in_group))
     sliced = _with_slices(materialize(rows), value)
     in_slice = F.sum(weight).over(Window.partitionBy(*_SLICE_KEYS, *by).orderBy(value))
-    total = F.when(_is_between_cuts(), F.col("_group_before") + in_slice)
+    total = F.when(_is_between_cuts(), F.col("_group_before") + F.col("_in_slice"))
     return (
         _slice_totals(sliced, F.col(weight), {"group": by})
-        .attach_to(sliced)
+        .attach_to(_dealt_to_tasks(sliced).withColumn("_in_slice", in_slice).drop("_task"))
         .select(*rows.columns, total.otherwise(F.col("_group_through")).alias("running_total"))
     )
 
@@ -94,11 +95,18 @@ def _with_slices(rows: DataFrame, value: str) -> DataFrame:
         Bucketizer(splits=edges, inputCol="_key", outputCol="_slice")
         .transform(keyed)
         .withColumn("_slice", F.col("_slice").cast("int"))
-        .withColumn("_share", F.when(_is_between_cuts(), 0).otherwise(F.spark_partition_id()))
         .drop("_key")
     )
 
 
+def _dealt_to_tasks(sliced: DataFrame) -> DataFrame:
+    """Shuffle each range to one ``_task``, in turn, and the rows that need no order to all."""
+    tasks = shuffle_partitions(sliced.sparkSession)
+    turn = F.coalesce(F.shiftright("_slice", 1), F.lit(0))
+    task = F.when(_is_between_cuts(), turn).otherwise(turn + F.spark_partition_id()) % tasks
+    return sliced.withColumn("_task", task).repartitionById(tasks, "_task")
+
+
 def _is_between_cuts() -> Column:
     return F.col("_slice") % 2 == 0
 

@@ -7,6 +7,7 @@ from costward.operators.joins import Lookup
 from costward.schema import NPI, YEAR
 
 REVISION_KEY = (NPI, YEAR)
+REVISION_ORDER = ("revised_at", "revision_id")
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
@@ -15,12 +16,11 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     Revisions without a provider id are dropped. Being an aggregate, this reduces a much-revised
     provider to one row per task before the shuffle.
     """
-    order = ["revised_at", "revision_id"]
     values = [name for name in revisions.columns if name not in REVISION_KEY]
     return (
         revisions.where(F.col(NPI).isNotNull())
         .groupBy(*REVISION_KEY)
-        .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("latest"))
+        .agg(F.max_by(F.struct(*values), F.struct(*REVISION_ORDER)).alias("latest"))
         .select(*REVISION_KEY, "latest.*")
     )
 

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costward.functions.money import MoneySum
-from costward.schema import OUTLIER, PAYMENT, SPECIALTY, STATE, YEAR
+from costward.operators.joins import Lookup
+from costward.schema import NAME, NPI, OUTLIER, PAYMENT, SPECIALTY, STATE, YEAR
 
 TOP_COUNT = 10
+_POOLS_PER_PLACE = 4
 
 
 def cost_measures(count_name: str = "provider_count") -> list[Column]:
@@ -79,6 +81,29 @@ def top_per_group(
     return with_position(rows, measure, key, by).where(F.col("position") <= count)
 
 
+def top_providers(providers: DataFrame, by: Sequence[str], count: int = TOP_COUNT) -> DataFrame:
+    """Each group's best-paid providers, each once with its greatest payment there.
+
+    Grouping by provider would shuffle the whole table. Instead, providers are dealt into pools by
+    their id. The best payments of ``count`` pools belong to as many different providers, so no row
+    below the least of them can place, and only the few other rows are grouped.
+    """
+    paid = providers.dropna(subset=[NPI, PAYMENT])
+    pool = F.pmod(F.xxhash64(NPI), F.lit(_POOLS_PER_PLACE * count)).alias("pool")
+    pool_winners = paid.groupBy(*by, pool).agg(F.max(PAYMENT).alias("bar"))
+    bars = with_position(pool_winners, "bar", "pool", by).where(F.col("position") == count)
+    # The least struct has the greatest payment, and among those the least name that is not null.
+    best = F.min(F.struct(-F.col(PAYMENT), F.col(NAME).isNull(), NAME, PAYMENT))
+    contenders = (
+        Lookup(bars.select(*by, "bar"), by)
+        .attach_to(paid, "left")
+        .where(F.col("bar").isNull() | (F.col(PAYMENT) >= F.col("bar")))
+        .groupBy(*by, NPI)
+        .agg(best[NAME].alias(NAME), best[PAYMENT].alias(PAYMENT))
+    )
+    return top_per_group(contenders, by, PAYMENT, NPI, count)
+
+
 def top_specialties(processed: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The specialties with the highest average payment."""
     summary = processed.groupBy(SPECIALTY).agg(*cost_measures())

@@ -22,6 +22,9 @@ _PIECES_PER_SPLIT = 256
 # Cutoffs after the first inexact one are estimates, so cells this many widths away are split too.
 _MARGIN_IN_CELLS = 3
 _CELL_COLUMNS = ("low", "high", "size", "mean", "squares", "_cell")
+_STATE_TYPE = (
+    "struct<cutoff: double, cutoffs: array<double>, kept: bigint, kept_mean: double, done: boolean>"
+)
 
 
 def trim_high_values(
@@ -105,32 +108,18 @@ def _replay(cells: DataFrame, by: Sequence[str], deviations: float) -> DataFrame
 
 
 def _before_first_step() -> Column:
-    no_cutoffs = F.array().cast("array<double>")
-    return _state(F.lit(math.inf), no_cutoffs, F.lit(0).cast("bigint"), F.lit(0.0), F.lit(False))
+    return F.struct(F.lit(math.inf), F.array(), F.lit(0), F.lit(0.0), F.lit(False)).cast(_STATE_TYPE)
 
 
 def _visit(state: Column, cell: Column) -> Column:
     """Pass over a removed cell. The first cell that stays sets the next cutoff, or ends the trim."""
-    next_step = _state(
-        cell["cutoff"],
-        F.array_append(state["cutoffs"], cell["cutoff"]),
-        cell["kept"],
-        cell["kept_mean"],
-        cell["cutoff"].isNull() | (cell["mean"] <= cell["cutoff"]),
-    )
+    cutoff = cell["cutoff"]
+    done = cutoff.isNull() | (cell["mean"] <= cutoff)
+    cutoffs = F.array_append(state["cutoffs"], cutoff)
+    next_step = F.struct(cutoff, cutoffs, cell["kept"], cell["kept_mean"], done).cast(_STATE_TYPE)
     return F.when(state["done"] | (cell["mean"] > state["cutoff"]), state).otherwise(next_step)
 
 
-def _state(cutoff: Column, cutoffs: Column, kept: Column, mean: Column, done: Column) -> Column:
-    return F.struct(
-        cutoff.alias("cutoff"),
-        cutoffs.alias("cutoffs"),
-        kept.alias("kept"),
-        mean.alias("kept_mean"),
-        done.alias("done"),
-    )
-
-
 def _mark_cells_to_split(replayed: DataFrame, by: Sequence[str]) -> DataFrame:
     """All cells, with ``split`` true for those near a cutoff of a group that is not yet exact."""
 

@@ -4,15 +4,15 @@ Each file's header is reduced to a few field positions, which are joined to its
 lie. A file is never gathered in one place, so its length does not matter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costward.functions.csv_text import csv_fields
+from costward.functions.csv_text import csv_fields, lower_case
 from costward.functions.numbers import parse_number
-from costward.functions.reshape import evaluated_once
-from costward.operators.cleaning import select_core
+from costward.functions.reshape import columns_from
+from costward.operators.cleaning import present_value, select_core
 from costward.operators.joins import Lookup
 from costward.operators.validation import is_accepted
 from costward.schema import CORE_COLUMNS, CORE_TYPES
@@ -32,11 +32,13 @@ def with_layout(files: DataFrame) -> DataFrame:
     Adds ``column_names`` as written, ``layout`` (the same in lower case), the sorted core columns
     that are ``missing_columns``, and ``loadable``, which is true if there are none.
     """
-    required = F.lit(sorted(CORE_COLUMNS))
+
+    def names(fields: Column) -> dict[str, Column]:
+        return {"column_names": fields, "layout": F.transform(fields, lower_case)}
+
     return (
-        files.withColumn("column_names", evaluated_once(csv_fields(F.col("header_text"))))
-        .withColumn("layout", F.transform("column_names", lambda name: F.lower(name)))
-        .withColumn("missing_columns", F.array_except(required, "layout"))
+        files.select("*", columns_from(csv_fields(F.col("header_text")), names))
+        .withColumn("missing_columns", F.array_except(F.lit(sorted(CORE_COLUMNS)), "layout"))
         .withColumn("loadable", F.size("missing_columns") == 0)
         .drop("header_text")
     )
@@ -57,15 +59,22 @@ def body_lines(files: DataFrame, lines: DataFrame, keep: Sequence[Column | str]
     )
 
 
-def split_lines(files: DataFrame, lines: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """:func:`body_lines` with their ``fields``, and ``surplus_fields`` over the header's count."""
-    header_width = F.size("layout").alias("_header_width")
-    return (
-        body_lines(files, lines, [header_width, *keep])
-        .withColumn("fields", evaluated_once(csv_fields(F.col("line_text"))))
-        .withColumn("surplus_fields", F.size("fields") - F.col("_header_width"))
-        .drop("_header_width")
-    )
+def split_lines(
+    files: DataFrame,
+    lines: DataFrame,
+    pick: Callable[[Column], Mapping[str, Column]] = lambda fields: {},
+    keep: Sequence[Column | str] = (),
+) -> DataFrame:
+    """:func:`body_lines` with the columns that ``pick`` takes from each line's array of fields.
+
+    ``surplus_fields`` tells by how many fields a line is longer than its header.
+    """
+
+    def picked(fields: Column) -> dict[str, Column]:
+        return {"surplus_fields": F.size(fields) - F.col("_header_width"), **pick(fields)}
+
+    body = body_lines(files, lines, [F.size("layout").alias("_header_width"), *keep])
+    return body.select("*", columns_from(csv_fields(F.col("line_text")), picked))
 
 
 def provider_records(files: DataFrame, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -75,26 +84,32 @@ def provider_records(files: DataFrame, lines: DataFrame, keep: Sequence[str] = (
     unreadable numbers are null.
     """
     fitting = _core_texts(files, lines, keep).where(F.col("surplus_fields") == 0)
-    return select_core(fitting, keep=["file_id", "line_no", *keep])
+    typed = select_core(fitting, keep=["file_id", "line_no", *keep])
+    texts = [name for name, dtype in CORE_TYPES.items() if dtype == "string"]
+    return typed.withColumns({name: present_value(name, "string") for name in texts})
 
 
 def faulty_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of loadable files that do not fit their header or hold an unreadable number."""
+    surplus = F.col("surplus_fields")
     unreadable = [
-        F.when(F.col(name).isNotNull() & parse_number(F.col(name), dtype).isNull(), name)
+        F.when((F.col(name) != "") & parse_number(F.col(name), dtype).isNull(), name)
         for name, dtype in sorted(CORE_TYPES.items())
         if dtype != "string"
     ]
-    surplus = F.col("surplus_fields")
-    reason = (
-        F.when(surplus < 0, "too_few_fields")
-        .when(surplus > 0, "too_many_fields")
-        .when(F.col("column_name").isNotNull(), "bad_number")
-    )
+
+    def fault(column_name: Column) -> dict[str, Column]:
+        reason = (
+            F.when(surplus < 0, "too_few_fields")
+            .when(surplus > 0, "too_many_fields")
+            .when(column_name.isNotNull(), "bad_number")
+        )
+        return {"reason": reason, "column_name": column_name}
+
+    first_unreadable = F.when(surplus == 0, F.coalesce(*unreadable))
     return (
         _core_texts(files, lines)
-        .withColumn("column_name", F.when(surplus == 0, F.coalesce(*unreadable)))
-        .select("file_id", "line_no", reason.alias("reason"), "column_name", "line_text")
+        .select("file_id", "line_no", columns_from(first_unreadable, fault), "line_text")
         .where(F.col("reason").isNotNull())
     )
 
@@ -104,9 +119,11 @@ def _core_texts(files: DataFrame, lines: DataFrame, keep: Sequence[str] = ()) ->
     indexes = F.transform(
         F.lit(list(CORE_COLUMNS)), lambda name: F.array_position("layout", name).cast("int") - 1
     )
-    texts = {
-        name: F.nullif(F.get("fields", F.col("_indexes")[number]), F.lit(""))
-        for number, name in enumerate(CORE_COLUMNS)
-    }
-    split = split_lines(files.where("loadable"), lines, [indexes.alias("_indexes"), *keep])
-    return split.withColumns(texts)
+
+    def texts(fields: Column) -> dict[str, Column]:
+        return {
+            name: F.get(fields, F.get("_indexes", number))
+            for number, name in enumerate(CORE_COLUMNS)
+        }
+
+    return split_lines(files.where("loadable"), lines, texts, [indexes.alias("_indexes"), *keep])

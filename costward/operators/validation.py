@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costward.functions.reshape import evaluated_once
+from costward.functions.reshape import columns_from
 from costward.functions.verdicts import OK, status_code, verdict_message, verdict_reason
 
 FILE_IDENTITY = ("bucket_name", "object_key", "size_bytes")
@@ -63,12 +63,14 @@ def _record_texts(payload: Column) -> Column:
 
 
 def _unpack(records: DataFrame) -> DataFrame:
-    parsed = evaluated_once(F.from_json("_record", RECORD_SCHEMA, _STRICT_JSON))
-    fields = {
-        "bucket_name": F.col("_parsed.s3.bucket.name"),
-        "object_key": F.col("_parsed.s3.object.key"),
-        "size_bytes": F.col("_parsed.s3.object.size"),
-        "etag": F.col("_parsed.s3.object.eTag"),
-    }
-    unpacked = records.withColumn("_parsed", parsed).withColumns(fields)
-    return unpacked.drop("payload", "_record", "_parsed")
+    def fields(record: Column) -> dict[str, Column]:
+        file = record["s3"]["object"]
+        return {
+            "bucket_name": record["s3"]["bucket"]["name"],
+            "object_key": file["key"],
+            "size_bytes": file["size"],
+            "etag": file["eTag"],
+        }
+
+    parsed = F.from_json("_record", RECORD_SCHEMA, _STRICT_JSON)
+    return records.select("*", columns_from(parsed, fields)).drop("payload", "_record")

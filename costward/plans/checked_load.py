@@ -176,5 +176,5 @@ def _record_notices(spark: SparkSession, runs: Sequence[_Run], output: str) -> D
         ", ".join(f"{name} {dtype}" for name, dtype in types.items()),
     )
     stamp = {"load_id": F.lit(load_id), "finished_at": F.current_timestamp()}
-    notices.append(outcomes.withColumns(stamp).coalesce(1))
+    notices.append(outcomes.withColumns(stamp))
     return notices.read().where(F.col("load_id") == load_id).select(*_REPORT_TYPES)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from costward.functions.numbers import correlation
 from costward.functions.reshape import one_row_each
 from costward.operators.joins import Lookup
-from costward.operators.ranks import with_rank_counts, with_running_total
+from costward.operators.ranks import ROWS_PER_SORT, with_rank_counts, with_running_total
 from costward.schema import BENEFICIARIES, CONDITIONS, PAYMENT, PERCENTAGES, STATE
 from costward.sources.dataset import read_providers
 from costward.workspace import materialize, small_table
@@ -72,6 +72,7 @@ def _percentage_ranks(rows: DataFrame) -> Lookup:
     percentages = {name: {"percentage": F.col(column)} for name, column in CONDITIONS.items()}
     stacked = rows.select(one_row_each("condition_name", percentages)).dropna()
     counts = materialize(stacked.groupBy(*keys).count())
-    ranked = with_running_total(counts, "percentage", "count", ["condition_name"], counts.count())
+    few = counts.count() <= ROWS_PER_SORT
+    ranked = with_running_total(counts, "percentage", "count", ["condition_name"], few)
     mean_rank = F.col("running_total") - (F.col("count") - 1) / 2
     return Lookup(ranked.select(*keys, mean_rank.alias("percentage_rank")), keys)

@@ -10,36 +10,48 @@ from pyspark.sql import functions as F
 from costward.functions.money import MoneySum
 from costward.operators.cleaning import clean_for_load, flag_above, normalize
 from costward.operators.joins import Lookup
-from costward.operators.revisions import REVISION_KEY, apply_revisions, latest_revisions
+from costward.operators.revisions import (
+    REVISION_KEY,
+    REVISION_ORDER,
+    apply_revisions,
+    latest_revisions,
+)
 from costward.schema import OUTLIER, PAYMENT, PROCESSED_TYPES, STATE, YEAR
 from costward.sources.dataset import PROVIDER_RAW, PROVIDER_REVISIONS, read_providers, read_table
 from costward.sources.tables import ParquetTable
 from costward.workspace import scratch_folder
 
+_PROVENANCE = {"revision_id": "bigint", "revised_at": "timestamp"}
+
 
 def revisable_table(spark: SparkSession, path: str) -> ParquetTable:
     """A processed table that also keeps each row's year and the revision it came from, if any."""
-    types = {YEAR: "int", **PROCESSED_TYPES, "revision_id": "bigint"}
-    return ParquetTable(spark, path, types, [STATE])
+    return ParquetTable(spark, path, {YEAR: "int", **PROCESSED_TYPES, **_PROVENANCE}, [STATE])
 
 
 def load_revisable(table: ParquetTable, raw: DataFrame) -> None:
     """Append a raw delivery to a :func:`revisable_table`."""
-    unrevised = F.lit(None).cast("bigint")
-    table.append(clean_for_load(raw, keep=[YEAR]).withColumn("revision_id", unrevised))
+    unrevised = {name: F.lit(None).cast(dtype) for name, dtype in _PROVENANCE.items()}
+    table.append(clean_for_load(raw, keep=[YEAR]).withColumns(unrevised))
 
 
 def merge_revisions(table: ParquetTable, revisions: DataFrame) -> None:
     """Replace the stored rows of each revised provider and year by its latest revision.
 
-    Pass all revisions of a key, not only new ones: the latest of those given wins. Only the states
-    that lose or gain a row are rewritten.
+    A revision that is no newer than the stored one is skipped, so revisions may be merged in any
+    order and any number of times. Only the states that lose or gain a row are rewritten.
     """
-    cleaned = clean_for_load(latest_revisions(revisions), keep=[YEAR, "revision_id"])
-    latest = Lookup(cleaned, REVISION_KEY)
+    stored = table.read()
+    version = F.struct(*REVISION_ORDER)
+    merged = stored.where("revision_id IS NOT NULL").select(*REVISION_KEY, version.alias("merged"))
+    newer = (
+        latest_revisions(revisions)
+        .join(merged, list(REVISION_KEY), "left")
+        .where(F.col("merged").isNull() | (version > F.col("merged")))
+    )
+    latest = Lookup(clean_for_load(newer, keep=[YEAR, *_PROVENANCE]), REVISION_KEY)
     if latest.is_empty:
         return
-    stored = table.read()
     losing = latest.attach_to(stored.select(*REVISION_KEY, STATE), "left_semi").select(STATE)
     # There is one value per partition folder of the table, so the list is short.
     states = [row[STATE] for row in losing.union(latest.facts.select(STATE)).distinct().collect()]
@@ -81,7 +93,7 @@ def provider_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = revisable_table(spark, scratch_folder(spark, "upsert"))
     load_revisable(table, read_table(spark, data_dir, PROVIDER_RAW))
     merge_revisions(table, read_table(spark, data_dir, PROVIDER_REVISIONS))
-    return table.read()
+    return table.read().drop("revised_at")
 
 
 def revision_impact_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,13 @@ from costward.functions.money import MoneySum
 from costward.operators.factors import cost_factors
 from costward.operators.joins import join_on
 from costward.operators.quantiles import exact_median
-from costward.operators.summaries import cost_cube, cost_measures, top_per_group, total_payment
+from costward.operators.summaries import (
+    cost_cube,
+    cost_measures,
+    top_per_group,
+    top_providers,
+    total_payment,
+)
 from costward.schema import (
     ALLOWED,
     BENEFICIARIES,
@@ -45,13 +51,7 @@ def top_specialties_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_providers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-paid providers of each state and year. A repeated provider counts once."""
-    paid = read_providers(spark, data_dir).dropna(subset=[NPI, PAYMENT])
-    # The least struct has the greatest payment, and among those the least name that is not null.
-    best = F.min(F.struct(-F.col(PAYMENT), F.col(NAME).isNull(), NAME, PAYMENT))
-    providers = paid.groupBy(YEAR, STATE, NPI).agg(
-        best[NAME].alias(NAME), best[PAYMENT].alias(PAYMENT)
-    )
-    leaders = top_per_group(providers, [YEAR, STATE], PAYMENT, NPI)
+    leaders = top_providers(read_providers(spark, data_dir), [YEAR, STATE])
     return leaders.select(YEAR, STATE, "position", NPI, NAME, PAYMENT)
 
 

@@ -47,7 +47,7 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     files = materialize(accepted_files(landing.uploads, landing.lines))
     columns = files.select("file_id", F.posexplode("layout").alias("index", "column_name"))
     observed = (
-        split_lines(files, landing.lines)
+        split_lines(files, landing.lines, lambda fields: {"fields": fields})
         .where(F.col("surplus_fields") == 0)
         .select("file_id", F.posexplode("fields").alias("index", "value"))
         .where(F.col("value") != "")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from costward.functions.money import MoneySum
 from costward.functions.numbers import exceeds
-from costward.operators.cleaning import flag_above
 from costward.operators.history import latest_year, payments_in_years, yearly_payments
+from costward.operators.joins import Lookup
 from costward.schema import HIGH_COST_THRESHOLD, NPI, OUTLIER, PAYMENT, YEAR
 from costward.sources.dataset import read_providers
 
@@ -35,25 +35,29 @@ def provider_payment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persistent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Providers that are high-cost in several years, with their longest unbroken run."""
-    flagged = F.col(OUTLIER)
-    outlier_year = F.when(flagged, F.col(YEAR))
+    """Providers that are high-cost in several years, with their longest unbroken run.
+
+    Runs are found among the flagged rows alone. Only those providers' other years are looked up.
+    """
+    providers = read_providers(spark, data_dir)
     # The window holds one row per year, however often a provider is repeated in the table.
     career = Window.partitionBy(NPI).orderBy(YEAR)
-    continues_run = F.lag(outlier_year).over(career).eqNullSafe(F.col(YEAR) - 1)
-    run_start = F.max(F.when(~F.col("continues_run"), outlier_year)).over(career)
-    return (
-        flag_above(yearly_payments(read_providers(spark, data_dir)))
-        .withColumn("continues_run", continues_run)
-        .withColumn("run_length", outlier_year - run_start + 1)
+    run_start = F.max(F.when(~F.col("continues_run"), F.col(YEAR))).over(career)
+    persistent = Lookup(
+        yearly_payments(providers.where(OUTLIER))
+        .withColumn("continues_run", F.lag(YEAR).over(career).eqNullSafe(F.col(YEAR) - 1))
+        .withColumn("run_length", F.col(YEAR) - run_start + 1)
         .groupBy(NPI)
         .agg(
-            F.count("*").cast("int").alias("years_paid"),
-            F.count_if(flagged).cast("int").alias("outlier_years"),
-            F.min(outlier_year).alias("first_outlier_year"),
-            F.max(outlier_year).alias("last_outlier_year"),
+            F.count("*").cast("int").alias("outlier_years"),
+            F.min(YEAR).alias("first_outlier_year"),
+            F.max(YEAR).alias("last_outlier_year"),
             F.max("run_length").alias("longest_run"),
-            MoneySum.of(F.when(flagged, F.col(PAYMENT))).rounded_total().alias("outlier_payment"),
+            MoneySum.of(PAYMENT).rounded_total().alias("outlier_payment"),
         )
-        .where(F.col("outlier_years") >= 2)
+        .where(F.col("outlier_years") >= 2),
+        [NPI],
     )
+    their_years = yearly_payments(persistent.attach_to(providers, "left_semi"))
+    years_paid = their_years.groupBy(NPI).agg(F.count("*").cast("int").alias("years_paid"))
+    return years_paid.join(persistent.facts, NPI)

@@ -9,7 +9,7 @@ from costward.operators.cleaning import clean_for_load
 from costward.operators.joins import join_on
 from costward.operators.summaries import outlier_count, total_payment
 from costward.schema import HIGH_COST_THRESHOLD, STATE
-from costward.sources.catalog import read_catalog_table, scratch_database, table_name
+from costward.sources.catalog import read_catalog_table, register_source, scratch_database
 from costward.sources.dataset import PROVIDER_RAW, PROVIDER_REVISIONS, table_path
 from costward.sources.tables import ParquetTable, processed_table
 from costward.workspace import materialize
@@ -49,9 +49,7 @@ def load_delivery(
     spark: SparkSession, data_dir: str, delivery: str, database: str, folder: str
 ) -> DataFrame:
     """Load one table of a dataset into ``database.processed`` and read that through the catalog."""
-    spark.catalog.createTable(
-        table_name(database, delivery), table_path(data_dir, delivery), source="parquet"
-    )
+    register_source(spark, database, delivery, table_path(data_dir, delivery))
     output = f"{folder}/{PROCESSED}"
     processed = run_provider_load(spark, f"load {delivery}", database, delivery, output)
     return processed.register(database, PROCESSED)

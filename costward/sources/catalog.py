@@ -34,6 +34,14 @@ def scratch_database(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return database, folder
 
 
+def register_source(spark: SparkSession, database: str, table: str, path: str) -> None:
+    """Expose Parquet data that somebody else wrote as a new table, with the schema of its files."""
+    name = table_name(database, table)
+    spark.catalog.createTable(name, path, source="parquet")
+    if any("=" in child for child in Storage(spark, path).names(path)):
+        spark.catalog.recoverPartitions(name)
+
+
 def register_parquet(
     spark: SparkSession, name: str, path: str, columns: str, partition_by: Sequence[str] = ()
 ) -> None:

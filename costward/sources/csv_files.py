@@ -8,10 +8,11 @@ from costward.operators.cleaning import MissingColumnsError
 from costward.sources.dataset import lower_case_names
 from costward.sources.publishing import Publisher, everything
 
-# By default Spark escapes quotes with a backslash and trims text when it writes.
+# By default Spark escapes quotes with a backslash, drops NUL from quoted text and trims on writing.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -1,6 +1,14 @@
-"""The landing area: uploaded files as a listing and as lines of text."""
+"""The landing area: uploaded files as a listing and as lines of text.
 
+In a folder, names that start with a dot and folders that start with an underscore mark unfinished
+uploads and are ignored. A file whose own name starts with an underscore is a proper upload, but
+Spark refuses to open it, so it is read from a copy under another name.
+"""
+
+import hashlib
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,8 +17,14 @@ from pyspark.sql import functions as F
 from costward.functions.verdicts import CSV_SUFFIX
 from costward.operators.joins import Lookup
 from costward.sources.dataset import LANDING_FILES, LANDING_LINES, read_table, table_path
-from costward.storage import Storage
-from costward.workspace import materialize, materialize_as_table, small_table
+from costward.storage import FileEntry, Storage
+from costward.workspace import materialize_as_table, scratch_folder, session_with, small_table
+
+_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": f"*{CSV_SUFFIX}"}
+_LISTING = (
+    "file_id bigint, bucket_name string, object_key string, size_bytes bigint,"
+    " uploaded_at timestamp, path string"
+)
 
 
 @dataclass(frozen=True)
@@ -37,7 +51,7 @@ def list_uploads(spark: SparkSession, location: str) -> DataFrame:
     """Only the listing of the uploads at ``location``. No file is opened."""
     if _holds_tables(spark, location):
         return read_table(spark, location, LANDING_FILES)
-    return _list_files(spark, location).drop("path")
+    return _list_files(spark, location, {}).drop("path")
 
 
 def read_landing_tables(spark: SparkSession, data_dir: str) -> Landing:
@@ -51,22 +65,43 @@ def read_landing_folder(spark: SparkSession, folder: str) -> Landing:
     Every file is listed, but only CSV files are opened. Large files are split over many tasks.
     Checks and loads all work on the snapshot, so a file cannot change between them.
     """
-    listing = _list_files(spark, folder)
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
-    text = materialize_as_table(with_read_order(_located_lines(reader.text(folder))))
+    copy_folder = scratch_folder(spark, "uploads")
+    listing = _list_files(spark, folder, copy_underscored_files(spark, folder, copy_folder))
+    scan = spark.read.options(**_CSV_FILES).text([folder, copy_folder])
+    text = materialize_as_table(with_read_order(_located_lines(scan)))
     return Landing(listing.drop("path"), _number_lines(text, listing))
 
 
-def stream_landing_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+def stream_csv_lines(
+    spark: SparkSession, folders: Sequence[str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of CSV files as they appear under ``folder``. Other files are not opened."""
-    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
-    # By default Spark skips a file that is a week older than the newest one, as copied files can be.
-    reader = reader.option("maxFileAge", "36500d")
+    """The lines of CSV files as they appear under ``folders``. Other files are not opened."""
+    # By default Spark starts a task per file just to look up the sizes of a batch's files.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    session = session_with(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    )
+    # It would also skip a file that is a week older than the newest one, as a copied file can be.
+    reader = session.readStream.options(**_CSV_FILES, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _located_lines(reader.text(folder))
+    return reduce(DataFrame.union, (_located_lines(reader.text(folder)) for folder in folders))
+
+
+def copy_underscored_files(spark: SparkSession, folder: str, target: str) -> dict[str, str]:
+    """Give each CSV file named ``_...`` one readable copy in ``target``; return them by original."""
+    landing, copies = Storage(spark, folder), {}
+    storage = Storage(spark, target)
+    storage.make_folder(target)
+    for original, _, _ in _finished_files(landing, folder, f"_*{CSV_SUFFIX}"):
+        name = original.rpartition("/")[2]
+        # Spark takes a name with an equals sign for a partition, and so does open it.
+        if "=" not in name:
+            digest = hashlib.sha256(original.encode()).hexdigest()[:32]
+            copies[original] = f"{target}/{digest}{name[-50:]}"
+            if not storage.exists(copies[original]):
+                storage.copy_from(landing, f"{folder}/{original}", copies[original])
+    return copies
 
 
 def with_read_order(text: DataFrame) -> DataFrame:
@@ -86,24 +121,28 @@ def _located_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def _list_files(spark: SparkSession, folder: str) -> DataFrame:
-    scan = spark.read.option("recursiveFileLookup", True).format("binaryFile").load(folder)
-    # The scan has no row for a zero-byte file, so the names come from Spark's own file index.
-    paths = sorted(unquote(urlsplit(uri).path) for uri in scan.inputFiles())
-    names = small_table(spark, list(enumerate(paths, start=1)), "file_id bigint, path string")
-    details = scan.select(_path(F.col("_metadata.file_path")), "length", "modificationTime")
-    root = unquote(urlsplit(Storage(spark, folder).uri(folder)).path).rstrip("/")
-    parts = F.split(F.substr("path", F.lit(len(root) + 2)), "/", 2)
-    return materialize(
-        names.join(details, "path", "left").select(
-            "file_id",
-            F.when(F.size(parts) == 2, parts[0]).otherwise("").alias("bucket_name"),
-            F.element_at(parts, -1).alias("object_key"),
-            F.coalesce("length", F.lit(0)).alias("size_bytes"),
-            F.col("modificationTime").alias("uploaded_at"),
-            "path",
-        )
-    )
+def _finished_files(storage: Storage, folder: str, pattern: str = "*") -> Iterator[FileEntry]:
+    if not storage.is_folder(folder):
+        raise FileNotFoundError(f"There is no landing folder at {folder}")
+    for entry in storage.find_files(folder, pattern):
+        *parents, name = entry.relative_path.split("/")
+        if not name.startswith(".") and not any(parent[0] in "._" for parent in parents):
+            yield entry
+
+
+def _list_files(spark: SparkSession, folder: str, copies: Mapping[str, str]) -> DataFrame:
+    """The uploads under ``folder``, each with the ``path`` from which its text is read."""
+
+    def absolute(path: str) -> str:
+        return unquote(urlsplit(Storage(spark, path).uri(path)).path).rstrip("/")
+
+    root, rows = absolute(folder), []
+    entries = sorted(_finished_files(Storage(spark, folder), folder))
+    for file_id, (relative, size, modified) in enumerate(entries, start=1):
+        bucket, key = relative.split("/", 1) if "/" in relative else ("", relative)
+        path = absolute(copies[relative]) if relative in copies else f"{root}/{relative}"
+        rows.append((file_id, bucket, key, size, modified, path))
+    return small_table(spark, rows, _LISTING)
 
 
 def _number_lines(text: DataFrame, listing: DataFrame) -> DataFrame:

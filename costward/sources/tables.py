@@ -109,6 +109,13 @@ def processed_table(
     return ParquetTable(spark, path, {**PROCESSED_TYPES, **(extra_types or {})}, [STATE])
 
 
+def stored_processed_table(spark: SparkSession, path: str) -> ParquetTable:
+    """An existing processed table, with whichever further columns its files have."""
+    Publisher(spark, path).finish_pending()
+    stored = dict(spark.read.parquet(path).dtypes)
+    return processed_table(spark, path, {**stored, **PROCESSED_TYPES})
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> ParquetTable:
     """Store ``rows`` at ``path`` in place of the table's earlier content."""
     table = ParquetTable.shaped_like(rows, path, partition_by)

@@ -11,7 +11,12 @@ from costward.operators.uploads import accepted_files, first_lines, provider_rec
 from costward.operators.validation import FILE_IDENTITY, first_records, is_accepted
 from costward.schema import FAILED, SUCCEEDED
 from costward.sources.dataset import ARRIVAL_EVENTS, stream_table
-from costward.sources.landing import read_landing_tables, stream_landing_folder, with_read_order
+from costward.sources.landing import (
+    copy_underscored_files,
+    read_landing_tables,
+    stream_csv_lines,
+    with_read_order,
+)
 from costward.sources.tables import ParquetTable, processed_table
 from costward.streaming.batches import start_batches
 from costward.workspace import materialize, scratch_folder
@@ -90,9 +95,11 @@ def follow_landing_folder(
     """Clean, flag and append every CSV file that appears under ``landing``, each by its own header.
 
     Files must appear whole, by an upload or a rename. A file is known by its path, so one that is
-    overwritten is not read again; reload such corrections in a batch.
+    overwritten is not read again; reload such corrections in a batch. Names that start with an
+    underscore are looked for at the start and after each batch, so they may wait for another file.
     """
     log, processed = ingested_file_log(spark, output), processed_table(spark, output)
+    copies = f"{progress}/copies"
 
     def load(text: DataFrame, change_id: str) -> None:
         # A batch is cut into the same blocks whenever it is read, so the order is repeatable.
@@ -104,8 +111,11 @@ def follow_landing_folder(
         files = materialize(with_layout(first_lines(lines.where("line_no.block_start = 0"))))
         processed.append_once(clean_for_load(provider_records(files, lines)), change_id)
         log.append_once(files.select("*", F.col("file_id").alias("uri"), _status()), change_id)
+        if interval:
+            copy_underscored_files(spark, landing, copies)
 
-    text = stream_landing_folder(spark, landing, files_per_batch)
+    copy_underscored_files(spark, landing, copies)
+    text = stream_csv_lines(spark, [landing, copies], files_per_batch)
     return start_batches(text, progress, load, interval)
 
 
