@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costward import commands
@@ -28,7 +29,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):
-        result.show(SHOWN_ROWS, truncate=False)
+        _show(result)
+
+
+def _show(rows: DataFrame) -> None:
+    """Print the first rows, with amounts written out instead of in scientific notation."""
+    written_out = {
+        name: F.call_function("format_number", F.col(name), F.lit("#,##0.00####"))
+        for name, dtype in rows.dtypes
+        if dtype == "double"
+    }
+    rows.withColumns(written_out).show(SHOWN_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

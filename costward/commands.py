@@ -49,14 +49,15 @@ def load(
     output: str,
     threshold: float = HIGH_COST_THRESHOLD,
     source: str | None = None,
+    source_format: str = "parquet",
 ) -> None:
     """Clean a raw catalog table and append it to the processed table.
 
-    Without a lasting metastore, give the raw Parquet data as --source to register it first.
+    Without a lasting metastore, give the raw Parquet or CSV data as --source to register it first.
     """
     if source:
         create_database(spark, database, scratch_folder(spark, "catalog"))
-        register_source(spark, database, table, source)
+        register_source(spark, database, table, source, source_format)
     run_provider_load(spark, job_name, database, table, output, threshold)
 
 
@@ -125,6 +126,11 @@ def repair(spark: SparkSession, processed: str) -> None:
     corrections.remove_repeated_rows(stored_processed_table(spark, processed))
 
 
+def compact(spark: SparkSession, processed: str) -> None:
+    """Merge the small files that frequent loads leave in a processed table."""
+    corrections.compact_states(stored_processed_table(spark, processed))
+
+
 def cube(spark: SparkSession, data: str, output: str) -> None:
     """Replace the dashboard table of costs by year, state and specialty."""
     run_cost_cube(read_providers(spark, data), output)
@@ -200,6 +206,7 @@ ALL = (
     load_revisable,
     merge_revisions,
     repair,
+    compact,
     cube,
     publish,
     ingest,

@@ -1,7 +1,7 @@
 """The queries' results stated a second time, in plain DuckDB SQL, for tests to compare with.
 
 Each statement lies in the ``sql`` folder beside its query's module, under the query's name, and
-reads the dataset's tables as views. ``${name}`` stands for the text of ``plans/sql/shared/name.sql``.
+reads the dataset's tables as views. ``${name}`` stands for ``plans/sql/shared/name.sql``.
 """
 
 import inspect

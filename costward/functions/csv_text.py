@@ -31,7 +31,7 @@ def csv_fields(line: Column) -> Column:
 
 
 def lower_case(name: Column) -> Column:
-    """``name`` in lower case. Spark's ``lower`` spends seconds loading Unicode tables on first use."""
+    """``name`` in lower case. Spark's ``lower`` takes seconds to load its Unicode tables."""
     is_ascii = F.octet_length(name) == F.length(name)
     plain = F.translate(name, ascii_uppercase, ascii_lowercase)
     return F.when(is_ascii, plain).otherwise(F.lower(name))

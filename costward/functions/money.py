@@ -1,7 +1,7 @@
 """Exact sums and means of dollar amounts.
 
-Adding doubles makes a total depend on the order of the rows, and casting each row to a decimal costs
-many times more than the rest of an aggregation. So amounts are split into whole dollars and
+Adding doubles makes a total depend on the order of the rows, and casting each row to a decimal
+costs many times more than the rest of an aggregation. So amounts are split into whole dollars and
 millionths, both are summed as integers, and decimals appear only once per group.
 """
 

@@ -1,10 +1,10 @@
 """Ranking providers for audit by how unusual their billing is for their specialty.
 
-Each row is described by a few signals, such as its markup and its services per patient. Every signal
-is measured from the specialty's mean in the specialty's own standard deviations, both taken without
-the extreme rows so that anomalies do not hide themselves. The score is the Mahalanobis distance of these deviations, so a
-combination that rarely occurs, like intensive treatment of healthy patients, stands out even if no
-single signal does. A high score is a reason to look, not evidence of wrongdoing.
+Each row is described by a few signals, such as its markup and its services per patient. A signal is
+measured from the specialty's mean in the specialty's own standard deviations, both taken without
+the extreme rows so that anomalies do not hide themselves. The score is the Mahalanobis distance of
+these deviations, so a combination that rarely occurs, like intensive treatment of healthy patients,
+stands out even if no single signal does. A high score is a reason to look, not evidence of fraud.
 """
 
 from collections.abc import Sequence
@@ -92,7 +92,7 @@ def score_anomalies(providers: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def billing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's anomaly score, and its place in the year's audit list overall and by specialty."""
+    """Every row's anomaly score and its rank for audit in its year, overall and by specialty."""
     scored = score_anomalies(read_providers(spark, data_dir), [NPI, YEAR, SPECIALTY, PAYMENT])
     rankings = {"audit": [YEAR], "specialty": [YEAR, SPECIALTY]}
     ranks = [

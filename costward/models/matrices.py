@@ -33,7 +33,7 @@ def map_rows(function: MatrixFunction, *arrays: Column | str) -> Column:
 
 
 def sum_batches(rows: DataFrame, function: MatrixFunction, shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of ``function`` over all batches of ``rows``. Each task passes on only its own sum."""
+    """The sum of ``function`` over all batches of ``rows``. A task passes on only its sum."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)

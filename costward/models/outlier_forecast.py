@@ -51,10 +51,12 @@ def fit_outlier_probability(history: DataFrame) -> Column:
         .agg(F.count("*").cast("double").alias("weight"))
     )
     prior = small_table(history.sparkSession, _PRIOR_EXAMPLES, observed.schema.toDDL())
-    examples = materialize(observed.union(prior))
+    # In a fixed order, the same examples give the same model however the table was split up.
+    examples = materialize(observed.sortWithinPartitions(*observed.columns).union(prior))
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = LogisticRegression(weightCol="weight", family="binomial", tol=1e-7).fit(assembled)
-    effects = (value * float(weight) for value, weight in zip(features.values(), model.coefficients))
+    weights = map(float, model.coefficients)
+    effects = (value * weight for value, weight in zip(features.values(), weights))
     return 1 / (1 + F.exp(-sum(effects, F.lit(model.intercept))))
 
 

@@ -28,7 +28,7 @@ class PeerNorms:
         prior_rows: float,
         counts: Callable[[Column, Column], Column] = lambda value, index: F.lit(True),
     ) -> "PeerNorms":
-        """Measure, in one pass, the elements of ``vector`` for which ``counts(value, index)`` holds.
+        """Measure the elements of ``vector`` for which ``counts(value, index)`` holds.
 
         Every specialty is treated as if it had ``prior_rows`` further rows that are spread like all
         providers, so that a rare one gets usable norms. An element that is always null has none.

@@ -64,7 +64,7 @@ class PeerRegression:
         return cls(values, norms, indexes, np.column_stack(weights))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``<target>_estimate`` for each target; null only if no training row had the target."""
+        """Add ``<target>_estimate`` for each target; null only if no training row had it."""
         estimates = [
             (F.get("means", index) + F.get("effects", number)).alias(f"{target}_estimate")
             for number, (target, index) in enumerate(self.targets.items())

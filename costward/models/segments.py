@@ -1,8 +1,8 @@
 """Segments of providers that are alike in cost, volume and chronic-condition mix.
 
-k-means needs dozens of passes. So the rows are first condensed, in one pass, to the centroids of the
-cells of a grid, each weighted by its rows. The passes run on those, and every row is then assigned
-to its nearest centre.
+k-means needs dozens of passes. So the rows are first condensed to the centroids of the cells of a
+grid, each weighted by its rows. The passes run on those, and every row is then assigned to its
+nearest centre.
 """
 
 from collections.abc import Sequence
@@ -30,7 +30,7 @@ _FEWEST_CELLS_PER_SEGMENT = 100
 def with_segments(
     rows: DataFrame, features: Sequence[Column], count: int = SEGMENT_COUNT, seed: int = 0
 ) -> DataFrame:
-    """Add ``segment``, from 0, by k-means on the standardised ``features``, which cannot be null."""
+    """Add ``segment``, from 0, by k-means on the standardised, non-null ``features``."""
     spreads = [F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in features]
     row_count, *statistics = rows.agg(F.count("*"), *spreads).first()
     if row_count == 0:

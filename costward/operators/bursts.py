@@ -1,8 +1,8 @@
 """Grouping file arrivals into bursts that are separated by quiet gaps.
 
 Time is cut into slots as long as the gap. Two arrivals in one slot always belong to the same burst,
-so only the slots need to be put in order, and a delivery has at most 48 of them per day however many
-files it brings.
+so only the slots need to be put in order, and a delivery has at most 48 of them per day however
+many files it brings.
 """
 
 from collections.abc import Sequence

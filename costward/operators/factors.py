@@ -27,7 +27,8 @@ def cost_factors(providers: DataFrame) -> DataFrame:
     """One row per state and per specialty: ``scope``, ``group_value``, its rows and its ``factor``.
 
     Payments must be positive. Within each set of states that shared specialties link, the state
-    factors have a row-weighted mean of 1, so a specialty's factor is its payment in an average state.
+    factors have a row-weighted mean of 1. A specialty's factor is thus its payment in an average
+    state.
     """
     cells = materialize(
         providers.groupBy(STATE, SPECIALTY).agg(
@@ -107,7 +108,7 @@ def _linked_states(counts: np.ndarray) -> np.ndarray:
 
 
 def _fit_on_spark(cells: DataFrame) -> DataFrame:
-    """Refit the two sides in turn. Each linked set meanwhile agrees on its least state as a name."""
+    """Refit the two sides in turn. Meanwhile each linked set is named after its least state."""
     start = {"factor": F.lit(1.0), "linked_set": F.array(STATE)}
     states = Lookup(cells.select(STATE).distinct().withColumns(start), [STATE])
     while True:
@@ -120,7 +121,8 @@ def _fit_on_spark(cells: DataFrame) -> DataFrame:
             break
 
     mean_factor = F.sum(F.col("factor") * F.col("provider_count")) / F.sum("provider_count")
-    scales = Lookup(states.facts.groupBy("linked_set").agg(mean_factor.alias("scale")), ["linked_set"])
+    linked_sets = states.facts.groupBy("linked_set").agg(mean_factor.alias("scale"))
+    scales = Lookup(linked_sets, ["linked_set"])
 
     def scaled(scope: str, side: Lookup, power: int) -> DataFrame:
         return scales.attach_to(side.facts).select(

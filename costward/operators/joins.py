@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, NumericType, TimestampType
 from costward.workspace import materialize, shuffle_partitions
 
 # The largest lookup, in uncompressed bytes, that is sent to every executor.
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 # The smallest share of the rows that Spark's frequent-items sketch can look for.
 _SMALLEST_HOT_SHARE = 1e-4
 
@@ -37,6 +37,8 @@ class Lookup:
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
+        if not keys:
+            raise ValueError("A lookup needs at least one key")
         self.keys = list(keys)
         self.facts = materialize(facts)
         self.size_in_bytes = self.facts.agg(F.sum(_row_bytes(facts))).first()[0] or 0
@@ -61,10 +63,11 @@ class Lookup:
         # Salting by input partition also splits identical rows, and a retried task repeats it.
         own_task = F.when(is_hot, (home + F.spark_partition_id()) % tasks).otherwise(home)
         every_task = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
-        left = rows.withColumn("_task", own_task).repartitionById(tasks, "_task")
-        right = self.facts.withColumn("_copy", F.explode(every_task)).repartitionById(tasks, "_copy")
+        salted = rows.withColumn("_task", own_task).repartitionById(tasks, "_task")
+        copies = self.facts.withColumn("_copy", F.explode(every_task))
+        placed = copies.repartitionById(tasks, "_copy").hint("merge")
         same_task = F.col("_task") == F.col("_copy")
-        return join_on(left, right.hint("merge"), self.keys, how, same_task).drop("_task", "_copy")
+        return join_on(salted, placed, self.keys, how, same_task).drop("_task", "_copy")
 
 
 def _row_bytes(rows: DataFrame) -> Column:

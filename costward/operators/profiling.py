@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from costward.functions.numbers import finite
 from costward.functions.reshape import one_row_each
 from costward.operators.cleaning import present_value
-from costward.operators.quantiles import exact_quantiles
+from costward.operators.quantiles import quantile_columns
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -58,16 +58,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for name in columns
     }
     stacked = numbers.unpivot([], list(columns), "column_name", "value")
-    quartiles = (
-        exact_quantiles(stacked, "value", list(_QUARTILES.values()), by=["column_name"])
-        .groupBy("column_name")
-        .agg(
-            *(
-                F.max(F.when(F.col("quantile") == quantile, F.col("quantile_value"))).alias(name)
-                for name, quantile in _QUARTILES.items()
-            )
-        )
-    )
+    quartiles = quantile_columns(stacked, "value", _QUARTILES, ["column_name"]).drop("value_count")
     moments = ["value_count", "mean_value", "std_value"]
     return (
         numbers.agg(one_row_each("column_name", statistics))

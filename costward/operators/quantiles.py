@@ -6,7 +6,7 @@ cells that hold the wanted ranks. The second orders only the values inside those
 under one percent of the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,6 +56,18 @@ def exact_quantile(rows: DataFrame, value: Column | str, quantile: float) -> flo
     return found["quantile_value"] if found else None
 
 
+def quantile_columns(
+    rows: DataFrame, value: Column | str, quantiles: Mapping[str, float], by: Sequence[str]
+) -> DataFrame:
+    """One row per group that has finite values, with ``value_count`` and the named quantiles."""
+    columns = [
+        F.max(F.when(F.col("quantile") == quantile, F.col("quantile_value"))).alias(name)
+        for name, quantile in quantiles.items()
+    ]
+    found = exact_quantiles(rows, value, list(quantiles.values()), by)
+    return found.groupBy(*by, "value_count").agg(*columns)
+
+
 def exact_median(rows: DataFrame, value: Column | str, by: Sequence[str], name: str) -> DataFrame:
     """One row per group that has finite values, with their median as ``name``."""
     return exact_quantiles(rows, value, [0.5], by).select(*by, F.col("quantile_value").alias(name))

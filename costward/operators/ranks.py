@@ -5,7 +5,7 @@ equal row counts. Each slice is sorted on its own, and a small table of slice to
 much lies below. Every cut point forms a slice of its own. Those rows are all tied, so they need no
 order and are spread over many tasks, however frequent the value is.
 
-The input is read several times and must give the same rows each time.
+Values must be finite. The input is read several times and must give the same rows each time.
 """
 
 import math
@@ -20,7 +20,7 @@ from costward.workspace import materialize, shuffle_partitions
 
 # The most narrow rows of one group that a single task is asked to sort.
 ROWS_PER_SORT = 1_000_000
-_CUTS_PER_PARTITION = 8
+_CUTS_PER_PARTITION = 4
 _MOST_CUTS = 20_000
 _SLICE_KEYS = ("_task", "_slice")
 

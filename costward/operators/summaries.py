@@ -40,7 +40,7 @@ def cost_cube(providers: DataFrame) -> DataFrame:
     """The cost measures for all eight subsets of year, state and specialty.
 
     ``by_year``, ``by_state`` and ``by_specialty`` tell a subtotal from a group whose key is null.
-    Subtotals are added up from the finest groups, so the rows themselves are not multiplied by eight.
+    Subtotals are added up from the finest groups, so the rows are not multiplied by eight.
     """
     dimensions = {"by_year": YEAR, "by_state": STATE, "by_specialty": SPECIALTY}
     finest = providers.groupBy(*dimensions.values()).agg(

@@ -2,9 +2,9 @@
 
 Trimming a heavy tail takes dozens of steps, and a pass over the table for each would be wasteful.
 Values are only ever removed from the top, so all steps can be replayed on a histogram whose cells
-know their count, mean and variance. The replay is exact unless a cutoff falls inside a cell. In that
-case the cells around every cutoff are split finer, all in one further pass, and the replay is run
-again. A histogram has some thousands of cells per group, whatever the number of rows.
+know their count, mean and variance. The replay is exact unless a cutoff falls inside a cell. Then
+the cells around every cutoff are split finer, all in one further pass, and the replay is run again.
+A group's histogram grows with the number of steps, not with the number of rows.
 """
 
 import math
@@ -30,7 +30,7 @@ _STATE_TYPE = (
 def trim_high_values(
     rows: DataFrame, value: Column, by: Sequence[str], deviations: float = 3.0
 ) -> DataFrame:
-    """Per group, drop all values above the mean plus ``deviations`` sample deviations until none is.
+    """Per group, keep dropping the values above the mean plus ``deviations`` sample deviations.
 
     Returns ``by``, ``value_count``, ``removed_count``, ``steps`` (those that removed something),
     ``trimmed_mean`` and the final ``cutoff``, which is null for a single value. Values must be
@@ -108,11 +108,12 @@ def _replay(cells: DataFrame, by: Sequence[str], deviations: float) -> DataFrame
 
 
 def _before_first_step() -> Column:
-    return F.struct(F.lit(math.inf), F.array(), F.lit(0), F.lit(0.0), F.lit(False)).cast(_STATE_TYPE)
+    start = F.struct(F.lit(math.inf), F.array(), F.lit(0), F.lit(0.0), F.lit(False))
+    return start.cast(_STATE_TYPE)
 
 
 def _visit(state: Column, cell: Column) -> Column:
-    """Pass over a removed cell. The first cell that stays sets the next cutoff, or ends the trim."""
+    """Pass over a removed cell. The first that stays sets the next cutoff, or ends the trim."""
     cutoff = cell["cutoff"]
     done = cutoff.isNull() | (cell["mean"] <= cutoff)
     cutoffs = F.array_append(state["cutoffs"], cutoff)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from costward.functions.verdicts import response_body
 from costward.operators.joins import Lookup
+from costward.operators.quantiles import quantile_columns
 from costward.operators.validation import (
     FILE_IDENTITY,
     all_records,
@@ -19,6 +20,7 @@ from costward.sources.tables import replace_table
 from costward.workspace import scratch_folder
 
 _VERDICT = (*FILE_IDENTITY, "status_code", "reason")
+_MICROS_PER_DAY = 24 * 3600 * 1_000_000
 
 
 def run_file_validation(spark: SparkSession, landing: str, output: str) -> DataFrame:
@@ -79,3 +81,14 @@ def notification_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return reconcile_notifications(
         read_table(spark, data_dir, LANDING_FILES), read_table(spark, data_dir, ARRIVAL_EVENTS)
     )
+
+
+def notification_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each UTC day's notifications took to arrive, which is how long a load must wait."""
+    sent = F.unix_micros("sent_at")
+    day = F.date_from_unix_date(F.floor(sent / _MICROS_PER_DAY).cast("int")).alias("sent_on")
+    delay = ((F.unix_micros("received_at") - sent) / 1e6).alias("delay")
+    delays = read_table(spark, data_dir, ARRIVAL_EVENTS).select(day, delay)
+    wanted = {"median_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99, "max_seconds": 1.0}
+    summary = quantile_columns(delays, "delay", wanted, by=["sent_on"])
+    return summary.withColumnRenamed("value_count", "event_count")

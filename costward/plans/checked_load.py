@@ -8,7 +8,6 @@ of sight and replace its earlier output only after they have been read back and
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -31,7 +30,7 @@ from costward.schema import (
 )
 from costward.sources.landing import open_landing
 from costward.sources.publishing import everything, new_change_id
-from costward.sources.tables import ParquetTable, processed_table
+from costward.sources.tables import ParquetTable, partition_folder, processed_table
 from costward.workspace import materialize, scratch_folder, small_table
 
 log = logging.getLogger(__name__)
@@ -88,7 +87,7 @@ def run_checked_load(spark: SparkSession, landing: str, output: str) -> DataFram
 
 def bucket_table(spark: SparkSession, output: str, bucket_name: str) -> ParquetTable:
     """The processed table of one bucket."""
-    return processed_table(spark, f"{output}/bucket_name={quote(bucket_name, safe='') or '%00'}")
+    return processed_table(spark, f"{output}/{partition_folder('bucket_name', bucket_name)}")
 
 
 def notice_table(spark: SparkSession, output: str) -> ParquetTable:

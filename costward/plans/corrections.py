@@ -1,10 +1,10 @@
-"""Correcting the processed table: merging revisions and removing repeated loads.
+"""Correcting the processed table: merging revisions, removing repeated loads and compacting.
 
-Both jobs write their result aside and then swap it in, so a stopped run loses nothing, and both
+These jobs write their result aside and then swap it in, so a stopped run loses nothing, and they
 give the same table when they are run again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costward.functions.money import MoneySum
@@ -21,6 +21,8 @@ from costward.sources.dataset import PROVIDER_RAW, PROVIDER_REVISIONS, read_prov
 from costward.sources.tables import ParquetTable
 from costward.workspace import scratch_folder
 
+SMALL_FILE_BYTES = 8 * 2**20
+MOST_SMALL_FILES = 2
 _PROVENANCE = {"revision_id": "bigint", "revised_at": "timestamp"}
 
 
@@ -53,10 +55,8 @@ def merge_revisions(table: ParquetTable, revisions: DataFrame) -> None:
     if latest.is_empty:
         return
     losing = latest.attach_to(stored.select(*REVISION_KEY, STATE), "left_semi").select(STATE)
-    # There is one value per partition folder of the table, so the list is short.
-    states = [row[STATE] for row in losing.union(latest.facts.select(STATE)).distinct().collect()]
-    touched = F.col(STATE).isin(states) | (F.col(STATE).isNull() & F.lit(None in states))
-    table.replace_partitions(apply_revisions(stored.where(touched), latest), states)
+    states = _states_of(losing.union(latest.facts.select(STATE)))
+    table.replace_partitions(apply_revisions(stored.where(_is_in(states)), latest), states)
 
 
 def remove_repeated_rows(table: ParquetTable) -> None:
@@ -64,6 +64,19 @@ def remove_repeated_rows(table: ParquetTable) -> None:
     table.replace(table.read().distinct())
 
 
+def compact_states(table: ParquetTable) -> list[str | None]:
+    """Rewrite the states that many small loads have left in fragments, and return them."""
+    small_files = (
+        table.read()
+        .where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
+        .groupBy(STATE)
+        .agg(F.count_distinct("_metadata.file_name").alias("small_files"))
+    )
+    if states := _states_of(small_files.where(F.col("small_files") > MOST_SMALL_FILES)):
+        table.replace_partitions(table.read().where(_is_in(states)), states)
+    return states
+
+
 def revision_impact(providers: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each state's rows, payments and outliers, before and after applying ``revisions``."""
     figures = [STATE, PAYMENT, OUTLIER]
@@ -100,3 +113,12 @@ def revision_impact_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the pending revisions would change in each state, without applying them."""
     revisions = read_table(spark, data_dir, PROVIDER_REVISIONS)
     return revision_impact(read_providers(spark, data_dir), revisions)
+
+
+def _states_of(rows: DataFrame) -> list[str | None]:
+    """The distinct states, of which there are as many as the table has partition folders."""
+    return [row[STATE] for row in rows.select(STATE).distinct().collect()]
+
+
+def _is_in(states: list[str | None]) -> Column:
+    return F.col(STATE).isin(states) | (F.col(STATE).isNull() & F.lit(None in states))

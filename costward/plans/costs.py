@@ -32,7 +32,7 @@ from costward.workspace import scratch_folder
 
 
 def run_cost_cube(providers: DataFrame, output: str) -> DataFrame:
-    """Replace the dashboard table at ``output`` by the cost cube of ``providers``, and return it."""
+    """Replace the dashboard table at ``output`` by the cost cube of ``providers``; return it."""
     return replace_table(cost_cube(providers), output).read()
 
 

@@ -46,7 +46,7 @@ def payment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's exact payment rank and percentile in its year, nationally and in its specialty."""
+    """Every row's exact payment rank and percentile in its year, nationally and by specialty."""
     rows = read_providers(spark, data_dir).select(NPI, YEAR, SPECIALTY, PAYMENT)
     rankings = {"national": [YEAR], "specialty": [YEAR, SPECIALTY]}
     return with_rank_counts(rows, PAYMENT, rankings).select(

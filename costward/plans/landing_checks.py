@@ -3,13 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from costward.functions.money import MoneySum
 from costward.functions.numbers import DECIMAL_PATTERN, parse_number
 from costward.operators.file_copies import copied_files
-from costward.operators.uploads import accepted_files, body_lines, faulty_lines, split_lines
+from costward.operators.joins import Lookup
+from costward.operators.uploads import (
+    accepted_files,
+    body_lines,
+    faulty_lines,
+    provider_records,
+    split_lines,
+)
 from costward.operators.validation import is_accepted
+from costward.schema import NPI, PAYMENT
 from costward.sources.landing import open_landing
 from costward.sources.tables import replace_table
-from costward.workspace import materialize, scratch_folder
+from costward.workspace import materialize, materialize_as_table, scratch_folder
 
 PREVIEW_LINES = 5
 # From narrowest to widest: a column gets the widest type that any of its values needs.
@@ -100,6 +109,31 @@ def duplicate_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("file_id", "object_key", "original_file_id", "line_count")
 
 
+def redelivered_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload, the records and payments of providers that an earlier upload already delivered.
+
+    This finds the files that overlap only in part, or repeat the same providers in another layout.
+    """
+    landing = open_landing(spark, data_dir)
+    files = accepted_files(landing.uploads, landing.lines)
+    parsed = provider_records(files, landing.lines, keep=["uploaded_at"])
+    records = materialize_as_table(parsed.select("file_id", "uploaded_at", NPI, PAYMENT))
+    earliest = F.min(F.struct("uploaded_at", "file_id"))["file_id"].alias("first_file_id")
+    first_deliveries = records.dropna(subset=NPI).groupBy(NPI).agg(earliest)
+    again = F.col("file_id") != F.col("first_file_id")
+    paid_again = MoneySum.of(F.when(again, F.col(PAYMENT))).rounded_total()
+    return (
+        Lookup(first_deliveries, [NPI])
+        .attach_to(records, "left")
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(again).alias("redelivered_count"),
+            paid_again.alias("redelivered_payment"),
+        )
+    )
+
+
 def _narrowest_type(value: Column) -> Column:
     """The index in ``_INFERRED_TYPES`` of the first type that can hold ``value``."""
     is_integer = parse_number(value, "bigint").isNotNull()

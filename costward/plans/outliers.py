@@ -23,7 +23,7 @@ from costward.sources.dataset import read_providers
 
 
 def outlier_share_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each specialty's high-cost providers, their share of its payments, and its mean without them."""
+    """Each specialty's outliers, their share of its payments, and its mean without them."""
     payment, flagged = F.col(PAYMENT), F.col(OUTLIER)
     to_outliers = MoneySum.of(F.when(flagged, payment).otherwise(0.0))
     share = F.try_divide(to_outliers.total(), MoneySum.of(payment).total())

@@ -1,11 +1,14 @@
 """Row-level quality of the raw provider table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from costward.functions.csv_text import lower_case
 from costward.functions.money import MoneySum
 from costward.functions.numbers import finite
+from costward.functions.reshape import one_row_each
 from costward.operators.cleaning import select_core
+from costward.operators.summaries import total_payment
 from costward.schema import (
     ALLOWED,
     CHARGED,
@@ -13,12 +16,13 @@ from costward.schema import (
     NPI,
     PAYMENT,
     PERCENTAGES,
+    SERVICE_LIMIT,
     SERVICES,
     SPECIALTY,
     STATE,
     YEAR,
 )
-from costward.sources.dataset import PROVIDER_RAW, read_table
+from costward.sources.dataset import PROVIDER_RAW, read_providers, read_table
 from costward.sources.tables import replace_table
 from costward.workspace import scratch_folder
 
@@ -35,7 +39,7 @@ def quality_rules() -> dict[str, Column]:
         "negative_payment": payment < 0,
         "payment_above_allowed": payment > allowed,
         "allowed_above_charged": allowed > charged,
-        "bad_services": (services < 0) | (services >= 2**31),
+        "bad_services": (services < 0) | (services >= SERVICE_LIMIT),
         "bad_percentage": (F.least(*percentages) < 0) | (F.greatest(*percentages) > 100),
     }
 
@@ -48,13 +52,15 @@ def run_quality_check(raw: DataFrame, quarantine: str) -> DataFrame:
     rules = quality_rules()
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in rules.items())))
     failing = raw.where(F.greatest(*rules.values())).withColumn("failed_rules", failed)
-    replace_table(failing, quarantine, [YEAR])
-    counts = raw.groupBy(YEAR).agg(
-        F.count("*").alias("rows_checked"),
-        *(F.count_if(fails).alias(name) for name, fails in rules.items()),
-    )
-    return counts.unpivot([YEAR, "rows_checked"], list(rules), "rule_name", "rows_failed").select(
-        YEAR, "rule_name", "rows_checked", "rows_failed"
+    stored = replace_table(failing, quarantine).read()
+    failures = stored.select(YEAR, F.explode("failed_rules").alias("rule_name"))
+    keys = [YEAR, "rule_name"]
+    return (
+        raw.groupBy(YEAR)
+        .agg(F.count("*").alias("rows_checked"))
+        .withColumn("rule_name", F.explode(F.lit(list(rules))))
+        .join(failures.groupBy(*keys).agg(F.count("*").alias("rows_failed")), keys, "left")
+        .fillna({"rows_failed": 0})
     )
 
 
@@ -87,3 +93,21 @@ def provider_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_provider_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers listed more than once in a year, whose extra rows inflate the reports."""
     return repeated_providers(read_table(spark, data_dir, PROVIDER_RAW))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States and specialties that differ from a more common one only in case or outer spaces.
+
+    Reports compare labels exactly, so each variant's payments are missing from its usual spelling.
+    """
+    labels = {"state": {"spelling": F.col(STATE)}, "specialty": {"spelling": F.col(SPECIALTY)}}
+    alike = Window.partitionBy("scope", lower_case(F.trim("spelling")))
+    usual = F.first("spelling").over(alike.orderBy(F.desc("provider_count"), "spelling"))
+    return (
+        read_providers(spark, data_dir)
+        .select(PAYMENT, one_row_each("scope", labels))
+        .groupBy("scope", "spelling")
+        .agg(F.count("*").alias("provider_count"), total_payment())
+        .withColumn("usual_spelling", usual)
+        .where(F.col("spelling") != F.col("usual_spelling"))
+    )

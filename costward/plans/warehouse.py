@@ -5,6 +5,8 @@ metastore can use it. All tables are written out of sight and audited against th
 failed audit leaves the dashboards on the previous load.
 """
 
+import dataclasses
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from costward.operators.joins import Lookup
 from costward.operators.summaries import cost_cube, cost_measures, outlier_count, total_payment
 from costward.schema import NAME, NPI, SPECIALTY, STATE, YEAR
 from costward.sources.catalog import create_database, read_catalog_table, scratch_database
-from costward.sources.publishing import Publisher, everything
 from costward.sources.dataset import PROVIDER_RAW, read_table
+from costward.sources.publishing import everything
 from costward.sources.tables import ParquetTable
 
 FACTS = "fact_provider_year"
@@ -54,11 +56,10 @@ def publish_warehouse(processed: DataFrame, database: str, location: str) -> Non
     _audit(processed, {name: table.read() for name, table in staged.items()})
     create_database(spark, database, location)
     # Facts come last, so that they never name a key that the dimensions do not have yet.
-    for name, table in staged.items():
-        Publisher(spark, f"{location}/{name}").publish(table.path, everything)
-        ParquetTable(spark, f"{location}/{name}", table.types, table.partition_by).register(
-            database, name
-        )
+    for name, draft in staged.items():
+        table = dataclasses.replace(draft, path=f"{location}/{name}")
+        table.publisher.publish(draft.path, everything)
+        table.register(database, name)
 
 
 def dashboard_costs(spark: SparkSession, database: str) -> DataFrame:

@@ -31,6 +31,9 @@ HIGH_COST_THRESHOLD = 1033737
 HIGH_COST_QUANTILE = 0.99
 OUTLIER = "is_high_cost_outlier"
 
+# Service counts from here on do not fit the processed table and are taken for entry errors.
+SERVICE_LIMIT = 2**31
+
 # The two outcomes of a load.
 SUCCEEDED = "SUCCEEDED"
 FAILED = "FAILED"

@@ -7,6 +7,7 @@ from urllib.parse import SplitResult, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costward.sources.csv_files import read_options
 from costward.storage import Storage
 from costward.workspace import scratch_folder
 
@@ -34,10 +35,13 @@ def scratch_database(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return database, folder
 
 
-def register_source(spark: SparkSession, database: str, table: str, path: str) -> None:
-    """Expose Parquet data that somebody else wrote as a new table, with the schema of its files."""
+def register_source(
+    spark: SparkSession, database: str, table: str, path: str, file_format: str = "parquet"
+) -> None:
+    """Expose delivered Parquet or CSV data as a new table, with the columns of its files."""
     name = table_name(database, table)
-    spark.catalog.createTable(name, path, source="parquet")
+    options = read_options() if file_format == "csv" else {}
+    spark.catalog.createTable(name, path, source=file_format, **options)
     if any("=" in child for child in Storage(spark, path).names(path)):
         spark.catalog.recoverPartitions(name)
 

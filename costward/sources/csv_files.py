@@ -18,6 +18,12 @@ _DIALECT = {
 }
 
 
+def read_options(multiline: bool = True) -> dict[str, str]:
+    """The options of Spark's CSV source that :func:`read_csv` uses."""
+    options = {**_DIALECT, "enforceSchema": False, "multiLine": multiline}
+    return {name: str(value) for name, value in options.items()}
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -32,7 +38,7 @@ def read_csv(
     instead of being misaligned. Turn ``multiline`` off if no value holds a line break, so that
     Spark can split a large file over many tasks.
     """
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=multiline)
+    reader = spark.read.options(**read_options(multiline))
     rows = lower_case_names(reader.csv(path, inferSchema=infer_types))
     if columns is None:
         return rows

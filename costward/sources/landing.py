@@ -89,7 +89,7 @@ def stream_csv_lines(
 
 
 def copy_underscored_files(spark: SparkSession, folder: str, target: str) -> dict[str, str]:
-    """Give each CSV file named ``_...`` one readable copy in ``target``; return them by original."""
+    """Give each CSV file named ``_...`` one readable copy in ``target``; map it to that copy."""
     landing, copies = Storage(spark, folder), {}
     storage = Storage(spark, target)
     storage.make_folder(target)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ class ParquetTable:
         return self.spark.read.schema(self._columns).parquet(self.path).select(*self.types)
 
     def register(self, database: str, table: str) -> DataFrame:
-        """Make the current rows and partitions visible to SQL, and read them through the catalog."""
+        """Make the current rows and partitions visible to SQL, and read them from the catalog."""
         self.publisher.finish_pending()
         name = table_name(database, table)
         register_parquet(self.spark, name, self.path, self._columns, self.partition_by)
@@ -123,6 +123,11 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return table
 
 
+def partition_folder(column: str, value: str | None) -> str:
+    """The name of the folder in which readers expect the rows with ``value`` in ``column``."""
+    return f"{column}={quote(value, safe='') if value else _NULL_PARTITION}"
+
+
 def partition_value(folder_name: str) -> str | None:
     """The value that a folder named ``column=value`` stands for."""
     value = unquote(folder_name.partition("=")[2])

@@ -19,9 +19,9 @@ def start_batches(
     """Call ``handle(batch, change_id)`` for each micro-batch, recording progress in a folder.
 
     Without an ``interval`` such as "1 minute", the query works through what has arrived and ends.
-    After a stop, Spark delivers the unfinished batch again. It then has the same change id, by which
-    a table knows whether it has taken that batch already. Ids include a name for the progress
-    folder, because the batches of every stream are numbered from zero.
+    After a stop, Spark delivers the unfinished batch again, with the same change id. By that id a
+    table knows whether it has taken the batch already. Ids include a name for the progress folder,
+    because the batches of every stream are numbered from zero.
     """
     storage = Storage(stream.sparkSession, progress)
     stream_name = storage.remember(f"{progress}/stream_name", uuid.uuid4().hex)

@@ -1,4 +1,4 @@
-"""Loading uploads as they arrive, each exactly once, from notifications or from a watched folder."""
+"""Loading uploads as they arrive, each exactly once, from notifications or a watched folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,7 +120,7 @@ def follow_landing_folder(
 
 
 def event_triggered_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the whole notification stream, load what it validly announces, and report each load."""
+    """Follow the notification stream, load what it validly announces, and report each load."""
     events, folder = stream_table(spark, data_dir, ARRIVAL_EVENTS), scratch_folder(spark, "loads")
     output = f"{folder}/processed"
     follow_announced_uploads(events, data_dir, output, f"{folder}/progress").awaitTermination()

@@ -50,13 +50,14 @@ def follow_hourly_verdicts(
     """Keep the number of events per hour of sending and verdict in :func:`hourly_verdict_table`."""
     table = hourly_verdict_table(events.sparkSession, output)
     delay = F.unix_micros("received_at") - F.unix_micros("sent_at")
+    size = F.when(F.col("reason") != MALFORMED_EVENT, F.col("size_bytes"))
     counts = (
         with_verdict(first_records(events))
         .groupBy(F.window("sent_at", "1 hour")["start"].alias("hour_start"), "reason")
         .agg(
             F.count("*").alias("event_count"),
             F.count_if(delay > LATE_AFTER_SECONDS * 1_000_000).alias("late_count"),
-            F.sum(F.when(F.col("reason") != MALFORMED_EVENT, F.col("size_bytes"))).alias("total_bytes"),
+            F.sum(size).alias("total_bytes"),
         )
     )
     period = F.floor(F.unix_seconds("hour_start") / _SECONDS_PER_HOURLY_SHARD).cast("int")
@@ -115,7 +116,9 @@ def follow_delivery_bursts(
     table = burst_table(events.sparkSession, output)
     delivery = ["bucket_name", "folder", SHARD]
     shard = hash_shard(table, "bucket_name", _folder(), shards=shards)
-    records = _valid_records(events).select("bucket_name", _folder(), shard, "object_key", "sent_at")
+    records = _valid_records(events).select(
+        "bucket_name", _folder(), shard, "object_key", "sent_at"
+    )
 
     def store(batch: DataFrame, change_id: str) -> None:
         seen = materialize(sightings(batch, delivery))
@@ -136,8 +139,8 @@ def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_notification_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One load request per file version, so that a redelivered notification starts no second load."""
-    events, folder = stream_table(spark, data_dir, ARRIVAL_EVENTS), scratch_folder(spark, "requests")
+    """One load request per file version, so that a repeated notification starts no second load."""
+    events, folder = stream_table(spark, data_dir, ARRIVAL_EVENTS), scratch_folder(spark, "dedup")
     follow_load_requests(events, f"{folder}/table", f"{folder}/progress").awaitTermination()
     return load_request_table(spark, f"{folder}/table").read().drop(SHARD)
 

@@ -70,9 +70,10 @@ def revisions() -> list[dict]:
 
 def landing() -> tuple[list[dict], list[dict]]:
     backwards = CORE_COLUMNS[::-1]
-    numbers = ["*", "N/A", "$1,200", "1.25E+06", " 12", "12 ", "+7", "1.", ".5", "1e999", "NaN", "12d"]
+    numbers = ["1.25E+06", "+7", "1.", ".5"]
+    not_numbers = ["*", "N/A", "$1,200", " 12", "12 ", "1e999", "NaN", "12d"]
     faulty = [
-        *(csv_line(payment=text) for text in numbers),
+        *(csv_line(payment=text) for text in numbers + not_numbers),
         *(csv_line(npi=text, services="x") for text in ("007", "1.0", str(2**63), str(-(2**63)))),
         csv_line(name='A "B", C', state="06", specialty=" padded "),
         csv_line(name="back\\", state="", specialty="", diabetes=""),
@@ -88,6 +89,7 @@ def landing() -> tuple[list[dict], list[dict]]:
         HEADER,
     ]
     first, second = csv_line(npi=1, payment=2e6), csv_line(npi=2, state="TX")
+    quoted_header = ",".join(f'"{name}"' for name in CORE_COLUMNS)
     files = [
         (upload(1, "d/faulty.csv"), lines_of(1, HEADER, *faulty, start=-3, step=7)),
         (upload(2, "d/backwards.csv"), lines_of(2, ",".join(backwards), csv_line(backwards))),
@@ -107,7 +109,7 @@ def landing() -> tuple[list[dict], list[dict]]:
         (upload(16, "blank.csv", bucket="broken"), lines_of(16, "", HEADER, first)),
         (upload(17, "c.csv", bucket="broken"), lines_of(17, HEADER, first)),
         (upload(18, "c.csv", bucket="broken", seconds=1), lines_of(18, "a;b", "1;2", "3")),
-        (upload(19, "d.csv", bucket="odd/name=%"), lines_of(19, f'"{HEADER}"'.replace(",", '","'), first)),
+        (upload(19, "d.csv", bucket="odd/name=%"), lines_of(19, quoted_header, first)),
     ]
     unlisted = lines_of(99, HEADER, first, second)
     return [listed for listed, _ in files], [line for _, text in files for line in text] + unlisted
@@ -115,12 +117,13 @@ def landing() -> tuple[list[dict], list[dict]]:
 
 def events() -> list[dict]:
     whole = payload(record("d/a.csv"))
+    keys = ["d/faulty.csv", "e/_copy é+%20.csv", "b.CSV", "top.csv"]
     texts = [
-        *(payload(record(key)) for key in ("d/faulty.csv", "e/_copy é+%20.csv", "b.CSV", "top.csv")),
+        *(payload(record(key)) for key in keys),
         *(payload(record("d/a.csv", size)) for size in (0, -1, 2**40, "100", 1.5, None)),
         *(payload(record(key, bucket="broken")) for key in ("c.csv", "binary.csv", 'q"\\/.csv')),
         *[whole] * 20,
-        payload(record("b.txt", 0), record("d/twice.csv", etag="1"), record("d/twice.csv", etag="2")),
+        payload(record("b.txt", 0), *(record("d/twice.csv", etag=etag) for etag in "12")),
         payload(5, None, {"s3": 7}, [1], record(None), record("e/copy.csv")),
         payload(),
         whole[:-1],

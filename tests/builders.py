@@ -84,7 +84,9 @@ def csv_line(columns=schema.CORE_COLUMNS, **values) -> str:
     return text.getvalue()
 
 
-def upload(file_id: int, key: str, size: int = 100, bucket: str = "main", seconds: float = 0) -> dict:
+def upload(
+    file_id: int, key: str, size: int = 100, bucket: str = "main", seconds: float = 0
+) -> dict:
     return dict(zip(SCHEMAS["landing_files"], (file_id, bucket, key, size, moment(seconds))))
 
 

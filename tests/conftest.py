@@ -77,6 +77,6 @@ def setting(spark):
 
 @pytest.fixture
 def as_if_huge(monkeypatch):
-    """Take the paths that only very large data would: nothing is broadcast or sorted in one task."""
+    """Take the paths of very large data: nothing is broadcast or sorted in one task."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(quantiles, "ROWS_PER_SORT", 0)

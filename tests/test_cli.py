@@ -27,12 +27,12 @@ def test_queries_are_listed_and_run_by_name(spark, small_dataset, tmp_path, caps
 
 
 def test_load_report_and_extract(spark, tmp_path, capsys):
-    write_dataset(tmp_path, provider_raw=[provider(npi=1, payment=600.0), provider(npi=2)])
-    source, processed = tmp_path / "provider_raw.parquet", tmp_path / "processed"
+    source, processed = tmp_path / "raw", tmp_path / "processed"
+    write_file(source / "a.csv", HEADER, csv_line(npi=1, payment=600.0), csv_line(name='A "B", C'))
     names = {"job_name": "nightly", "database": "cli_source", "table": "raw"}
-    run("load", **names, source=source, output=processed, threshold=500)
+    run("load", **names, source=source, source_format="csv", output=processed, threshold=500)
     run("report", processed=processed)
-    assert "700.0" in capsys.readouterr().out
+    assert "700.00" in capsys.readouterr().out
     run("extract", processed=processed, state="CA", output=tmp_path / "extract")
     assert column(read_csv(spark, f"{tmp_path}/extract"), NPI) == ["1"]
 

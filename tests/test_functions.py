@@ -52,7 +52,8 @@ def test_truncation_cuts_toward_zero_and_nulls_what_does_not_fit(spark, either_m
 )
 def test_only_plain_numbers_are_parsed(spark, either_mode, to, readable, unreadable):
     unreadable = [*unreadable, "", " 1", "1\n", "NaN", "Infinity", "$1,200", "١٢", "-"]
-    parsed = evaluate(spark, lambda text: parse_number(text, to), "string", [*readable, *unreadable])
+    texts = [*readable, *unreadable]
+    parsed = evaluate(spark, lambda text: parse_number(text, to), "string", texts)
     assert parsed == [*readable.values(), *[None] * len(unreadable)]
 
 
@@ -76,7 +77,8 @@ def test_lower_case_covers_more_than_ascii(spark):
 @given(st.lists(st.tuples(st.integers(0, 20), st.integers(-(10**11), 10**11)), min_size=60))
 @example([(0, 100), (0, 101), (1, -100), (1, -101), (2, 10), (2, 20), (2, -30)])
 def test_money_is_summed_and_averaged_like_decimals(spark, amounts):
-    rows = small_table(spark, [(key, cents / 100) for key, cents in amounts], "key int, paid double")
+    dollars = [(key, cents / 100) for key, cents in amounts]
+    rows = small_table(spark, dollars, "key int, paid double")
     paid = MoneySum.of("paid")
     results = rows.groupBy("key").agg(paid.total(), paid.rounded_total(), paid.rounded_mean())
     for key, total, rounded_total, rounded_mean in results.collect():

@@ -54,7 +54,8 @@ def test_every_file_is_listed_as_accepted_or_rejected(spark, landing, tmp_path):
         "empty.txt": "invalid_type",
         "e.csv.gz": "invalid_type",
     }
-    assert column(spark.read.parquet(f"{tmp_path}/verdicts/list=rejected"), "status_code") == [400] * 4
+    rejected = spark.read.parquet(f"{tmp_path}/verdicts/list=rejected")
+    assert column(rejected, "status_code") == [400] * 4
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path, setting):
@@ -133,7 +134,9 @@ def test_a_fault_in_one_bucket_fails_only_its_run(
     clean = checked_load.clean_for_load
     faulty = F.when(F.col(NPI) == 4, flag_of_partner_row()).otherwise(F.col(OUTLIER))
     monkeypatch.setattr(
-        checked_load, "clean_for_load", lambda rows, keep: clean(rows, keep).withColumn(OUTLIER, faulty)
+        checked_load,
+        "clean_for_load",
+        lambda rows, keep: clean(rows, keep).withColumn(OUTLIER, faulty),
     )
     report = run_checked_load(spark, str(landing), f"{tmp_path}/out")
     assert outcomes(report) == {"main": None, "partner": stage, "docs": "validation"}

@@ -17,7 +17,9 @@ from tests.comparison import assert_same_rows
 chance = random.Random(4)
 GROUPS = {
     "heavy tail": [chance.lognormvariate(5, 1.5) for _ in range(20_000)],
-    "a third tied": [chance.choice([1250.0, chance.gauss(0, 2e3), -chance.random()]) for _ in range(900)],
+    "a third tied": [
+        chance.choice([1250.0, chance.gauss(0, 2e3), -chance.random()]) for _ in range(900)
+    ],
     "one cell": [1e6 + chance.expovariate(1) for _ in range(3000)],
     "neighbours": [1.0, math.nextafter(1.0, 2), math.nextafter(1.0, 0)] * 300,
     "zeros": [0.0, -0.0] * 300 + [5e-324, -5e-324],

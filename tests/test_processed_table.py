@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from costward.operators.cleaning import MissingColumnsError, clean_for_load
 from costward.plans import warehouse
 from costward.plans.corrections import (
+    compact_states,
     load_revisable,
     merge_revisions,
     remove_repeated_rows,
@@ -78,9 +79,20 @@ def test_a_repair_keeps_further_columns(spark, tmp_path):
     assert_same_rows(table.read().select(STATE, YEAR).collect(), [("06", 2022), ("06", 2023)])
 
 
+def test_compaction_rewrites_only_fragmented_states_and_keeps_every_row(spark, tmp_path):
+    table = processed_table(spark, str(tmp_path))
+    for states in (["CA", None, "TX"], ["CA", None], ["CA", None]):
+        table.append(clean_for_load(frame(spark, [provider(state=state) for state in states])))
+    before = table.read().collect()
+    assert set(compact_states(table)) == {"CA", None}
+    assert len(list(tmp_path.glob(f"{STATE}=*/*.parquet"))) == 3
+    assert_same_rows(table.read().collect(), before)
+    assert compact_states(table) == []
+
+
 def test_a_merge_moves_rows_and_ignores_repeats_and_older_ones(spark, tmp_path, stop_during_swap):
     table = revisable_table(spark, str(tmp_path))
-    raw = [provider(npi=1), provider(npi=1), provider(npi=2, state="OH"), provider(npi=3, state="TX")]
+    raw = [provider(npi=1)] * 2 + [provider(npi=2, state="OH"), provider(npi=3, state="TX")]
     load_revisable(table, frame(spark, raw))
     untouched = set(tmp_path.glob(f"{STATE}=OH/*"))
     revisions = frame(spark, [revision(8, 0, npi=1, state="TX")], "provider_revisions")

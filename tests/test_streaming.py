@@ -114,7 +114,8 @@ def test_a_landing_folder_is_ingested_once_and_by_header(spark, tmp_path, settin
         loads.follow_landing_folder(spark, str(landing), output, str(progress)).awaitTermination()
         return processed_table(spark, output).read().select(NPI, STATE).collect()
 
-    write_file(landing / "main/long.csv", HEADER, *(csv_line(npi=npi) for npi in range(100)), HEADER)
+    records = [csv_line(npi=npi) for npi in range(100)]
+    write_file(landing / "main/long.csv", HEADER, *records, HEADER)
     write_file(landing / "main/narrow.csv", ",".join(CORE_COLUMNS[1:]), csv_line(CORE_COLUMNS[1:]))
     write_file(landing / "main/wrong.CSV", HEADER, csv_line())
     write_file(landing / "main/empty.csv")
@@ -122,7 +123,8 @@ def test_a_landing_folder_is_ingested_once_and_by_header(spark, tmp_path, settin
     assert_same_rows(run(), expected)
 
     forget_last_commit(progress)
-    write_file(landing / "b/_next.csv", ",".join(backwards), csv_line(backwards, npi=100, state="06"))
+    reordered = csv_line(backwards, npi=100, state="06")
+    write_file(landing / "b/_next.csv", ",".join(backwards), reordered)
     assert_same_rows(run(), [*expected, (100, "06")])
     assert_same_rows(run(), [*expected, (100, "06")])
     log = loads.ingested_file_log(spark, output).read()

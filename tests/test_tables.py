@@ -70,7 +70,7 @@ def test_a_failed_write_changes_nothing(table, rows):
 
 
 @pytest.mark.parametrize("replaces", [everything, nothing])
-def test_a_stop_at_any_rename_leaves_the_old_or_the_new_files(spark, tmp_path, monkeypatch, replaces):
+def test_a_stop_at_any_rename_leaves_old_or_new_files(spark, tmp_path, monkeypatch, replaces):
     old, new = {"key=a/part-1", "key=b/part-2"}, {"key=a/part-3", "key=a/part-4", "key=c/part-5"}
     published = new if replaces is everything else old | new
     move = Storage.move
