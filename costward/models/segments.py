@@ -25,6 +25,7 @@ _MOST_ITERATIONS = 100
 # The first grid has cells of this many standard deviations. It is refined while it is too coarse.
 _CELL_WIDTHS = (1.0, 2.0**-2, 2.0**-8, 2.0**-50)
 _FEWEST_CELLS_PER_SEGMENT = 100
+_COPIES_PER_CELL = 5
 
 
 def with_segments(
@@ -47,7 +48,7 @@ def with_segments(
         weightCol="weight",
         predictionCol="segment",
     )
-    model = kmeans.fit(_condense(rows, standardised, count * _FEWEST_CELLS_PER_SEGMENT))
+    model = kmeans.fit(_condense(rows, standardised, row_count, count * _FEWEST_CELLS_PER_SEGMENT))
     points = rows.withColumn("features", array_to_vector(F.array(*standardised)))
     return model.transform(points).drop("features")
 
@@ -61,14 +62,20 @@ def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_segments(fill_with_zero(active, PERCENTAGES), features)
 
 
-def _condense(rows: DataFrame, coordinates: Sequence[Column], fewest_cells: int) -> DataFrame:
+def _condense(
+    rows: DataFrame, coordinates: Sequence[Column], row_count: int, fewest_cells: int
+) -> DataFrame:
     names = [f"x{index}" for index in range(len(coordinates))]
     points = rows.select(*coordinates).toDF(*names)
     centroid = array_to_vector(F.array(*map(F.avg, names))).alias("features")
     for width in _CELL_WIDTHS:
         grid = points.groupBy(*(F.rint(F.col(name) / width) for name in names))
-        cells = grid.agg(centroid, F.count("*").alias("weight")).select("features", "weight")
-        cells = materialize(cells)
-        if cells.count() >= fewest_cells:
+        summary = grid.agg(centroid, F.count("*").alias("weight"))
+        cells = materialize(summary.select("features", "weight"))
+        if (cell_count := cells.count()) >= fewest_cells:
             break
-    return cells
+    # Spark ignores weights when it picks the first centres, which would favour the many cells of a
+    # few freak rows. So a full cell is passed as several lighter ones.
+    copies = F.ceil(F.col("weight") * _COPIES_PER_CELL * cell_count / row_count)
+    weights = F.array_repeat(F.col("weight") / copies, copies.cast("int"))
+    return cells.select("features", F.explode(weights).alias("weight"))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, TimestampType
+from pyspark.sql.types import BooleanType, IntegralType, NumericType, TimestampType
 
 from costward.workspace import materialize, shuffle_partitions
 
@@ -41,7 +41,11 @@ class Lookup:
             raise ValueError("A lookup needs at least one key")
         self.keys = list(keys)
         self.facts = materialize(facts)
-        self.size_in_bytes = self.facts.agg(F.sum(_row_bytes(facts))).first()[0] or 0
+        ids = [key for key in keys if isinstance(facts.schema[key].dataType, IntegralType)]
+        ranges = [F.struct(F.min(key), F.max(key)) for key in ids]
+        size, *bounds = self.facts.agg(F.sum(_row_bytes(facts)), *ranges).first()
+        self.size_in_bytes = size or 0
+        self._bounds = dict(zip(ids, bounds))
 
     @property
     def is_empty(self) -> bool:
@@ -49,6 +53,10 @@ class Lookup:
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the facts: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        if how in ("inner", "left_semi"):
+            # Unlike the join, a range of ids reaches the scan, which can then skip whole files.
+            for key, (lowest, highest) in self._bounds.items():
+                rows = rows.where(F.col(key).between(lowest, highest) | F.col(key).isNull())
         if self.size_in_bytes <= BROADCAST_BYTES:
             return join_on(rows, F.broadcast(self.facts), self.keys, how)
         return self._salted_join(rows, how)

@@ -5,7 +5,8 @@ equal row counts. Each slice is sorted on its own, and a small table of slice to
 much lies below. Every cut point forms a slice of its own. Those rows are all tied, so they need no
 order and are spread over many tasks, however frequent the value is.
 
-Values must be finite. The input is read several times and must give the same rows each time.
+Values must be finite doubles. The input is read several times and must give the same rows each
+time.
 """
 
 import math
@@ -75,7 +76,7 @@ def with_running_total(
 
 
 def _with_slices(rows: DataFrame, value: str) -> DataFrame:
-    """Add ``_slice``, odd for the cut points and even for the ranges around them, and ``_share``.
+    """Add ``_slice``, odd for the cut points and even for the ranges around them.
 
     The cut points are estimates, which affects how even the slices are but no result.
     """

@@ -10,14 +10,15 @@ import dataclasses
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from costward.operators.cleaning import clean_for_load
 from costward.operators.joins import Lookup
 from costward.operators.summaries import cost_cube, cost_measures, outlier_count, total_payment
+from costward.plans.corrections import load_revisable, revisable_table
 from costward.schema import NAME, NPI, SPECIALTY, STATE, YEAR
 from costward.sources.catalog import create_database, read_catalog_table, scratch_database
 from costward.sources.dataset import PROVIDER_RAW, read_table
 from costward.sources.publishing import everything
 from costward.sources.tables import ParquetTable
+from costward.workspace import scratch_folder
 
 FACTS = "fact_provider_year"
 PROVIDERS = "dim_provider"
@@ -77,10 +78,11 @@ def dashboard_costs(spark: SparkSession, database: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the cleaned provider rows to a new warehouse and return its dashboard figures."""
+    """Load a processed table, publish it to a new warehouse and return the dashboard figures."""
+    processed = revisable_table(spark, scratch_folder(spark, "processed"))
+    load_revisable(processed, read_table(spark, data_dir, PROVIDER_RAW))
     database, location = scratch_database(spark, "warehouse")
-    processed = clean_for_load(read_table(spark, data_dir, PROVIDER_RAW), keep=[YEAR])
-    publish_warehouse(processed, database, location)
+    publish_warehouse(processed.read(), database, location)
     return dashboard_costs(spark, database)
 
 

@@ -37,7 +37,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new ids. Without that, a join back to their source can fail.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:

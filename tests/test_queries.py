@@ -34,6 +34,15 @@ def test_query_matches_its_sql_without_broadcasts(spark, awkward_dataset, as_if_
     assert_matches_sql(query(spark, awkward_dataset), statement_for(query), awkward_dataset)
 
 
+@pytest.mark.parametrize("name", ["checked_load", "describe_measures"])
+def test_query_matches_its_sql_with_the_optimiser_held_back(spark, awkward_dataset, setting, name):
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.ansi.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    query = QUERIES[name]
+    assert_matches_sql(query(spark, awkward_dataset), statement_for(query), awkward_dataset)
+
+
 @pytest.mark.parametrize("name", UNSTATED)
 def test_estimate_or_model_of_an_empty_table_has_nothing_to_report(spark, empty_dataset, name):
     rows = [tuple(row) for row in QUERIES[name](spark, empty_dataset).collect()]
