@@ -49,32 +49,28 @@ def accepted_files(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     return with_layout(uploads.where(is_accepted()).join(first_lines(lines), "file_id", "left"))
 
 
-def body_lines(files: DataFrame, lines: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """The non-empty lines after the headers of ``files``, each with the file's ``keep`` columns."""
-    headers = Lookup(files.select("file_id", "header_line_no", *keep), ["file_id"])
-    return (
-        headers.attach_to(lines.where(F.col("line_text") != ""))
-        .where(F.col("line_no") > F.col("header_line_no"))
-        .drop("header_line_no")
-    )
-
-
 def split_lines(
     files: DataFrame,
     lines: DataFrame,
     pick: Callable[[Column], Mapping[str, Column]] = lambda fields: {},
     keep: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """:func:`body_lines` with the columns that ``pick`` takes from each line's array of fields.
+    """The non-empty lines after the headers of ``files``, each with the file's ``keep`` columns.
 
-    ``surplus_fields`` tells by how many fields a line is longer than its header.
+    Adds the columns that ``pick`` takes from a line's array of fields, and ``surplus_fields``, the
+    number by which the line is longer than its header.
     """
 
     def picked(fields: Column) -> dict[str, Column]:
         return {"surplus_fields": F.size(fields) - F.col("_header_width"), **pick(fields)}
 
-    body = body_lines(files, lines, [F.size("layout").alias("_header_width"), *keep])
-    return body.select("*", columns_from(csv_fields(F.col("line_text")), picked))
+    header_width = F.size("layout").alias("_header_width")
+    return (
+        Lookup(files.select("file_id", "header_line_no", header_width, *keep), ["file_id"])
+        .attach_to(lines.where(F.col("line_text") != ""))
+        .where(F.col("line_no") > F.col("header_line_no"))
+        .select("*", columns_from(csv_fields(F.col("line_text")), picked))
+    )
 
 
 def provider_records(files: DataFrame, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

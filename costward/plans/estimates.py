@@ -1,6 +1,12 @@
-"""One-pass estimates from mergeable sketches, for when exact answers cost too much."""
+"""One-pass estimates from mergeable sketches, for when exact answers cost too much.
 
-from pyspark.sql import DataFrame, SparkSession
+Every task sketches its own rows. The sketches are merged in two steps, so that no task has to merge
+one from every other task.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costward.functions.reshape import one_row_each
@@ -10,26 +16,27 @@ from costward.sources.dataset import read_providers
 from costward.workspace import materialize
 
 PERCENTILES = (25, 50, 75, 99)
-# A quantile sketch's rank error is at most the inverse of its accuracy.
-QUANTILE_ACCURACY = 10_000
+# KLL sketches of this size miss a quantile's rank by less than 0.0002 in 99 runs out of 100.
+QUANTILE_SKETCH_SIZE = 16_384
 # HyperLogLog sketches of 2^15 registers have a standard error of about 0.6%.
 DISTINCT_SKETCH_BITS = 15
+_TASKS_PER_MERGE = 512
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and 99th percentile of zero-filled payments, per state and overall."""
-    fractions = [percentile / 100 for percentile in PERCENTILES]
+    filled = fill_with_zero(read_providers(spark, data_dir), [PAYMENT])
     estimates = {
         percentile: {"payment": F.col("estimates")[index]}
         for index, percentile in enumerate(PERCENTILES)
     }
     return (
-        fill_with_zero(read_providers(spark, data_dir), [PAYMENT])
+        _partial_sketches(filled, [STATE], _payment_sketch())
         .rollup(STATE)
         .agg(
             F.when(F.grouping(STATE) == 1, "all").otherwise("state").alias("scope"),
-            F.count("*").alias("row_count"),
-            F.percentile_approx(PAYMENT, fractions, QUANTILE_ACCURACY).alias("estimates"),
+            _row_count(),
+            _quantiles([percentile / 100 for percentile in PERCENTILES]).alias("estimates"),
         )
         .select("*", one_row_each("quantile_pct", estimates))
         .select("scope", STATE, "quantile_pct", "row_count", "payment")
@@ -40,33 +47,44 @@ def approx_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row, flagged against one estimate of the zero-filled payments' 99th percentile."""
     providers = read_providers(spark, data_dir).select(NPI, YEAR, SPECIALTY, PAYMENT)
     filled = fill_with_zero(providers, [PAYMENT])
-    estimates = filled.approxQuantile(PAYMENT, [HIGH_COST_QUANTILE], 1 / QUANTILE_ACCURACY)
-    cutoff = estimates[0] if estimates else None
+    estimate = F.when(F.count("*") > 0, _quantiles([HIGH_COST_QUANTILE])[0])
+    (cutoff,) = _partial_sketches(filled, [], _payment_sketch()).agg(estimate).first()
     return flag_above(filled.withColumn("cutoff", F.lit(cutoff).cast("double")), cutoff)
 
 
 def approx_distinct_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct providers per state, per specialty and overall, next to the row counts."""
+    keys = ["scope", "group_value"]
     groups = {
         "state": {"group_value": F.col(STATE)},
         "specialty": {"group_value": F.col(SPECIALTY)},
     }
-    sketches = materialize(
-        read_providers(spark, data_dir)
-        .select(NPI, one_row_each("scope", groups))
-        .groupBy("scope", "group_value")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.hll_sketch_agg(NPI, DISTINCT_SKETCH_BITS).alias("sketch"),
-        )
-    )
+    ids = read_providers(spark, data_dir).select(NPI, one_row_each("scope", groups))
+    partial = _partial_sketches(ids, keys, F.hll_sketch_agg(NPI, DISTINCT_SKETCH_BITS))
+    merged = [_row_count(), F.hll_union_agg("sketch").alias("sketch")]
+    sketches = materialize(partial.groupBy(*keys).agg(*merged))
     # Every row has exactly one state, so the states' sketches merge into that of the whole table.
-    overall = sketches.where(F.col("scope") == "state").agg(
-        F.lit("all").alias("scope"),
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
-        F.hll_union_agg("sketch").alias("sketch"),
-    )
-    distinct = F.hll_sketch_estimate("sketch").alias("distinct_providers")
+    overall = sketches.where(F.col("scope") == "state").agg(F.lit("all").alias("scope"), *merged)
     return sketches.unionByName(overall, allowMissingColumns=True).select(
-        "scope", "group_value", "row_count", distinct
+        *keys, "row_count", F.hll_sketch_estimate("sketch").alias("distinct_providers")
     )
+
+
+def _partial_sketches(rows: DataFrame, by: Sequence[str], sketch: Column) -> DataFrame:
+    """A ``sketch`` and a ``row_count`` for each group and each share of the input's tasks."""
+    share = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+    shares = rows.withColumn("share", share).groupBy(*by, "share")
+    return shares.agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+
+
+def _row_count() -> Column:
+    return F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count")
+
+
+def _payment_sketch() -> Column:
+    return F.kll_sketch_agg_double(PAYMENT, QUANTILE_SKETCH_SIZE)
+
+
+def _quantiles(fractions: list[float]) -> Column:
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    return F.kll_sketch_get_quantile_double(merged, F.lit(fractions))

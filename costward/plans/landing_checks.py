@@ -3,17 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from costward.functions.csv_text import csv_fields
 from costward.functions.money import MoneySum
 from costward.functions.numbers import DECIMAL_PATTERN, parse_number
 from costward.operators.file_copies import copied_files
 from costward.operators.joins import Lookup
-from costward.operators.uploads import (
-    accepted_files,
-    body_lines,
-    faulty_lines,
-    provider_records,
-    split_lines,
-)
+from costward.operators.uploads import accepted_files, faulty_lines, provider_records, split_lines
 from costward.operators.validation import is_accepted
 from costward.schema import NPI, PAYMENT
 from costward.sources.landing import open_landing
@@ -28,25 +23,35 @@ _INFERRED_TYPES = ["bigint", "double", "string"]
 def raw_file_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at each accepted file: its row count, its columns and its first rows."""
     landing = open_landing(spark, data_dir)
-    files = materialize(accepted_files(landing.uploads, landing.lines))
-    body = body_lines(files, landing.lines)
-    counts = body.groupBy("file_id").agg(F.count("*").alias("row_count"))
+    has_text = F.col("line_text") != ""
+    extents = landing.lines.groupBy("file_id").agg(
+        F.min("line_no").alias("first_line_no"), F.count_if(has_text).alias("text_lines")
+    )
     # Spark applies the limit within each partition first, so a long file is not gathered.
-    place = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    previews = (
-        body.withColumn("place", place)
-        .where(F.col("place") <= PREVIEW_LINES)
+    openings = (
+        landing.lines.where(has_text)
+        .withColumn("place", F.row_number().over(Window.partitionBy("file_id").orderBy("line_no")))
+        .where(F.col("place") <= 1 + PREVIEW_LINES)
         .groupBy("file_id")
-        .agg(in_order.alias("preview"))
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("opening"))
     )
-    return files.join(counts.join(previews, "file_id"), "file_id", "left").select(
-        "file_id",
-        "object_key",
-        F.coalesce("row_count", F.lit(0)).alias("row_count"),
-        F.size("column_names").alias("column_count"),
-        "column_names",
-        F.coalesce("preview", F.array()).alias("preview"),
+    # The first line with text is the header, unless the file starts with an empty line.
+    first = F.col("opening")[0]
+    header = F.when(first["line_no"] == F.col("first_line_no"), first["line_text"])
+    header_lines = header.isNotNull().cast("int")
+    preview = F.slice("opening.line_text", header_lines + 1, PREVIEW_LINES)
+    return (
+        landing.uploads.where(is_accepted())
+        .join(extents.join(openings, "file_id"), "file_id", "left")
+        .withColumn("column_names", csv_fields(header))
+        .select(
+            "file_id",
+            "object_key",
+            F.coalesce(F.col("text_lines") - header_lines, F.lit(0)).alias("row_count"),
+            F.size("column_names").alias("column_count"),
+            "column_names",
+            F.coalesce(preview, F.array()).alias("preview"),
+        )
     )
 
 

@@ -71,6 +71,13 @@ def test_rows_meet_their_cutoffs_without_a_shuffle(spark, small_dataset, plan):
     assert shuffles(plan(specialty_peer_outliers(spark, small_dataset))) == 0
 
 
+def test_loading_a_few_uploads_skips_the_lines_of_the_others(spark, small_dataset, plan):
+    landing = open_landing(spark, small_dataset)
+    files = accepted_files(landing.uploads, landing.lines)
+    text = plan(provider_records(files, landing.lines), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(file_id", text)
+
+
 def test_a_filter_does_not_repeat_the_parsing_of_payloads(spark, small_dataset, plan):
     valid = all_records(read_table(spark, small_dataset, "arrival_events")).where(is_accepted())
     assert plan(valid).count("from_json(") == 2
