@@ -30,6 +30,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.awaitTermination()
     elif isinstance(result, DataFrame):
         _show(result)
+    elif isinstance(result, dict):
+        for title, rows in result.items():
+            print(title)
+            _show(rows)
 
 
 def _show(rows: DataFrame) -> None:

@@ -8,7 +8,7 @@ from costward.plans import corrections
 from costward.plans.arrivals import run_file_validation
 from costward.plans.checked_load import run_checked_load
 from costward.plans.costs import run_cost_cube
-from costward.plans.exploration import run_clean_export
+from costward.plans.exploration import profile_csv, run_clean_export
 from costward.plans.landing_checks import run_line_quarantine
 from costward.plans.landing_loads import cost_reports, run_cost_reports, run_reload
 from costward.plans.processed_reports import high_cost_providers
@@ -71,6 +71,11 @@ def extract(spark: SparkSession, processed: str, state: str, output: str) -> Non
     write_csv(high_cost_providers(stored_processed_table(spark, processed).read(), state), output)
 
 
+def profile(spark: SparkSession, source: str, multiline: bool = True) -> dict[str, DataFrame]:
+    """Show a provider CSV's columns, first rows, gaps, statistics and costliest specialties."""
+    return profile_csv(spark, source, multiline)
+
+
 def clean_export(spark: SparkSession, source: str, export: str, multiline: bool = True) -> None:
     """Zero-fill a provider CSV, flag its top one percent of payments and export it as CSV."""
     run_clean_export(spark, source, export, multiline)
@@ -196,6 +201,7 @@ ALL = (
     load,
     report,
     extract,
+    profile,
     clean_export,
     validate,
     checked_load,

@@ -39,6 +39,7 @@ _PRIOR_ROWS = 5
 _NARROWEST_SPREAD = 0.01
 # Values beyond this many standard deviations do not shape what counts as normal.
 _TYPICAL_DEVIATION = 3.0
+# Added to every variance, so that signals that always move together do not make distances endless.
 _RIDGE = 0.05
 
 

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from costward.functions.numbers import within
 from costward.models.matrices import map_rows, sum_batches
 from costward.models.peer_norms import PeerNorms
-from costward.schema import AGE, BENEFICIARIES, CONDITIONS, COPD, ENTITY, RISK_SCORE, SERVICES
+from costward.schema import (
+    AGE,
+    BENEFICIARIES,
+    CONDITIONS,
+    COPD,
+    ENTITY,
+    RISK_SCORE,
+    SERVICE_LIMIT,
+    SERVICES,
+)
 
 # A specialty's means are pulled toward the national ones as if it had this many more rows.
 _PRIOR_ROWS = 2
@@ -19,8 +28,8 @@ _PRIOR_ROWS = 2
 def practice_profile() -> dict[str, Column]:
     """Predictors that describe a provider's volume and patients. Implausible values are null."""
     return {
-        "log_beneficiaries": F.log1p(within(BENEFICIARIES, 1, 2**31)),
-        "log_services": F.log1p(within(SERVICES, 0, 2**31)),
+        "log_beneficiaries": F.log1p(within(BENEFICIARIES, 1, SERVICE_LIMIT)),
+        "log_services": F.log1p(within(SERVICES, 0, SERVICE_LIMIT)),
         "age": within(AGE, 0, 120),
         "risk": within(RISK_SCORE, 0, 20),
         "log_risk": F.log1p(within(RISK_SCORE, 0, 20)),

@@ -22,6 +22,8 @@ from costward.sources.csv_files import read_csv, write_csv
 from costward.sources.dataset import PROVIDER_RAW, read_table
 from costward.workspace import materialize_as_table
 
+_DESCRIBED = (PAYMENT, BENEFICIARIES, SERVICES)
+
 
 def run_clean_export(
     spark: SparkSession, source: str, export: str, multiline: bool = True
@@ -38,6 +40,40 @@ def run_clean_export(
     return read_csv(spark, export).select(*(F.col(name).cast(to) for name, to in cleaned.dtypes))
 
 
+def profile_csv(spark: SparkSession, source: str, multiline: bool = True) -> dict[str, DataFrame]:
+    """The analyst's whole first look at a provider CSV, as small tables by title."""
+    text = read_csv(spark, source, infer_types=True, multiline=multiline)
+    raw = materialize_as_table(text)
+    core = select_core(raw)
+    filled = fill_with_zero(core)
+    return {
+        "Columns": schema_profile(raw),
+        "First rows": preview(text),
+        "Missing values": count_missing(core),
+        "Measures, with gaps as zero": describe(filled, _DESCRIBED),
+        "High-cost cutoff": high_cost_cutoff(filled),
+        "Specialties by mean payment": specialties_by_mean(filled),
+    }
+
+
+def high_cost_cutoff(rows: DataFrame) -> DataFrame:
+    """One row with the exact 99th percentile of payment, and how many rows lie above it."""
+    # Aggregating the one row keeps a row of zeros and nulls for an empty table.
+    return exact_quantiles(rows, PAYMENT, [HIGH_COST_QUANTILE]).agg(
+        F.coalesce(F.max("value_count"), F.lit(0)).alias("row_count"),
+        F.max("quantile_value").alias("p99_payment"),
+        format_currency(F.max("quantile_value")).alias("p99_text"),
+        F.coalesce(F.max("count_above"), F.lit(0)).alias("outlier_count"),
+    )
+
+
+def specialties_by_mean(rows: DataFrame) -> DataFrame:
+    """The ten specialties with the highest unrounded mean payment, which is also shown as text."""
+    mean_text = format_currency("mean_payment").alias("mean_payment_text")
+    ranked = with_position(top_by_mean(rows, SPECIALTY), "mean_payment", SPECIALTY)
+    return ranked.select("position", SPECIALTY, "mean_payment", mean_text)
+
+
 def table_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw provider table's shape, and the name and type of each column."""
     return schema_profile(read_table(spark, data_dir, PROVIDER_RAW))
@@ -56,29 +92,18 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of payment, beneficiaries and services, with gaps counted as zero."""
-    return describe(_zero_filled(spark, data_dir), [PAYMENT, BENEFICIARIES, SERVICES])
+    return describe(_zero_filled(spark, data_dir), _DESCRIBED)
 
 
 def payment_p99_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 99th percentile of the zero-filled payments, and how many rows lie above it."""
-    found = exact_quantiles(_zero_filled(spark, data_dir), PAYMENT, [HIGH_COST_QUANTILE])
-    # Aggregating the one row keeps a row of zeros and nulls for an empty table.
-    return found.agg(
-        F.coalesce(F.max("value_count"), F.lit(0)).alias("row_count"),
-        F.max("quantile_value").alias("p99_payment"),
-        format_currency(F.max("quantile_value")).alias("p99_text"),
-        F.coalesce(F.max("count_above"), F.lit(0)).alias("outlier_count"),
-    )
+    return high_cost_cutoff(_zero_filled(spark, data_dir))
 
 
 def exploratory_top_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten specialties with the highest mean of zero-filled payments, shown as currency."""
-    leaders = top_by_mean(_zero_filled(spark, data_dir), SPECIALTY)
-    mean_text = format_currency("mean_payment").alias("mean_payment_text")
-    ranked = with_position(leaders, "mean_payment", SPECIALTY)
-    return ranked.select("position", SPECIALTY, "mean_payment", mean_text)
+    return specialties_by_mean(_zero_filled(spark, data_dir))
 
 
 def _zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_table(spark, data_dir, PROVIDER_RAW)
-    return fill_with_zero(raw.select(SPECIALTY, PAYMENT, BENEFICIARIES, SERVICES))
+    return fill_with_zero(read_table(spark, data_dir, PROVIDER_RAW).select(SPECIALTY, *_DESCRIBED))

@@ -1,4 +1,7 @@
-"""Making folders of files visible to SQL as external tables in Spark's catalog."""
+"""Making folders of files visible to SQL as external tables in Spark's catalog.
+
+Locations are made absolute first, because the catalog would resolve them against its own folders.
+"""
 
 import json
 import uuid
@@ -23,9 +26,8 @@ def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFr
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create ``database`` at ``location`` unless it exists."""
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_literal(location)}"
-    )
+    folder = _literal(Storage(spark, location).absolute(location))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {folder}")
 
 
 def scratch_database(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -39,10 +41,10 @@ def register_source(
     spark: SparkSession, database: str, table: str, path: str, file_format: str = "parquet"
 ) -> None:
     """Expose delivered Parquet or CSV data as a new table, with the columns of its files."""
-    name = table_name(database, table)
+    name, storage = table_name(database, table), Storage(spark, path)
     options = read_options() if file_format == "csv" else {}
-    spark.catalog.createTable(name, path, source=file_format, **options)
-    if any("=" in child for child in Storage(spark, path).names(path)):
+    spark.catalog.createTable(name, storage.absolute(path), source=file_format, **options)
+    if any("=" in child for child in storage.names(path)):
         spark.catalog.recoverPartitions(name)
 
 
@@ -58,9 +60,8 @@ def register_parquet(
         _require_location(spark, name, path)
     else:
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet {partitions} LOCATION {_literal(path)}"
-        )
+        folder = _literal(Storage(spark, path).absolute(path))
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitions} LOCATION {folder}")
     if partition_by:
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)

@@ -31,6 +31,9 @@ class Storage:
     def is_folder(self, path: str) -> bool:
         return self.exists(path) and self._files.getFileStatus(self._path(path)).isDirectory()
 
+    def absolute(self, path: str) -> str:
+        return self._files.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
         """The absolute, percent-encoded URI of ``path``."""
         return self._files.makeQualified(self._path(path)).toUri().toString()

@@ -37,6 +37,13 @@ def test_load_report_and_extract(spark, tmp_path, capsys):
     assert column(read_csv(spark, f"{tmp_path}/extract"), NPI) == ["1"]
 
 
+def test_a_csv_is_profiled(spark, tmp_path, capsys):
+    write_file(tmp_path / "a.csv", HEADER, *(csv_line(payment=paid) for paid in (1, 2, 3, 100)))
+    run("profile", source=tmp_path / "a.csv")
+    shown = capsys.readouterr().out
+    assert "$97.09" in shown and "$26.50" in shown
+
+
 def test_revise_and_publish(spark, tmp_path):
     revisions = [revision(1, 0, npi=2)]
     write_dataset(tmp_path, provider_raw=[provider(npi=1)], provider_revisions=revisions)

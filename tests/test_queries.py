@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL statement, on realistic, awkward and empty data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from costward.duckdb_sql import statement_for, statement_path
@@ -11,13 +13,26 @@ STATED = [name for name, query in QUERIES.items() if statement_path(query).exist
 UNSTATED = [name for name in QUERIES if name not in STATED]
 
 
-@pytest.mark.parametrize("dataset", ["small_dataset", "awkward_dataset", "empty_dataset"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, dataset):
-    query, data_dir = QUERIES[name], request.getfixturevalue(dataset)
+def check(spark, name, data_dir):
+    query = QUERIES[name]
     assert_matches_sql(query(spark, data_dir), statement_for(query), data_dir)
 
 
+@pytest.fixture(scope="module", params=["small_dataset", "awkward_dataset", "empty_dataset"])
+def checks(spark, request):
+    """The selected queries' checks, run side by side because each keeps just one core busy."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if "checks" in item.fixturenames]
+    names = sorted({item.callspec.params["name"] for item in selected})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in names}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(checks, name):
+    checks[name].result()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -30,8 +45,7 @@ def test_query_matches_its_sql(spark, request, name, dataset):
     ],
 )
 def test_query_matches_its_sql_without_broadcasts(spark, awkward_dataset, as_if_huge, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, awkward_dataset), statement_for(query), awkward_dataset)
+    check(spark, name, awkward_dataset)
 
 
 @pytest.mark.parametrize("name", ["checked_load", "describe_measures"])
@@ -39,8 +53,7 @@ def test_query_matches_its_sql_with_the_optimiser_held_back(spark, awkward_datas
     setting("spark.sql.adaptive.enabled", "false")
     setting("spark.sql.ansi.enabled", "false")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, awkward_dataset), statement_for(query), awkward_dataset)
+    check(spark, name, awkward_dataset)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
