@@ -54,7 +54,11 @@ def with_segments(
 
 
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row with a positive payment and volumes, in one of eight segments."""
+    """Every row with a positive payment and volumes, in one of eight segments.
+
+    Rows are compared by the logarithms of payment, beneficiaries and services, and by the four
+    zero-filled percentages. The segments' numbers have no meaning.
+    """
     active = read_providers(spark, data_dir).select(NPI, YEAR, *_VOLUMES, *PERCENTAGES)
     for volume in _VOLUMES:
         active = active.where(F.col(volume) > 0)

@@ -51,13 +51,17 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size_in_bytes == 0
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self.size_in_bytes <= BROADCAST_BYTES
+
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the facts: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if how in ("inner", "left_semi"):
             # Unlike the join, a range of ids reaches the scan, which can then skip whole files.
             for key, (lowest, highest) in self._bounds.items():
                 rows = rows.where(F.col(key).between(lowest, highest) | F.col(key).isNull())
-        if self.size_in_bytes <= BROADCAST_BYTES:
+        if self.is_broadcast:
             return join_on(rows, F.broadcast(self.facts), self.keys, how)
         return self._salted_join(rows, how)
 

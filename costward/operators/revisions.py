@@ -1,9 +1,8 @@
-"""Corrections of provider rows: which one counts, and what it replaces."""
+"""Corrections of provider rows: which of several counts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costward.operators.joins import Lookup
 from costward.schema import NPI, YEAR
 
 REVISION_KEY = (NPI, YEAR)
@@ -23,8 +22,3 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*values), F.struct(*REVISION_ORDER)).alias("latest"))
         .select(*REVISION_KEY, "latest.*")
     )
-
-
-def apply_revisions(rows: DataFrame, latest: Lookup) -> DataFrame:
-    """Put each of the ``latest`` revisions in place of all ``rows`` of its key, or add it."""
-    return latest.attach_to(rows, "left_anti").unionByName(latest.facts.select(*rows.columns))

@@ -29,15 +29,13 @@ def first_lines(lines: DataFrame) -> DataFrame:
 def with_layout(files: DataFrame) -> DataFrame:
     """Replace ``header_text`` by what it says.
 
-    Adds ``column_names`` as written, ``layout`` (the same in lower case), the sorted core columns
-    that are ``missing_columns``, and ``loadable``, which is true if there are none.
+    Adds ``layout`` (the column names in lower case), the sorted core columns that are
+    ``missing_columns``, and ``loadable``, which is true if there are none.
     """
-
-    def names(fields: Column) -> dict[str, Column]:
-        return {"column_names": fields, "layout": F.transform(fields, lower_case)}
-
+    names = csv_fields(F.col("header_text"))
     return (
-        files.select("*", columns_from(csv_fields(F.col("header_text")), names))
+        files.withColumn("header_text", lower_case(F.col("header_text")))
+        .select("*", columns_from(names, lambda fields: {"layout": fields}))
         .withColumn("missing_columns", F.array_except(F.lit(sorted(CORE_COLUMNS)), "layout"))
         .withColumn("loadable", F.size("missing_columns") == 0)
         .drop("header_text")

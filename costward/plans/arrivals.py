@@ -16,7 +16,7 @@ from costward.operators.validation import (
 )
 from costward.sources.dataset import ARRIVAL_EVENTS, LANDING_FILES, read_table
 from costward.sources.landing import list_uploads
-from costward.sources.tables import replace_table
+from costward.sources.tables import ParquetTable
 from costward.workspace import scratch_folder
 
 _VERDICT = (*FILE_IDENTITY, "status_code", "reason")
@@ -24,14 +24,16 @@ _MICROS_PER_DAY = 24 * 3600 * 1_000_000
 
 
 def run_file_validation(spark: SparkSession, landing: str, output: str) -> DataFrame:
-    """Judge every upload, and store the verdicts as two lists that later steps can pick up.
+    """Check every upload, and store the verdicts as two lists that later steps can pick up.
 
     The lists are the folders ``list=accepted`` and ``list=rejected`` under ``output``.
     """
     verdicts = with_message(with_verdict(list_uploads(spark, landing)))
     which_list = F.when(is_accepted(), "accepted").otherwise("rejected").alias("list")
     listed = verdicts.select("file_id", *_VERDICT, "message", which_list)
-    return replace_table(listed, output, ["list"]).read().drop("list")
+    lists = ParquetTable(spark, output, dict(listed.dtypes), ["list"], rebalance=False)
+    lists.replace(listed)
+    return lists.read().drop("list")
 
 
 def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,10 @@ def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to each notification, which depends on its first record alone."""
+    """The answer to each notification, which depends on its first record alone.
+
+    A payload that is not valid JSON, or names no bucket, key and size, is answered as malformed.
+    """
     records = first_records(read_table(spark, data_dir, ARRIVAL_EVENTS))
     body = response_body(F.col("message")).alias("body")
     return with_message(with_verdict(records)).select("event_id", *_VERDICT, "message", body)
@@ -77,7 +82,11 @@ def reconcile_notifications(uploads: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def notification_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the uploads that never reached validation, or reached it more than once."""
+    """Find the uploads that never reached validation, or reached it more than once.
+
+    A record matches an upload with the same bucket, key and size. An upload is ``overlooked`` if it
+    was announced, but never as the first record of a notification.
+    """
     return reconcile_notifications(
         read_table(spark, data_dir, LANDING_FILES), read_table(spark, data_dir, ARRIVAL_EVENTS)
     )

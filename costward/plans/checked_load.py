@@ -110,6 +110,7 @@ def _validate(uploads: DataFrame, files: DataFrame) -> list[_Run]:
     first_refused = refusals.agg(F.min("object_key").alias("refused_key"))
     buckets = verdicts.join(first_refused, "bucket_name", "left")
     runs = []
+    # There is one row per output table, however many files the buckets hold.
     for number, bucket in enumerate(buckets.collect()):
         run = _Run(number, bucket.bucket_name, bucket.accepted, bucket.rejected)
         if not bucket.accepted:

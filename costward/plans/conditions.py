@@ -35,7 +35,11 @@ def chronic_burden_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def condition_cost_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson's and Spearman's correlation of each condition with payment per beneficiary."""
+    """Pearson's and Spearman's correlation of each condition with payment per beneficiary.
+
+    Each condition uses the rows that report it; nothing is filled. Tied values share their mean
+    rank. Costs have a heavy tail, so Spearman's figure is the steadier of the two.
+    """
     rows = (
         read_providers(spark, data_dir)
         .where(F.col(PAYMENT).isNotNull() & (F.col(BENEFICIARIES) > 0))

@@ -4,18 +4,15 @@ These jobs write their result aside and then swap it in, so a stopped run loses
 give the same table when they are run again.
 """
 
+import dataclasses
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costward.functions.money import MoneySum
 from costward.operators.cleaning import clean_for_load, flag_above, normalize
 from costward.operators.joins import Lookup
-from costward.operators.revisions import (
-    REVISION_KEY,
-    REVISION_ORDER,
-    apply_revisions,
-    latest_revisions,
-)
+from costward.operators.revisions import REVISION_KEY, REVISION_ORDER, latest_revisions
 from costward.schema import OUTLIER, PAYMENT, PROCESSED_TYPES, STATE, YEAR
 from costward.sources.dataset import PROVIDER_RAW, PROVIDER_REVISIONS, read_providers, read_table
 from costward.sources.tables import ParquetTable
@@ -56,7 +53,10 @@ def merge_revisions(table: ParquetTable, revisions: DataFrame) -> None:
         return
     losing = latest.attach_to(stored.select(*REVISION_KEY, STATE), "left_semi").select(STATE)
     states = _states_of(losing.union(latest.facts.select(STATE)))
-    table.replace_partitions(apply_revisions(stored.where(_is_in(states)), latest), states)
+    kept = latest.attach_to(stored.where(_is_in(states)), "left_anti")
+    # A broadcast join leaves the kept rows grouped by state, so only the new ones are shuffled.
+    target = dataclasses.replace(table, rebalance=not latest.is_broadcast)
+    target.replace_partitions(kept.unionByName(latest.facts.hint("rebalance", STATE)), states)
 
 
 def remove_repeated_rows(table: ParquetTable) -> None:

@@ -56,7 +56,11 @@ def top_providers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def utilization_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Services per beneficiary and payment per beneficiary and per service, as ratios of sums."""
+    """Services per beneficiary and payment per beneficiary and per service, as ratios of sums.
+
+    Only rows with a payment, beneficiaries and services count, so that every ratio covers the same
+    providers. Services are not truncated.
+    """
     active = F.col(PAYMENT).isNotNull() & (F.col(BENEFICIARIES) > 0) & (F.col(SERVICES) > 0)
     beneficiaries, services = F.sum(BENEFICIARIES), F.sum(SERVICES)
     paid = MoneySum.of(PAYMENT).total()
@@ -76,7 +80,11 @@ def utilization_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charge_to_payment_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each specialty charges and is paid, relative to the amount that is allowed."""
+    """What each specialty charges and is paid, relative to the amount that is allowed.
+
+    Rows need all three amounts and a positive allowed one. ``markup`` is a ratio of sums, which
+    large providers dominate; ``median_markup`` is that of the typical row.
+    """
     billed = (
         read_providers(spark, data_dir).dropna(subset=[CHARGED, PAYMENT]).where(F.col(ALLOWED) > 0)
     )
@@ -118,7 +126,10 @@ def mix_adjusted_state_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def specialty_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each specialty's average, median and total payment per year, and the growth of the total."""
+    """Each specialty's average, median and total payment per year, and the growth of the total.
+
+    ``total_ratio`` compares with exactly the year before, and is null after a gap.
+    """
     providers, keys = read_providers(spark, data_dir), [SPECIALTY, YEAR]
     summary = providers.groupBy(*keys).agg(*cost_measures())
     medians = exact_median(providers, PAYMENT, keys, "median_payment")
@@ -135,5 +146,8 @@ def specialty_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_specialty_cost_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate effects of state and specialty on payment, neither distorted by the other."""
+    """The separate effects of state and specialty on payment, neither distorted by the other.
+
+    A state's factor times a specialty's factor is the fitted payment. Only positive payments count.
+    """
     return cost_factors(read_providers(spark, data_dir).where(F.col(PAYMENT) > 0))

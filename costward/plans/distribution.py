@@ -46,7 +46,11 @@ def payment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's exact payment rank and percentile in its year, nationally and by specialty."""
+    """Every row's exact payment rank and percentile in its year, nationally and by specialty.
+
+    Rank 1 is the best paid, and ties share a rank. A percentile is the fraction of rows paid at
+    most as much. Rows without a payment stay, unranked.
+    """
     rows = read_providers(spark, data_dir).select(NPI, YEAR, SPECIALTY, PAYMENT)
     rankings = {"national": [YEAR], "specialty": [YEAR, SPECIALTY]}
     return with_rank_counts(rows, PAYMENT, rankings).select(
@@ -60,7 +64,10 @@ def payment_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, the top 1% and 10% of providers' share of payments, and the Gini coefficient."""
+    """Per year, the top 1% and 10% of providers' share of payments, and the Gini coefficient.
+
+    Only positive payments count, and the size of a top group is rounded up.
+    """
     paid = read_providers(spark, data_dir).where(F.col(PAYMENT) > 0).select(YEAR, PAYMENT)
     payment, count = F.col(PAYMENT), F.col("year_count")
     below, at_most = F.col("year_below"), F.col("year_at_most")

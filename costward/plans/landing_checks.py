@@ -56,7 +56,11 @@ def raw_file_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name and type of every column of every accepted file, inferred from all its values."""
+    """The name and type of every column of every accepted file, inferred from all its values.
+
+    Only lines that fit their header count, and empty fields are missing. A single token such as
+    "N/A" makes a column text. A column without values has no type.
+    """
     landing = open_landing(spark, data_dir)
     files = materialize(accepted_files(landing.uploads, landing.lines))
     columns = files.select("file_id", F.posexplode("layout").alias("index", "column_name"))

@@ -57,7 +57,11 @@ def cleaning_profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def outlier_cutoff_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the fixed threshold still matches each year's 99th percentile of filled payments."""
+    """Whether the fixed threshold still matches each year's 99th percentile of filled payments.
+
+    ``fixed_quantile`` is the fraction of rows that the threshold leaves unflagged; as payments rise
+    it falls below 0.99.
+    """
     filled = fill_with_zero(read_providers(spark, data_dir), [PAYMENT])
     fixed = filled.groupBy(YEAR).agg(outlier_count("above_fixed"))
     count = F.col("value_count")
@@ -93,7 +97,11 @@ def specialty_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iterative_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each specialty's normal payment per beneficiary, once all extreme providers are removed."""
+    """Each specialty's normal payment per beneficiary, once all extreme providers are removed.
+
+    Costs above the mean plus three sample deviations are removed, again and again, until none is
+    left. Only rows with a positive payment and beneficiaries take part.
+    """
     payment, beneficiaries = F.col(PAYMENT), F.col(BENEFICIARIES)
     paid = read_providers(spark, data_dir).where((payment > 0) & (beneficiaries > 0))
     trimmed = trim_high_values(paid, payment / beneficiaries, by=[SPECIALTY])

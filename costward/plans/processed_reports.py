@@ -16,7 +16,11 @@ def high_cost_providers(processed: DataFrame, state: str) -> DataFrame:
 
 
 def top_specialties_by_avg_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten specialties with the highest average payment."""
+    """The ten specialties with the highest average payment.
+
+    Rows without a payment are counted but not averaged. There is no minimum size, so check
+    ``provider_count`` before reading much into a rare specialty.
+    """
     return top_specialties(provider_etl_load(spark, data_dir))
 
 

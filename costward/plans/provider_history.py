@@ -12,7 +12,11 @@ from costward.sources.dataset import read_providers
 
 
 def provider_payment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who is new in the latest release, who has gone, and whose payment rose or fell."""
+    """Who is new in the latest release, who has gone, and whose payment rose or fell.
+
+    The comparison is with exactly the year before. ``became_outlier`` marks those who are high-cost
+    now and were not then.
+    """
     providers = read_providers(spark, data_dir)
     year = latest_year(providers)
     previous, latest = F.col("previous_payment"), F.col("latest_payment")

@@ -1,7 +1,10 @@
 WITH ${providers},
 versions AS (
     SELECT rndrng_npi, data_year, count(*) AS version_count
-    FROM (SELECT DISTINCT * FROM providers)
+    FROM (
+        SELECT DISTINCT data_year, rndrng_prvdr_state_abrvtn AS state_as_written, ${usable_values}
+        FROM provider_raw
+    )
     GROUP BY ALL
 )
 SELECT

@@ -22,12 +22,17 @@ class ParquetTable:
 
     Declaring the types keeps an empty table readable, and stops Spark from guessing that a
     partition such as "06" holds a number.
+
+    Writes ``rebalance`` their rows, or else every task would leave a small file in every partition.
+    That gathers each partition's rows but splits a large partition over many tasks. Turn it off to
+    save the shuffle where each task holds rows of only a few partitions anyway.
     """
 
     spark: SparkSession
     path: str
     types: Mapping[str, str]
     partition_by: Sequence[str] = ()
+    rebalance: bool = True
 
     @classmethod
     def shaped_like(
@@ -91,9 +96,7 @@ class ParquetTable:
         rows = rows.select(*self.types)
         if rows.dtypes != list(self.types.items()):
             raise TypeError(f"{self.path} holds {dict(self.types)}, not {dict(rows.dtypes)}")
-        if self.partition_by:
-            # Without this, every task writes a small file into every partition. Rebalancing
-            # gathers a partition's rows, but splits a large partition over many tasks.
+        if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.partitionBy(*self.partition_by)
 
@@ -116,9 +119,9 @@ def stored_processed_table(spark: SparkSession, path: str) -> ParquetTable:
     return processed_table(spark, path, {**stored, **PROCESSED_TYPES})
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> ParquetTable:
+def replace_table(rows: DataFrame, path: str) -> ParquetTable:
     """Store ``rows`` at ``path`` in place of the table's earlier content."""
-    table = ParquetTable.shaped_like(rows, path, partition_by)
+    table = ParquetTable.shaped_like(rows, path)
     table.replace(rows)
     return table
 

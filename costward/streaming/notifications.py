@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from costward.functions.verdicts import MALFORMED_EVENT
 from costward.operators.bursts import bursts, sightings
+from costward.operators.joins import Lookup
 from costward.operators.validation import all_records, first_records, is_accepted, with_verdict
 from costward.sources.dataset import ARRIVAL_EVENTS, stream_table
 from costward.sources.tables import ParquetTable
@@ -111,7 +112,7 @@ def follow_delivery_bursts(
     """Keep each delivery folder's bursts of valid arrivals in :func:`burst_table`.
 
     A late event can join two bursts, and their distinct files cannot be added up. So each batch
-    logs which files it saw when, and the bursts of the touched shards are worked out from that log.
+    logs which files it saw when, and its folders' bursts are worked out anew from that log.
     """
     table = burst_table(events.sparkSession, output)
     delivery = ["bucket_name", "folder", SHARD]
@@ -125,28 +126,41 @@ def follow_delivery_bursts(
         if touched := touched_shards(seen):
             log = ParquetTable.shaped_like(seen, f"{output}/_sightings/log", [SHARD])
             log.append_once(seen, change_id)
-            history = log.read().where(F.col(SHARD).isin(touched))
-            table.replace_partitions(bursts(history, delivery), touched, change_id)
+            active = Lookup(seen.select(*delivery).distinct(), delivery)
+            in_shards = F.col(SHARD).isin(touched)
+            history = active.attach_to(log.read().where(in_shards), "left_semi")
+            kept = active.attach_to(table.read().where(in_shards), "left_anti")
+            renewed = bursts(history, delivery)
+            table.replace_partitions(kept.unionByName(renewed), touched, change_id)
 
     return start_batches(records, progress, store, interval)
 
 
 def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted, rejected and late arrivals per hour, after the whole notification stream."""
+    """Accepted, rejected and late arrivals per hour, after the whole notification stream.
+
+    An event counts in the UTC hour in which it was sent. It is late if it took over an hour.
+    """
     events, folder = stream_table(spark, data_dir, ARRIVAL_EVENTS), scratch_folder(spark, "hourly")
     follow_hourly_verdicts(events, f"{folder}/table", f"{folder}/progress").awaitTermination()
     return hourly_verdict_table(spark, f"{folder}/table").read().drop(SHARD)
 
 
 def stream_notification_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One load request per file version, so that a repeated notification starts no second load."""
+    """One load request per file version, so that a repeated notification starts no second load.
+
+    A version is a bucket, key and entity tag. Every valid record counts, not only an event's first.
+    """
     events, folder = stream_table(spark, data_dir, ARRIVAL_EVENTS), scratch_folder(spark, "dedup")
     follow_load_requests(events, f"{folder}/table", f"{folder}/progress").awaitTermination()
     return load_request_table(spark, f"{folder}/table").read().drop(SHARD)
 
 
 def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid arrivals in bursts per delivery folder, so that one load can serve a whole burst."""
+    """Valid arrivals in bursts per delivery folder, so that one load can serve a whole burst.
+
+    A pause of more than 30 minutes ends a burst.
+    """
     events, folder = stream_table(spark, data_dir, ARRIVAL_EVENTS), scratch_folder(spark, "bursts")
     follow_delivery_bursts(events, f"{folder}/table", f"{folder}/progress").awaitTermination()
     return burst_table(spark, f"{folder}/table").read().drop(SHARD)

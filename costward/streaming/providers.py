@@ -152,7 +152,10 @@ def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that the stream of revisions raises against the raw table's history."""
+    """The alerts that the stream of revisions raises against the raw table's history.
+
+    A revision alerts if it is paid above its specialty's 99th percentile in that history.
+    """
     revisions = stream_table(spark, data_dir, PROVIDER_REVISIONS)
     history, folder = read_table(spark, data_dir, PROVIDER_RAW), scratch_folder(spark, "alerts")
     query = follow_outlier_alerts(revisions, history, f"{folder}/table", f"{folder}/progress")

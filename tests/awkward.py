@@ -49,6 +49,7 @@ def providers() -> list[dict]:
     rows += [provider(npi=52, specialty="Half", state="HF", payment=x) for x in (1.0, 1.01)]
     rows += [provider(npi=53, specialty="Owed", state="OW", payment=x) for x in (-1.0, -1.01)]
     rows += [provider(npi=55, specialty="Alone", state="AL")]
+    rows += [provider(npi=56, state=state) for state in (None, "")]
     rows += [provider(npi=54, payment=2e6, year=year) for year in (2018, 2020, 2021, 2023)]
     rows += [provider(npi=100 + n, state="TI", payment=500.0 + n % 2) for n in range(60)]
     chance.shuffle(rows)

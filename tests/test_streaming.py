@@ -10,7 +10,17 @@ from costward.sources.tables import processed_table
 from costward.streaming import loads, notifications, providers
 from costward.streaming.shards import SHARD
 from tests import awkward
-from tests.builders import HEADER, column, csv_line, deliver, revision, write_file
+from tests.builders import (
+    HEADER,
+    column,
+    csv_line,
+    deliver,
+    event,
+    payload,
+    record,
+    revision,
+    write_file,
+)
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -129,3 +139,36 @@ def test_a_landing_folder_is_ingested_once_and_by_header(spark, tmp_path, settin
     assert_same_rows(run(), [*expected, (100, "06")])
     log = loads.ingested_file_log(spark, output).read()
     assert column(log, "status") == ["FAILED", "SUCCEEDED", "SUCCEEDED"]
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    landing, output = tmp_path / "landing", f"{tmp_path}/output"
+    landing.mkdir()
+    query = loads.follow_landing_folder(
+        spark, str(landing), output, f"{tmp_path}/progress", interval="100 milliseconds"
+    )
+    try:
+        for npi, name in enumerate(["_first.csv", "second.csv"]):
+            write_file(tmp_path / name, HEADER, csv_line(npi=npi))
+            (tmp_path / name).rename(landing / name)
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert column(processed_table(spark, output).read(), NPI) == [0, 1]
+
+
+def test_a_late_event_joins_two_bursts_and_leaves_other_folders(spark, tmp_path):
+    def announce(*arrivals):
+        rows = [event(seconds, payload(record(key)), seconds) for key, seconds in arrivals]
+        deliver(tmp_path, "arrival_events", rows)
+        events = stream_table(spark, str(tmp_path), "arrival_events")
+        notifications.follow_delivery_bursts(
+            events, f"{tmp_path}/output", f"{tmp_path}/progress", shards=1
+        ).awaitTermination()
+        table = notifications.burst_table(spark, f"{tmp_path}/output").read()
+        return table.select("folder", "record_count", "file_count").collect()
+
+    apart = announce(("d/a.csv", 0), ("d/a.csv", 3600), ("e/a.csv", 1))
+    assert_same_rows(apart, [("d", 1, 1), ("d", 1, 1), ("e", 1, 1)])
+    assert_same_rows(announce(("d/b.csv", 1800)), [("d", 3, 2), ("e", 1, 1)])
