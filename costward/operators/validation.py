@@ -10,12 +10,16 @@ FILE_IDENTITY = ("bucket_name", "object_key", "size_bytes")
 
 # The fields that are read from each entry of a notification's Records array.
 RECORD_SCHEMA = """
-    s3 struct<
+    struct<s3: struct<
         bucket: struct<name: string>,
         object: struct<key: string, size: bigint, eTag: string>
-    >
+    >>
 """
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 def with_verdict(files: DataFrame) -> DataFrame:
@@ -35,42 +39,55 @@ def is_accepted() -> Column:
 
 def first_records(events: DataFrame) -> DataFrame:
     """One row per event, with its ``payload`` replaced by the fields of its first record."""
-    first = F.get(_record_texts(F.col("payload")), 0)
-    return _unpack(events.withColumn("_record", first))
+    first = F.get(_records(F.col("payload")), 0)
+    return events.select("*", columns_from(first, _file_fields)).drop("payload")
 
 
 def all_records(events: DataFrame) -> DataFrame:
     """One row per record, numbered by ``record_index``. An event without any gives one null row."""
-    records = F.posexplode_outer(_record_texts(F.col("payload"))).alias("record_index", "_record")
-    return _unpack(events.select("*", records).fillna({"record_index": 0}))
+    records = F.posexplode_outer(_records(F.col("payload"))).alias("record_index", "_record")
+    return (
+        events.select("*", records)
+        .fillna({"record_index": 0})
+        .withColumns(_file_fields(F.col("_record")))
+        .drop("payload", "_record")
+    )
 
 
 def _reason() -> Column:
     return verdict_reason(*map(F.col, FILE_IDENTITY))
 
 
-def _record_texts(payload: Column) -> Column:
-    """The JSON text of each record, or null if the payload is not valid JSON.
+def _records(payload: Column) -> Column:
+    """The typed records of a payload, or null if it is not valid JSON.
+
+    One entry of the wrong shape nulls a whole typed array. A payload that does not fit the schema
+    is therefore parsed again, entry by entry, so that a bad record does not affect its neighbours.
+    """
+    one_by_one = F.transform(
+        _entries(payload, "string"), lambda entry: F.from_json(entry, RECORD_SCHEMA, _STRICT_JSON)
+    )
+    return F.coalesce(_entries(payload, RECORD_SCHEMA), one_by_one)
+
+
+def _entries(payload: Column, entry_type: str) -> Column:
+    """The Records array if the payload is valid JSON and all entries have ``entry_type``.
 
-    Records stay text at first, because one of the wrong shape would null the whole typed array.
     Spark ignores what follows a complete JSON value, so the payload is parsed inside an envelope
     whose last field is only reached if nothing does.
     """
     envelope = F.concat(F.lit('{"event":'), payload, F.lit(',"whole":true}'))
-    schema = "event struct<Records: array<string>>, whole boolean"
+    schema = f"event struct<Records: array<{entry_type}>>, whole boolean, misfit string"
     parsed = F.array(F.from_json(envelope, schema, _STRICT_JSON))
-    return F.get(F.filter(parsed, lambda message: message["whole"]), 0)["event"]["Records"]
-
-
-def _unpack(records: DataFrame) -> DataFrame:
-    def fields(record: Column) -> dict[str, Column]:
-        file = record["s3"]["object"]
-        return {
-            "bucket_name": record["s3"]["bucket"]["name"],
-            "object_key": file["key"],
-            "size_bytes": file["size"],
-            "etag": file["eTag"],
-        }
-
-    parsed = F.from_json("_record", RECORD_SCHEMA, _STRICT_JSON)
-    return records.select("*", columns_from(parsed, fields)).drop("payload", "_record")
+    sound = F.filter(parsed, lambda message: message["whole"] & message["misfit"].isNull())
+    return F.get(sound, 0)["event"]["Records"]
+
+
+def _file_fields(record: Column) -> dict[str, Column]:
+    file = record["s3"]["object"]
+    return {
+        "bucket_name": record["s3"]["bucket"]["name"],
+        "object_key": file["key"],
+        "size_bytes": file["size"],
+        "etag": file["eTag"],
+    }

@@ -74,8 +74,8 @@ def run_checked_load(spark: SparkSession, landing: str, output: str) -> DataFram
 
     A run fails at ``validation`` if no file is accepted, at ``load`` if an accepted file lacks a
     core column or cannot be written, at ``quality_check`` if the written rows are not the expected
-    ones, and at ``publish`` if they cannot be moved into place. Failures are reported, not raised.
-    Each run also leaves one row in :func:`notice_table`.
+    ones, and at ``publish`` if they cannot be moved into place. These failures are reported, not
+    raised, and each run leaves one row in :func:`notice_table`. An unreadable landing area raises.
     """
     uploaded = open_landing(spark, landing)
     files = materialize(accepted_files(uploaded.uploads, uploaded.lines))
@@ -110,7 +110,7 @@ def _validate(uploads: DataFrame, files: DataFrame) -> list[_Run]:
     first_refused = refusals.agg(F.min("object_key").alias("refused_key"))
     buckets = verdicts.join(first_refused, "bucket_name", "left")
     runs = []
-    # There is one row per output table, however many files the buckets hold.
+    # These are as few as the output tables, however many files the buckets hold.
     for number, bucket in enumerate(buckets.collect()):
         run = _Run(number, bucket.bucket_name, bucket.accepted, bucket.rejected)
         if not bucket.accepted:

@@ -10,10 +10,11 @@ import dataclasses
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from costward.functions.money import MoneySum
 from costward.operators.joins import Lookup
-from costward.operators.summaries import cost_cube, cost_measures, outlier_count, total_payment
+from costward.operators.summaries import cost_cube, cost_measures, outlier_count
 from costward.plans.corrections import load_revisable, revisable_table
-from costward.schema import NAME, NPI, SPECIALTY, STATE, YEAR
+from costward.schema import NAME, NPI, PAYMENT, SPECIALTY, STATE, YEAR
 from costward.sources.catalog import create_database, read_catalog_table, scratch_database
 from costward.sources.dataset import PROVIDER_RAW, read_table
 from costward.sources.publishing import everything
@@ -107,7 +108,10 @@ def _provider_dimension(processed: DataFrame) -> DataFrame:
 
 def _audit(processed: DataFrame, tables: dict[str, DataFrame]) -> None:
     def control_totals(rows: DataFrame) -> Row:
-        return rows.agg(F.count("*").alias("rows"), total_payment(), outlier_count()).first()
+        paid = MoneySum.of(PAYMENT)
+        totals = {"rows": F.count("*"), "dollars": paid.dollars, "micros": paid.micros}
+        named = [total.alias(name) for name, total in totals.items()]
+        return rows.agg(*named, outlier_count()).first()
 
     source, facts = control_totals(processed), control_totals(tables[FACTS])
     if source != facts:

@@ -4,7 +4,17 @@ from costward import commands
 from costward.cli import main
 from costward.schema import NPI
 from costward.sources.csv_files import read_csv
-from tests.builders import HEADER, column, csv_line, provider, revision, write_dataset, write_file
+from tests.builders import (
+    HEADER,
+    column,
+    csv_line,
+    lines_of,
+    provider,
+    revision,
+    upload,
+    write_dataset,
+    write_file,
+)
 
 
 def run(command, **options):
@@ -54,6 +64,36 @@ def test_revise_and_publish(spark, tmp_path):
     assert column(spark.table("cli_warehouse.dim_provider"), NPI) == [1, 2]
 
 
+@pytest.mark.parametrize(
+    "command, source, target, stored_rows",
+    [
+        ("validate", "landing", "output", 1),
+        ("reload", "landing", "output", 1),
+        ("quarantine-lines", "landing", "quarantine", 2),
+        ("check-quality", "data", "quarantine", 1),
+        ("cube", "data", "output", 8),
+    ],
+)
+def test_a_job_stores_its_table(spark, tmp_path, command, source, target, stored_rows):
+    write_dataset(
+        tmp_path,
+        provider_raw=[provider(npi=None)],
+        landing_files=[upload(1, "a.csv")],
+        landing_lines=lines_of(1, HEADER, csv_line(), "cut", "off"),
+    )
+    run(command, **{source: tmp_path, target: tmp_path / "stored"})
+    assert spark.read.parquet(f"{tmp_path}/stored").count() == stored_rows
+
+
+def test_ingest_compact_and_repair(spark, tmp_path):
+    landing, processed = tmp_path / "landing", tmp_path / "processed"
+    write_file(landing / "a.csv", HEADER, csv_line(), csv_line())
+    run("ingest", landing=landing, output=processed, progress=tmp_path / "progress")
+    run("compact", processed=processed)
+    run("repair", processed=processed)
+    assert spark.read.parquet(str(processed)).count() == 1
+
+
 def test_a_failed_run_ends_the_command_with_an_error(spark, tmp_path):
     write_file(tmp_path / "landing/main/a.txt", HEADER, csv_line())
     with pytest.raises(SystemExit, match="1 of the runs failed"):

@@ -7,7 +7,7 @@ import pytest
 from costward.operators.cleaning import clean_for_load
 from costward.operators.summaries import top_specialties
 from costward.operators.uploads import accepted_files, faulty_lines, provider_records
-from costward.operators.validation import all_records, is_accepted
+from costward.operators.validation import all_records, first_records, is_accepted
 from costward.plans.costs import top_specialties_per_state
 from costward.plans.distribution import payment_percentile_ranks
 from costward.plans.landing_checks import raw_file_overview
@@ -79,8 +79,12 @@ def test_loading_a_few_uploads_skips_the_lines_of_the_others(spark, small_datase
 
 
 def test_a_filter_does_not_repeat_the_parsing_of_payloads(spark, small_dataset, plan):
-    valid = all_records(read_table(spark, small_dataset, "arrival_events")).where(is_accepted())
-    assert plan(valid).count("from_json(") == 2
+    events = read_table(spark, small_dataset, "arrival_events")
+    for records in (all_records(events), first_records(events)):
+        steps = plan(records.where(is_accepted())).splitlines()
+        (parsing,) = [step for step in steps if "from_json(" in step]
+        assert "Generate" in parsing
+        assert parsing.count("from_json(") == plan(records).count("from_json(")
 
 
 def test_lines_are_split_once_in_place_by_code_that_the_jvm_compiles(
