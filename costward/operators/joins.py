@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegralType, NumericType, TimestampType
+from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 from costward.workspace import materialize, shuffle_partitions
 
@@ -34,18 +34,20 @@ class Lookup:
     The facts are materialised and measured. If they fit in ``BROADCAST_BYTES`` they are broadcast,
     and the large table is not shuffled. Otherwise both sides are shuffled, with the rows of each
     hot key spread over many tasks.
+
+    ``prune_by`` names keys by which the large table is stored in order. Their range in the facts
+    reaches its scan as a filter, so that whole files can be skipped.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]):
+    def __init__(self, facts: DataFrame, keys: Sequence[str], prune_by: Sequence[str] = ()):
         if not keys:
             raise ValueError("A lookup needs at least one key")
         self.keys = list(keys)
         self.facts = materialize(facts)
-        ids = [key for key in keys if isinstance(facts.schema[key].dataType, IntegralType)]
-        ranges = [F.struct(F.min(key), F.max(key)) for key in ids]
+        ranges = [F.struct(F.min(key), F.max(key)) for key in prune_by]
         size, *bounds = self.facts.agg(F.sum(_row_bytes(facts)), *ranges).first()
         self.size_in_bytes = size or 0
-        self._bounds = dict(zip(ids, bounds))
+        self._bounds = dict(zip(prune_by, bounds))
 
     @property
     def is_empty(self) -> bool:
@@ -58,7 +60,6 @@ class Lookup:
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the facts: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if how in ("inner", "left_semi"):
-            # Unlike the join, a range of ids reaches the scan, which can then skip whole files.
             for key, (lowest, highest) in self._bounds.items():
                 rows = rows.where(F.col(key).between(lowest, highest) | F.col(key).isNull())
         if self.is_broadcast:

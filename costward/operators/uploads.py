@@ -18,6 +18,11 @@ from costward.operators.validation import is_accepted
 from costward.schema import CORE_COLUMNS, CORE_TYPES
 
 
+def by_file(files: DataFrame) -> Lookup:
+    """A lookup for lines. Joining a few recent files to them skips the lines of older ones."""
+    return Lookup(files, ["file_id"], prune_by=["file_id"])
+
+
 def first_lines(lines: DataFrame) -> DataFrame:
     """Each file's line with the lowest number, as ``header_line_no`` and ``header_text``."""
     first = F.min(F.struct("line_no", "line_text"))
@@ -64,7 +69,7 @@ def split_lines(
 
     header_width = F.size("layout").alias("_header_width")
     return (
-        Lookup(files.select("file_id", "header_line_no", header_width, *keep), ["file_id"])
+        by_file(files.select("file_id", "header_line_no", header_width, *keep))
         .attach_to(lines.where(F.col("line_text") != ""))
         .where(F.col("line_no") > F.col("header_line_no"))
         .select("*", columns_from(csv_fields(F.col("line_text")), picked))

@@ -115,7 +115,7 @@ def processed_table(
 def stored_processed_table(spark: SparkSession, path: str) -> ParquetTable:
     """An existing processed table, with whichever further columns its files have."""
     Publisher(spark, path).finish_pending()
-    stored = dict(spark.read.parquet(path).dtypes)
+    stored = dict(spark.read.parquet(path, mergeSchema=True).dtypes)
     return processed_table(spark, path, {**stored, **PROCESSED_TYPES})
 
 

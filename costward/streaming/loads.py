@@ -7,7 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from costward.operators.cleaning import clean_for_load
 from costward.operators.joins import Lookup
 from costward.operators.summaries import outlier_count
-from costward.operators.uploads import accepted_files, first_lines, provider_records, with_layout
+from costward.operators.uploads import (
+    accepted_files,
+    by_file,
+    first_lines,
+    provider_records,
+    with_layout,
+)
 from costward.operators.validation import FILE_IDENTITY, first_records, is_accepted
 from costward.schema import FAILED, SUCCEEDED
 from costward.sources.dataset import ARRIVAL_EVENTS, stream_table
@@ -63,7 +69,7 @@ def follow_announced_uploads(
         if not log.publisher.has_applied(change_id):
             named = Lookup(announced.distinct(), FILE_IDENTITY)
             matches = named.attach_to(landing.uploads, "left_semi")
-            new = Lookup(matches.join(log.read(), "file_id", "left_anti"), ["file_id"])
+            new = by_file(matches.join(log.read(), "file_id", "left_anti"))
             if new.is_empty:
                 return
             files = accepted_files(new.facts, new.attach_to(landing.lines, "left_semi"))
