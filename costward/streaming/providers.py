@@ -23,7 +23,7 @@ from costward.sources.dataset import PROVIDER_RAW, PROVIDER_REVISIONS, read_tabl
 from costward.sources.tables import ParquetTable
 from costward.streaming.batches import start_batches
 from costward.streaming.shards import SHARD, hash_shard, merge_batch
-from costward.workspace import materialize, scratch_folder
+from costward.workspace import scratch_folder
 
 _REVISION_TYPES = {
     NPI: "bigint",
@@ -129,9 +129,7 @@ def follow_outlier_alerts(
             .where(F.col(PAYMENT) > F.col("cutoff"))
             .distinct()
         )
-        # Without the checkpoint, Catalyst would join first and shuffle every repeated delivery.
-        unseen = materialize(alerts).join(table.read(), "revision_id", "left_anti")
-        table.append_once(unseen, change_id)
+        table.append_once(alerts.join(table.read(), "revision_id", "left_anti"), change_id)
 
     return start_batches(normalize(revisions.select(*_ALERT_TYPES)), progress, store, interval)
 
