@@ -166,11 +166,13 @@ def follow(
     progress: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    shards: int | None = None,
 ) -> StreamingQuery:
     """Bring a table up to date with a dataset's new files; with --interval, keep doing so.
 
     --table is one of announced-uploads, hourly-verdicts, load-requests, delivery-bursts,
-    state-totals, revisions and outlier-alerts.
+    state-totals, revisions and outlier-alerts. --shards sets into how many parts a new table of
+    load requests, bursts or revisions is divided; a batch rewrites only the parts it touches.
     """
 
     def stream(name: str) -> DataFrame:
@@ -183,13 +185,13 @@ def follow(
         case "hourly-verdicts":
             return notifications.follow_hourly_verdicts(stream(ARRIVAL_EVENTS), *target)
         case "load-requests":
-            return notifications.follow_load_requests(stream(ARRIVAL_EVENTS), *target)
+            return notifications.follow_load_requests(stream(ARRIVAL_EVENTS), *target, shards)
         case "delivery-bursts":
-            return notifications.follow_delivery_bursts(stream(ARRIVAL_EVENTS), *target)
+            return notifications.follow_delivery_bursts(stream(ARRIVAL_EVENTS), *target, shards)
         case "state-totals":
             return providers.follow_state_totals(stream(PROVIDER_RAW), *target)
         case "revisions":
-            return providers.follow_revisions(stream(PROVIDER_REVISIONS), *target)
+            return providers.follow_revisions(stream(PROVIDER_REVISIONS), *target, shards)
         case "outlier-alerts":
             history = read_table(spark, data, PROVIDER_RAW)
             return providers.follow_outlier_alerts(stream(PROVIDER_REVISIONS), history, *target)
