@@ -93,11 +93,14 @@ class Storage:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}"
         stream = self._files.create(self._path(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, path)

@@ -1,7 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,7 @@ from pyspark.sql.types import StructType
 from costward.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PACKAGE_ARCHIVE = "costward-sources.zip"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +38,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Storage(spark, parent).make_temporary_folder(parent, f"costward-{purpose}")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application.
+
+    A package that was itself imported from an archive came by ``--py-files`` and is there already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(name.endswith(_PACKAGE_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.write(source, source.relative_to(package.parent))
+    path = f"{scratch_folder(spark, 'code')}/{_PACKAGE_ARCHIVE}"
+    Storage(spark, path).write_bytes(path, content.getvalue())
+    context.addPyFile(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
