@@ -42,13 +42,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dataset() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dataset() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dataset(test_data) -> str:
+    return str(test_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dataset(test_data) -> str:
+    return str(test_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
