@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costward.llm.arrays import TOKEN_ID
 from costward.llm.frames import beside_other_columns, with_text_columns
-from costward.llm.tokenizing import DocumentEncoder
+from costward.llm.tokenizing import DocumentEncoder, token_count
 from costward.workspace import materialize_as_table, shuffle_partitions, small_table
 
 SEQUENCE_LENGTH = 2048
@@ -49,7 +48,7 @@ def cut_into_pieces(
 
     columns = "pieces array<struct<start bigint, ids binary>>"
     with_pieces = with_text_columns(docs.select("doc_id", "text"), cut, columns)
-    length = (F.octet_length("cut.ids") / TOKEN_ID.itemsize).cast("bigint")
+    length = token_count("cut.ids")
     exploded = with_pieces.select("doc_id", F.posexplode("pieces").alias("piece", "cut"))
     return exploded.select("doc_id", "piece", "cut.start", length.alias("length"), "cut.ids")
 

@@ -7,6 +7,9 @@ A dataset is a folder with ``documents`` (``doc_id``, ``text``, ``lang``), ``lab
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costward.llm.bpe import BytePairCodec
+from costward.llm.language_id import identify_languages, train_language_model
+from costward.llm.learning import is_held_out
 from costward.llm.line_dedup import deduplicate_lines
 from costward.llm.line_quality import assess_quality
 from costward.llm.packing import cut_into_pieces, pack_pieces
@@ -14,7 +17,9 @@ from costward.llm.simhash import near_duplicate_groups
 from costward.llm.substring_dedup import deduplicate_substrings
 from costward.llm.token_store import TokenStore
 from costward.llm.token_writer import write_token_store
-from costward.llm.tokenizing import tokenizer_file
+from costward.llm.tokenizing import token_count, tokenizer_file
+from costward.llm.top_k_search import quantize, search_top_k
+from costward.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_model
 from costward.sources.dataset import read_table
 from costward.workspace import scratch_folder
 
@@ -22,6 +27,9 @@ BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
 WORD_LEVEL_VOCABULARY = "word_bpe_49k.json"
 PACKING_END_ID = 0
 STORE_END_ID = 2
+QUANTIZATION_SCALE = 64
+QUERY_EVERY = 20
+NEIGHBOURS = 20
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +55,16 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, by a model that saw no held-out label."""
+    docs = _texts(spark, data_dir)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted, "toxic_spans"
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, what line-first cleaning removes from it, and whether it stays."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -61,6 +79,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checksums of each document's token ids and of the text that they decode to."""
+    docs = _texts(spark, data_dir)
+    codec = BytePairCodec.compile(docs, tokenizer_file(BYTE_LEVEL_VOCABULARY))
+    return codec.round_trip(docs).select(
+        "doc_id",
+        token_count("ids").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and the checksum of the rest."""
     return deduplicate_lines(_texts(spark, data_dir)).select(
@@ -68,6 +98,22 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantized inner product."""
+    vector = quantize(F.col("embedding"), QUANTIZATION_SCALE).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0).toDF("query_id", "vector")
+    return search_top_k(queries, vectors, NEIGHBOURS)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that saw no held-out document."""
+    model = train_language_model(read_table(spark, data_dir, "documents").where(~is_held_out()))
+    return identify_languages(_texts(spark, data_dir), model).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score"
+    )
+
+
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages that each document loses to earlier text, and the checksum of the rest."""
     removed_chars = F.coalesce(F.length("text"), F.lit(0)) - F.length("kept_text")

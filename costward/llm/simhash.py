@@ -76,7 +76,7 @@ def drop_near_duplicates(
         winners = materialize_as_table(versions.groupBy("root").agg(first).select("first.*"))
         judged = attach_findings(keyed, winners)
         # Only the rows that were delivered several times pay for a second shuffle.
-        repeated = judged.where("count > 1").dropDuplicates(["doc_id", "text_key"])
+        repeated = judged.where("count > 1").dropDuplicates(["doc_id", "text"])
         kept = judged.where("count = 1").unionByName(repeated)
         return kept.withColumn("doc_id", F.col("own_id")).select(*rows.columns)
 
@@ -92,5 +92,6 @@ def _group_members(docs: DataFrame, shingle_words: int, max_distance: int) -> Da
     hashed = with_text_columns(docs.select("doc_id", "text"), fingerprints, "fingerprint bigint")
     stored = materialize_as_table(with_text_key(hashed).drop("text"))
     links = spanning_links(stored.select("fingerprint").distinct(), max_distance)
-    members = stored.join(connected_components(links).toDF("fingerprint", "root"), "fingerprint", "left")
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    members = stored.join(roots, "fingerprint", "left")
     return materialize_as_table(members.withColumn("root", F.coalesce("root", "fingerprint")))

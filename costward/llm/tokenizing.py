@@ -9,7 +9,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from costward.llm.arrays import TOKEN_ID, byte_strings, flat_bytes, is_space, join_runs, offsets_of
@@ -27,6 +28,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def token_count(ids: str) -> Column:
+    """How many ids the byte strings of a column hold."""
+    return (F.octet_length(ids) / TOKEN_ID.itemsize).cast("bigint")
+
+
 @dataclass(frozen=True)
 class ShippedFile:
     """A file of which Spark gives every executor, also a replacement, a local copy."""
