@@ -1,12 +1,13 @@
 """Segments of providers that are alike in cost, volume and chronic-condition mix.
 
-k-means needs dozens of passes. So the rows are first condensed to the centroids of the cells of a
-grid, each weighted by its rows. The passes run on those, and every row is then assigned to its
-nearest centre.
+From a cold start k-means needs dozens of passes. So the centres are seeded on a grid that condenses
+the rows, and Lloyd's algorithm then runs on the rows themselves until their segments settle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +16,13 @@ from pyspark.sql import functions as F
 from costward.operators.cleaning import fill_with_zero
 from costward.schema import BENEFICIARIES, NPI, PAYMENT, PERCENTAGES, SERVICES, YEAR
 from costward.sources.dataset import read_providers
-from costward.workspace import materialize
+from costward.workspace import materialize, materialize_as_table, ship_package
 
 SEGMENT_COUNT = 8
+# The segments have settled when a pass moves at most this share of the rows.
+SETTLED_SHARE = 0.002
 _VOLUMES = (PAYMENT, BENEFICIARIES, SERVICES)
-# Fitting ends once no centre moves by more than this many standard deviations.
-_SETTLED_MOVE = 0.02
-_MOST_ITERATIONS = 100
-# The first grid has cells of this many standard deviations. It is refined while it is too coarse.
+# The seeding grid has cells of this many standard deviations, refined while it is too coarse.
 _CELL_WIDTHS = (1.0, 2.0**-2, 2.0**-8, 2.0**-50)
 _FEWEST_CELLS_PER_SEGMENT = 100
 _COPIES_PER_CELL = 5
@@ -36,21 +36,17 @@ def with_segments(
     row_count, *statistics = rows.agg(F.count("*"), *spreads).first()
     if row_count == 0:
         return rows.withColumn("segment", F.lit(0))
-    standardised = [
-        (feature - mean) / deviation if varies else F.lit(0.0)
-        for feature, (mean, deviation, varies) in zip(features, statistics)
+    ship_package(rows.sparkSession)
+    coordinates = [
+        ((feature - mean) / deviation if varies else F.lit(0.0)).alias(f"x{index}")
+        for index, (feature, (mean, deviation, varies)) in enumerate(zip(features, statistics))
     ]
-    kmeans = KMeans(
-        k=count,
-        seed=seed,
-        tol=_SETTLED_MOVE,
-        maxIter=_MOST_ITERATIONS,
-        weightCol="weight",
-        predictionCol="segment",
-    )
-    model = kmeans.fit(_condense(rows, standardised, row_count, count * _FEWEST_CELLS_PER_SEGMENT))
-    points = rows.withColumn("features", array_to_vector(F.array(*standardised)))
-    return model.transform(points).drop("features")
+    points = materialize_as_table(rows.select(*coordinates))
+    cells = _condense(points, row_count, count * _FEWEST_CELLS_PER_SEGMENT)
+    seeds = KMeans(k=count, seed=seed, tol=0.02, weightCol="weight").fit(cells).clusterCenters()
+    centres = _settle(points, np.array(seeds), SETTLED_SHARE * row_count)
+    assign = F.arrow_udf(lambda own: pa.array(_nearest(_matrix(own.flatten()), centres)), "bigint")
+    return rows.withColumn("segment", assign(F.struct(*coordinates)).cast("int"))
 
 
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +62,10 @@ def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_segments(fill_with_zero(active, PERCENTAGES), features)
 
 
-def _condense(
-    rows: DataFrame, coordinates: Sequence[Column], row_count: int, fewest_cells: int
-) -> DataFrame:
-    names = [f"x{index}" for index in range(len(coordinates))]
-    points = rows.select(*coordinates).toDF(*names)
-    centroid = array_to_vector(F.array(*map(F.avg, names))).alias("features")
+def _condense(points: DataFrame, row_count: int, fewest_cells: int) -> DataFrame:
+    centroid = array_to_vector(F.array(*map(F.avg, points.columns))).alias("features")
     for width in _CELL_WIDTHS:
-        grid = points.groupBy(*(F.rint(F.col(name) / width) for name in names))
+        grid = points.groupBy(*(F.rint(F.col(name) / width) for name in points.columns))
         summary = grid.agg(centroid, F.count("*").alias("weight"))
         cells = materialize(summary.select("features", "weight"))
         if (cell_count := cells.count()) >= fewest_cells:
@@ -83,3 +75,45 @@ def _condense(
     copies = F.ceil(F.col("weight") * _COPIES_PER_CELL * cell_count / row_count)
     weights = F.array_repeat(F.col("weight") / copies, copies.cast("int"))
     return cells.select("features", F.explode(weights).alias("weight"))
+
+
+def _settle(points: DataFrame, centres: np.ndarray, most_moved: float) -> np.ndarray:
+    """Move each centre to the mean of its rows until that moves few rows, as it always does."""
+    earlier = None
+    while True:
+        means, moved = _segment_means(points, centres, earlier)
+        if moved <= most_moved:
+            return centres
+        earlier, centres = centres, means
+
+
+def _segment_means(
+    points: DataFrame, centres: np.ndarray, earlier: np.ndarray | None
+) -> tuple[np.ndarray, int]:
+    """One pass: the mean of each centre's rows, and how many rows had another ``earlier`` one."""
+    names = ["segment", "rows", "moved", *points.columns]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            own = _matrix(batch.columns)
+            segments = _nearest(own, centres)
+            moved = segments != (-1 if earlier is None else _nearest(own, earlier))
+            addends = [np.ones(len(own)), moved, *own.T]
+            sums = [np.bincount(segments, values, len(centres)) for values in addends]
+            yield pa.record_batch([np.arange(len(centres), dtype=float), *sums], names)
+
+    partial = points.mapInArrow(add_up, ", ".join(f"{name} double" for name in names))
+    means, all_moved = centres.copy(), 0
+    for segment, rows, moved, *sums in partial.groupBy("segment").sum(*names[1:]).collect():
+        all_moved += int(moved)
+        if rows:
+            means[int(segment)] = np.array(sums) / rows
+    return means, all_moved
+
+
+def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    return np.column_stack([column.to_numpy() for column in columns])
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)

@@ -1,25 +1,29 @@
 """Splitting payments into a factor per state times a factor per specialty.
 
 The factors are those for which fitted and actual payments have equal sums in every state and every
-specialty, which is the maximum-likelihood fit of a Poisson log-linear model. They depend on the
-rows only through the count and total of each combination, so one aggregation does the heavy work.
-A small table of combinations is then solved by Newton's method in NumPy. One that is too large for
-that is solved on Spark by iterative proportional fitting (Deming and Stephan, 1940).
+specialty, which is the maximum-likelihood fit of a Poisson log-linear model. Given the factors of
+one side, those of the other follow by a division. So Newton's method runs on the side with fewer
+levels. Spark sums the cells for each step, and only a matrix over that side's levels is collected.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costward.operators.joins import Lookup, join_on
+from costward.operators.joins import Lookup
 from costward.schema import PAYMENT, SPECIALTY, STATE
 from costward.workspace import materialize, small_table
 
-# With at most this many states and specialties together, a dense matrix of them is small.
-MOST_LEVELS_IN_MEMORY = 1000
-_TOLERANCE = 1e-11
-_MOST_NEWTON_STEPS = 500
-_SCOPES = {"state": STATE, "specialty": SPECIALTY}
+# The most levels that the smaller side may have, so that its matrix takes at most 128 MiB.
+MOST_LEVELS = 4096
+_TOLERANCE = 1e-10
+_MOST_STEPS = 500
+_COLUMNS_AT_ONCE = 512
+_SCOPES = {STATE: "state", SPECIALTY: "specialty"}
 _RESULT = "scope string, group_value string, provider_count bigint, factor double"
 
 
@@ -28,119 +32,115 @@ def cost_factors(providers: DataFrame) -> DataFrame:
 
     Payments must be positive. Within each set of states that shared specialties link, the state
     factors have a row-weighted mean of 1. A specialty's factor is thus its payment in an average
-    state.
+    state. A fit that does not converge is an error, as are over ``MOST_LEVELS`` on both sides.
     """
-    cells = materialize(
-        providers.groupBy(STATE, SPECIALTY).agg(
-            F.count("*").alias("provider_count"), F.sum(PAYMENT).alias("paid")
-        )
+    spark = providers.sparkSession
+    sums = [F.count("*").alias("rows"), F.sum(PAYMENT).alias("paid")]
+    cells = materialize(providers.groupBy(STATE, SPECIALTY).agg(*sums))
+    levels = {key: cells.groupBy(key).agg(F.sum("rows")).take(MOST_LEVELS + 1) for key in _SCOPES}
+    narrow, wide = sorted(levels, key=lambda key: len(levels[key]))
+    if len(levels[narrow]) > MOST_LEVELS:
+        raise ValueError(f"There are over {MOST_LEVELS} states and as many specialties")
+    if not levels[narrow]:
+        return small_table(spark, [], _RESULT)
+
+    names, row_counts = zip(*levels[narrow])
+    numbers = small_table(spark, list(enumerate(names)), f"level int, {narrow} string")
+    numbered = Lookup(numbers, [narrow]).attach_to(cells)
+    own_cells = F.collect_list(F.struct("level", "rows", "paid")).alias("cells")
+    columns = materialize(numbered.groupBy(wide).agg(own_cells).select("cells"))
+    factors, linked_sets = _solve(columns, len(names))
+
+    solved = small_table(
+        spark,
+        list(zip(names, linked_sets.tolist(), row_counts, factors.tolist())),
+        f"{narrow} string, linked_set bigint, provider_count bigint, factor double",
+    )
+    with_factors = Lookup(solved.drop("provider_count"), [narrow]).attach_to(cells)
+    implied = with_factors.groupBy(wide, "linked_set").agg(
+        F.sum("rows").alias("provider_count"),
+        (F.sum("paid") / F.sum(F.col("rows") * F.col("factor"))).alias("factor"),
     )
-    levels = cells.agg(F.count_distinct(STATE) + F.count_distinct(SPECIALTY)).first()[0]
-    if levels > MOST_LEVELS_IN_MEMORY:
-        return _fit_on_spark(cells)
-    return small_table(providers.sparkSession, _fit_in_memory(cells.collect()), _RESULT)
+    return _scaled({narrow: solved, wide: implied})
 
 
-def _fit_in_memory(cells: list[Row]) -> list[tuple]:
-    if not cells:
-        return []
-    states, specialties = (
-        {value: index for index, value in enumerate(dict.fromkeys(cell[key] for cell in cells))}
-        for key in (STATE, SPECIALTY)
-    )
-    counts, paid = np.zeros((2, len(states), len(specialties)))
-    for cell in cells:
-        at = states[cell[STATE]], specialties[cell[SPECIALTY]]
-        counts[at], paid[at] = cell["provider_count"], cell["paid"]
-
-    state_factors = _solve_state_factors(counts, paid)
-    weights = _linked_states(counts) * counts.sum(axis=1)
-    state_factors /= weights @ state_factors / weights.sum(axis=1)
-    specialty_factors = paid.sum(axis=0) / (state_factors @ counts)
-    sides = {
-        "state": zip(states, counts.sum(axis=1), state_factors),
-        "specialty": zip(specialties, counts.sum(axis=0), specialty_factors),
-    }
-    return [
-        (scope, value, int(count), float(factor))
-        for scope, side in sides.items()
-        for value, count, factor in side
-    ]
-
-
-def _solve_state_factors(counts: np.ndarray, paid: np.ndarray) -> np.ndarray:
-    """Newton's method on the state factors' logarithms, with the specialty sums kept exact.
-
-    Unlike proportional fitting it stays quick when states are linked only by small payments.
+def _solve(columns: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each level's factor, and the level that stands for its linked set.
+
+    The fit ends when Newton's step is tiny. Tiny errors in the sums would prove nothing: where
+    levels are linked only by small payments, the sums are all but right far from the solution.
     """
-    state_totals, specialty_totals = paid.sum(axis=1), paid.sum(axis=0)
-
-    def fitted(factors: np.ndarray) -> np.ndarray:
-        return counts * np.outer(factors, specialty_totals / (factors @ counts))
-
-    # Only ratios within a linked set are determined, so the largest state of each set stays put.
-    anchors = (_linked_states(counts) * state_totals).argmax(axis=1)
-    free = anchors != np.arange(len(counts))
-    factors = np.ones(len(counts))
-    for _ in range(_MOST_NEWTON_STEPS):
-        factors *= state_totals / fitted(factors).sum(axis=1)
-        table = fitted(factors)
-        coupling = (table / specialty_totals) @ table.T
+    factors = np.ones(size)
+    for _ in range(_MOST_STEPS):
+        flow, coupling = _pair_sums(columns, factors)
+        totals, fitted = flow.sum(axis=1), flow.sum(axis=0)
+        if np.abs(np.log(totals / fitted)).max() > 1:
+            factors *= totals / fitted
+            continue
+        # Only ratios within a linked set are determined, so one level of each set stays put.
+        anchors = _linked_sets(coupling > 0, totals)
+        free = anchors != np.arange(size)
         np.fill_diagonal(coupling, 0.0)
         hessian = np.diag(coupling.sum(axis=1)) - coupling
-        shortfall = (paid - table).sum(axis=1)
-        step = np.linalg.solve(hessian[np.ix_(free, free)], shortfall[free])
-        largest = np.abs(step).max(initial=0.0)
-        factors[free] *= np.exp(step / max(largest, 1.0))
-        if largest < _TOLERANCE:
-            break
-    if not np.allclose(fitted(factors).sum(axis=1), state_totals, rtol=1e-9, atol=0.0):
-        raise ArithmeticError("The cost factors did not converge")
-    return factors
-
-
-def _linked_states(counts: np.ndarray) -> np.ndarray:
-    """Whether a chain of shared specialties leads from one state to another."""
-    linked = counts @ counts.T > 0
-    while not np.array_equal(wider := linked @ linked, linked):
-        linked = wider
-    return linked
-
-
-def _fit_on_spark(cells: DataFrame) -> DataFrame:
-    """Refit the two sides in turn. Meanwhile each linked set is named after its least state."""
-    start = {"factor": F.lit(1.0), "linked_set": F.array(STATE)}
-    states = Lookup(cells.select(STATE).distinct().withColumns(start), [STATE])
-    while True:
-        specialties = _refit(cells, states, SPECIALTY)
-        earlier = states.facts.select(STATE, F.struct(*start).alias("earlier"))
-        states = _refit(cells, specialties, STATE)
-        moved = F.abs(F.col("factor") / F.col("earlier.factor") - 1) > _TOLERANCE
-        renamed = F.col("linked_set") != F.col("earlier.linked_set")
-        if join_on(states.facts, earlier, [STATE]).where(moved | renamed).isEmpty():
-            break
-
+        # Taken pair by pair, the rounding errors of large payments cancel instead of adding up.
+        shortfall = np.array([math.fsum(row) for row in flow - flow.T])
+        step = np.zeros(size)
+        step[free] = np.linalg.solve(hessian[np.ix_(free, free)], shortfall[free])
+        if (reach := np.ptp(step)) < _TOLERANCE:
+            return factors * np.exp(step), anchors
+        # Damped like this, every step raises the likelihood (Sun and Tran-Dinh, 2019).
+        factors *= np.exp(step * math.log1p(reach) / reach)
+    raise ArithmeticError("The cost factors did not converge")
+
+
+def _pair_sums(columns: DataFrame, factors: np.ndarray) -> np.ndarray:
+    """For levels i and j: i's actual and fitted payments, times j's share of their column's fit."""
+    size = len(factors)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flow, coupling = np.zeros((2, size, size))
+        for batch in batches:
+            for start in range(0, len(batch), _COLUMNS_AT_ONCE):
+                block = batch["cells"].slice(start, _COLUMNS_AT_ONCE)
+                level, rows, amounts = (part.to_numpy() for part in block.flatten().flatten())
+                column = np.arange(len(block)).repeat(block.value_lengths())
+                shares, paid = np.zeros((2, size, len(block)))
+                shares[level, column], paid[level, column] = rows * factors[level], amounts
+                shares /= shares.sum(axis=0)
+                flow += paid @ shares.T
+                coupling += shares * paid.sum(axis=0) @ shares.T
+        i, j = np.nonzero(flow + coupling)
+        yield pa.record_batch({"i": i, "j": j, "flow": flow[i, j], "coupling": coupling[i, j]})
+
+    partial = columns.mapInArrow(add_up, "i bigint, j bigint, flow double, coupling double")
+    i, j, *sums = partial.groupBy("i", "j").sum("flow", "coupling").toArrow().columns
+    matrices = np.zeros((2, size, size))
+    matrices[:, i.to_numpy(), j.to_numpy()] = sums
+    return matrices
+
+
+def _linked_sets(is_linked: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """For each level, the best-paid one that a chain of links leads to."""
+    anchors = np.full(len(totals), -1)
+    for anchor in np.argsort(-totals):
+        reached = [anchor] if anchors[anchor] < 0 else []
+        while len(reached):
+            anchors[reached] = anchor
+            reached = np.flatnonzero(is_linked[reached].any(axis=0) & (anchors < 0))
+    return anchors
+
+
+def _scaled(sides: dict[str, DataFrame]) -> DataFrame:
     mean_factor = F.sum(F.col("factor") * F.col("provider_count")) / F.sum("provider_count")
-    linked_sets = states.facts.groupBy("linked_set").agg(mean_factor.alias("scale"))
-    scales = Lookup(linked_sets, ["linked_set"])
-
-    def scaled(scope: str, side: Lookup, power: int) -> DataFrame:
-        return scales.attach_to(side.facts).select(
-            F.lit(scope).alias("scope"),
-            F.col(_SCOPES[scope]).alias("group_value"),
+    means = sides[STATE].groupBy("linked_set").agg(mean_factor.alias("scale"))
+    scales = Lookup(means, ["linked_set"])
+    states, specialties = (
+        scales.attach_to(sides[key]).select(
+            F.lit(_SCOPES[key]).alias("scope"),
+            F.col(key).alias("group_value"),
             "provider_count",
             (F.col("factor") * F.col("scale") ** power).alias("factor"),
         )
-
-    return scaled("state", states, -1).unionByName(scaled("specialty", specialties, 1))
-
-
-def _refit(cells: DataFrame, other_side: Lookup, key: str) -> Lookup:
-    """The factors of ``key`` that make its sums exact, given those of the other side."""
-    joined = other_side.attach_to(cells.withColumnRenamed("provider_count", "cell_count"))
-    factors = joined.groupBy(key).agg(
-        F.sum("cell_count").alias("provider_count"),
-        (F.sum("paid") / F.sum(F.col("cell_count") * F.col("factor"))).alias("factor"),
-        F.min("linked_set").alias("linked_set"),
+        for key, power in [(STATE, -1), (SPECIALTY, 1)]
     )
-    return Lookup(factors, [key])
+    return states.unionByName(specialties)

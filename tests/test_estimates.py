@@ -8,7 +8,7 @@ import pytest
 from costward.operators import factors
 from costward.plans import estimates
 from costward.plans.costs import state_specialty_cost_factors
-from costward.schema import NPI, OUTLIER, PAYMENT, SPECIALTY, STATE
+from costward.schema import NPI, OUTLIER, PAYMENT, SPECIALTY, STATE, YEAR
 from costward.sources.dataset import read_providers
 from tests.builders import frame, provider
 from tests.comparison import assert_same_rows
@@ -81,9 +81,7 @@ def providers_paid(spark, cells):
     return frame(spark, rows)
 
 
-@pytest.mark.parametrize("limit", [factors.MOST_LEVELS_IN_MEMORY, 0], ids=["in memory", "on Spark"])
-def test_cost_factors_are_scaled_within_each_linked_set(spark, monkeypatch, limit):
-    monkeypatch.setattr(factors, "MOST_LEVELS_IN_MEMORY", limit)
+def test_cost_factors_are_scaled_within_each_linked_set(spark):
     cells = [("A", "x", 10.0), ("A", None, 20.0), (None, "x", 30.0), (None, None, 60.0)]
     cells += [("B", "y", 8.0), ("B", "y", 8.0), ("C", "y", 2.0)]
     assert_same_rows(
@@ -100,8 +98,30 @@ def test_cost_factors_are_scaled_within_each_linked_set(spark, monkeypatch, limi
     )
 
 
-def test_cost_factors_converge_for_states_linked_by_one_tiny_payment(spark):
-    cells = [("A", "x", 5e6), ("A", "link", 0.01), ("B", "link", 0.03), ("B", "y", 9e6)]
+@pytest.mark.parametrize("scale, more_levels", [(1e6, 0), (1e9, 0), (1e9, 1_100)])
+def test_cost_factors_converge_for_states_linked_by_one_tiny_payment(spark, scale, more_levels):
+    cells = [("A", "x", 5 * scale), ("A", "link", 0.01), ("B", "link", 0.03), ("B", "y", 9 * scale)]
+    expected = {"A": 0.5, "B": 1.5, "x": 10 * scale, "y": 6 * scale, "link": 0.02}
+    for number in range(more_levels):
+        cells.append((f"state {number}", f"kind {number}", 7.0))
+        expected |= {f"state {number}": 1.0, f"kind {number}": 7.0}
     result = factors.cost_factors(providers_paid(spark, cells)).collect()
-    expected = {"A": 0.5, "B": 1.5, "x": 1e7, "y": 6e6, "link": 0.02}
-    assert {row.group_value: row.factor for row in result} == pytest.approx(expected, rel=1e-6)
+    assert {row.group_value: row.factor for row in result} == pytest.approx(expected, rel=1e-9)
+
+
+def test_sketches_hold_their_bounds_on_millions_of_rows(spark, tmp_path):
+    size = 2_000_000
+    # Multiplying by a prime shuffles the payments 0 to size - 1, so a payment is its own rank.
+    spark.range(size, numPartitions=6).selectExpr(
+        f"id div 2 AS {NPI}",
+        f"2023 AS {YEAR}",
+        f"'CA' AS {STATE}",
+        f"'Eye' AS {SPECIALTY}",
+        f"double(id * 7919 % {size}) AS {PAYMENT}",
+    ).write.parquet(f"{tmp_path}/provider_raw.parquet")
+    for row in estimates.approx_payment_quantiles(spark, str(tmp_path)).collect():
+        assert row.payment / size == pytest.approx(row.quantile_pct / 100, abs=0.001)
+    cutoff = estimates.approx_outlier_flags(spark, str(tmp_path)).first().cutoff
+    assert cutoff / size == pytest.approx(0.99, abs=0.0005)
+    for row in estimates.approx_distinct_providers(spark, str(tmp_path)).collect():
+        assert row.distinct_providers == pytest.approx(size / 2, rel=0.03)
