@@ -1,35 +1,37 @@
 """Exact sums and means of dollar amounts.
 
 Adding doubles makes a total depend on the order of the rows, and casting each row to a decimal
-costs many times more than the rest of an aggregation. So amounts are split into whole dollars and
-millionths, both are summed as integers, and decimals appear only once per group.
+costs many times more than the rest of an aggregation. So amounts are split into whole numbers of
+billions, dollars, cents and trillionths of a dollar, which are summed apart. Decimals appear only
+once per group, and for the rare amounts that are not whole cents.
 """
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from costward.functions.numbers import as_column
 
-_MICROS = 1_000_000
-# No real payment comes near this. Anything larger is added as a double, so that a corrupt value
-# shows in its total instead of overflowing the integer sums.
-_EXACT_LIMIT = 1e12
-_PARTS = ("count", "dollars", "micros", "outsized")
+_BILLION = 10**9
+_PICOS_PER_CENT = 10**10
+_PARTS = ("count", "billions", "dollars", "cents", "picos")
 
 
 @dataclass(frozen=True)
 class MoneySum:
     """Aggregates over finite amounts. They skip nulls, and are null for a group without amounts.
 
-    Rounding is to cents, with halves away from zero.
+    Rounding is to cents, with halves away from zero, and happens once. A total of 10^24 dollars or
+    more fits no decimal and is given as a plain double, so that a corrupt amount shows in it.
     """
 
     count: Column
+    billions: Column
     dollars: Column
-    micros: Column
-    outsized: Column
+    cents: Column
+    picos: Column
 
     @classmethod
     def of(cls, amount: Column | str) -> "MoneySum":
@@ -47,29 +49,33 @@ class MoneySum:
 
     def without(self, amount: Column) -> "MoneySum":
         """The sum with one of its amounts taken out."""
-        dollars, micros, outsized = _split(amount)
-        return MoneySum(
-            self.count - 1, self.dollars - dollars, self.micros - micros, self.outsized - outsized
-        )
+        shares = zip(_PARTS, (1, *_split(amount)))
+        return MoneySum(*(getattr(self, part) - share for part, share in shares))
 
     def total(self) -> Column:
-        return (self._in_micros() / _MICROS).cast("double") + self.outsized
+        return self._as_double(self._exact())
 
     def mean(self) -> Column:
-        mean_in_micros = F.try_divide(self._in_micros(), self.count).cast("double")
-        return mean_in_micros / _MICROS + F.try_divide(self.outsized, self.count)
+        count = F.nullif(self.count, F.lit(0))
+        return self._as_double(self._exact() / count, count)
 
     def rounded_total(self) -> Column:
-        return _round_to_cents(self._in_micros()) + self.outsized
+        return self._as_double(F.round(self._exact(), 2))
 
     def rounded_mean(self) -> Column:
-        count = F.when(self.count > 0, self.count)
+        count, total = F.nullif(self.count, F.lit(0)), self._exact()
         # Cutting the quotient toward zero cannot carry it across a half cent; rounding it could.
-        mean_in_micros = F.call_function("div", self._in_micros(), count)
-        return _round_to_cents(mean_in_micros) + self.outsized / count
+        divisible = total - total % (count * Decimal("0.001"))
+        return self._as_double(F.round(divisible / count, 2), count)
 
-    def _in_micros(self) -> Column:
-        return self.dollars.cast("decimal(19,0)") * _MICROS + self.micros
+    def _exact(self) -> Column:
+        whole = self.billions.try_cast("decimal(15,0)") * _BILLION + self.dollars
+        picos = self.cents.cast("decimal(15,0)") * _PICOS_PER_CENT + self.picos
+        fraction = picos.cast("decimal(25,0)") * Decimal("0.000000000001")
+        return whole.cast("decimal(25,0)") + fraction.cast("decimal(25,12)")
+
+    def _as_double(self, exact: Column, divisor: Column | int = 1) -> Column:
+        return F.coalesce(exact.cast("double"), self.billions / divisor * _BILLION)
 
 
 def format_currency(amount: Column | str) -> Column:
@@ -77,13 +83,13 @@ def format_currency(amount: Column | str) -> Column:
     return F.concat(F.lit("$"), F.format_number(amount, 2))
 
 
-def _split(amount: Column) -> tuple[Column, Column, Column]:
-    is_outsized = F.abs(amount) >= _EXACT_LIMIT
-    ordinary = F.when(is_outsized, 0.0).otherwise(amount)
-    dollars = ordinary.cast("bigint")
-    micros = F.rint((ordinary - dollars) * _MICROS).cast("bigint")
-    return dollars, micros, F.when(is_outsized, amount).otherwise(0.0)
-
-
-def _round_to_cents(micros: Column) -> Column:
-    return F.round(micros.cast("decimal(28,0)") / _MICROS, 2).cast("double")
+def _split(amount: Column) -> tuple[Column, Column, Column, Column]:
+    """The billions stay a double, which holds whole numbers exactly and cannot overflow."""
+    billions = F.rint(amount / _BILLION)
+    rest = F.when(F.abs(billions) >= 2**53, 0.0).otherwise(amount - billions * _BILLION)
+    dollars = rest.cast("bigint")
+    cents = F.rint((rest - dollars) * 100).cast("bigint")
+    is_finer = (F.rint(amount * 100) / 100 != amount) & (rest != dollars)
+    written = amount.cast("decimal(28,12)") - (billions * _BILLION + dollars).cast("bigint")
+    picos = (written.cast("decimal(13,12)") * 10**12).cast("bigint") - cents * _PICOS_PER_CENT
+    return billions, dollars, cents, F.when(is_finer, picos).otherwise(0)

@@ -108,10 +108,8 @@ def _provider_dimension(processed: DataFrame) -> DataFrame:
 
 def _audit(processed: DataFrame, tables: dict[str, DataFrame]) -> None:
     def control_totals(rows: DataFrame) -> Row:
-        paid = MoneySum.of(PAYMENT)
-        totals = {"rows": F.count("*"), "dollars": paid.dollars, "micros": paid.micros}
-        named = [total.alias(name) for name, total in totals.items()]
-        return rows.agg(*named, outlier_count()).first()
+        paid = MoneySum.of(PAYMENT).subtotal().alias("paid")
+        return rows.agg(F.count("*").alias("rows"), paid, outlier_count()).first()
 
     source, facts = control_totals(processed), control_totals(tables[FACTS])
     if source != facts:

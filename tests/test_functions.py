@@ -87,6 +87,22 @@ def test_money_is_summed_and_averaged_like_decimals(spark, amounts):
         assert (total, rounded_total, rounded_mean) == (float(sum(exact)),) * 2 + (float(mean),)
 
 
+@pytest.mark.parametrize(
+    "amounts, total, mean",
+    [
+        ([1e12, 1.0, 1.0], 1e12 + 2, 333333333334.0),
+        ([0.0049996], 0.0, 0.0),
+        ([-1234567.005], -1234567.01, -1234567.01),
+        ([0.0025, 0.0025], 0.01, 0.0),
+        ([1e20, 12345678901.23, -1e20], 12345678901.23, 4115226300.41),
+    ],
+)
+def test_outsized_and_sub_cent_amounts_are_rounded_once(spark, either_mode, amounts, total, mean):
+    rows = small_table(spark, [(amount,) for amount in amounts], "paid double")
+    paid = MoneySum.of("paid")
+    assert tuple(rows.agg(paid.rounded_total(), paid.rounded_mean()).first()) == (total, mean)
+
+
 def test_an_absurd_amount_shows_in_its_total(spark):
     rows = small_table(spark, [(1e300,), (2.5,), (None,)], "paid double")
     paid = MoneySum.of("paid")
