@@ -8,18 +8,15 @@ from costward.functions.verdicts import OK, status_code, verdict_message, verdic
 
 FILE_IDENTITY = ("bucket_name", "object_key", "size_bytes")
 
-# The fields that are read from each entry of a notification's Records array.
+# The fields that are read from each entry of a notification's Records array. Names are read as
+# variants, because Spark would turn any JSON value into a string.
 RECORD_SCHEMA = """
     struct<s3: struct<
-        bucket: struct<name: string>,
-        object: struct<key: string, size: bigint, eTag: string>
+        bucket: struct<name: variant>,
+        object: struct<key: variant, size: bigint, eTag: string>
     >>
 """
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_verdict(files: DataFrame) -> DataFrame:
@@ -64,30 +61,42 @@ def _records(payload: Column) -> Column:
     One entry of the wrong shape nulls a whole typed array. A payload that does not fit the schema
     is therefore parsed again, entry by entry, so that a bad record does not affect its neighbours.
     """
-    one_by_one = F.transform(
-        _entries(payload, "string"), lambda entry: F.from_json(entry, RECORD_SCHEMA, _STRICT_JSON)
-    )
-    return F.coalesce(_entries(payload, RECORD_SCHEMA), one_by_one)
 
+    def parse(text: Column, value: Column) -> Column:
+        # Read as text alone, a string that spells out a record could not be told from a record.
+        return F.when(F.to_json(value).startswith("{"), F.from_json(text, RECORD_SCHEMA))
+
+    one_by_one = F.zip_with(_entries(payload, "string"), _entries(payload, "variant"), parse)
+    return F.when(_is_json(payload), F.coalesce(_entries(payload, RECORD_SCHEMA), one_by_one))
 
-def _entries(payload: Column, entry_type: str) -> Column:
-    """The Records array if the payload is valid JSON and all entries have ``entry_type``.
 
-    Spark ignores what follows a complete JSON value, so the payload is parsed inside an envelope
-    whose last field is only reached if nothing does.
+def _is_json(payload: Column) -> Column:
+    """Whether the payload is exactly one JSON value.
+
+    Spark ignores what follows a complete value. So the payload is parsed as the first of a list of
+    two, whose second is the payload's own hash, which no trailing text can imitate.
     """
-    envelope = F.concat(F.lit('{"event":'), payload, F.lit(',"whole":true}'))
-    schema = f"event struct<Records: array<{entry_type}>>, whole boolean, misfit string"
-    parsed = F.array(F.from_json(envelope, schema, _STRICT_JSON))
-    sound = F.filter(parsed, lambda message: message["whole"] & message["misfit"].isNull())
-    return F.get(sound, 0)["event"]["Records"]
+    seal = F.sha2(payload, 256)
+    envelope = F.concat(F.lit("["), payload, F.lit(',"'), seal, F.lit('"]'))
+    return F.get(F.from_json(envelope, "array<string>", _STRICT_JSON), 1) == seal
+
+
+def _entries(payload: Column, entry_type: str) -> Column:
+    """The Records array of a valid payload, if all its entries have ``entry_type``."""
+    schema = f"Records array<{entry_type}>, misfit string"
+    parsed = F.array(F.from_json(payload, schema, {"columnNameOfCorruptRecord": "misfit"}))
+    return F.get(F.filter(parsed, lambda message: message["misfit"].isNull()), 0)["Records"]
 
 
 def _file_fields(record: Column) -> dict[str, Column]:
     file = record["s3"]["object"]
     return {
-        "bucket_name": record["s3"]["bucket"]["name"],
-        "object_key": file["key"],
+        "bucket_name": _text(record["s3"]["bucket"]["name"]),
+        "object_key": _text(file["key"]),
         "size_bytes": file["size"],
         "etag": file["eTag"],
     }
+
+
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -9,8 +9,8 @@ record_fields AS (
         received_at,
         record_index::INTEGER AS record_index,
         entries[record_index + 1] AS entry,
-        json_extract_string(entry, '$.s3.bucket.name') AS bucket_name,
-        json_extract_string(entry, '$.s3.object.key') AS object_key,
+        if(json_type(entry, '$.s3.bucket.name') = 'VARCHAR', entry ->> '$.s3.bucket.name', NULL) AS bucket_name,
+        if(json_type(entry, '$.s3.object.key') = 'VARCHAR', entry ->> '$.s3.object.key', NULL) AS object_key,
         json_extract_string(entry, '$.s3.object.eTag') AS etag,
         CASE WHEN json_type(entry, '$.s3.object.size') IN ('BIGINT', 'UBIGINT')
             THEN try_cast(json_extract_string(entry, '$.s3.object.size') AS BIGINT)

@@ -4,11 +4,13 @@ import json
 import random
 
 from costward.operators.validation import FILE_IDENTITY, all_records, first_records
-from tests.builders import event, frame
+from tests.builders import event, frame, record
 from tests.comparison import assert_same_rows
 
 chance = random.Random(6)
 MISFITS = [None, 7, 1.5, True, "text", "", [], [{"name": "x", "key": "y.csv"}], {}, {"other": [1]}]
+MISFITS.append(json.dumps(record("spelled out.csv")))
+TRAILERS = ["}", " x", ',"x":1', ',"whole":true}junk', ',"seal"]', "] ", " {}"]
 
 
 def usually(value, misfits=MISFITS):
@@ -19,14 +21,14 @@ def random_payload():
     def entry():
         file = {
             "size": usually(chance.choice([0, 5, 2**40]), [*MISFITS, "5", 2**63]),
-            "key": usually(chance.choice(["a.csv", 'é "\\/\n.csv', "😀.txt"]), [None]),
+            "key": usually(chance.choice(["a.csv", 'é "\\/\n.csv', "😀.txt"])),
         }
-        s3 = {"bucket": usually({"name": "main"}), "object": usually(file)}
+        s3 = {"bucket": usually({"name": usually("main")}), "object": usually(file)}
         return usually({"eventName": usually("Put"), "s3": usually(s3)})
 
     message = usually({"Records": usually([entry() for _ in range(chance.randrange(4))]), "n": 1})
     text = json.dumps(message, ensure_ascii=chance.random() < 0.5)
-    return usually(text, [text[: chance.randrange(len(text))], text + "}", text + " x"])
+    return usually(text, [text[: chance.randrange(len(text))], *(text + end for end in TRAILERS)])
 
 
 def expected_records(text):
@@ -41,9 +43,9 @@ def expected_records(text):
         entries = None
     for entry in entries if isinstance(entries, list) and entries else [None]:
         size = at(entry, "s3", "object", "size")
+        names = at(entry, "s3", "bucket", "name"), at(entry, "s3", "object", "key")
         yield (
-            at(entry, "s3", "bucket", "name"),
-            at(entry, "s3", "object", "key"),
+            *(name if isinstance(name, str) else None for name in names),
             size if type(size) is int and size < 2**63 else None,
         )
 
