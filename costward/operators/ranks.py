@@ -3,20 +3,22 @@
 A plain window sorts each group in one task. Here the value range is first cut into slices of about
 equal row counts. Each slice is sorted on its own, and a small table of slice totals tells it how
 much lies below. Every cut point forms a slice of its own. Those rows are all tied, so they need no
-order and are spread over many tasks, however frequent the value is.
+order, and a frequent value is spread over as many tasks as it needs. The rows are shuffled once:
+the totals are broadcast if they are few, and else sent to the tasks of their slices.
 
 Values must be finite doubles. The input is read several times and must give the same rows each
 time.
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costward.operators.joins import Lookup
+from costward.operators.joins import Lookup, join_on
 from costward.workspace import materialize, shuffle_partitions
 
 # The most narrow rows of one group that a single task is asked to sort.
@@ -50,7 +52,7 @@ def with_rank_counts(
         counts[at_most] = F.when(_is_between_cuts(), before + F.col(at_most)).otherwise(through)
     totals = _slice_totals(sliced, F.lit(1), rankings)
     added = [f"{name}_{count}" for name in rankings for count in ("below", "at_most", "count")]
-    counted = totals.attach_to(ranked.drop("_task"), "left").withColumns(counts)
+    counted = _with_totals(ranked, totals).withColumns(counts)
     return counted.select(*rows.columns, *added)
 
 
@@ -68,44 +70,60 @@ def with_running_total(
     sliced = _with_slices(materialize(rows), value)
     in_slice = F.sum(weight).over(Window.partitionBy(*_SLICE_KEYS, *by).orderBy(value))
     total = F.when(_is_between_cuts(), F.col("_group_before") + F.col("_in_slice"))
-    return (
-        _slice_totals(sliced, F.col(weight), {"group": by})
-        .attach_to(_dealt_to_tasks(sliced).withColumn("_in_slice", in_slice).drop("_task"))
-        .select(*rows.columns, total.otherwise(F.col("_group_through")).alias("running_total"))
+    summed = _dealt_to_tasks(sliced).withColumn("_in_slice", in_slice)
+    return _with_totals(summed, _slice_totals(sliced, F.col(weight), {"group": by})).select(
+        *rows.columns, total.otherwise(F.col("_group_through")).alias("running_total")
     )
 
 
 def _with_slices(rows: DataFrame, value: str) -> DataFrame:
     """Add ``_slice``, odd for the cut points and even for the ranges around them.
 
+    ``_spread`` is a slice's number of tasks: one, or for a cut point as many as it was chosen.
     The cut points are estimates, which affects how even the slices are but no result.
     """
     wanted = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_CUTS)
     # Adding zero turns -0.0 into 0.0, which it ties with.
     keyed = rows.withColumn("_key", F.col(value).cast("double") + 0.0)
     fractions = [step / wanted for step in range(1, wanted)]
-    cuts = set(keyed.approxQuantile("_key", fractions, 0.25 / wanted)) or {0.0}
-    edges = [-math.inf]
+    cuts = Counter(keyed.approxQuantile("_key", fractions, 0.25 / wanted) or [0.0])
+    edges, spreads = [-math.inf], [1]
     for cut in sorted(cuts):
         just_above = math.nextafter(cut, math.inf)
         if cut > edges[-1]:
             edges += [cut, just_above + 0.0]
+            spreads += [min(cuts[cut], shuffle_partitions(rows.sparkSession)), 1]
     if edges[-1] < math.inf:
         edges.append(math.inf)
     return (
         Bucketizer(splits=edges, inputCol="_key", outputCol="_slice")
         .transform(keyed)
         .withColumn("_slice", F.col("_slice").cast("int"))
+        .withColumn("_spread", F.get(F.from_json(F.lit(str(spreads)), "array<int>"), "_slice"))
         .drop("_key")
     )
 
 
 def _dealt_to_tasks(sliced: DataFrame) -> DataFrame:
-    """Shuffle each range to one ``_task``, in turn, and the rows that need no order to all."""
+    """Shuffle each slice to its ``_task`` or tasks, and the rows without a value to all."""
+    origin = F.spark_partition_id()
+    return _to_task(sliced, F.coalesce(origin % F.col("_spread"), origin))
+
+
+def _to_task(sliced: DataFrame, nth: Column) -> DataFrame:
     tasks = shuffle_partitions(sliced.sparkSession)
     turn = F.coalesce(F.shiftright("_slice", 1), F.lit(0))
-    task = F.when(_is_between_cuts(), turn).otherwise(turn + F.spark_partition_id()) % tasks
-    return sliced.withColumn("_task", task).repartitionById(tasks, "_task")
+    return sliced.withColumn("_task", (turn + nth) % tasks).repartitionById(tasks, "_task")
+
+
+def _with_totals(dealt: DataFrame, totals: Lookup) -> DataFrame:
+    """Join the rows to their slices' totals in the tasks where they already are."""
+    if totals.is_broadcast:
+        return totals.attach_to(dealt.drop("_spread"), "left")
+    copies = totals.facts.withColumn("_nth", F.explode(F.sequence(F.lit(0), F.col("_spread") - 1)))
+    placed = _to_task(copies, F.col("_nth")).withColumnRenamed("_task", "_target").hint("merge")
+    same_task = F.col("_task") == F.col("_target")
+    return join_on(dealt.drop("_spread"), placed, totals.keys, "left", same_task)
 
 
 def _is_between_cuts() -> Column:
@@ -125,5 +143,5 @@ def _slice_totals(
         totals[f"_{name}_before"] = F.coalesce(F.sum("_weight").over(before), F.lit(0))
         totals[f"_{name}_through"] = F.sum("_weight").over(through)
         totals[f"{name}_count"] = F.sum("_weight").over(group)
-    slices = sliced.groupBy(*keys).agg(F.sum(weight).alias("_weight")).dropna(subset="_slice")
-    return Lookup(slices.withColumns(totals).drop("_weight"), keys)
+    slices = sliced.groupBy(*keys, "_spread").agg(F.sum(weight).alias("_weight"))
+    return Lookup(slices.dropna(subset="_slice").withColumns(totals).drop("_weight"), keys)

@@ -17,6 +17,8 @@ from costward.operators.joins import Lookup
 from costward.operators.validation import is_accepted
 from costward.schema import CORE_COLUMNS, CORE_TYPES
 
+_LINE_KEY = ("file_id", "line_no")
+
 
 def by_file(files: DataFrame) -> Lookup:
     """A lookup for lines. Joining a few recent files to them skips the lines of older ones."""
@@ -24,11 +26,13 @@ def by_file(files: DataFrame) -> Lookup:
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's line with the lowest number, as ``header_line_no`` and ``header_text``."""
-    first = F.min(F.struct("line_no", "line_text"))
-    return lines.groupBy("file_id").agg(
-        first["line_no"].alias("header_line_no"), first["line_text"].alias("header_text")
-    )
+    """Each file's line with the lowest number, as ``header_line_no`` and ``header_text``.
+
+    The numbers are aggregated without the text, and then only those lines are fetched.
+    """
+    firsts = Lookup(lines.groupBy("file_id").agg(F.min("line_no").alias("line_no")), _LINE_KEY)
+    headers = firsts.attach_to(lines.select(*_LINE_KEY, "line_text"), "left_semi")
+    return headers.toDF("file_id", "header_line_no", "header_text")
 
 
 def with_layout(files: DataFrame) -> DataFrame:

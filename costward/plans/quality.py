@@ -8,6 +8,7 @@ from costward.functions.money import MoneySum
 from costward.functions.numbers import finite
 from costward.functions.reshape import one_row_each
 from costward.operators.cleaning import select_core
+from costward.operators.joins import Lookup
 from costward.operators.summaries import total_payment
 from costward.schema import (
     ALLOWED,
@@ -68,11 +69,14 @@ def repeated_providers(raw: DataFrame) -> DataFrame:
     """The providers with several rows in a year, and what those add beyond the largest payment."""
     doubles = {name: finite(name) for name, dtype in CORE_TYPES.items() if dtype == "double"}
     rows = select_core(raw, keep=[YEAR]).where(F.col(NPI).isNotNull()).withColumns(doubles)
+    # Counting needs only the keys. Whole rows are then shuffled just for the few that repeat.
+    repeated = Lookup(rows.groupBy(NPI, YEAR).count().where("count > 1").drop("count"), [NPI, YEAR])
     # Spark counts distinct versions by grouping on them first, which spreads the rows of a
     # much-repeated provider over all tasks.
     versions = F.count_distinct(F.struct(*CORE_TYPES))
     return (
-        rows.groupBy(NPI, YEAR)
+        repeated.attach_to(rows, "left_semi")
+        .groupBy(NPI, YEAR)
         .agg(
             F.count("*").alias("row_count"),
             versions.alias("version_count"),
@@ -80,7 +84,6 @@ def repeated_providers(raw: DataFrame) -> DataFrame:
             F.max(PAYMENT).alias("max_payment"),
             MoneySum.of(PAYMENT).without(F.max(PAYMENT)).rounded_total().alias("excess_payment"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from costward.operators.cleaning import clean_for_load
 from costward.operators.summaries import top_specialties
-from costward.operators.uploads import accepted_files, faulty_lines, provider_records
+from costward.operators.uploads import accepted_files, faulty_lines, first_lines, provider_records
 from costward.operators.validation import all_records, first_records, is_accepted
 from costward.plans.costs import top_specialties_per_state
 from costward.plans.distribution import payment_percentile_ranks
@@ -14,6 +14,7 @@ from costward.plans.landing_checks import raw_file_overview
 from costward.plans.outliers import specialty_peer_outliers
 from costward.plans.processed_reports import state_outlier_extract
 from costward.plans.provider_history import provider_payment_changes
+from costward.plans.quality import duplicate_provider_audit
 from costward.schema import OUTLIER, PAYMENT, SPECIALTY, STATE, YEAR
 from costward.sources.dataset import read_providers, read_table
 from costward.sources.landing import open_landing
@@ -67,6 +68,22 @@ def test_two_rankings_share_one_shuffle(spark, small_dataset, plan):
     assert shuffles(plan(payment_percentile_ranks(spark, small_dataset))) == 1
 
 
+def test_totals_too_large_to_broadcast_go_to_the_rows(spark, small_dataset, plan, as_if_huge):
+    text = plan(payment_percentile_ranks(spark, small_dataset))
+    of_rows, _, of_totals = text.partition("FileScan")
+    assert (shuffles(of_rows), shuffles(of_totals)) == (1, 1)
+
+
+def test_only_repeated_providers_are_shuffled_whole(spark, small_dataset, plan):
+    text = plan(duplicate_provider_audit(spark, small_dataset))
+    _, below_all_shuffles = text.rsplit(" Exchange ", 1)
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", below_all_shuffles)
+
+
+def test_headers_are_found_without_sorting_the_text(spark, small_dataset, plan):
+    assert "Sort" not in plan(first_lines(open_landing(spark, small_dataset).lines))
+
+
 def test_rows_meet_their_cutoffs_without_a_shuffle(spark, small_dataset, plan):
     assert shuffles(plan(specialty_peer_outliers(spark, small_dataset))) == 0
 
