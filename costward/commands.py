@@ -13,6 +13,7 @@ from costward.plans.landing_checks import run_line_quarantine
 from costward.plans.landing_loads import cost_reports, run_cost_reports, run_reload
 from costward.plans.processed_reports import high_cost_providers
 from costward.plans.provider_load import run_provider_load
+from costward.plans.provider_periods import run_history_update
 from costward.plans.quality import run_quality_check
 from costward.plans.warehouse import publish_warehouse
 from costward.queries import find_queries
@@ -29,6 +30,7 @@ from costward.sources.dataset import (
 )
 from costward.sources.tables import replace_table, stored_processed_table
 from costward.streaming import loads, notifications, providers
+from costward.streaming.notified_files import follow_notified_files
 from costward.workspace import scratch_folder
 
 
@@ -131,9 +133,11 @@ def repair(spark: SparkSession, processed: str) -> None:
     corrections.remove_repeated_rows(stored_processed_table(spark, processed))
 
 
-def compact(spark: SparkSession, processed: str) -> None:
+def compact(
+    spark: SparkSession, processed: str, target_bytes: int = corrections.TARGET_FILE_BYTES
+) -> None:
     """Merge the small files that frequent loads leave in a processed table."""
-    corrections.compact_states(stored_processed_table(spark, processed))
+    corrections.compact_states(stored_processed_table(spark, processed), target_bytes)
 
 
 def cube(spark: SparkSession, data: str, output: str) -> None:
@@ -146,6 +150,24 @@ def publish(spark: SparkSession, processed: str, database: str, location: str) -
     publish_warehouse(stored_processed_table(spark, processed).read(), database, location)
 
 
+def history(spark: SparkSession, data: str, database: str, location: str) -> None:
+    """Add a dataset's new years to the history of each provider's state and specialty."""
+    run_history_update(read_table(spark, data, PROVIDER_RAW), database, location)
+
+
+def load_notified(
+    spark: SparkSession,
+    notifications: str,
+    landing: str,
+    output: str,
+    progress: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Load the files of a landing folder that a folder of Parquet notifications announces."""
+    events = spark.readStream.schema("payload string").parquet(notifications)
+    return follow_notified_files(events, landing, output, progress, interval)
+
+
 def ingest(
     spark: SparkSession,
     landing: str,
@@ -166,13 +188,11 @@ def follow(
     progress: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
-    shards: int | None = None,
 ) -> StreamingQuery:
     """Bring a table up to date with a dataset's new files; with --interval, keep doing so.
 
     --table is one of announced-uploads, hourly-verdicts, load-requests, delivery-bursts,
-    state-totals, revisions and outlier-alerts. --shards sets into how many parts a new table of
-    load requests, bursts or revisions is divided; a batch rewrites only the parts it touches.
+    state-totals, revisions and outlier-alerts.
     """
 
     def stream(name: str) -> DataFrame:
@@ -185,13 +205,13 @@ def follow(
         case "hourly-verdicts":
             return notifications.follow_hourly_verdicts(stream(ARRIVAL_EVENTS), *target)
         case "load-requests":
-            return notifications.follow_load_requests(stream(ARRIVAL_EVENTS), *target, shards)
+            return notifications.follow_load_requests(stream(ARRIVAL_EVENTS), *target)
         case "delivery-bursts":
-            return notifications.follow_delivery_bursts(stream(ARRIVAL_EVENTS), *target, shards)
+            return notifications.follow_delivery_bursts(stream(ARRIVAL_EVENTS), *target)
         case "state-totals":
             return providers.follow_state_totals(stream(PROVIDER_RAW), *target)
         case "revisions":
-            return providers.follow_revisions(stream(PROVIDER_REVISIONS), *target, shards)
+            return providers.follow_revisions(stream(PROVIDER_REVISIONS), *target)
         case "outlier-alerts":
             history = read_table(spark, data, PROVIDER_RAW)
             return providers.follow_outlier_alerts(stream(PROVIDER_REVISIONS), history, *target)
@@ -217,6 +237,8 @@ ALL = (
     compact,
     cube,
     publish,
+    history,
+    load_notified,
     ingest,
     follow,
 )

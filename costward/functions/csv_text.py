@@ -30,6 +30,16 @@ def csv_fields(line: Column) -> Column:
     )
 
 
+def csv_line(fields: Column) -> Column:
+    """Join fields by commas, quoting exactly those that hold a comma or a double quote."""
+
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[,"]'), quoted).otherwise(field)
+
+    return F.array_join(F.transform(fields, written), ",")
+
+
 def lower_case(name: Column) -> Column:
     """``name`` in lower case. Spark's ``lower`` takes seconds to load its Unicode tables."""
     is_ascii = F.octet_length(name) == F.length(name)

@@ -11,17 +11,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costward.operators.joins import Lookup
+from costward.workspace import materialize
 
 # A pause of exactly this length still continues a burst.
 GAP_SECONDS = 1800
 _GAP_MICROS = GAP_SECONDS * 1_000_000
 
 
+def slot_of(moment: str) -> Column:
+    """The number of the slot that a timestamp falls in."""
+    micros = F.unix_micros(moment)
+    return F.call_function("div", micros - F.pmod(micros, F.lit(_GAP_MICROS)), F.lit(_GAP_MICROS))
+
+
 def sightings(records: DataFrame, by: Sequence[str]) -> DataFrame:
     """Condense records with an ``object_key`` and a ``sent_at`` to one row per file and slot."""
-    micros = F.unix_micros("sent_at")
-    slot = (micros - F.pmod(micros, F.lit(_GAP_MICROS))).alias("slot")
-    return records.groupBy(*by, slot, "object_key").agg(
+    return records.groupBy(*by, slot_of("sent_at").alias("slot"), "object_key").agg(
         F.min("sent_at").alias("first_sent_at"),
         F.max("sent_at").alias("last_sent_at"),
         F.count("*").alias("record_count"),
@@ -51,6 +56,34 @@ def bursts(seen: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def burst_changes(
+    new: DataFrame, seen: DataFrame, stored: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """The bursts that ``new`` sightings undo, with ``change`` -1, and those they make, with +1.
+
+    ``seen`` are all sightings, the new ones too, and ``stored`` the bursts so far with their
+    ``last_slot``. Only bursts that touch a new slot can change, so only their sightings are read.
+    """
+    reach = new.groupBy(*by).agg(F.min("slot").alias("since"), F.max("slot").alias("until"))
+    near = Lookup(reach, by)
+    recent = stored.where(F.col("last_slot") >= _earliest(near) - 1)
+    spans = near.attach_to(recent).withColumn("first_slot", slot_of("first_sent_at"))
+    undone = materialize(spans.where("last_slot >= since - 1 AND first_slot <= until + 1"))
+
+    extents = undone.select(*by, "first_slot", "last_slot").union(near.facts).groupBy(*by)
+    wider = Lookup(extents.agg(F.min("first_slot"), F.max("last_slot")).toDF(*reach.columns), by)
+    history = wider.attach_to(seen.where(F.col("slot") >= _earliest(wider)))
+    made = bursts(history.where("slot BETWEEN since AND until"), by)
+    gone = undone.select(*made.columns).withColumn("change", F.lit(-1))
+    changes = made.withColumn("change", F.lit(1)).union(gone)
+    return changes.withColumn("last_slot", slot_of("last_sent_at"))
+
+
+def _earliest(reach: Lookup) -> int:
+    """As a constant, so that it reaches the scan and old files are skipped."""
+    return reach.facts.agg(F.min("since")).first()[0] or 0
+
+
 def _span() -> list[Column]:
     return [
         F.min("first_sent_at").alias("first_sent_at"),

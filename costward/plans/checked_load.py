@@ -9,15 +9,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costward.functions.numbers import exceeds
 from costward.operators.cleaning import clean_for_load
 from costward.operators.joins import Lookup
-from costward.operators.uploads import accepted_files, provider_records, split_lines
+from costward.operators.uploads import accepted_files, provider_records
 from costward.operators.validation import is_accepted
 from costward.schema import (
     FAILED,
@@ -28,14 +26,13 @@ from costward.schema import (
     STATE,
     SUCCEEDED,
 )
-from costward.sources.landing import open_landing
+from costward.sources.landing import Landing, open_landing
 from costward.sources.publishing import everything, new_change_id
-from costward.sources.tables import ParquetTable, partition_folder, processed_table
-from costward.workspace import materialize, scratch_folder, small_table
+from costward.sources.tables import JOB_ERRORS, ParquetTable, partition_folder, processed_table
+from costward.workspace import materialize, materialize_as_table, scratch_folder, small_table
 
 log = logging.getLogger(__name__)
 
-_RUN_ERRORS = (PySparkException, Py4JJavaError, OSError)
 _REPORT_TYPES = {
     "bucket_name": "string",
     "status": "string",
@@ -52,11 +49,12 @@ class _Run:
     """The progress of one bucket."""
 
     number: int
-    bucket_name: str
+    bucket_name: str | None
     files_accepted: int
     files_rejected: int
     rows_written: int = 0
     outliers: int = 0
+    is_published: bool = False
     failed_stage: str | None = None
     message: str = "The load succeeded."
 
@@ -72,16 +70,24 @@ class _Run:
 def run_checked_load(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Load every bucket at ``landing`` into its own table under ``output``; return the report.
 
-    A run fails at ``validation`` if no file is accepted, at ``load`` if an accepted file lacks a
-    core column or cannot be written, at ``quality_check`` if the written rows are not the expected
-    ones, and at ``publish`` if they cannot be moved into place. These failures are reported, not
-    raised, and each run leaves one row in :func:`notice_table`. An unreadable landing area raises.
+    A run fails at ``validation`` if no file is accepted, at ``load`` if an accepted file cannot be
+    read, lacks a core column or cannot be written, at ``quality_check`` if the written rows are not
+    the parsed ones, and at ``publish`` if they cannot be moved into place. Failures are reported,
+    not raised, and each run leaves one row in :func:`notice_table`. A landing area whose buckets
+    cannot even be told leaves one failed run without a bucket name.
     """
-    uploaded = open_landing(spark, landing)
-    files = materialize(accepted_files(uploaded.uploads, uploaded.lines))
-    runs = _validate(uploaded.uploads, files)
-    if ready := [run for run in runs if not run.failed_stage]:
-        _load(ready, files, uploaded.lines, output)
+    runs = [_Run(0, None, 0, 0)]
+    try:
+        uploaded = open_landing(spark, landing, allow_errors=True)
+        runs = _start_runs(uploaded.uploads)
+        files = materialize(accepted_files(uploaded.uploads, uploaded.lines))
+        _refuse_unfit_files(runs, uploaded, files)
+        if ready := [run for run in runs if not run.failed_stage]:
+            _load(ready, files, uploaded.lines, output)
+    except JOB_ERRORS as error:
+        for run in runs:
+            if not (run.failed_stage or run.is_published):
+                run.fail("load" if run.files_accepted else "validation", error)
     return _record_notices(spark, runs, output)
 
 
@@ -101,43 +107,56 @@ def checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checked_load(spark, data_dir, scratch_folder(spark, "checked"))
 
 
-def _validate(uploads: DataFrame, files: DataFrame) -> list[_Run]:
-    """Start one run per bucket, failing those whose files are not fit to load."""
+def _start_runs(uploads: DataFrame) -> list[_Run]:
     verdicts = uploads.groupBy("bucket_name").agg(
-        F.count_if(is_accepted()).alias("accepted"), F.count_if(~is_accepted()).alias("rejected")
+        F.count_if(is_accepted()), F.count_if(~is_accepted())
     )
-    refusals = files.where(~F.col("loadable")).groupBy("bucket_name")
-    first_refused = refusals.agg(F.min("object_key").alias("refused_key"))
-    buckets = verdicts.join(first_refused, "bucket_name", "left")
-    runs = []
     # These are as few as the output tables, however many files the buckets hold.
-    for number, bucket in enumerate(buckets.collect()):
-        run = _Run(number, bucket.bucket_name, bucket.accepted, bucket.rejected)
-        if not bucket.accepted:
+    return [_Run(number, *bucket) for number, bucket in enumerate(verdicts.collect())]
+
+
+def _refuse_unfit_files(runs: Sequence[_Run], uploaded: Landing, files: DataFrame) -> None:
+    """Fail the runs with an unreadable file, with a bad header or without an accepted file."""
+    bad_header = F.format_string("the header of %s lacks core columns", "object_key")
+    unreadable = uploaded.uploads.join(uploaded.errors, "file_id")
+    faults = unreadable.select("bucket_name", F.lit(0).alias("order"), "error").union(
+        files.where(~F.col("loadable")).select("bucket_name", F.lit(1), bad_header)
+    )
+    first = dict(faults.groupBy("bucket_name").agg(F.min(F.struct("order", "error"))).collect())
+    for run in runs:
+        if run.bucket_name in first:
+            run.fail("load", first[run.bucket_name].error)
+        elif not run.files_accepted:
             run.fail("validation", "no file was accepted")
-        elif bucket.refused_key is not None:
-            run.fail("load", f"the header of {bucket.refused_key} lacks core columns")
-        runs.append(run)
-    return runs
 
 
 def _load(runs: Sequence[_Run], files: DataFrame, lines: DataFrame, output: str) -> None:
-    """Write, check and publish ``runs`` together. After an error, find the culprits by halving."""
-    spark = files.sparkSession
+    """Parse the files of ``runs`` once, for both what is written and what is expected."""
     numbers = [(run.bucket_name, run.number) for run in runs]
-    numbering = Lookup(small_table(spark, numbers, "bucket_name string, run int"), ["bucket_name"])
-    chosen = numbering.attach_to(files)
+    numbering = small_table(files.sparkSession, numbers, "bucket_name string, run int")
+    chosen = Lookup(numbering, ["bucket_name"]).attach_to(files)
+    records = provider_records(chosen, lines, keep=["run"]).drop("file_id", "line_no")
+    _store(runs, materialize_as_table(records), output)
+
+
+def _store(runs: Sequence[_Run], records: DataFrame, output: str) -> None:
+    """Write, check and publish ``runs`` together.
+
+    After an error the culprits are found by halving, unless nothing at all can be written.
+    """
+    rows = clean_for_load(records, keep=["run"])
+    table = ParquetTable.shaped_like(rows, output, ["run", STATE])
     try:
-        rows = clean_for_load(provider_records(chosen, lines, keep=["run"]), keep=["run"])
-        staged = ParquetTable.shaped_like(rows, output, ["run", STATE]).stage(rows)
-        findings = {found.run: found for found in _inspect(staged.read(), chosen, lines).collect()}
-    except _RUN_ERRORS as error:
+        staged = table.stage(rows)
+        findings = {found.run: found for found in _inspect(staged.read(), records).collect()}
+    except JOB_ERRORS as error:
         if len(runs) == 1:
             runs[0].fail("load", error)
-        else:
-            middle = len(runs) // 2
-            _load(runs[:middle], files, lines, output)
-            _load(runs[middle:], files, lines, output)
+            return
+        table.check_writable()
+        for half in (runs[: len(runs) // 2], runs[len(runs) // 2 :]):
+            is_own = F.col("run").between(half[0].number, half[-1].number)
+            _store(half, records.where(is_own), output)
         return
     for run in runs:
         _, expected, written, outliers, unclean = findings.get(run.number, (None, 0, 0, 0, 0))
@@ -145,17 +164,16 @@ def _load(runs: Sequence[_Run], files: DataFrame, lines: DataFrame, output: str)
             run.fail("quality_check", f"{written} of {expected} rows stored, {unclean} unclean")
             continue
         try:
-            publisher = bucket_table(spark, output, run.bucket_name).publisher
+            publisher = bucket_table(table.spark, output, run.bucket_name).publisher
             publisher.publish(f"{staged.path}/run={run.number}", everything)
-        except _RUN_ERRORS as error:
+        except JOB_ERRORS as error:
             run.fail("publish", error)
         else:
-            run.rows_written, run.outliers = written, outliers
+            run.rows_written, run.outliers, run.is_published = written, outliers, True
 
 
-def _inspect(stored: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+def _inspect(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Per run: the records in its files, and the stored rows, outliers and rows left unclean."""
-    expected = split_lines(files, lines, keep=["run"]).groupBy("run")
     unfilled = F.greatest(*(F.col(name).isNull() for name in PERCENTAGES))
     misflagged = ~F.col(OUTLIER).eqNullSafe(exceeds(PAYMENT, HIGH_COST_THRESHOLD))
     written = stored.groupBy("run").agg(
@@ -163,8 +181,7 @@ def _inspect(stored: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame
         F.count_if(OUTLIER).alias("outliers"),
         F.count_if(unfilled | misflagged).alias("unclean"),
     )
-    records = expected.agg(F.count_if(F.col("surplus_fields") == 0).alias("expected"))
-    return records.join(written, "run", "full").fillna(0)
+    return records.groupBy("run").count().join(written, "run", "full").fillna(0)
 
 
 def _record_notices(spark: SparkSession, runs: Sequence[_Run], output: str) -> DataFrame:

@@ -5,6 +5,7 @@ give the same table when they are run again.
 """
 
 import dataclasses
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,9 @@ from costward.operators.revisions import REVISION_KEY, REVISION_ORDER, latest_re
 from costward.schema import OUTLIER, PAYMENT, PROCESSED_TYPES, STATE, YEAR
 from costward.sources.dataset import PROVIDER_RAW, PROVIDER_REVISIONS, read_providers, read_table
 from costward.sources.tables import ParquetTable
-from costward.workspace import scratch_folder
+from costward.workspace import scratch_folder, small_table
 
-SMALL_FILE_BYTES = 8 * 2**20
-MOST_SMALL_FILES = 2
+TARGET_FILE_BYTES = 128 * 2**20
 _PROVENANCE = {"revision_id": "bigint", "revised_at": "timestamp"}
 
 
@@ -64,16 +64,30 @@ def remove_repeated_rows(table: ParquetTable) -> None:
     table.replace(table.read().distinct())
 
 
-def compact_states(table: ParquetTable) -> list[str | None]:
-    """Rewrite the states that many small loads have left in fragments, and return them."""
-    small_files = (
-        table.read()
-        .where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
-        .groupBy(STATE)
-        .agg(F.count_distinct("_metadata.file_name").alias("small_files"))
-    )
-    if states := _states_of(small_files.where(F.col("small_files") > MOST_SMALL_FILES)):
-        table.replace_partitions(table.read().where(_is_in(states)), states)
+def state_files(table: ParquetTable) -> DataFrame:
+    """Per state, the number of its data ``files`` and their ``bytes``. No column is read."""
+    files = table.read().select(STATE, "_metadata.file_name", "_metadata.file_size").distinct()
+    return files.groupBy(STATE).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+
+
+def compact_states(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> list[str | None]:
+    """Merge each state's files into as few as hold it at ``target_bytes`` each.
+
+    States that have no more files than that are left untouched. Returns the others.
+    """
+    plans, tasks = [], 0
+    for state, files, size in state_files(table).collect():
+        if (needed := math.ceil(size / target_bytes)) < files:
+            plans.append((state, tasks, needed))
+            tasks += needed
+    if states := [state for state, _, _ in plans]:
+        plan = small_table(table.spark, plans, f"{STATE} string, _first int, _files int")
+        draw = F.hash("_metadata.file_name", "_metadata.row_index")
+        rows = table.read().where(_is_in(states)).withColumn("_draw", draw)
+        # Each task writes one file.
+        task = F.col("_first") + F.pmod("_draw", "_files")
+        dealt = Lookup(plan, [STATE]).attach_to(rows).repartitionById(tasks, task)
+        dataclasses.replace(table, rebalance=False).replace_partitions(dealt, states)
     return states
 
 

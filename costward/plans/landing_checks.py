@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costward.functions.csv_text import csv_fields
+from costward.functions.csv_text import csv_fields, csv_line
 from costward.functions.money import MoneySum
 from costward.functions.numbers import DECIMAL_PATTERN, parse_number
 from costward.operators.file_copies import copied_files
@@ -84,18 +84,15 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layouts that accepted files have, when each was seen, and the core columns it lacks."""
     landing = open_landing(spark, data_dir)
-    # A name with a comma in it can make different headers read alike; the worst of them is shown.
-    most_missing = F.max(F.struct(F.size("missing_columns"), "missing_columns"))["missing_columns"]
     return (
         accepted_files(landing.uploads, landing.lines)
-        .groupBy(F.array_join("layout", ",").alias("layout"))
+        .groupBy(csv_line(F.col("layout")).alias("layout"), "missing_columns", "loadable")
         .agg(
             F.count("*").alias("file_count"),
             F.min("uploaded_at").alias("first_seen"),
             F.max("uploaded_at").alias("last_seen"),
-            most_missing.alias("missing_columns"),
-            F.bool_and("loadable").alias("loadable"),
         )
+        .select("layout", "file_count", "first_seen", "last_seen", "missing_columns", "loadable")
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from costward.functions.money import MoneySum
 from costward.functions.numbers import log_cell
 from costward.operators.summaries import total_payment
 from costward.schema import (
@@ -64,30 +65,39 @@ def release_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_growth_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each specialty's yearly change in payments, split into the dollars due to four causes.
+    """Each specialty's yearly change in total payments, split into the dollars due to each cause.
 
     Payments are the product of providers, beneficiaries per provider, services per beneficiary and
     payment per service. The logarithmic mean Divisia index (Ang, 2005) shares the change among
-    them without a remainder. Only rows with a positive payment and positive volumes count.
+    these four. It needs positive payments and positive, plausible volumes in both years; the change
+    in all other payments is ``from_other``, so the five parts add up to ``payment_change``.
     """
-    active = (F.col(PAYMENT) > 0) & (F.col(BENEFICIARIES) > 0) & (F.col(SERVICES) > 0)
-    plausible = F.col(SERVICES) < SERVICE_LIMIT
-    totals = F.struct(
-        F.count("*").alias("providers"),
-        F.sum(BENEFICIARIES).alias("beneficiaries"),
-        F.sum(SERVICES).alias("services"),
-        total_payment(),
-    )
+    usable = (F.col(PAYMENT) > 0) & (F.col(BENEFICIARIES) > 0) & (F.col(SERVICES) > 0)
+    usable &= F.col(SERVICES) < SERVICE_LIMIT
+    sums = {
+        "providers": F.sum(F.when(usable, 1)),
+        "beneficiaries": F.sum(F.when(usable, F.col(BENEFICIARIES))),
+        "services": F.sum(F.when(usable, F.col(SERVICES))),
+        "paid": MoneySum.of(F.when(usable, F.col(PAYMENT))).total(),
+    }
+    totals = F.struct(*(total.alias(name) for name, total in sums.items()), total_payment())
     year_before = Window.partitionBy(SPECIALTY).orderBy(YEAR).rangeBetween(-1, -1)
     providers, beneficiaries, services, payments = (
-        F.log(F.try_divide(f"now.{name}", f"before.{name}"))
-        for name in ("providers", "beneficiaries", "services", "total_payment")
+        F.log(F.try_divide(f"now.{name}", f"before.{name}")) for name in sums
+    )
+    change, explained = (
+        F.round(F.col(f"now.{name}") - F.col(f"before.{name}"), 2)
+        for name in ("total_payment", "paid")
     )
-    change = F.col("now.total_payment") - F.col("before.total_payment")
-    weight = F.coalesce(F.try_divide(change, payments), "now.total_payment")
+    weight = F.coalesce(F.try_divide(explained, payments), "now.paid")
+    growth = {
+        "from_providers": providers,
+        "from_caseload": beneficiaries - providers,
+        "from_intensity": services - beneficiaries,
+        "from_price": payments - services,
+    }
     return (
         read_providers(spark, data_dir)
-        .where(active & plausible)
         .groupBy(SPECIALTY, YEAR)
         .agg(totals.alias("now"))
         .withColumn("before", F.first("now").over(year_before))
@@ -95,10 +105,8 @@ def payment_growth_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             SPECIALTY,
             YEAR,
-            F.round(change, 2).alias("payment_change"),
-            (weight * providers).alias("from_providers"),
-            (weight * (beneficiaries - providers)).alias("from_caseload"),
-            (weight * (services - beneficiaries)).alias("from_intensity"),
-            (weight * (payments - services)).alias("from_price"),
+            change.alias("payment_change"),
+            *(F.zeroifnull(weight * logarithm).alias(name) for name, logarithm in growth.items()),
+            F.round(change - F.zeroifnull(explained), 2).alias("from_other"),
         )
     )

@@ -3,25 +3,28 @@ years AS (
     SELECT
         rndrng_prvdr_type,
         data_year,
-        sum(cents) / 100 AS paid,
-        count(*) AS providers,
-        sum(tot_benes) / count(*) AS caseload,
-        sum(services) / sum(tot_benes) AS intensity,
-        sum(cents) / 100 / sum(services) AS price
-    FROM providers
-    WHERE payment > 0 AND tot_benes > 0 AND services > 0 AND services < 2147483648
-    GROUP BY ALL
+        sum(cents) AS all_cents,
+        sum(if(active, 0, cents)) AS other_cents,
+        sum(cents) FILTER (active) / 100 AS paid,
+        nullif(count(*) FILTER (active), 0) AS providers,
+        sum(tot_benes) FILTER (active) / providers AS caseload,
+        sum(services) FILTER (active) / sum(tot_benes) FILTER (active) AS intensity,
+        paid / sum(services) FILTER (active) AS price
+    FROM (SELECT *, payment > 0 AND tot_benes > 0 AND services > 0 AND services < 2147483648 AS active FROM providers)
+    GROUP BY rndrng_prvdr_type, data_year
 )
-SELECT * EXCLUDE (weight) FROM (
+SELECT * EXCLUDE (explained, weight) FROM (
     SELECT
         latest.rndrng_prvdr_type,
         latest.data_year,
-        round(latest.paid - earlier.paid, 2) AS payment_change,
-        if(payment_change = 0, latest.paid, payment_change / ln(latest.paid / earlier.paid)) AS weight,
-        weight * ln(latest.providers / earlier.providers) AS from_providers,
-        weight * ln(latest.caseload / earlier.caseload) AS from_caseload,
-        weight * ln(latest.intensity / earlier.intensity) AS from_intensity,
-        weight * ln(latest.price / earlier.price) AS from_price
+        (latest.all_cents - earlier.all_cents) / 100 AS payment_change,
+        round(latest.paid - earlier.paid, 2) AS explained,
+        if(explained = 0, latest.paid, explained / ln(latest.paid / earlier.paid)) AS weight,
+        coalesce(weight * ln(latest.providers / earlier.providers), 0) AS from_providers,
+        coalesce(weight * ln(latest.caseload / earlier.caseload), 0) AS from_caseload,
+        coalesce(weight * ln(latest.intensity / earlier.intensity), 0) AS from_intensity,
+        coalesce(weight * ln(latest.price / earlier.price), 0) AS from_price,
+        if(weight IS NULL, payment_change, (latest.other_cents - earlier.other_cents) / 100) AS from_other
     FROM years latest
     JOIN years earlier
         ON earlier.rndrng_prvdr_type IS NOT DISTINCT FROM latest.rndrng_prvdr_type

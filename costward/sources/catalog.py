@@ -10,7 +10,7 @@ from urllib.parse import SplitResult, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costward.sources.csv_files import read_options
+from costward.sources.csv_files import read_csv, read_options
 from costward.storage import Storage
 from costward.workspace import scratch_folder
 
@@ -21,7 +21,13 @@ def table_name(database: str, table: str) -> str:
 
 
 def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    return spark.table(table_name(database, table))
+    """A table's rows. One that :func:`register_source` made of large CSV files is split up."""
+    name = table_name(database, table)
+    description = _describe(spark, name)
+    location = description.get("location")
+    if description.get("storage_properties") == {**read_options(), "path": location}:
+        return read_csv(spark, location)
+    return spark.table(name)
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -67,9 +73,12 @@ def register_parquet(
     spark.catalog.refreshTable(name)
 
 
+def _describe(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+
+
 def _require_location(spark: SparkSession, name: str, path: str) -> None:
-    description = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]
-    location = json.loads(description).get("location")
+    location = _describe(spark, name).get("location")
     if location is None or _address(spark, location) != _address(spark, path):
         raise ValueError(f"{name} already exists and does not point to {path}")
 

@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costward.operators.cleaning import MissingColumnsError
+from costward.sources.csv_records import csv_records
 from costward.sources.dataset import lower_case_names
+from costward.sources.landing import located_lines
 from costward.sources.publishing import Publisher, everything
 
 # By default Spark escapes quotes with a backslash, drops NUL from quoted text and trims on writing.
@@ -35,11 +38,14 @@ def read_csv(
 
     ``columns`` selects by name; a missing one is an error. Values are text unless ``infer_types``
     spends a further pass on finding their types. Files whose headers disagree raise an error
-    instead of being misaligned. Turn ``multiline`` off if no value holds a line break, so that
-    Spark can split a large file over many tasks.
+    instead of being misaligned. Large files are split over many tasks. Turning ``multiline`` off,
+    if no value holds a line break, saves them the pass that finds where records begin.
     """
     reader = spark.read.options(**read_options(multiline))
-    rows = lower_case_names(reader.csv(path, inferSchema=infer_types))
+    if multiline and _has_large_files(spark, path):
+        rows = lower_case_names(_read_in_blocks(spark, path, infer_types))
+    else:
+        rows = lower_case_names(reader.csv(path, inferSchema=infer_types))
     if columns is None:
         return rows
     wanted = [name.lower() for name in columns]
@@ -54,3 +60,28 @@ def write_csv(rows: DataFrame, path: str) -> None:
     staged = publisher.new_staging_path()
     rows.write.options(**_DIALECT).csv(staged)
     publisher.publish(staged, everything)
+
+
+def _has_large_files(spark: SparkSession, path: str) -> bool:
+    """Whether a plain text scan would split one of the files. Partitioned folders do not count."""
+    text = spark.read.text(path)
+    return len(text.columns) == 1 and not text.where("_metadata.file_block_start > 0").isEmpty()
+
+
+def _read_in_blocks(spark: SparkSession, path: str, infer_types: bool) -> DataFrame:
+    """What Spark's multi-line reader returns, which would read each file in a single task."""
+    records = csv_records(located_lines(spark.read.text(path, lineSep="\n")))
+    options = {**read_options(multiline=False), "header": "false", "enforceSchema": "true"}
+    schema = spark.read.options(**read_options()).csv(path).schema
+    fields = F.from_csv("record", F.lit(schema.json()), options)
+    names = F.array(*(F.lower(fields[name]) for name in schema.names))
+    if len(headers := records.where("is_header").select(names).distinct().take(2)) > 1:
+        raise ValueError(f"The headers under {path} differ: {[row[0] for row in headers]}")
+    body = records.where("NOT is_header").select("record")
+    if infer_types:
+        # Only the JVM's reader takes its text from a DataFrame.
+        text = getattr(body._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        reader = spark.read.options(**options, inferSchema=True)
+        inferred = DataFrame(reader._jreader.csv(text), spark)
+        fields = F.from_csv("record", F.lit(inferred.toDF(*schema.names).schema.json()), options)
+    return body.select(F.inline(F.array(fields)))

@@ -7,6 +7,7 @@ from costward.storage import Storage
 
 PROVIDER_RAW = "provider_raw"
 PROVIDER_REVISIONS = "provider_revisions"
+PROVIDER_AUDITS = "provider_audits"
 LANDING_FILES = "landing_files"
 LANDING_LINES = "landing_lines"
 ARRIVAL_EVENTS = "arrival_events"

@@ -1,30 +1,26 @@
 """The landing area: uploaded files as a listing and as lines of text.
 
-In a folder, names that start with a dot and folders that start with an underscore mark unfinished
-uploads and are ignored. A file whose own name starts with an underscore is a proper upload, but
-Spark refuses to open it, so it is read from a copy under another name.
+In a folder, laid out as ``<bucket>/<key>``, every file is an upload, whatever its name starts with.
+An unfinished upload must therefore lie elsewhere, or not end in ``.csv`` yet.
 """
 
-import hashlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costward.functions.verdicts import CSV_SUFFIX
 from costward.operators.joins import Lookup
 from costward.sources.dataset import LANDING_FILES, LANDING_LINES, read_table, table_path
-from costward.storage import FileEntry, Storage
-from costward.workspace import materialize_as_table, scratch_folder, session_with, small_table
+from costward.sources.folders import Folder
+from costward.storage import Storage
+from costward.workspace import materialize, materialize_as_table, session_with, small_table
 
-_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": f"*{CSV_SUFFIX}"}
-_LISTING = (
-    "file_id bigint, bucket_name string, object_key string, size_bytes bigint,"
-    " uploaded_at timestamp, path string"
-)
+_UPLOAD = ("file_id", "bucket_name", "object_key", "size_bytes", "uploaded_at")
+# A path that Spark's file source skips. It takes a name with an equals sign for a partition.
+_HIDDEN_PATH = r"(^|/)(\.|_[^/=]*(/|\z)|_(common_)?metadata|[^/]*\._COPYING_/)"
 
 
 @dataclass(frozen=True)
@@ -33,43 +29,72 @@ class Landing:
 
     ``uploads`` has ``file_id``, ``bucket_name``, ``object_key``, ``size_bytes`` and
     ``uploaded_at``. ``lines`` has ``file_id``, ``line_text`` and ``line_no``, which orders the
-    lines of a file but may have gaps.
+    lines of a file but may have gaps. ``errors`` has the ``file_id`` and the ``error`` of each
+    upload that could not be read in full.
     """
 
     uploads: DataFrame
     lines: DataFrame
+    errors: DataFrame
 
 
-def open_landing(spark: SparkSession, location: str) -> Landing:
-    """The uploads at ``location``: a dataset with the landing tables, or a folder of files."""
+def open_landing(spark: SparkSession, location: str, allow_errors: bool = False) -> Landing:
+    """The uploads at ``location``: a dataset with the landing tables, or a folder of files.
+
+    Of a folder, only the CSV files are opened. One that cannot be read raises, unless the caller
+    undertakes to look at ``errors``.
+    """
     if _holds_tables(spark, location):
         return read_landing_tables(spark, location)
-    return read_landing_folder(spark, location)
+    folder = Folder.at(spark, location)
+    landing = read_landing_files(folder, _as_uploads(folder.list_files(spark)))
+    if not allow_errors:
+        _raise_any_error(landing.errors)
+    return landing
 
 
 def list_uploads(spark: SparkSession, location: str) -> DataFrame:
     """Only the listing of the uploads at ``location``. No file is opened."""
     if _holds_tables(spark, location):
         return read_table(spark, location, LANDING_FILES)
-    return _list_files(spark, location, {}).drop("path")
+    files = Folder.at(spark, location).list_files(spark)
+    _raise_any_error(files)
+    return _as_uploads(files).select(*_UPLOAD)
 
 
 def read_landing_tables(spark: SparkSession, data_dir: str) -> Landing:
     """The uploads that a dataset holds as the tables ``landing_files`` and ``landing_lines``."""
-    return Landing(*(read_table(spark, data_dir, name) for name in (LANDING_FILES, LANDING_LINES)))
+    tables = (read_table(spark, data_dir, name) for name in (LANDING_FILES, LANDING_LINES))
+    return Landing(*tables, errors=small_table(spark, [], "file_id bigint, error string"))
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> Landing:
-    """Take a snapshot of the files under ``folder``, laid out as ``<bucket>/<key>``.
+def read_landing_files(folder: Folder, uploads: DataFrame) -> Landing:
+    """Take a snapshot of the CSV files among ``uploads``, which also have a ``path`` and ``error``.
 
-    Every file is listed, but only CSV files are opened. Large files are split over many tasks.
+    Large files are split over many tasks, and their lines are numbered from 1 without a sort.
     Checks and loads all work on the snapshot, so a file cannot change between them.
     """
-    copy_folder = scratch_folder(spark, "uploads")
-    listing = _list_files(spark, folder, copy_underscored_files(spark, folder, copy_folder))
-    scan = spark.read.options(**_CSV_FILES).text([folder, copy_folder])
-    text = materialize_as_table(with_read_order(_located_lines(scan)))
-    return Landing(listing.drop("path"), _number_lines(text, listing))
+    blocks = folder.read_blocks(uploads.where(F.col("path").endswith(CSV_SUFFIX)))
+    in_block = F.posexplode_outer("lines").alias("in_block", "line_text")
+    text = materialize_as_table(blocks.select("file_id", "block_start", "error", in_block))
+    lines = text.where(F.col("line_text").isNotNull())
+    through_block = F.sum("count").over(Window.partitionBy("file_id").orderBy("block_start"))
+    counts = lines.groupBy("file_id", "block_start").count()
+    firsts = counts.withColumn("first_line_no", through_block - F.col("count") + 1)
+    line_no = (F.col("first_line_no") + F.col("in_block")).alias("line_no")
+    numbered = Lookup(firsts, ["file_id", "block_start"]).attach_to(lines)
+    errors = text.select("file_id", "error").union(uploads.select("file_id", "error")).dropna()
+    return Landing(
+        uploads.select(*_UPLOAD),
+        numbered.select("file_id", line_no, "line_text"),
+        errors.groupBy("file_id").agg(F.min("error").alias("error")),
+    )
+
+
+def with_file_ids(files: DataFrame) -> DataFrame:
+    """Add a ``file_id`` that rises with ``path``, and fix it by storing the rows."""
+    file_id = F.monotonically_increasing_id() + 1
+    return materialize(files.sort("path").withColumn("file_id", file_id))
 
 
 def stream_csv_lines(
@@ -82,38 +107,24 @@ def stream_csv_lines(
         spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
     )
     # It would also skip a file that is a week older than the newest one, as a copied file can be.
-    reader = session.readStream.options(**_CSV_FILES, maxFileAge="36500d")
+    reader = session.readStream.options(
+        recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}", maxFileAge="36500d"
+    )
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reduce(DataFrame.union, (_located_lines(reader.text(folder)) for folder in folders))
-
+    return reduce(DataFrame.union, (located_lines(reader.text(folder)) for folder in folders))
 
-def copy_underscored_files(spark: SparkSession, folder: str, target: str) -> dict[str, str]:
-    """Give each CSV file named ``_...`` one readable copy in ``target``; map it to that copy."""
-    landing, copies = Storage(spark, folder), {}
-    storage = Storage(spark, target)
-    storage.make_folder(target)
-    for original, _, _ in _finished_files(landing, folder, f"_*{CSV_SUFFIX}"):
-        name = original.rpartition("/")[2]
-        # Spark takes a name with an equals sign for a partition, and so does open it.
-        if "=" not in name:
-            digest = hashlib.sha256(original.encode()).hexdigest()[:32]
-            copies[original] = f"{target}/{digest}{name[-50:]}"
-            if not storage.exists(copies[original]):
-                storage.copy_from(landing, f"{folder}/{original}", copies[original])
-    return copies
 
+def copy_hidden_files(spark: SparkSession, landing: str, target: str) -> None:
+    """Give each CSV file that :func:`stream_csv_lines` would skip a visible copy in ``target``."""
+    Storage(spark, target).make_folder(target)
+    folder, path = Folder.at(spark, landing), F.col("path")
+    hidden = folder.list_files(spark).where(path.endswith(CSV_SUFFIX) & path.rlike(_HIDDEN_PATH))
+    folder.copy_files(hidden, Folder.at(spark, target))
 
-def with_read_order(text: DataFrame) -> DataFrame:
-    """Add ``read_order``, which rises by one from line to line within a block of a file."""
-    return text.withColumn("read_order", F.monotonically_increasing_id())
 
-
-def _holds_tables(spark: SparkSession, location: str) -> bool:
-    return Storage(spark, location).exists(table_path(location, LANDING_FILES))
-
-
-def _located_lines(text: DataFrame) -> DataFrame:
+def located_lines(text: DataFrame) -> DataFrame:
+    """The rows of Spark's text source as ``uri``, ``block_start`` and ``line_text``."""
     return text.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -121,48 +132,18 @@ def _located_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def _finished_files(storage: Storage, folder: str, pattern: str = "*") -> Iterator[FileEntry]:
-    if not storage.is_folder(folder):
-        raise FileNotFoundError(f"There is no landing folder at {folder}")
-    for entry in storage.find_files(folder, pattern):
-        *parents, name = entry.relative_path.split("/")
-        if not name.startswith(".") and not any(parent[0] in "._" for parent in parents):
-            yield entry
-
-
-def _list_files(spark: SparkSession, folder: str, copies: Mapping[str, str]) -> DataFrame:
-    """The uploads under ``folder``, each with the ``path`` from which its text is read."""
-
-    def absolute(path: str) -> str:
-        return unquote(urlsplit(Storage(spark, path).uri(path)).path).rstrip("/")
-
-    root, rows = absolute(folder), []
-    entries = sorted(_finished_files(Storage(spark, folder), folder))
-    for file_id, (relative, size, modified) in enumerate(entries, start=1):
-        bucket, key = relative.split("/", 1) if "/" in relative else ("", relative)
-        path = absolute(copies[relative]) if relative in copies else f"{root}/{relative}"
-        rows.append((file_id, bucket, key, size, modified, path))
-    return small_table(spark, rows, _LISTING)
-
-
-def _number_lines(text: DataFrame, listing: DataFrame) -> DataFrame:
-    """Number each file's lines from 1 without sorting them, from the line counts of its blocks."""
-    in_file = Window.partitionBy("uri").orderBy("block_start")
-    lines_before = F.sum("line_count").over(in_file) - F.col("line_count")
-    blocks = (
-        text.groupBy("uri", "block_start")
-        .agg(F.count("*").alias("line_count"), F.min("read_order").alias("first_read"))
-        .withColumn("shift", lines_before + 1 - F.col("first_read"))
-        .select("uri", "block_start", "shift", _path(F.col("uri")))
-        .join(listing.select("path", "file_id"), "path")
-        .drop("path")
-    )
-    line_no = (F.col("read_order") + F.col("shift")).alias("line_no")
-    numbered = Lookup(blocks, ["uri", "block_start"]).attach_to(text)
-    return numbered.select("file_id", line_no, "line_text")
+def _holds_tables(spark: SparkSession, location: str) -> bool:
+    return Storage(spark, location).exists(table_path(location, LANDING_FILES))
+
+
+def _as_uploads(files: DataFrame) -> DataFrame:
+    """A file at the top of the folder belongs to the bucket without a name."""
+    parts = F.split("path", "/", 2)
+    bucket = F.when(F.size(parts) == 2, parts[0]).otherwise("")
+    names = {"bucket_name": bucket, "object_key": F.element_at(parts, -1)}
+    return with_file_ids(files).withColumns(names)
 
 
-def _path(uri: Column) -> Column:
-    """The decoded path of a file URI, whose scheme and host Spark spells in several ways."""
-    encoded = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("path")
+def _raise_any_error(rows: DataFrame) -> None:
+    if failed := rows.where(F.col("error").isNotNull()).first():
+        raise OSError(failed.error)

@@ -52,7 +52,15 @@ class Publisher:
 
     def has_applied(self, change_id: str) -> bool:
         self.finish_pending()
-        return self._storage.exists(f"{self.path}/_applied/{change_id}")
+        return self._storage.exists(self.receipt(change_id))
+
+    def applied_changes(self) -> list[str]:
+        self.finish_pending()
+        return self._storage.names(f"{self.path}/_applied")
+
+    def receipt(self, change_id: str) -> str:
+        """The folder that keeps whatever a change staged beside its data files."""
+        return f"{self.path}/_applied/{change_id}"
 
     def publish(
         self, staged: str, replaces: Callable[[str], bool], change_id: str | None = None
@@ -84,7 +92,7 @@ class Publisher:
                 self._storage.move(f"{self.path}/{name}", f"{retired}/{name}")
         self._move_contents(self._pending, self.path)
         self._storage.make_folder(f"{self.path}/_applied")
-        self._storage.move(self._pending, f"{self.path}/_applied/{plan['change_id']}")
+        self._storage.move(self._pending, self.receipt(plan["change_id"]))
 
     def _move_contents(self, source: str, target: str) -> None:
         """Merge one folder into another. Spark gives every part file a unique name."""

@@ -4,6 +4,8 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from costward.sources.catalog import register_parquet, table_name
 from costward.sources.publishing import Publisher, everything, nothing
 from costward.storage import Storage
 
+# What a failed Spark job or file operation raises.
+JOB_ERRORS = (PySparkException, Py4JJavaError, OSError)
 # The folder name that Spark gives to a null or empty partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -86,6 +90,10 @@ class ParquetTable:
         self._writer(rows).parquet(path)
         return ParquetTable(self.spark, path, self.types, self.partition_by)
 
+    def check_writable(self) -> None:
+        """Stage a trial file. If even that raises, a failed write was not the fault of its rows."""
+        self.spark.range(1, numPartitions=1).write.parquet(self.publisher.new_staging_path())
+
     def _apply(
         self, rows: DataFrame, replaces: Callable[[str], bool], change_id: str | None = None
     ) -> None:

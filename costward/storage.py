@@ -1,21 +1,10 @@
 """Folder operations on whichever file system Spark is configured to reach."""
 
-import itertools
-import re
 import uuid
-from collections.abc import Iterator
-from datetime import UTC, datetime
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class FileEntry(NamedTuple):
-    relative_path: str
-    size_bytes: int
-    modified_at: datetime
-
-
 class Storage:
     """The Hadoop file system that holds ``location``, for folders and small text files."""
 
@@ -45,19 +34,6 @@ class Storage:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def find_files(self, folder: str, pattern: str = "*") -> Iterator[FileEntry]:
-        """The files at any depth under ``folder`` whose names match the glob ``pattern``."""
-        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder.rstrip("/"))
-        for depth in itertools.count():
-            level = literal + "/*" * depth
-            if not self._files.globStatus(self._path(f"{level}/*")):
-                return
-            for entry in self._files.globStatus(self._path(f"{level}/{pattern}")):
-                if entry.isFile():
-                    names = entry.getPath().toString().split("/")[-depth - 1 :]
-                    modified = datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
-                    yield FileEntry("/".join(names), entry.getLen(), modified)
-
     def make_folder(self, path: str) -> None:
         if not self._files.mkdirs(self._path(path)):
             raise OSError(f"Could not create {path}")
@@ -69,6 +45,11 @@ class Storage:
         self._files.deleteOnExit(self._path(path))
         return path
 
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove, ahead of the application's end, a folder of intermediate results that it made."""
+        self._files.cancelDeleteOnExit(self._path(path))
+        self._files.delete(self._path(path), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""
         destination = self._path(target)
@@ -77,14 +58,6 @@ class Storage:
         if not self._files.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
-    def copy_from(self, origin: "Storage", source: str, target: str) -> None:
-        """Copy one file here. The copy appears whole or not at all."""
-        draft = f"{target}.{uuid.uuid4().hex}"
-        self._hadoop.FileUtil.copy(
-            origin._files, self._path(source), self._files, self._path(draft), False, self._settings
-        )
-        self.move(draft, target)
-
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

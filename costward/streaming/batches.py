@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from costward.storage import Storage
+from costward.workspace import releasing_intermediates
 
 
 def start_batches(
@@ -21,15 +22,21 @@ def start_batches(
     Without an ``interval`` such as "1 minute", the query works through what has arrived and ends.
     After a stop, Spark delivers the unfinished batch again, with the same change id. By that id a
     table knows whether it has taken the batch already. Ids include a name for the progress folder,
-    because the batches of every stream are numbered from zero.
+    because the batches of every stream are numbered from zero. A batch's intermediate results are
+    removed when it ends.
     """
     storage = Storage(stream.sparkSession, progress)
     stream_name = storage.remember(f"{progress}/stream_name", uuid.uuid4().hex)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+
+    def run(batch: DataFrame, number: int) -> None:
+        with releasing_intermediates():
+            handle(batch, f"{stream_name}-{number:09d}")
+
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{progress}/checkpoint")
-        .foreachBatch(lambda batch, number: handle(batch, f"{stream_name}-{number:09d}"))
+        .foreachBatch(run)
         .trigger(**trigger)
         .start()
     )

@@ -17,15 +17,10 @@ from costward.operators.uploads import (
 from costward.operators.validation import FILE_IDENTITY, first_records, is_accepted
 from costward.schema import FAILED, SUCCEEDED
 from costward.sources.dataset import ARRIVAL_EVENTS, stream_table
-from costward.sources.landing import (
-    copy_underscored_files,
-    read_landing_tables,
-    stream_csv_lines,
-    with_read_order,
-)
+from costward.sources.landing import copy_hidden_files, read_landing_tables, stream_csv_lines
 from costward.sources.tables import ParquetTable, processed_table
 from costward.streaming.batches import start_batches
-from costward.workspace import materialize, scratch_folder
+from costward.workspace import materialize, releasing_intermediates, scratch_folder
 
 
 def announced_row_table(spark: SparkSession, output: str) -> ParquetTable:
@@ -57,20 +52,22 @@ def follow_announced_uploads(
 ) -> StreamingQuery:
     """Append each validly announced upload of a dataset to the processed table at ``output``.
 
-    An upload is loaded once, however often it is announced, and must be listed by the time its
-    notification is handled. One that lacks a core column writes nothing and stops nothing.
+    An upload is loaded once, however often it is announced. Notifications are kept, so an upload
+    that is listed only later is loaded by the next batch or start. One that lacks a core column
+    writes nothing and stops nothing.
     """
     spark = events.sparkSession
     log, processed = announced_upload_log(spark, output), announced_row_table(spark, output)
+    valid = first_records(events).where(is_accepted()).select(*FILE_IDENTITY)
+    heard = ParquetTable(spark, f"{output}/_announcements/log", dict(valid.dtypes))
 
-    def load(announced: DataFrame, change_id: str) -> None:
+    def load(change_id: str) -> None:
         landing = read_landing_tables(spark, data_dir)
-        # A batch first logs which uploads are its own, so that its replay loads exactly the same.
+        # A change first logs which uploads are its own, so that its replay loads exactly the same.
         if not log.publisher.has_applied(change_id):
-            named = Lookup(announced.distinct(), FILE_IDENTITY)
-            matches = named.attach_to(landing.uploads, "left_semi")
-            new = by_file(matches.join(log.read(), "file_id", "left_anti"))
-            if new.is_empty:
+            untaken = landing.uploads.where(is_accepted()).join(log.read(), "file_id", "left_anti")
+            matches = Lookup(untaken, FILE_IDENTITY).attach_to(heard.read()).distinct()
+            if (new := by_file(matches)).is_empty:
                 return
             files = accepted_files(new.facts, new.attach_to(landing.lines, "left_semi"))
             log.append_once(files.withColumn("change_id", F.lit(change_id)), change_id)
@@ -78,8 +75,14 @@ def follow_announced_uploads(
         rows = clean_for_load(provider_records(own, landing.lines), keep=["file_id"])
         processed.append_once(rows, change_id)
 
-    valid = first_records(events).where(is_accepted()).select(*FILE_IDENTITY)
-    return start_batches(valid, progress, load, interval)
+    def handle(announced: DataFrame, change_id: str) -> None:
+        heard.append_once(announced.distinct(), change_id)
+        load(change_id)
+
+    if heard.publisher.applied_changes():
+        with releasing_intermediates():
+            load(f"start-{len(processed.publisher.applied_changes())}")
+    return start_batches(valid, progress, handle, interval)
 
 
 def announced_load_report(spark: SparkSession, output: str) -> DataFrame:
@@ -101,26 +104,23 @@ def follow_landing_folder(
     """Clean, flag and append every CSV file that appears under ``landing``, each by its own header.
 
     Files must appear whole, by an upload or a rename. A file is known by its path, so one that is
-    overwritten is not read again; reload such corrections in a batch. Names that start with an
-    underscore are looked for at the start and after each batch, so they may wait for another file.
+    overwritten is not read again; reload such corrections in a batch. Spark does not watch names
+    that start with a dot or an underscore. Tasks look for those at the start and after each batch,
+    so in a running stream they may wait for another file.
     """
     log, processed = ingested_file_log(spark, output), processed_table(spark, output)
     copies = f"{progress}/copies"
 
     def load(text: DataFrame, change_id: str) -> None:
         # A batch is cut into the same blocks whenever it is read, so the order is repeatable.
-        lines = with_read_order(text).select(
-            F.col("uri").alias("file_id"),
-            F.struct("block_start", "read_order").alias("line_no"),
-            "line_text",
-        )
-        files = materialize(with_layout(first_lines(lines.where("line_no.block_start = 0"))))
+        lines = text.withColumns({"file_id": F.col("uri"), "line_no": _line_order()})
+        files = materialize(with_layout(first_lines(lines.where("block_start = 0"))))
         processed.append_once(clean_for_load(provider_records(files, lines)), change_id)
         log.append_once(files.select("*", F.col("file_id").alias("uri"), _status()), change_id)
         if interval:
-            copy_underscored_files(spark, landing, copies)
+            copy_hidden_files(spark, landing, copies)
 
-    copy_underscored_files(spark, landing, copies)
+    copy_hidden_files(spark, landing, copies)
     text = stream_csv_lines(spark, [landing, copies], files_per_batch)
     return start_batches(text, progress, load, interval)
 
@@ -133,5 +133,11 @@ def event_triggered_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return announced_load_report(spark, output)
 
 
+def _line_order() -> Column:
+    """A number that is lowest for a file's first line: later blocks come after all of the first."""
+    is_first_block = F.col("block_start") == 0
+    return F.when(is_first_block, F.monotonically_increasing_id()).otherwise(2**63 - 1)
+
+
 def _status() -> Column:
     return F.when(F.col("loadable"), SUCCEEDED).otherwise(FAILED).alias("status")

@@ -10,39 +10,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costward.functions.verdicts import MALFORMED_EVENT
-from costward.operators.bursts import bursts, sightings
-from costward.operators.joins import Lookup
+from costward.operators.bursts import burst_changes, sightings
 from costward.operators.validation import all_records, first_records, is_accepted, with_verdict
 from costward.sources.dataset import ARRIVAL_EVENTS, stream_table
-from costward.sources.tables import ParquetTable
 from costward.streaming.batches import start_batches
-from costward.streaming.shards import SHARD, hash_shard, merge_batch, touched_shards
+from costward.streaming.increments import IncrementalTable
 from costward.workspace import materialize, scratch_folder
 
 LATE_AFTER_SECONDS = 3600
-_SECONDS_PER_HOURLY_SHARD = 30 * 24 * 3600
+_VERSION = ["bucket_name", "object_key", "etag"]
+_DELIVERY = ["bucket_name", "folder"]
+_BURST_TYPES = {
+    **dict.fromkeys(_DELIVERY, "string"),
+    **dict.fromkeys(["first_sent_at", "last_sent_at"], "timestamp"),
+    **dict.fromkeys(["record_count", "file_count"], "bigint"),
+}
 
 
-def hourly_verdict_table(spark: SparkSession, path: str) -> ParquetTable:
+def hourly_verdict_table(spark: SparkSession, path: str) -> IncrementalTable:
+    keys = {"hour_start": "timestamp", "reason": "string"}
     counts = dict.fromkeys(["event_count", "late_count", "total_bytes"], "bigint")
-    types = {"hour_start": "timestamp", "reason": "string", **counts, SHARD: "int"}
-    return ParquetTable(spark, path, types, [SHARD])
 
+    def newest(rows: DataFrame) -> DataFrame:
+        # The stream emits an hour's whole counts whenever they change, and counts only grow.
+        figures = F.max(F.struct(*counts)).alias("figures")
+        return rows.groupBy(*keys).agg(figures).select(*keys, "figures.*")
+
+    return IncrementalTable(spark, path, {**keys, **counts}, newest)
 
-def load_request_table(spark: SparkSession, path: str) -> ParquetTable:
-    version = dict.fromkeys(["bucket_name", "object_key", "etag"], "string")
-    types = {**version, "first_sent_at": "timestamp", "mentions": "bigint", SHARD: "int"}
-    return ParquetTable(spark, path, types, [SHARD])
 
+def load_request_table(spark: SparkSession, path: str) -> IncrementalTable:
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_VERSION).agg(
+            F.min("first_sent_at").alias("first_sent_at"), F.sum("mentions").alias("mentions")
+        )
+
+    figures = {"first_sent_at": "timestamp", "mentions": "bigint"}
+    types = {**dict.fromkeys(_VERSION, "string"), **figures}
+    return IncrementalTable(spark, path, types, add_up)
 
-def burst_table(spark: SparkSession, path: str) -> ParquetTable:
-    types = {
-        **dict.fromkeys(["bucket_name", "folder"], "string"),
-        **dict.fromkeys(["first_sent_at", "last_sent_at"], "timestamp"),
-        **dict.fromkeys(["record_count", "file_count"], "bigint"),
-        SHARD: "int",
-    }
-    return ParquetTable(spark, path, types, [SHARD])
+
+def read_bursts(spark: SparkSession, path: str) -> DataFrame:
+    """The current bursts of the table that :func:`follow_delivery_bursts` keeps at ``path``."""
+    return _burst_table(spark, path).read().select(*_BURST_TYPES)
 
 
 def follow_hourly_verdicts(
@@ -61,77 +71,44 @@ def follow_hourly_verdicts(
             F.sum(size).alias("total_bytes"),
         )
     )
-    period = F.floor(F.unix_seconds("hour_start") / _SECONDS_PER_HOURLY_SHARD).cast("int")
-
-    def newest(rows: DataFrame) -> DataFrame:
-        # The stream emits an hour's whole counts whenever they change, and counts only grow.
-        figures = F.max(F.struct("event_count", "late_count", "total_bytes")).alias("figures")
-        keys = ["hour_start", "reason", SHARD]
-        return rows.groupBy(*keys).agg(figures).select(*keys, "figures.*")
 
     def store(changed: DataFrame, change_id: str) -> None:
-        merge_batch(table, changed.withColumn(SHARD, period), newest, change_id)
+        # Spark commits a batch's state only once it is computed, even if a replay adds nothing.
+        table.add(materialize(changed), change_id)
 
     return start_batches(counts, progress, store, interval, output_mode="update")
 
 
 def follow_load_requests(
-    events: DataFrame,
-    output: str,
-    progress: str,
-    interval: str | None = None,
-    shards: int | None = None,
+    events: DataFrame, output: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one row per announced version of a valid file in :func:`load_request_table`."""
     table = load_request_table(events.sparkSession, output)
-    # Files arrive delivery by delivery, so sharding by folder lets a batch touch few shards.
-    shard = hash_shard(table, "bucket_name", _folder(), shards=shards)
-    version = ["bucket_name", "object_key", "etag"]
     mentions = _valid_records(events).select(
-        *version, shard, F.col("sent_at").alias("first_sent_at"), F.lit(1).alias("mentions")
+        *_VERSION, F.col("sent_at").alias("first_sent_at"), F.lit(1).alias("mentions")
     )
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*version, SHARD).agg(
-            F.min("first_sent_at").alias("first_sent_at"), F.sum("mentions").alias("mentions")
-        )
-
-    def store(batch: DataFrame, change_id: str) -> None:
-        merge_batch(table, combine(batch), combine, change_id)
-
-    return start_batches(mentions, progress, store, interval)
+    return start_batches(mentions, progress, table.add, interval)
 
 
 def follow_delivery_bursts(
-    events: DataFrame,
-    output: str,
-    progress: str,
-    interval: str | None = None,
-    shards: int | None = None,
+    events: DataFrame, output: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each delivery folder's bursts of valid arrivals in :func:`burst_table`.
+    """Keep each delivery folder's bursts of valid arrivals, for :func:`read_bursts`.
 
     A late event can join two bursts, and their distinct files cannot be added up. So each batch
-    logs which files it saw when, and its folders' bursts are worked out anew from that log.
+    logs which files it saw when, and the bursts next to them are worked out anew from that log.
     """
-    table = burst_table(events.sparkSession, output)
-    delivery = ["bucket_name", "folder", SHARD]
-    shard = hash_shard(table, "bucket_name", _folder(), shards=shards)
-    records = _valid_records(events).select(
-        "bucket_name", _folder(), shard, "object_key", "sent_at"
-    )
+    spark = events.sparkSession
+    table = _burst_table(spark, output)
+    records = _valid_records(events).select("bucket_name", _folder(), "object_key", "sent_at")
 
     def store(batch: DataFrame, change_id: str) -> None:
-        seen = materialize(sightings(batch, delivery))
-        if touched := touched_shards(seen):
-            log = ParquetTable.shaped_like(seen, f"{output}/_sightings/log", [SHARD])
-            log.append_once(seen, change_id)
-            active = Lookup(seen.select(*delivery).distinct(), delivery)
-            in_shards = F.col(SHARD).isin(touched)
-            history = active.attach_to(log.read().where(in_shards), "left_semi")
-            kept = active.attach_to(table.read().where(in_shards), "left_anti")
-            renewed = bursts(history, delivery)
-            table.replace_partitions(kept.unionByName(renewed), touched, change_id)
+        if table.has_applied(change_id):
+            return
+        new, path = materialize(sightings(batch, _DELIVERY)), f"{output}/_sightings/log"
+        log = IncrementalTable(spark, path, dict(new.dtypes), lambda rows: rows, sort_by="slot")
+        log.add(new, change_id)
+        table.add(burst_changes(new, log.read(), table.read(), _DELIVERY), change_id)
 
     return start_batches(records, progress, store, interval)
 
@@ -143,7 +120,7 @@ def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events, folder = stream_table(spark, data_dir, ARRIVAL_EVENTS), scratch_folder(spark, "hourly")
     follow_hourly_verdicts(events, f"{folder}/table", f"{folder}/progress").awaitTermination()
-    return hourly_verdict_table(spark, f"{folder}/table").read().drop(SHARD)
+    return hourly_verdict_table(spark, f"{folder}/table").read()
 
 
 def stream_notification_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +130,7 @@ def stream_notification_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events, folder = stream_table(spark, data_dir, ARRIVAL_EVENTS), scratch_folder(spark, "dedup")
     follow_load_requests(events, f"{folder}/table", f"{folder}/progress").awaitTermination()
-    return load_request_table(spark, f"{folder}/table").read().drop(SHARD)
+    return load_request_table(spark, f"{folder}/table").read()
 
 
 def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +140,17 @@ def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events, folder = stream_table(spark, data_dir, ARRIVAL_EVENTS), scratch_folder(spark, "bursts")
     follow_delivery_bursts(events, f"{folder}/table", f"{folder}/progress").awaitTermination()
-    return burst_table(spark, f"{folder}/table").read().drop(SHARD)
+    return read_bursts(spark, f"{folder}/table")
+
+
+def _burst_table(spark: SparkSession, path: str) -> IncrementalTable:
+    """Bursts as additions and withdrawals, which cancel out."""
+    types = {**_BURST_TYPES, "last_slot": "bigint"}
+
+    def standing(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*types).agg(F.sum("change").alias("change")).where("change != 0")
+
+    return IncrementalTable(spark, path, {**types, "change": "bigint"}, standing, "last_slot")
 
 
 def _valid_records(events: DataFrame) -> DataFrame:

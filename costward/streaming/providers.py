@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from costward.operators.cleaning import flag_above, normalize
 from costward.operators.joins import Lookup
 from costward.operators.quantiles import exact_quantiles
-from costward.operators.revisions import REVISION_KEY, latest_revisions
+from costward.operators.revisions import latest_revisions
 from costward.operators.summaries import cost_measures, outlier_count, with_position
 from costward.schema import (
     HIGH_COST_QUANTILE,
@@ -22,7 +22,7 @@ from costward.schema import (
 from costward.sources.dataset import PROVIDER_RAW, PROVIDER_REVISIONS, read_table, stream_table
 from costward.sources.tables import ParquetTable
 from costward.streaming.batches import start_batches
-from costward.streaming.shards import SHARD, hash_shard, merge_batch
+from costward.streaming.increments import IncrementalTable
 from costward.workspace import scratch_folder
 
 _REVISION_TYPES = {
@@ -56,8 +56,8 @@ def state_total_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, types)
 
 
-def current_revision_table(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, {**_REVISION_TYPES, SHARD: "int"}, [SHARD])
+def current_revision_table(spark: SparkSession, path: str) -> IncrementalTable:
+    return IncrementalTable(spark, path, _REVISION_TYPES, latest_revisions)
 
 
 def alert_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -85,24 +85,14 @@ def follow_state_totals(
 
 
 def follow_revisions(
-    revisions: DataFrame,
-    output: str,
-    progress: str,
-    interval: str | None = None,
-    shards: int | None = None,
+    revisions: DataFrame, output: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the latest revision of each provider and year in :func:`current_revision_table`.
 
     Revisions compete by the time they were issued, so a late or repeated one does no harm.
     """
     table = current_revision_table(revisions.sparkSession, output)
-    shard = hash_shard(table, *REVISION_KEY, shards=shards)
-    rows = flag_above(normalize(revisions)).select(*_REVISION_TYPES, shard)
-
-    def store(batch: DataFrame, change_id: str) -> None:
-        merge_batch(table, latest_revisions(batch), latest_revisions, change_id)
-
-    return start_batches(rows, progress, store, interval)
+    return start_batches(flag_above(normalize(revisions)), progress, table.add, interval)
 
 
 def follow_outlier_alerts(
@@ -146,7 +136,7 @@ def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     revisions = stream_table(spark, data_dir, PROVIDER_REVISIONS)
     folder = scratch_folder(spark, "revisions")
     follow_revisions(revisions, f"{folder}/table", f"{folder}/progress").awaitTermination()
-    return current_revision_table(spark, f"{folder}/table").read().drop(SHARD)
+    return current_revision_table(spark, f"{folder}/table").read()
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import io
 import tempfile
 import zipfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +16,7 @@ from costward.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PACKAGE_ARCHIVE = "costward-sources.zip"
+_to_release: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("to_release")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,15 +62,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     # Renaming gives the columns new ids. Without that, a join back to their source can fail.
-    return rows.toDF(*rows.columns).checkpoint()
+    stored = rows.toDF(*rows.columns).checkpoint()
+    folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+    if folder.isDefined():
+        _to_release.get([]).append((rows.sparkSession, folder.get()))
+    return stored
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for bulk rows: stored as Parquet, so later passes prune columns."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "table")
+    _to_release.get([]).append((spark, folder))
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """Remove what this thread materialises in the block when it ends, so use none of it later."""
+    made: list[tuple[SparkSession, str]] = []
+    token = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for spark, folder in made:
+            Storage(spark, folder).remove_temporary_folder(folder)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pathlib import Path
 from costward.schema import CORE_COLUMNS, HIGH_COST_THRESHOLD, PAYMENT
 from tests.builders import (
     HEADER,
+    audit,
     csv_line,
     deliver,
     event,
@@ -56,6 +57,14 @@ def providers() -> list[dict]:
     return rows
 
 
+def audits() -> list[dict]:
+    chance = random.Random(7)
+    choices = [[None, 999, *range(30)], ["improper", "cleared", "Cleared", None], _AMOUNTS]
+    choices.append([None, "random", "random "])
+    rows = [audit(number, *map(chance.choice, choices)) for number in range(150)]
+    return rows + rows[:20] + [audit(150, 1, "cleared", source="fruitless")]
+
+
 def revisions() -> list[dict]:
     chance = random.Random(2)
     rows = [{**revision(n, chance.randrange(5)), **_random_provider(chance)} for n in range(80)]
@@ -151,6 +160,7 @@ def tables() -> dict[str, list[dict]]:
     return {
         "provider_raw": providers(),
         "provider_revisions": revisions(),
+        "provider_audits": audits(),
         "landing_files": uploads,
         "landing_lines": lines[::-1],
         "arrival_events": events(),

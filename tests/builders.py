@@ -28,6 +28,14 @@ SCHEMAS = {
         schema.YEAR: pa.int32(),
         **_CORE,
     },
+    "provider_audits": {
+        "audit_id": pa.int64(),
+        schema.NPI: pa.int64(),
+        schema.YEAR: pa.int32(),
+        "audit_source": pa.string(),
+        "outcome": pa.string(),
+        "recovered_amt": pa.float64(),
+    },
     "landing_files": {
         "file_id": pa.int64(),
         "bucket_name": pa.string(),
@@ -78,6 +86,12 @@ def revision(revision_id: int, seconds: float, **values) -> dict:
     return {"revision_id": revision_id, "revised_at": moment(seconds), **provider(**values)}
 
 
+def audit(
+    audit_id: int, npi: int | None, outcome: str | None, recovered=0.0, source="random"
+) -> dict:
+    return dict(zip(SCHEMAS["provider_audits"], (audit_id, npi, 2023, source, outcome, recovered)))
+
+
 def csv_line(columns=schema.CORE_COLUMNS, **values) -> str:
     text = io.StringIO()
     csv.writer(text, lineterminator="").writerow(provider(**values)[name] for name in columns)
@@ -121,7 +135,7 @@ def frame(spark: SparkSession, rows: list[dict], name: str = "provider_raw") ->
 
 
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
-    """Write all five tables, leaving empty those that are not given."""
+    """Write all tables, leaving empty those that are not given."""
     for name in SCHEMAS:
         rows = arrow_table(name, tables.get(name, []))
         pq.write_table(rows, folder / f"{name}.parquet")

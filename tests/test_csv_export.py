@@ -1,17 +1,21 @@
 import csv
+import random
 
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
+from costward import commands
 from costward.operators.cleaning import MissingColumnsError, clean_for_analysis
 from costward.plans.exploration import run_clean_export
-from costward.schema import CORE_COLUMNS, NPI, OUTLIER
+from costward.schema import CORE_COLUMNS, NAME, NPI, OUTLIER
+from costward.sources import csv_files
 from costward.sources.csv_files import read_csv, write_csv
 from costward.workspace import small_table
 from tests import awkward
-from tests.builders import HEADER, column, csv_line, frame, write_file
+from tests.builders import HEADER, column, csv_line, frame, provider, write_file
 from tests.comparison import assert_same_rows
 
 
@@ -56,3 +60,52 @@ def test_an_export_is_replaced_only_by_a_successful_one(spark, tmp_path):
     with pytest.raises(MissingColumnsError):
         run_clean_export(spark, str(source), export)
     assert column(read_csv(spark, export), NPI) == ["2"]
+
+
+@pytest.fixture
+def small_blocks(setting):
+    setting("spark.sql.files.maxPartitionBytes", "1500")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
+
+
+def write_rows(path, rows, line_end="\n"):
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows(rows)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_split(spark, tmp_path, small_blocks, line_end):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices('",\\\n\r #aé', k=chance.randint(1, 9))) for _ in range(600)]
+    # These values are longer than a block, so quoted breaks are sure to fall on the edges.
+    texts += ["plain\n" * 700, '"\n,"' * 700]
+    rows = [(text, number, text[::-1]) for number, text in enumerate(texts)]
+    write_rows(tmp_path / "a.csv", [("First", "Number", "La\nst"), *rows], line_end)
+    found = read_csv(spark, str(tmp_path), infer_types=True)
+    assert found.dtypes == [("first", "string"), ("number", "int"), ("la\nst", "string")]
+    assert_same_rows(found.collect(), rows)
+    assert found.select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_split_files_with_other_headers_are_refused(spark, tmp_path, small_blocks):
+    write_file(tmp_path / "a.csv", "id,paid", *["1,20"] * 500)
+    write_file(tmp_path / "b.csv", "paid,id", "30,2")
+    with pytest.raises(ValueError, match="headers"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_the_load_and_the_export_split_a_large_file(spark, tmp_path, setting, monkeypatch):
+    setting("spark.sql.files.maxPartitionBytes", "20000")
+    names = [f'Clinic\n"{number:03}"' + "\n" * 50 for number in range(400)]
+    rows = [[provider(name=name)[key] for key in CORE_COLUMNS] for name in names]
+    source, splits = tmp_path / "a source.csv", []
+    write_rows(source, [CORE_COLUMNS, *rows])
+    find_records = csv_files.csv_records
+    monkeypatch.setattr(
+        csv_files, "csv_records", lambda text: splits.append(text) or find_records(text)
+    )
+
+    assert column(run_clean_export(spark, str(source), f"{tmp_path}/export"), NAME) == names
+    splits.clear()
+    commands.load(spark, "test", "split", "raw", f"{tmp_path}/out", 0, str(source), "csv")
+    assert column(spark.read.parquet(f"{tmp_path}/out"), NAME) == names and splits

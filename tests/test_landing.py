@@ -9,8 +9,10 @@ from costward.plans.checked_load import bucket_table, notice_table, run_checked_
 from costward.plans.landing_checks import run_line_quarantine
 from costward.plans.landing_loads import run_cost_reports, run_reload
 from costward.schema import CORE_COLUMNS, NPI, OUTLIER, STATE
+from costward.sources import folders
 from costward.sources.catalog import scratch_database
-from costward.sources.landing import open_landing
+from costward.sources.landing import copy_hidden_files, open_landing
+from costward.sources.tables import ParquetTable
 from tests.builders import HEADER, column, csv_line, write_file
 from tests.comparison import assert_same_rows
 
@@ -31,8 +33,8 @@ def landing(tmp_path):
     write_file(folder / "main/empty.csv")
     write_file(folder / "main/c.CSV", HEADER, csv_line(npi=3))
     write_file(folder / "partner/_d.csv", HEADER, csv_line(npi=4))
-    write_file(folder / "partner/_temporary/half.csv", HEADER)
-    write_file(folder / "partner/.half.csv", HEADER)
+    write_file(folder / "partner/_late/f.csv", HEADER)
+    write_file(folder / "partner/.g.csv", HEADER)
     write_file(folder / "docs/empty.txt")
     write_file(folder / "docs/e.csv.gz", "made-up bytes that are not gzip")
     return folder
@@ -49,6 +51,8 @@ def test_every_file_is_listed_as_accepted_or_rejected(spark, landing, tmp_path):
         "year=2024/b +%20 (1).csv": "ok",
         "header.csv": "ok",
         "_d.csv": "ok",
+        "_late/f.csv": "ok",
+        ".g.csv": "ok",
         "empty.csv": "empty",
         "c.CSV": "invalid_type",
         "empty.txt": "invalid_type",
@@ -58,10 +62,11 @@ def test_every_file_is_listed_as_accepted_or_rejected(spark, landing, tmp_path):
     assert column(rejected, "status_code") == [400] * 4
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path, setting):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, monkeypatch, line_end):
     texts = [f"line {number}" if number % 7 else "" for number in range(1, 2001)]
-    write_file(tmp_path / "long.csv", *texts)
-    setting("spark.sql.files.maxPartitionBytes", "2000")
+    write_file(tmp_path / "long.csv", *texts, line_end=line_end)
+    monkeypatch.setattr(folders, "BLOCK_BYTES", 101)
     lines = open_landing(spark, str(tmp_path)).lines
     assert_same_rows(lines.select("line_no", "line_text").collect(), enumerate(texts, start=1))
 
@@ -109,7 +114,7 @@ def test_a_failed_run_keeps_its_output_while_others_replace_theirs(spark, landin
         run_checked_load(spark, str(landing), output).collect(),
         [
             ("main", "SUCCEEDED", None, 3, 2, 2, 1),
-            ("partner", "SUCCEEDED", None, 1, 0, 1, 0),
+            ("partner", "SUCCEEDED", None, 3, 0, 1, 0),
             ("docs", "FAILED", "validation", 0, 2, 0, 0),
         ],
     )
@@ -141,3 +146,59 @@ def test_a_fault_in_one_bucket_fails_only_its_run(
     report = run_checked_load(spark, str(landing), f"{tmp_path}/out")
     assert outcomes(report) == {"main": None, "partner": stage, "docs": "validation"}
     assert column(spark.read.parquet(f"{tmp_path}/out"), NPI) == [1, 2]
+
+
+def test_calls_to_the_jvm_do_not_grow_with_the_number_of_files(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(command, *arguments, **options):
+        calls.append(command[0] == "c")
+        return send(command, *arguments, **options)
+
+    def calls_for(count):
+        folder = tmp_path / str(count)
+        for number in range(count):
+            write_file(folder / f"_bucket/.{number % 7}/_{number}.csv", HEADER)
+        calls.clear()
+        assert open_landing(spark, str(folder)).lines.count() == count
+        copy_hidden_files(spark, str(folder), f"{folder} copies")
+        assert len(list(tmp_path.glob(f"{count} copies/*.csv"))) == count
+        return sum(calls)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    assert calls_for(1) >= calls_for(500)
+
+
+def test_an_unreadable_file_fails_only_its_own_bucket(spark, landing, tmp_path, monkeypatch):
+    list_files = folders.Folder.list_files
+
+    def list_and_lose(folder, spark):
+        listing = list_files(folder, spark)
+        (landing / "partner/_d.csv").unlink()
+        return listing
+
+    monkeypatch.setattr(folders.Folder, "list_files", list_and_lose)
+    report = run_checked_load(spark, str(landing), f"{tmp_path}/out")
+    assert outcomes(report) == {"main": None, "partner": "load", "docs": "validation"}
+    notices = notice_table(spark, f"{tmp_path}/out").read()
+    assert "_d.csv" in notices.where("bucket_name = 'partner'").first().message
+
+
+def test_a_missing_landing_area_leaves_a_notice(spark, tmp_path):
+    report = run_checked_load(spark, f"{tmp_path}/nowhere", f"{tmp_path}/out")
+    assert outcomes(report) == {None: "validation"}
+
+
+def test_a_fault_common_to_all_buckets_is_not_retried(spark, landing, tmp_path, monkeypatch):
+    attempts = []
+
+    def refuse(*arguments):
+        attempts.append(arguments)
+        raise OSError("made-up full disk")
+
+    for method in ("stage", "check_writable"):
+        monkeypatch.setattr(ParquetTable, method, refuse)
+    report = run_checked_load(spark, str(landing), f"{tmp_path}/out")
+    assert outcomes(report) == {"main": "load", "partner": "load", "docs": "validation"}
+    assert len(attempts) == 2

@@ -14,6 +14,7 @@ from costward.plans.corrections import (
 )
 from costward.plans.costs import run_cost_cube
 from costward.plans.provider_load import run_provider_load
+from costward.plans.provider_periods import add_release, history_table
 from costward.plans.quality import run_quality_check
 from costward.schema import NAME, NPI, PAYMENT, STATE, YEAR
 from costward.sources.catalog import register_source, scratch_database
@@ -142,3 +143,23 @@ def test_the_warehouse_keeps_its_last_load_if_an_audit_fails(spark, monkeypatch)
         """
     )
     assert_same_rows(star.collect(), [("New", 2021, 2023)] * 3)
+
+
+def test_compaction_keeps_a_large_state_in_several_files(spark, tmp_path, stop_during_swap):
+    table = processed_table(spark, str(tmp_path))
+    for load in range(5):
+        table.append(clean_for_load(frame(spark, [provider(npi=load)] * 50)))
+    size = sum(file.stat().st_size for file in tmp_path.glob("*=*/*.parquet"))
+    stop_during_swap(lambda: compact_states(table, size // 2 + 1))
+    compact_states(table, size // 5)
+    assert len(list(tmp_path.glob("*=*/*.parquet"))) == 2
+    assert column(table.read(), NPI) == sorted([*range(5)] * 50)
+
+
+def test_a_release_is_added_to_the_history_once_and_in_order(spark, tmp_path):
+    history = history_table(spark, str(tmp_path))
+    for year in (2021, 2023, 2023):
+        add_release(history, frame(spark, [provider()]), year)
+    assert column(history.read(), "change_reason") == ["new", "returned"]
+    with pytest.raises(ValueError, match="past 2022"):
+        add_release(history, frame(spark, [provider()]), 2022)

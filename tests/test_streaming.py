@@ -1,14 +1,19 @@
 """Streams that are stopped, replayed and fed in pieces end up like one pass over all input."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
+import pyarrow.parquet as pq
 import pytest
 
 from costward import commands
 from costward.duckdb_sql import statement_for
+from costward.operators import bursts
 from costward.schema import CORE_COLUMNS, NPI, STATE
 from costward.sources.dataset import stream_table
 from costward.sources.tables import processed_table
 from costward.streaming import loads, notifications, providers
-from costward.streaming.shards import SHARD
+from costward.workspace import shared_folder
 from tests import awkward
 from tests.builders import (
     HEADER,
@@ -16,16 +21,18 @@ from tests.builders import (
     csv_line,
     deliver,
     event,
+    lines_of,
     payload,
     record,
     revision,
+    upload,
     write_file,
 )
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 def stored(table):
-    return lambda spark, output: table(spark, output).read().drop(SHARD)
+    return lambda spark, output: table(spark, output).read()
 
 
 # Per streamed table: its input, how to read it, and the query whose SQL states its final content.
@@ -47,7 +54,7 @@ STREAMS = {
     ),
     "delivery-bursts": (
         "arrival_events",
-        stored(notifications.burst_table),
+        notifications.read_bursts,
         notifications.stream_delivery_sessions,
     ),
     "state-totals": (
@@ -99,20 +106,44 @@ def test_restarts_replays_and_batch_boundaries_change_nothing(spark, tmp_path, n
     assert_matches_sql(read_result(spark, output), statement_for(query), str(data))
 
 
-def test_a_table_keeps_its_shards_and_takes_batches_from_a_new_stream(spark, tmp_path):
-    def run(stream, rows, shards):
-        deliver(tmp_path / stream, "provider_revisions", rows)
-        revisions = stream_table(spark, f"{tmp_path}/{stream}", "provider_revisions")
-        providers.follow_revisions(
-            revisions, f"{tmp_path}/output", f"{tmp_path}/{stream}/progress", shards=shards
-        ).awaitTermination()
-        return set((tmp_path / "output").glob(f"{SHARD}=*/*.parquet"))
+def test_small_batches_of_a_new_stream_write_little_and_leave_no_checkpoints(spark, tmp_path):
+    output = tmp_path / "output"
+
+    def run(stream, batches):
+        for rows in batches:
+            deliver(tmp_path / stream, "provider_revisions", rows)
+        revisions = stream_table(spark, f"{tmp_path}/{stream}", "provider_revisions", 1)
+        progress = f"{tmp_path}/{stream}/progress"
+        providers.follow_revisions(revisions, str(output), progress).awaitTermination()
+
+    def checkpoints():
+        return set(Path(urlsplit(shared_folder(spark)).path).rglob("rdd-*"))
 
-    before = run("first", [revision(npi, 0, npi=npi) for npi in range(40)], shards=4)
-    after = run("second", [revision(100, 1, npi=0)], shards=7)
-    table = providers.current_revision_table(spark, f"{tmp_path}/output").read()
-    assert column(table, "revision_id") == [*range(1, 40), 100]
-    assert len(before) == 4 and len(before - after) == 1
+    before = checkpoints()
+    run("first", [[revision(npi, 0, npi=npi) for npi in range(5_000)]])
+    run("second", [[revision(9_000 + at, 1, npi=at) for at in range(n, 160, 8)] for n in range(8)])
+    table = providers.current_revision_table(spark, str(output)).read()
+    assert column(table, "revision_id") == [*range(160, 5_000), *range(9_000, 9_160)]
+    assert sum(pq.read_metadata(file).num_rows for file in output.rglob("*.parquet")) <= 5_000 + 400
+    assert len(list(output.glob("*=*"))) == 2
+    assert checkpoints() <= before
+
+
+def test_an_upload_listed_after_its_notification_is_loaded_once(spark, tmp_path):
+    def run():
+        folders = (str(tmp_path), f"{tmp_path}/output", f"{tmp_path}/progress")
+        commands.follow(spark, "announced-uploads", *folders).awaitTermination()
+        return loads.announced_load_report(spark, folders[1]).collect()
+
+    notification = [event(1, payload(record("a.csv")))]
+    deliver(tmp_path, "landing_files", [])
+    deliver(tmp_path, "landing_lines", lines_of(1, HEADER, csv_line()))
+    deliver(tmp_path, "arrival_events", notification)
+    assert run() == []
+    deliver(tmp_path, "landing_files", [upload(1, "a.csv")])
+    assert run() == [(1, "a.csv", "SUCCEEDED", 1, 0)]
+    deliver(tmp_path, "arrival_events", notification)
+    assert run() == [(1, "a.csv", "SUCCEEDED", 1, 0)]
 
 
 def test_a_landing_folder_is_ingested_once_and_by_header(spark, tmp_path, setting):
@@ -135,10 +166,14 @@ def test_a_landing_folder_is_ingested_once_and_by_header(spark, tmp_path, settin
     forget_last_commit(progress)
     reordered = csv_line(backwards, npi=100, state="06")
     write_file(landing / "b/_next.csv", ",".join(backwards), reordered)
-    assert_same_rows(run(), [*expected, (100, "06")])
-    assert_same_rows(run(), [*expected, (100, "06")])
+    hidden = ["b/_late/a.csv", "b/.x.csv", "_b/ok/a.csv", "_k=1/_v=2.csv"]
+    for name in hidden:
+        write_file(landing / name, HEADER, csv_line(npi=101))
+    expected += [(100, "06"), *[(101, "CA")] * len(hidden)]
+    assert_same_rows(run(), expected)
+    assert_same_rows(run(), expected)
     log = loads.ingested_file_log(spark, output).read()
-    assert column(log, "status") == ["FAILED", "SUCCEEDED", "SUCCEEDED"]
+    assert column(log, "status") == ["FAILED", *["SUCCEEDED"] * 6]
 
 
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
@@ -158,17 +193,28 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     assert column(processed_table(spark, output).read(), NPI) == [0, 1]
 
 
-def test_a_late_event_joins_two_bursts_and_leaves_other_folders(spark, tmp_path):
+def test_a_late_event_joins_two_bursts_and_leaves_the_others(spark, tmp_path, monkeypatch):
     def announce(*arrivals):
         rows = [event(seconds, payload(record(key)), seconds) for key, seconds in arrivals]
         deliver(tmp_path, "arrival_events", rows)
         events = stream_table(spark, str(tmp_path), "arrival_events")
         notifications.follow_delivery_bursts(
-            events, f"{tmp_path}/output", f"{tmp_path}/progress", shards=1
+            events, f"{tmp_path}/output", f"{tmp_path}/progress"
         ).awaitTermination()
-        table = notifications.burst_table(spark, f"{tmp_path}/output").read()
+        table = notifications.read_bursts(spark, f"{tmp_path}/output")
         return table.select("folder", "record_count", "file_count").collect()
 
     apart = announce(("d/a.csv", 0), ("d/a.csv", 3600), ("e/a.csv", 1))
     assert_same_rows(apart, [("d", 1, 1), ("d", 1, 1), ("e", 1, 1)])
     assert_same_rows(announce(("d/b.csv", 1800)), [("d", 3, 2), ("e", 1, 1)])
+
+    announce(*((f"d/{day}.csv", 86_400 * day) for day in range(1, 50)))
+    find_bursts, sightings_read = bursts.bursts, []
+
+    def counted(seen, by):
+        sightings_read.append(seen.count())
+        return find_bursts(seen, by)
+
+    monkeypatch.setattr(bursts, "bursts", counted)
+    assert announce(("d/more.csv", 86_400 * 30 + 5)).count(("d", 2, 2)) == 1
+    assert sightings_read == [2]
