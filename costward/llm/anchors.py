@@ -29,7 +29,7 @@ TILE_SIDE = 256
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Edges ``(a, b)`` that connect the distinct values of ``fingerprint`` as all close pairs would.
+    """Edges ``(a, b)`` that connect distinct values of ``fingerprint`` as all close pairs would.
 
     Each tile reports a spanning forest of its close pairs, so the edges of a dense cluster do not
     grow with the square of the tile.

@@ -69,7 +69,8 @@ class BytePairVocabulary:
             inner = stale[word.take(stale + 1, mode="clip") == word[stale]]
             inner = inner[inner + 1 < len(places)]
             ranks[stale] = no_rank
-            ranks[inner] = self._pairs.get_indexer(ids[inner] << 32 | ids[inner + 1]) % (no_rank + 1)
+            found = self._pairs.get_indexer(ids[inner] << 32 | ids[inner + 1])
+            ranks[inner] = np.where(found < 0, no_rank, found)
             firsts = np.flatnonzero(np.diff(word, prepend=-1))
             best = np.minimum.reduceat(ranks, firsts).repeat(np.diff(firsts, append=len(word)))
             going_on = best < no_rank

@@ -69,4 +69,5 @@ def _merge_locally(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Replace the roots of one pass by those that the later passes gave them."""
     joined = earlier.join(later.toDF("root", "last_root"), "root", "left")
-    return materialize_as_table(joined.select("node", F.coalesce("last_root", "root").alias("root")))
+    root = F.coalesce("last_root", "root").alias("root")
+    return materialize_as_table(joined.select("node", root))

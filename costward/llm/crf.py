@@ -17,7 +17,7 @@ _MAX_LOG_POTENTIAL = 60
 
 
 class Posterior(NamedTuple):
-    """Per token: the chance of tag 1, and of tag 1 for it and the one before; and the sum of log Z."""
+    """Per token, the chance of tag 1, alone and together with the token before; and log Z."""
 
     tagged: np.ndarray
     continued: np.ndarray

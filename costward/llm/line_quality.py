@@ -123,7 +123,9 @@ def repeated_word_count(words: Column) -> Column:
         return F.aggregate(F.transform(repeated, newly_covered), F.lit(0), lambda a, b: a + b)
 
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    entries = F.transform(starts, lambda at: F.struct(window(at).alias("window"), at.alias("start")))
+    entries = F.transform(
+        starts, lambda start: F.struct(window(start).alias("window"), start.alias("start"))
+    )
     exact = _let(_let(F.sort_array(entries), repeated_starts), covered)
     is_plain = (n_windows < 2) | (F.size(F.array_distinct(hashes)) == n_windows)
     return F.when(is_plain, 0).otherwise(exact)

@@ -64,7 +64,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of :func:`near_duplicate_groups`, with all its columns.
 
-    It is a row with the smallest ``doc_id``; one without an id stays only if its group has no other.
+    It is a row with the smallest ``doc_id``. Rows without an id come last.
     """
 
     def keep_first(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from costward.workspace import materialize_as_table
 
 MIN_SPAN_WORDS = 20
 _RESULT_COLUMNS = (
-    "removed_spans array<struct<start bigint, end bigint>>, n_removed_words bigint, kept_text string"
+    "removed_spans array<struct<start bigint, end bigint>>,"
+    " n_removed_words bigint, kept_text string"
 )
 
 

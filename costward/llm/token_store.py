@@ -59,7 +59,7 @@ class TokenStore:
         return cls(storage.absolute(path), storage.uri(path), **manifest)
 
     def documents(self, spark: SparkSession) -> DataFrame:
-        """Every key (``doc_id``, ``copy``) with the ``shard``, ``offset`` and ``length`` written."""
+        """Every key (``doc_id``, ``copy``), with its ``shard``, ``offset`` and ``length``."""
         rows = [
             (shard["file"], number, shard["first_id"], shard["copies_before"])
             for number, shard in enumerate(self.shards)
@@ -73,7 +73,8 @@ class TokenStore:
     def get(self, doc_id: int | None, copy: int = 0) -> np.ndarray | None:
         """One document's ids, or None if it is not stored. It takes three reads and no Spark."""
         key = f"{'' if doc_id is None else doc_id}#{copy}"
-        hashes = [xxhash.xxh64_intdigest(text.encode(), _SPARK_HASH_SEED) for text in (key, f"#{key}")]
+        texts = (key.encode(), f"#{key}".encode())
+        hashes = [xxhash.xxh64_intdigest(text, _SPARK_HASH_SEED) for text in texts]
         key_hash, fingerprint = np.array(hashes, np.uint64).view(np.int64).reshape(2, 1)
         part = self.index_parts[key_hash[0] % len(self.index_parts)]
         if part is None:
@@ -122,7 +123,7 @@ class TokenStore:
                 buckets = bucket_of(keys["key_hash"].to_numpy(), size)
                 found = records[slot_of(fingerprints, pilots[buckets], size)]
                 places = {name: found[name] for name in ("shard", "offset", "length")}
-                located = pa.record_batch({"doc_id": keys["doc_id"], "copy": keys["copy"], **places})
+                located = pa.record_batch({"doc_id": keys["doc_id"], "copy": keys["copy"]} | places)
                 yield located.filter(found["fingerprint"] == fingerprints)
 
     def _load(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +133,8 @@ class TokenStore:
                     offsets = places["offset"].to_numpy()
                     lengths = places["length"].to_numpy().astype(np.int64)
                     starts = offsets - offsets[0]
-                    span = _read(shard, np.dtype(self.id_type), offsets[0], starts[-1] + lengths[-1])
+                    extent = starts[-1] + lengths[-1]
+                    span = _read(shard, np.dtype(self.id_type), offsets[0], extent)
                     ids = [span[start:end] for start, end in zip(starts, starts + lengths)]
                     packed = byte_strings(np.concatenate(ids, dtype=TOKEN_ID), offsets_of(lengths))
                     yield pa.record_batch(

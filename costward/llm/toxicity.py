@@ -125,7 +125,7 @@ def train_tagger(
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_DOCUMENTS
 ) -> ToxicityModel:
-    """Learn from at most ``sample_size`` documents with ``toxic`` 1 in ``labels``, and as many with 0.
+    """Learn from at most ``sample_size`` documents for each value of ``toxic`` in ``labels``.
 
     Null labels are ignored, and a document with conflicting ones counts as toxic. Near copies
     count once, or their every rare word would look like a cue. Without labels nothing is toxic.
@@ -145,7 +145,8 @@ def train_toxicity_model(
 
     summarized = with_text_columns(sample, summarize, "summary array<double>")
     # One imagined clean document without words settles the score where there are no labels.
-    rows = [([1, 0, 0], False, 1), *sorted(summarized.select("summary", "toxic", "weight").collect())]
+    rows = [([1, 0, 0], False, 1)]
+    rows += sorted(summarized.select("summary", "toxic", "weight").collect())
     return ToxicityModel(tagger, fit_logistic(*map(np.array, zip(*rows)), _SCORE_PENALTY))
 
 
@@ -209,7 +210,7 @@ def _is_first(chains: np.ndarray) -> np.ndarray:
 
 
 def _summaries(tokens: Tokens, marginals: np.ndarray, n_documents: int) -> np.ndarray:
-    """Per document: a constant, and the logs of its expected toxic words, in all and per hundred."""
+    """Per document: a constant, and the logs of its expected toxic words, in all and per 100."""
     expected = np.bincount(tokens.document, marginals, n_documents)
     n_words = np.bincount(tokens.document, minlength=n_documents).clip(min=1)
     logs = np.log1p([expected, 100 * expected / n_words])

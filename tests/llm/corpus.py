@@ -32,13 +32,14 @@ def prose(seed: int, n_words: int) -> str:
     choices = random.Random(seed)
     syllables = "ba ce di fo gu ha je ki lo mu na pe ri so tu va we xi yo zu".split()
     words = ["".join(choices.choices(syllables, k=choices.randint(1, 4))) for _ in range(n_words)]
-    return " ".join(word + "." * (at % 9 == 8 or at == n_words - 1) for at, word in enumerate(words))
+    return " ".join(word + "." * (at % 9 == 0 or at == n_words) for at, word in enumerate(words, 1))
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Awkward texts, a very long one, a repeated row, a repeated id and rows without an id."""
     rows = [*enumerate(ODD_TEXTS), (-5, prose(1, 30_000)), (2**62, prose(2, 60))]
-    return [*rows, *[(90, prose(3, 70))] * 2, (90, prose(4, 70)), (None, prose(5, 70)), (None, None)]
+    rows += [*[(90, prose(3, 70))] * 2, (90, prose(4, 70))]
+    return [*rows, (None, prose(5, 70)), (None, None)]
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:

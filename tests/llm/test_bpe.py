@@ -54,7 +54,8 @@ def test_words_with_different_outputs_share_their_endings(tmp_path):
 def test_unseen_words_are_merged_as_by_the_library(vocabulary):
     choices = random.Random(0)
     alphabets = ["ab", "eé", "=-", "0", "etaoinshr", "日本語"]
-    words = ["".join(choices.choices(a, k=n)) for a in alphabets for n in [*range(40)] * 5 + [5_000]]
+    sizes = [*range(40)] * 5 + [5_000]
+    words = ["".join(choices.choices(letters, k=size)) for letters in alphabets for size in sizes]
     expected = list(map(packed, library_ids(VOCABULARY, words)))
     assert vocabulary.merge(pa.array(words)).to_pylist() == expected
 
@@ -65,7 +66,7 @@ def test_every_character_splits_words_as_in_the_library(vocabulary):
     texts = [f"a{character}1{character}!{character}" for character in characters]
     found = vocabulary.split_words(pa.array(texts)).to_pylist()
     expected = ([text[a:b] for _, (a, b) in splitter.pre_tokenize_str(text)] for text in texts)
-    assert [hex(ord(c)) for c, ours, theirs in zip(characters, found, expected) if ours != theirs] == []
+    assert [ascii(ours) for ours, theirs in zip(found, expected) if ours != theirs] == []
 
 
 def test_any_ids_decode_as_in_the_library(vocabulary):

@@ -12,7 +12,8 @@ from tests.llm.corpus import documents, odd_rows, prose
 
 def write_corpus(spark, folder, rows, labels):
     extras = {name: F.lit("mine") for name in ("score", "kept_text", "count", "length")}
-    docs = documents(spark, rows).withColumns({"n_chars": F.length("text").cast("bigint"), **extras})
+    length = F.length("text").cast("bigint")
+    docs = documents(spark, rows).withColumns({"n_chars": length, **extras})
     docs.write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")

@@ -34,7 +34,8 @@ def test_related_languages_are_separated_within_their_family(spark, model):
     assert sizes == {"*": 3, "germanic": 3, "slavic": 0, "(invented)": 0}
     rows = [(speak(lang, seed, 60), lang) for lang in SPELLINGS for seed in range(100, 110)]
     rows.append((f"{speak('da', 1, 2_000)} {speak('ru', 2, 30_000)}", "ru"))
-    found = identify_languages(small_table(spark, rows, "text string, lang string"), model).collect()
+    docs = small_table(spark, rows, "text string, lang string")
+    found = identify_languages(docs, model).collect()
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in found)
 
 
@@ -44,7 +45,8 @@ def test_exactly_the_texts_without_letters_are_undetermined(spark, model):
     assert len(found) == len(odd_rows()) + 1
     for row in found:
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert row.lang_pred in SPELLINGS if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        assert row.lang_pred in (SPELLINGS if has_letter else ["und"])
+        assert 0 <= row.score <= has_letter
     assert identify_languages(documents(spark, []), model).collect() == []
 
 

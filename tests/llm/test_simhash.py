@@ -51,7 +51,8 @@ def test_bits_are_counted_over_more_shingles_than_16_bits_hold():
 
 def test_each_half_goes_to_every_code_word_within_radius_plus_threshold(spark):
     def is_code_word(word):
-        return all(sum(word >> at & (at + 1) >> d & 1 for at in range(31)) % 2 == 0 for d in range(5))
+        checks = (sum(word >> at & (at + 1) >> digit & 1 for at in range(31)) for digit in range(5))
+        return all(check % 2 == 0 for check in checks)
 
     point = 0x2F5A_1C37
     nearby = {point ^ (1 << a | 1 << b) >> 1 for a in range(32) for b in range(32)}
@@ -79,7 +80,8 @@ def test_a_long_chain_and_a_hub_are_contracted_over_many_tasks(spark, monkeypatc
     monkeypatch.setattr(components, "EDGES_PER_TASK", 150)
     edges = [(at, at + 1) for at in range(600)] + [(-1, -at) for at in range(2, 400)]
     edges += [(1000 + 2 * at, 1001 + 2 * at) for at in range(50)] * 2
-    found = components.connected_components(small_table(spark, edges, "a bigint, b bigint")).collect()
+    table = small_table(spark, edges, "a bigint, b bigint")
+    found = components.connected_components(table).collect()
     nodes = {node for edge in edges for node in edge}
     assert sorted(row.node for row in found) == sorted(nodes)
     assert len({row.root for row in found}) == 52
@@ -110,4 +112,5 @@ def test_no_documents_give_no_rows(spark, operator):
 def test_the_dataset_is_grouped_as_by_brute_force(spark, small_dataset):
     rows = read_table(spark, small_dataset, "documents").select("doc_id", "text").collect()
     expected = [(a, f"{value:016x}", b) for a, value, b in expected_groups(rows)]
-    assert in_any_order(queries.simhash_groups(spark, small_dataset).collect()) == in_any_order(expected)
+    found = queries.simhash_groups(spark, small_dataset).collect()
+    assert in_any_order(found) == in_any_order(expected)

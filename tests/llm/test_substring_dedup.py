@@ -56,7 +56,8 @@ def test_odd_rows_stay_whole_while_copies_and_self_repeats_are_cut(spark):
     refrain = prose(7, 100)
     repeats = [(200, prose(1, 30_000)), (None, f"{refrain} {refrain}"), (201, "again " * 5_000)]
     docs = documents(spark, [*odd_rows(), (None, prose(2, 60)), *repeats])
-    found = deduplicate_substrings(with_clashing_columns(docs, ["duplicates", "kept_text"])).collect()
+    docs = with_clashing_columns(docs, ["duplicates", "kept_text"])
+    found = deduplicate_substrings(docs).collect()
     cut = {row.doc_id: row.kept_text for row in found if row.kept_text != (row.text or "")}
     assert len(found) == len(odd_rows()) + 4
     assert {row.duplicates for row in found} == {"mine"}

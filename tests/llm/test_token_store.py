@@ -42,7 +42,8 @@ def test_the_hash_function_is_minimal_and_perfect(size):
 def test_encoding_by_segments_equals_the_library(spark, monkeypatch, vocabulary, cache_bytes):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", cache_bytes)
     parts = [" ", "\n", " ", " ", "é", "́", "'s", "A", "<|endoftext|>"]
-    texts = [text or "" for text in ODD_TEXTS] + list(map("".join, itertools.product(parts, repeat=4)))
+    texts = [text or "" for text in ODD_TEXTS]
+    texts += map("".join, itertools.product(parts, repeat=4))
     encoder = DocumentEncoder(spark, tokenizer_file(vocabulary), 7)
     for _ in range(2):
         ids, offsets = encoder.encode(pa.array(texts))

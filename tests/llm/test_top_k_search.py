@@ -25,7 +25,8 @@ def brute_force(asked, vectors, k):
 def test_sorted_access_is_exact_for_ties_and_for_large_numbers(spread, k):
     vectors = np.random.default_rng(k).integers(-spread, spread + 1, (300, 6))
     ids = np.arange(len(vectors))
-    found = np.hstack([*map(np.stack, sorted_access.top_k(vectors[:40], ids[:40], vectors, ids, k))])
+    stops = sorted_access.top_k(vectors[:40], ids[:40], vectors, ids, k)
+    found = np.hstack([np.stack(stop) for stop in stops])
     rows = list(enumerate(vectors.tolist()))
     expected = [(query, key, score) for query, _, key, score in brute_force(rows[:40], rows, k)]
     assert in_any_order(found.T.tolist()) == in_any_order(expected)
@@ -35,7 +36,8 @@ def test_reading_stops_early_when_the_winners_stand_out(monkeypatch):
     monkeypatch.setattr(sorted_access, "STRIDES", (0.01,))
     vectors = np.random.default_rng(0).integers(-5, 6, (1_000, 4))
     vectors[[7, 70]] = [[90, 80, 1, 95], [85, 85, 85, -2]]
-    (found,) = sorted_access.top_k(np.ones((1, 4), int), np.array([-1]), vectors, np.arange(1_000), 2)
+    query, ids = np.ones((1, 4), int), np.arange(len(vectors))
+    (found,) = sorted_access.top_k(query, np.array([-1]), vectors, ids, 2)
     assert np.array(found).tolist() == [[0, 0], [7, 70], [266, 253]]
 
 

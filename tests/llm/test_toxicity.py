@@ -22,7 +22,8 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(at, prose(at, 60)) for at in range(100, 400)]
-    rows += [(at, f"{prose(at, 30)} {INSULTS[at % 3]} {prose(at + 500, 30)}") for at in range(400, 460)]
+    for at in range(400, 460):
+        rows.append((at, f"{prose(at, 30)} {INSULTS[at % 3]} {prose(at + 500, 30)}"))
     # A crowd of near copies of a toxic text must not make its harmless words look toxic.
     rows += [(at, f"{prose(1, 400)} {INSULTS[0]} {INSULTS[1]} {at}") for at in range(460, 520)]
     known = [(doc_id, int(doc_id >= 400)) for doc_id, _ in rows]
