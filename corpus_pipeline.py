@@ -24,7 +24,7 @@ from costward.workspace import materialize_as_table
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the dataset's labels finds toxic. A null text scores like an empty one."""
+    """Drop what a model of the dataset's labels finds toxic. A null text scores as empty."""
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     model = train_toxicity_model(read_table(spark, sf_dir, "documents"), labels)
 
