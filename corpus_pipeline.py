@@ -20,7 +20,7 @@ from costward.llm.substring_dedup import deduplicate_substrings
 from costward.llm.tokenizing import tokenizer_file
 from costward.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_model
 from costward.sources.dataset import read_table
-from costward.workspace import materialize_as_table
+from costward.workspace import releasing_intermediates, scratch_folder
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +69,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the dataset's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with releasing_intermediates():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
