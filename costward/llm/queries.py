@@ -121,6 +121,7 @@ def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "n_removed_words",
         removed_chars.cast("bigint").alias("n_removed_chars"),
+        "n_shared_words",
         "removed_spans",
         F.sha2("kept_text", 256).alias("kept_sha256"),
     )

@@ -32,7 +32,8 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     each time. Fewer words than a shingle are one shingle, and no words give zero.
     """
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
+    shifted = [itertools.islice(words, at, None) for at in range(min(shingle_words, len(words)))]
+    shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), "<u8")
     ones = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _SHINGLES_AT_ONCE):

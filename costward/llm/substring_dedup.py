@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costward.llm.arrays import offsets_of
-from costward.llm.chunking import chunk_text
+from costward.llm.chunking import Chunks, chunk_text
 from costward.llm.frames import (
     attach_findings,
     beside_other_columns,
@@ -22,7 +22,7 @@ from costward.workspace import materialize_as_table
 MIN_SPAN_WORDS = 20
 _RESULT_COLUMNS = (
     "removed_spans array<struct<start bigint, end bigint>>,"
-    " n_removed_words bigint, kept_text string"
+    " n_removed_words bigint, n_shared_words bigint, kept_text string"
 )
 
 
@@ -33,6 +33,7 @@ def deduplicate_substrings(docs: DataFrame, min_words: int = MIN_SPAN_WORDS) ->
     text. Runs of duplicate chunks with at least ``min_words`` words are removed. Chunks do not line
     up with a passage's ends, so about six words stay at either end, and never more than 30 in all.
     With the default, every exact repeat of 50 words or more is therefore cut, wherever it stands.
+    ``n_shared_words`` counts the words of such runs that another document has, earlier or later.
 
     A null text counts as empty. Rows that share an id do not cut each other. A row without an id
     loses only what it repeats itself. No rows give no rows. Digests are aggregated before they are
@@ -40,27 +41,30 @@ def deduplicate_substrings(docs: DataFrame, min_words: int = MIN_SPAN_WORDS) ->
     """
 
     def deduplicate(rows: DataFrame) -> DataFrame:
-        judged = attach_findings(rows, _chunks_of_earlier_documents(rows))
+        judged = attach_findings(rows, _shared_chunks(rows))
         remove = functools.partial(_remove_runs, min_words=min_words)
-        cut = with_computed(judged, remove, _RESULT_COLUMNS, whole_text(), F.col("duplicates"))
-        return cut.drop("duplicates")
+        inputs = [whole_text(), F.col("owned"), F.col("borrowed")]
+        return with_computed(judged, remove, _RESULT_COLUMNS, *inputs).drop("owned", "borrowed")
 
     return beside_other_columns(docs, ["doc_id", "text"], deduplicate)
 
 
-def _chunks_of_earlier_documents(docs: DataFrame) -> DataFrame:
-    """Per document, the numbers of its chunks whose digests a smaller ``doc_id`` has too."""
+def _shared_chunks(docs: DataFrame) -> DataFrame:
+    """The numbers of a document's chunks that others have: ``owned`` if first, or ``borrowed``."""
     identified = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     digested = with_text_columns(identified, _digests, "digests array<bigint>")
     stored = materialize_as_table(with_text_key(digested).drop("text"))
     chunks = stored.select("doc_id", "text_key", F.posexplode("digests").alias("chunk", "digest"))
     holders = chunks.groupBy("digest").agg(
-        F.min("doc_id").alias("owner"), F.count("*").alias("n_chunks")
+        F.min("doc_id").alias("owner"), F.max("doc_id").alias("last_holder")
     )
     # Stored, so that adaptive execution is free to split the join's partition of a hot digest.
-    shared = materialize_as_table(holders.where("n_chunks > 1").drop("n_chunks"))
-    duplicates = chunks.join(shared.hint("shuffle_hash"), "digest").where("doc_id != owner")
-    return duplicates.groupBy("doc_id", "text_key").agg(F.collect_set("chunk").alias("duplicates"))
+    shared = materialize_as_table(holders.where("owner != last_holder").drop("last_holder"))
+    found, is_owner = chunks.join(shared.hint("shuffle_hash"), "digest"), F.expr("doc_id = owner")
+    return found.groupBy("doc_id", "text_key").agg(
+        F.collect_set(F.when(is_owner, F.col("chunk"))).alias("owned"),
+        F.collect_set(F.when(~is_owner, F.col("chunk"))).alias("borrowed"),
+    )
 
 
 def _digests(texts: pa.Array) -> list[pa.Array]:
@@ -69,27 +73,32 @@ def _digests(texts: pa.Array) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(offsets, np.concatenate(digests))]
 
 
-def _remove_runs(texts: pa.Array, duplicates: pa.Array, min_words: int) -> list[tuple]:
-    documents = zip(texts.cast(pa.binary()).to_pylist(), duplicates.to_pylist())
-    return list(zip(*(_cut(text, numbers or [], min_words) for text, numbers in documents)))
+def _remove_runs(texts: pa.Array, owned: pa.Array, borrowed: pa.Array, min_words: int) -> list:
+    rows = zip(texts.cast(pa.binary()).to_pylist(), owned.to_pylist(), borrowed.to_pylist())
+    return list(zip(*(_cut(text, own or [], other or [], min_words) for text, own, other in rows)))
 
 
-def _cut(text: bytes, duplicates: list[int], min_words: int) -> tuple[list, int, bytes]:
-    """The removed spans, their number of words and the remaining text of one document."""
+def _cut(text: bytes, owned: list[int], borrowed: list[int], min_words: int) -> tuple:
+    """One document's values of the result columns."""
     chunks = chunk_text(text)
-    is_duplicate = np.zeros(len(chunks.digests) + 2, bool)
-    inner = is_duplicate[1:-1]
-    inner[:] = True
-    inner[np.unique(chunks.digests, return_index=True)[1]] = False
-    inner[duplicates] = True
-    runs = np.flatnonzero(is_duplicate[1:] != is_duplicate[:-1]).reshape(-1, 2)
-    n_words = chunks.word_bounds[runs[:, 1]] - chunks.word_bounds[runs[:, 0]]
-    is_long = n_words >= min_words
-
+    numbers = np.arange(len(chunks.digests))
+    repeats = np.delete(numbers, np.unique(chunks.digests, return_index=True)[1]).tolist()
+    runs, n_removed = _long_runs(chunks, borrowed + repeats, min_words)
+    _, n_shared = _long_runs(chunks, borrowed + owned, min_words)
     spans, kept, done, position = [], [], 0, 0
-    for start, end in chunks.byte_bounds[runs[is_long]].tolist():
+    for start, end in runs:
         kept.append(text[done:start])
         first = position + len(kept[-1].decode())
         done, position = end, first + len(text[start:end].decode())
         spans.append((first, position))
-    return spans, int(n_words[is_long].sum()), b"".join([*kept, text[done:]])
+    return spans, n_removed, n_shared, b"".join([*kept, text[done:]])
+
+
+def _long_runs(chunks: Chunks, numbers: list[int], min_words: int) -> tuple[list, int]:
+    """The byte ranges of the runs of these chunks that are long enough, and their words in all."""
+    is_chosen = np.zeros(len(chunks.digests) + 2, bool)
+    is_chosen[1:-1][numbers] = True
+    runs = np.flatnonzero(is_chosen[1:] != is_chosen[:-1]).reshape(-1, 2)
+    n_words = chunks.word_bounds[runs[:, 1]] - chunks.word_bounds[runs[:, 0]]
+    is_long = n_words >= min_words
+    return chunks.byte_bounds[runs[is_long]].tolist(), int(n_words[is_long].sum())

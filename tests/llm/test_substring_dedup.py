@@ -45,6 +45,7 @@ def test_every_repeat_of_fifty_words_is_cut_and_short_ones_stay(spark):
     for row in deduplicate_substrings(documents(spark, rows)).collect():
         passage = passages[row.doc_id % len(passages)]
         assert row.kept_text == without_spans(row.text, row.removed_spans)
+        assert (row.n_shared_words > 0) == (len(passage.split()) == 50)
         if row.doc_id < len(passages) or len(passage.split()) < 20:
             assert row.kept_text == row.text
         else:
@@ -56,11 +57,11 @@ def test_odd_rows_stay_whole_while_copies_and_self_repeats_are_cut(spark):
     refrain = prose(7, 100)
     repeats = [(200, prose(1, 30_000)), (None, f"{refrain} {refrain}"), (201, "again " * 5_000)]
     docs = documents(spark, [*odd_rows(), (None, prose(2, 60)), *repeats])
-    docs = with_clashing_columns(docs, ["duplicates", "kept_text"])
+    docs = with_clashing_columns(docs, ["borrowed", "kept_text"])
     found = deduplicate_substrings(docs).collect()
     cut = {row.doc_id: row.kept_text for row in found if row.kept_text != (row.text or "")}
     assert len(found) == len(odd_rows()) + 4
-    assert {row.duplicates for row in found} == {"mine"}
+    assert {row.borrowed for row in found} == {"mine"}
     assert cut.keys() == {200, None, 201}
     assert cut[200] == "" and len(cut[201].split()) <= 20
     assert cut[None].startswith(refrain) and len(cut[None].split()) <= 130
