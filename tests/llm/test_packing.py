@@ -32,6 +32,7 @@ def one_sequence_at_a_time(lengths, capacity):
         gap = capacity - sum(chosen[:-1])
         pairs = [pair for pair in itertools.combinations(left, 2) if chosen[-1] < sum(pair) <= gap]
         if pairs and len(chosen) > 1:
+            left = sorted([*left, chosen[-1]], reverse=True)
             chosen[-1:] = pair = max(pairs, key=lambda pair: (sum(pair), pair[1]))
             for length in pair:
                 left.remove(length)
@@ -64,6 +65,7 @@ def test_planning_on_counts_equals_packing_one_sequence_at_a_time(seed):
     choices = random.Random(seed)
     lengths = choices.choices(choices.sample(range(1, 41), choices.randint(1, 25)), k=90)
     assert planned(lengths, 40) == one_sequence_at_a_time(lengths, 40)
+    assert sorted(itertools.chain(*planned(lengths, 40))) == sorted(lengths)
 
 
 def test_odd_documents_are_cut_placed_and_assembled(spark):
