@@ -84,7 +84,7 @@ def best_two_fit(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Cou
     """
     stock = _Stock(counts)
     while stock.lengths:
-        chosen, room = [], capacity
+        chosen, room, displaced = [], capacity, None
         while length := stock.longest_within(room):
             stock.change(length, -1)
             chosen.append(length)
@@ -92,12 +92,13 @@ def best_two_fit(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Cou
         if room and len(chosen) > 1:
             pair = stock.best_pair(room + chosen[-1])
             if sum(pair) > chosen[-1]:
-                stock.change(chosen.pop(), 1)
+                stock.change(displaced := chosen.pop(), 1)
                 for length in pair:
                     stock.change(length, -1)
                 chosen += pair
         contents = Counter(chosen)
-        repeats = min(stock.counts[length] // needed for length, needed in contents.items())
+        spare = {length: stock.counts[length] - (length == displaced) for length in contents}
+        repeats = min(spare[length] // needed for length, needed in contents.items())
         for length, needed in contents.items():
             stock.change(length, -needed * repeats)
         yield contents, 1 + repeats
