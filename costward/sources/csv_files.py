@@ -63,9 +63,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def _has_large_files(spark: SparkSession, path: str) -> bool:
-    """Whether a plain text scan would split one of the files. Partitioned folders do not count."""
-    text = spark.read.text(path)
-    return len(text.columns) == 1 and not text.where("_metadata.file_block_start > 0").isEmpty()
+    """Whether a file is over twice as large as Spark makes splits. Only sizes are looked at.
+
+    A folder of partitions is left to Spark's reader, which knows their columns.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    largest, total = files.agg(F.max("length"), F.sum("length")).first()
+    settings = spark._jsparkSession.sessionState().conf()
+    even_share = (total or 0) / spark.sparkContext.defaultParallelism
+    split = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), even_share))
+    return files.columns[-1] == "content" and (largest or 0) > 2 * split
 
 
 def _read_in_blocks(spark: SparkSession, path: str, infer_types: bool) -> DataFrame:

@@ -25,7 +25,7 @@ class Storage:
 
     def uri(self, path: str) -> str:
         """The absolute, percent-encoded URI of ``path``."""
-        return self._files.makeQualified(self._path(path)).toUri().toString()
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def names(self, folder: str) -> list[str]:
         """The names of the files and folders directly inside ``folder``, if it exists."""

@@ -65,7 +65,9 @@ def follow_notified_files(
     """
     spark, folder = events.sparkSession, Folder.at(events.sparkSession, landing)
     rows, notices = notified_row_table(spark, output), file_notice_table(spark, output)
-    path = F.concat_ws("/", *_FILE) if path is None else path
+    if path is None:
+        # A slash in the bucket's name would give another bucket's file a second name.
+        path = F.when(F.col("bucket_name").contains("/"), "").otherwise(F.concat_ws("/", *_FILE))
 
     def record_notices(change_id: str) -> None:
         receipt = f"{rows.publisher.receipt(change_id)}/notices"

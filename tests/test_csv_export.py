@@ -88,7 +88,7 @@ def test_one_file_with_quoted_line_breaks_is_split(spark, tmp_path, small_blocks
 
 
 def test_split_files_with_other_headers_are_refused(spark, tmp_path, small_blocks):
-    write_file(tmp_path / "a.csv", "id,paid", *["1,20"] * 500)
+    write_file(tmp_path / "a.csv", "id,paid", *["1,20"] * 1_000)
     write_file(tmp_path / "b.csv", "paid,id", "30,2")
     with pytest.raises(ValueError, match="headers"):
         read_csv(spark, str(tmp_path))

@@ -21,7 +21,7 @@ BACKWARDS = CORE_COLUMNS[::-1]
 
 @pytest.fixture
 def landing(tmp_path):
-    folder = tmp_path / "landing area"
+    folder = tmp_path / "landing área"
     write_file(folder / "main/a.csv", HEADER, csv_line(npi=1, payment=2e6), "cut,off")
     write_file(
         folder / "main/year=2024/b +%20 (1).csv",
