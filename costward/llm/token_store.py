@@ -20,12 +20,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costward.llm.arrays import TOKEN_ID, byte_strings, offsets_of, sorted_groups
 from costward.llm.perfect_hash import PILOT, bucket_of, slot_of
+from costward.sources.folders import Folder
 from costward.storage import Storage
 from costward.workspace import ship_package, small_table
 
@@ -47,7 +47,7 @@ class TokenStore:
     """
 
     path: str
-    uri: str
+    folder: Folder
     id_type: str
     shards: list[dict]
     index_parts: list[dict | None]
@@ -56,7 +56,7 @@ class TokenStore:
     def open(cls, spark: SparkSession, path: str) -> "TokenStore":
         storage = Storage(spark, path)
         manifest = json.loads(storage.read_text(f"{path}/{MANIFEST}"))
-        return cls(storage.absolute(path), storage.uri(path), **manifest)
+        return cls(storage.absolute(path), Folder.at(spark, path), **manifest)
 
     def documents(self, spark: SparkSession) -> DataFrame:
         """Every key (``doc_id``, ``copy``), with its ``shard``, ``offset`` and ``length``."""
@@ -148,8 +148,8 @@ class TokenStore:
                     )
 
     def _open(self, name: str) -> pa.NativeFile:
-        files, root = FileSystem.from_uri(self.uri)
-        return files.open_input_file(f"{root}/{name}")
+        files, location = self.folder.locate(name)
+        return files.open_input_file(location)
 
 
 def with_key_hashes(keys: DataFrame, n_parts: int) -> DataFrame:

@@ -10,7 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from costward.llm.frames import text_blocks, whole_text
 from costward.llm.perfect_hash import bucket_of, find_pilots, slot_of
 from costward.llm.token_store import DOCUMENT_COLUMNS, MANIFEST, RECORD, TokenStore, with_key_hashes
 from costward.llm.tokenizing import DocumentEncoder
+from costward.sources.folders import Folder
 from costward.storage import Storage
 from costward.workspace import ship_package, shuffle_partitions
 
@@ -44,7 +44,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     ship_package(spark)
     encoder = DocumentEncoder(spark, tokenizer_path, end_id)
     id_type = "<u2" if encoder.largest_id < 2**16 else "<u4"
-    store = TokenStore(storage.absolute(path), storage.uri(path), id_type, [], [])
+    store = TokenStore(storage.absolute(path), Folder.at(spark, path), id_type, [], [])
 
     # The input partition comes last in the order, so that even identical rows can be split up.
     order = [F.col("doc_id"), F.xxhash64("text"), F.col("origin")]
@@ -137,5 +137,5 @@ def _write_index(spark: SparkSession, store: TokenStore) -> list[dict | None]:
 
 
 def _create(store: TokenStore, name: str) -> pa.NativeFile:
-    files, root = FileSystem.from_uri(store.uri)
-    return files.open_output_stream(f"{root}/{name}")
+    files, location = store.folder.locate(name)
+    return files.open_output_stream(location)
