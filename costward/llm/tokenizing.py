@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,12 @@ from costward.llm.arrays import TOKEN_ID, byte_strings, flat_bytes, is_space, jo
 from costward.storage import Storage
 from costward.workspace import scratch_folder
 
-# A task remembers the ids of its first segments until they take about this much memory.
-CACHE_BYTES = 80 * 2**20
-_BYTES_PER_CACHE_ENTRY = 120
-_SEGMENTS_PER_CALL = 512
+# A Python worker remembers the ids of segments until they take about this much memory.
+CACHE_BYTES = 32 * 2**20
+# It starts afresh after misses of this many times as much, in case the text has changed in kind.
+_MISSES_PER_REFILL = 20
+_MOST_CHUNKS = 100
+_SEGMENTS_PER_CALL = 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -82,9 +85,7 @@ class DocumentEncoder:
     def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int):
         self._file = ShippedFile.of(spark, Path(tokenizer_path).read_bytes())
         self._end_id = end_id
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        tokenizer = _load(self._file)
+        tokenizer = _load(self._file).tokenizer
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
         sample = "One, two.\n\n  It's\t3 !\r\nend "
         expected = tokenizer.encode(sample, add_special_tokens=False).ids
@@ -94,36 +95,54 @@ class DocumentEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offsets at which the texts' ids start and the last end."""
         segments, firsts = split_segments(texts)
-        per_text = join_runs(self._ids_of(segments.dictionary).take(segments.indices), firsts)
-        data, byte_offsets = flat_bytes(per_text)
+        per_segment = _load(self._file).ids_of(segments.dictionary).take(segments.indices)
+        data, byte_offsets = flat_bytes(join_runs(per_segment, firsts))
         offsets = byte_offsets // TOKEN_ID.itemsize
         ids = np.insert(data.view(TOKEN_ID), offsets[1:], self._end_id)
         return ids, offsets + np.arange(len(offsets))
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        segments = distinct.to_numpy(zero_copy_only=False)
-        ids = np.array(list(map(self._known.get, segments)), object)
-        unknown = np.flatnonzero(np.equal(ids, None))
-        for start in range(0, len(unknown), _SEGMENTS_PER_CALL):
-            places = unknown[start : start + _SEGMENTS_PER_CALL]
-            ids[places] = self._ask_library(segments[places].tolist())
-        return pa.array(ids, pa.large_binary())
-
-    def _ask_library(self, segments: list[str]) -> np.ndarray:
-        encoded = _load(self._file).encode(segments, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(segments))
-        packed = byte_strings(np.array(encoded.ids, TOKEN_ID), offsets_of(counts))
-        ids = packed.to_numpy(zero_copy_only=False)
-        if self._known_bytes < CACHE_BYTES:
-            self._known.update(zip(segments, ids))
-            self._known_bytes += sum(map(len, segments)) + packed.nbytes
-            self._known_bytes += _BYTES_PER_CACHE_ENTRY * len(segments)
-        return ids
-
-
-@functools.lru_cache(maxsize=2)
-def _load(file: ShippedFile) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(file.local_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+
+class _CachedTokenizer:
+    """The library's tokenizer, with the ids of the segments it met first: mostly frequent ones."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._forget()
+
+    def ids_of(self, segments: pa.Array) -> pa.Array:
+        """The ids of each of these distinct segments."""
+        # The few new segments are hashed and the many known ones stream past, not the reverse.
+        matches = pc.index_in(self._known["segment"], segments)
+        hits = matches.drop_null().to_numpy()
+        misses = np.delete(np.arange(len(segments)), hits)
+        learned = self._ask_library(segments.take(misses))
+        found = [*self._known["ids"].filter(matches.is_valid()).chunks, *learned["ids"].chunks]
+        self._missed_bytes += learned.nbytes
+        if self._missed_bytes > _MISSES_PER_REFILL * CACHE_BYTES:
+            self._forget()
+        elif len(learned) and self._missed_bytes <= CACHE_BYTES:
+            self._known = pa.concat_tables([self._known, learned])
+            if self._known["ids"].num_chunks > _MOST_CHUNKS:
+                self._known = self._known.combine_chunks()
+        return pa.concat_arrays(found).take(np.argsort(np.append(hits, misses)))
+
+    def _forget(self) -> None:
+        self._known, self._missed_bytes = self._ask_library(pa.array([], pa.large_string())), 0
+
+    def _ask_library(self, segments: pa.Array) -> pa.Table:
+        texts, ids = segments.to_numpy(zero_copy_only=False).tolist(), []
+        counts = np.zeros(len(texts), np.int64)
+        for start in range(0, len(texts), _SEGMENTS_PER_CALL):
+            words = texts[start : start + _SEGMENTS_PER_CALL]
+            encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids += encoded.ids
+            np.add.at(counts[start:], np.array(encoded.word_ids, np.int64), 1)
+        packed = byte_strings(np.array(ids, TOKEN_ID), offsets_of(counts))
+        return pa.table({"segment": segments, "ids": packed})
+
+
+@functools.lru_cache(maxsize=1)
+def _load(file: ShippedFile) -> _CachedTokenizer:
+    return _CachedTokenizer(file.local_path)
