@@ -4,8 +4,9 @@ import atexit
 import io
 import shutil
 import tempfile
+import threading
 import zipfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -18,6 +19,7 @@ from costward.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PACKAGE_ARCHIVE = "costward-sources.zip"
+_shipping = threading.Lock()
 _to_release: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("to_release")
 
 
@@ -49,16 +51,30 @@ def ship_package(spark: SparkSession) -> None:
 
     A package that was itself imported from an archive came by ``--py-files`` and is there already.
     """
-    context, package = spark.sparkContext, Path(__file__).parent
-    if not package.is_dir() or any(name.endswith(_PACKAGE_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.write(source, source.relative_to(package.parent))
-    path = f"{scratch_folder(spark, 'code')}/{_PACKAGE_ARCHIVE}"
-    Storage(spark, path).write_bytes(path, content.getvalue())
-    context.addPyFile(path)
+    package = Path(__file__).parent
+
+    def archived() -> bytes:
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.write(source, source.relative_to(package.parent))
+        return content.getvalue()
+
+    if package.is_dir():
+        ship_file(spark, _PACKAGE_ARCHIVE, archived, is_code=True)
+
+
+def ship_file(
+    spark: SparkSession, name: str, content: Callable[[], bytes], is_code: bool = False
+) -> None:
+    """Have Spark give every executor a file of this name, unless it does so already."""
+    context = spark.sparkContext
+    # Spark refuses a name twice, as two threads might otherwise offer it.
+    with _shipping:
+        if not any(path.endswith(name) for path in context.listFiles):
+            path = f"{scratch_folder(spark, 'file')}/{name}"
+            Storage(spark, path).write_bytes(path, content())
+            (context.addPyFile if is_code else context.addFile)(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
