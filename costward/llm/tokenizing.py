@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from costward.llm.arrays import TOKEN_ID, byte_strings, flat_bytes, is_space, join_runs, offsets_of
-from costward.storage import Storage
-from costward.workspace import scratch_folder
+from costward.workspace import ship_file
 
 # A Python worker remembers the ids of segments until they take about this much memory.
 CACHE_BYTES = 32 * 2**20
@@ -45,10 +44,7 @@ class ShippedFile:
     @classmethod
     def of(cls, spark: SparkSession, content: bytes) -> "ShippedFile":
         name = f"costward-{hashlib.sha256(content).hexdigest()}"
-        if not any(path.endswith(name) for path in spark.sparkContext.listFiles):
-            path = f"{scratch_folder(spark, 'file')}/{name}"
-            Storage(spark, path).write_bytes(path, content)
-            spark.sparkContext.addFile(path)
+        ship_file(spark, name, lambda: content)
         return cls(name)
 
     @property
