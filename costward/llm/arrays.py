@@ -33,6 +33,13 @@ def join_runs(values: pa.Array, bounds: np.ndarray) -> pa.Array:
     return byte_strings(data, offsets[bounds])
 
 
+def with_replaced(values: pa.Array, is_replaced: np.ndarray, replacements: pa.Array) -> pa.Array:
+    """``values``, with the marked ones exchanged for ``replacements`` in turn."""
+    places = np.arange(len(values))
+    places[is_replaced] = len(values) + np.arange(len(replacements))
+    return pa.concat_arrays([values, replacements]).take(places)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

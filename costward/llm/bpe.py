@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costward.llm.arrays import TOKEN_ID, join_runs
+from costward.llm.arrays import TOKEN_ID, join_runs, with_replaced
 from costward.llm.bpe_vocabulary import BytePairVocabulary
 from costward.llm.frames import (
     beside_other_columns,
@@ -25,7 +25,7 @@ from costward.llm.frames import (
 )
 from costward.llm.tokenizing import ShippedFile, split_segments
 from costward.llm.transducer import Transducer, compile_transducer
-from costward.workspace import ship_package
+from costward.workspace import materialize_as_table, ship_package
 
 LEXICON_WORDS = 100_000
 MAX_LEXICON_WORD_BYTES = 48
@@ -46,13 +46,11 @@ class BytePairCodec:
     def compile(
         cls, docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXICON_WORDS
     ) -> "BytePairCodec":
-        """Count the words of all texts, and compile the ``lexicon_words`` most frequent."""
+        """Count the words of all texts, and compile up to ``lexicon_words`` of the commonest."""
         spark = docs.sparkSession
         file = ShippedFile.of(spark, Path(tokenizer_path).read_bytes())
         vocabulary = _vocabulary(file)
-        counts = _count_words(docs, file).where(F.octet_length("word") <= MAX_LEXICON_WORD_BYTES)
-        frequent = counts.where("count > 1").orderBy(F.desc("count"), "word").limit(lexicon_words)
-        words = frequent.toArrow()["word"].combine_chunks().cast(pa.binary())
+        words = _most_frequent(_count_words(docs, file), lexicon_words)
         merged = zip(words.to_pylist(), vocabulary.merge(words).to_pylist())
         entries = {word: np.frombuffer(ids, TOKEN_ID).tolist() for word, ids in merged}
         entries |= {token.encode(): [number] for token, number in vocabulary.special_ids.items()}
@@ -88,10 +86,9 @@ class BytePairCodec:
         split = vocabulary.split_words(segments.dictionary)
         words = split.flatten().dictionary_encode()
         looked_up, is_known = _lexicon(self.lexicon).lookup(words.dictionary)
-        ids = pa.concat_arrays([looked_up, vocabulary.merge(words.dictionary.filter(~is_known))])
-        places = np.arange(len(is_known))
-        places[~is_known] = np.arange(len(looked_up), len(ids))
-        per_segment = join_runs(ids.take(places[words.indices]), split.offsets.to_numpy())
+        merged = vocabulary.merge(words.dictionary.filter(~is_known))
+        ids = with_replaced(looked_up, ~is_known, merged)
+        per_segment = join_runs(ids.take(words.indices), split.offsets.to_numpy())
         return join_runs(per_segment.take(segments.indices), firsts)
 
 
@@ -111,6 +108,20 @@ def _count_words(docs: DataFrame, file: ShippedFile) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, size: int) -> pa.Array:
+    """The words above the lowest count that leaves at most ``size``, found from a histogram."""
+    is_eligible = (F.col("count") > 1) & (F.octet_length("word") <= MAX_LEXICON_WORD_BYTES)
+    eligible = materialize_as_table(counts.where(is_eligible))
+    histogram = eligible.groupBy("count").agg(F.count("*")).orderBy(F.desc("count"))
+    too_rare = 0
+    for count, n_words in histogram.take(size + 1):
+        if (size := size - n_words) < 0:
+            too_rare = count
+            break
+    chosen = eligible.where(F.col("count") > too_rare).toArrow()
+    return chosen["word"].combine_chunks().cast(pa.binary())
+
+
 @functools.lru_cache(maxsize=2)
 def _vocabulary(file: ShippedFile) -> BytePairVocabulary:
     return BytePairVocabulary(Path(file.local_path).read_bytes())

@@ -5,15 +5,25 @@ import json
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers.pre_tokenizers import ByteLevel
 
-from costward.llm.arrays import TOKEN_ID, byte_strings, flat_bytes, join_runs, offsets_of
+from costward.llm.arrays import (
+    TOKEN_ID,
+    byte_strings,
+    flat_bytes,
+    join_runs,
+    offsets_of,
+    with_replaced,
+)
 
 # The pattern by which byte-level tokenizers split text before merging.
 WORD_PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# Most pieces of text are one word of Latin-1 letters, which Arrow can tell without Python.
+_SINGLE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # Settings of a tokenizer file's model that change the merging, and are therefore refused.
 _OTHER_MODELS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
@@ -47,11 +57,13 @@ class BytePairVocabulary:
 
     def split_words(self, segments: pa.Array) -> pa.ListArray:
         """The words of each piece of text. A special token is a word of its own."""
-        texts = segments.to_numpy(zero_copy_only=False)
+        is_compound = ~np.array(pc.match_substring_regex(segments, _SINGLE_WORD))
+        texts = segments.filter(is_compound).to_numpy(zero_copy_only=False)
         joined = "".join(texts)
         is_plain = _is_printable(joined) and not self._special.search(joined)
         split = WORD_PATTERN.findall if is_plain else self._split_with_care
-        return pa.array(map(split, texts), pa.list_(pa.large_string()), size=len(texts))
+        alone = pa.ListArray.from_arrays(np.arange(len(segments) + 1), segments)
+        return with_replaced(alone, is_compound, pa.array(list(map(split, texts)), alone.type))
 
     def merge(self, words: pa.Array) -> pa.Array:
         """Each word's ids, by merging its best-ranked pair of neighbours until none has a rank.
