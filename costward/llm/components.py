@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize_as_table(ordered.where("a != b").distinct())
         tasks = math.ceil(edges.count() / EDGES_PER_TASK)
         merge = functools.partial(_merge_locally, seed=seed)
-        dealt = edges.repartition(max(tasks, 1), "a", "b")
+        # Making the edges distinct has dealt them evenly already.
+        dealt = edges.coalesce(max(tasks, 1))
         stars = dealt.mapInArrow(merge, "node bigint, root bigint, rank bigint")
         if not tasks:
             return functools.reduce(_follow, reversed(passes or [stars.drop("rank")]))
