@@ -40,15 +40,24 @@ def beside_other_columns(
     return result.select(*(F.col(name).alias(originals.get(name, name)) for name in kept))
 
 
-def with_text_columns(docs: DataFrame, compute: BlockFunction, columns: str) -> DataFrame:
+def with_text_columns(
+    docs: DataFrame, compute: BlockFunction, columns: str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Add ``columns`` (a DDL list), which ``compute`` derives from Arrow arrays of whole texts."""
-    return beside_other_columns(
-        docs, ["text"], lambda rows: with_computed(rows, compute, columns, whole_text())
-    )
+
+    def add(rows: DataFrame) -> DataFrame:
+        return with_computed(rows, compute, columns, whole_text(), block_bytes=block_bytes)
+
+    return beside_other_columns(docs, ["text"], add)
 
 
 def with_computed(
-    rows: DataFrame, compute: BlockFunction, columns: str, text: Column, *further: Column
+    rows: DataFrame,
+    compute: BlockFunction,
+    columns: str,
+    text: Column,
+    *further: Column,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add ``columns``, for which ``compute`` turns a block of each input into a sequence each."""
     ship_package(rows.sparkSession)
@@ -57,7 +66,7 @@ def with_computed(
 
     def by_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for block in text_blocks(batch.field(0)):
+            for block in text_blocks(batch.field(0), block_bytes):
                 results = zip(compute(*batch[block].flatten()), fields)
                 arrays = [pa.array(result, field.type) for result, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
@@ -68,11 +77,11 @@ def with_computed(
     return computed.select(*rows.columns, "_computed.*")
 
 
-def text_blocks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of ``texts`` with at most ``BLOCK_BYTES``, or with one longer text."""
+def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Consecutive slices of ``texts`` with at most ``size`` bytes, or with one longer text."""
     offsets, start = flat_bytes(texts)[1], 0
     while start < len(texts):
-        end = int(np.searchsorted(offsets, offsets[start] + BLOCK_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
         yield slice(start, start := max(end, start + 1))
 
 

@@ -28,6 +28,8 @@ PASSAGE_WORDS = 32
 TOXIC_FROM = 0.5
 # A longer word is known to the model by its first letters, so that no feature is unbounded.
 _MAX_FEATURE_LETTERS = 48
+# Tagging takes some 35 times the memory of its text, so it works on smaller blocks than usual.
+_BLOCK_BYTES = 2**19
 _SKETCH_SIZE = 16
 _TAGGER_PENALTY = 0.02
 _SCORE_PENALTY = 0.1
@@ -94,7 +96,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     results. A null or empty text scores like one without toxic words. There is no shuffle. The
     model is broadcast: it has at most eight features for each word of the training passages.
     """
-    return with_text_columns(docs, model.judge, _RESULT_COLUMNS)
+    return with_text_columns(docs, model.judge, _RESULT_COLUMNS, _BLOCK_BYTES)
 
 
 def train_tagger(
@@ -133,7 +135,8 @@ def train_toxicity_model(
     sample = _labelled_sample(docs, labels, sample_size)
     label = functools.partial(_cue_passages, cues=pa.array(find_cues(sample), pa.string()))
     columns = "passages array<struct<words array<string>, is_cue array<boolean>>>"
-    cued = with_text_columns(sample, label, columns).select("toxic", F.inline("passages"))
+    cut = with_text_columns(sample, label, columns, _BLOCK_BYTES)
+    cued = cut.select("toxic", F.inline("passages"))
     tags = F.transform("is_cue", lambda is_cue: is_cue & F.col("toxic"))
     passages = materialize_as_table(cued.withColumn("tags", tags))
     # Cues in clean documents are drawn as often as in toxic ones, to show how far each is trusted.
@@ -143,7 +146,7 @@ def train_toxicity_model(
         tokens = Tokens.of(texts)
         return [_summaries(tokens, tagger.marginals(tokens), len(texts)).tolist()]
 
-    summarized = with_text_columns(sample, summarize, "summary array<double>")
+    summarized = with_text_columns(sample, summarize, "summary array<double>", _BLOCK_BYTES)
     # One imagined clean document without words settles the score where there are no labels.
     rows = [([1, 0, 0], False, 1)]
     rows += sorted(summarized.select("summary", "toxic", "weight").collect())

@@ -51,10 +51,9 @@ def test_encoding_by_segments_equals_the_library(spark, monkeypatch, vocabulary,
         assert found == [[*own, 7] for own in library_ids(vocabulary, texts)]
 
 
-def test_blocks_cover_all_texts_and_a_long_one_is_alone(monkeypatch):
-    monkeypatch.setattr(frames, "BLOCK_BYTES", 4)
+def test_blocks_cover_all_texts_and_a_long_one_is_alone():
     texts = ["ab", "", "cd", "efghijk", "l", ""]
-    blocks = [texts[block] for block in frames.text_blocks(pa.array(texts))]
+    blocks = [texts[block] for block in frames.text_blocks(pa.array(texts), 4)]
     assert blocks == [["ab", "", "cd"], ["efghijk"], ["l", ""]]
 
 
