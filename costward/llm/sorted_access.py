@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 
 # The shares of each list that have been read when the bounds are checked.
-STRIDES = (3 / 4, 7 / 8, 15 / 16, 31 / 32, 1)
+STRIDES = (1 / 4, 3 / 4, 7 / 8, 15 / 16, 31 / 32, 1)
+_QUERIES_PER_READING = 2_048
 _QUERIES_AT_ONCE = 32
 
 
@@ -23,8 +24,17 @@ def top_k(
 
     Ties go to the earlier vector.
     """
-    number_type = _exact_type(queries, vectors)
-    queries, lists = queries.astype(number_type), _SortedLists(vectors, number_type)
+    queries = queries.astype(_exact_type(queries, vectors))
+    for first in range(0, len(queries), _QUERIES_PER_READING):
+        own = slice(first, first + _QUERIES_PER_READING)
+        for rows, winners, scores in _read_lists(queries[own], query_ids[own], vectors, ids, k):
+            yield first + rows, winners, scores
+
+
+def _read_lists(
+    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    lists = _SortedLists(vectors, queries.dtype)
     # For each group of queries: those still reading, and the candidates that one may yet take.
     groups = [
         (np.arange(first, min(first + _QUERIES_AT_ONCE, len(queries))), np.arange(len(vectors)))
@@ -51,7 +61,7 @@ def top_k(
 
 
 class _SortedLists:
-    def __init__(self, vectors: np.ndarray, number_type: type):
+    def __init__(self, vectors: np.ndarray, number_type: np.dtype):
         self._candidates = np.argsort(-np.abs(vectors), axis=0)
         self._values = np.take_along_axis(vectors, self._candidates, axis=0).astype(number_type)
         self._seen = np.zeros(vectors.shape, number_type)

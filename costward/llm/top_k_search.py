@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from costward.llm.sorted_access import top_k
 from costward.workspace import materialize_as_table, ship_package
 
-# A task takes about this many components of queries and of vectors.
-QUERY_BLOCK_CELLS = 2**17
-VECTOR_BLOCK_CELLS = 2**19
+# A task takes up to about this many components of queries and of vectors.
+QUERY_BLOCK_CELLS = 2**21
+VECTOR_BLOCK_CELLS = 2**20
 
 
 def quantize(embedding: Column, scale: int) -> Column:
@@ -36,8 +36,9 @@ def search_top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """
     ship_package(vectors.sparkSession)
     asked = _usable(queries, "query_id").distinct().withColumn("query_key", F.xxhash64("vector"))
-    asked, n_rows = _in_blocks(asked, "row", QUERY_BLOCK_CELLS)
     offered, n_columns = _in_blocks(_usable(vectors, "vec_id"), "column", VECTOR_BLOCK_CELLS)
+    for_all_cores = vectors.sparkSession.sparkContext.defaultParallelism / n_columns
+    asked, n_rows = _in_blocks(asked, "row", QUERY_BLOCK_CELLS, fewest=for_all_cores)
     left = asked.withColumn("column", _each_block(n_columns)).groupBy("row", "column")
     right = offered.withColumn("row", _each_block(n_rows)).groupBy("row", "column")
     best = left.cogroup(right).applyInArrow(
@@ -54,11 +55,13 @@ def _usable(rows: DataFrame, key: str) -> DataFrame:
     return typed.where(F.col(key).isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _in_blocks(rows: DataFrame, name: str, block_cells: int) -> tuple[DataFrame, int]:
+def _in_blocks(
+    rows: DataFrame, name: str, block_cells: int, fewest: float = 1
+) -> tuple[DataFrame, int]:
     """Deal rows to blocks by a stored row number, which also splits a crowd of identical ones."""
     stored = materialize_as_table(rows.withColumn("row_id", F.monotonically_increasing_id()))
-    cells = stored.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
-    n_blocks = math.ceil(cells / block_cells)
+    cells = stored.agg(F.sum(F.size("vector") + 1)).first()[0] or 0
+    n_blocks = math.ceil(max(cells / block_cells, fewest))
     block = F.pmod(F.xxhash64("row_id"), F.lit(n_blocks)).cast("int")
     return stored.withColumn(name, block).drop("row_id"), n_blocks
 

@@ -22,7 +22,8 @@ def brute_force(asked, vectors, k):
 
 @pytest.mark.parametrize("k", [1, 5, 400])
 @pytest.mark.parametrize("spread", [0, 1, 20, 10**5, 10**9])
-def test_sorted_access_is_exact_for_ties_and_for_large_numbers(spread, k):
+def test_sorted_access_is_exact_for_ties_and_for_large_numbers(monkeypatch, spread, k):
+    monkeypatch.setattr(sorted_access, "_QUERIES_PER_READING", 35)
     vectors = np.random.default_rng(k).integers(-spread, spread + 1, (300, 6))
     ids = np.arange(len(vectors))
     stops = sorted_access.top_k(vectors[:40], ids[:40], vectors, ids, k)
