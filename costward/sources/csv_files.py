@@ -38,8 +38,9 @@ def read_csv(
 
     ``columns`` selects by name; a missing one is an error. Values are text unless ``infer_types``
     spends a further pass on finding their types. Files whose headers disagree raise an error
-    instead of being misaligned. Large files are split over many tasks. Turning ``multiline`` off,
-    if no value holds a line break, saves them the pass that finds where records begin.
+    instead of being misaligned. Files larger than ``spark.sql.files.maxPartitionBytes`` are split
+    over many tasks, with the same rows. Turning ``multiline`` off, if no value holds a line break,
+    saves them the pass that finds where records begin.
     """
     reader = spark.read.options(**read_options(multiline))
     if multiline and _has_large_files(spark, path):
@@ -63,28 +64,26 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def _has_large_files(spark: SparkSession, path: str) -> bool:
-    """Whether a file is over twice as large as Spark makes splits. Only sizes are looked at.
+    """Whether a file is more than one task should read. Only sizes are looked at.
 
-    A folder of partitions is left to Spark's reader, which knows their columns.
+    Splitting a smaller file costs more than it saves. A folder of partitions is left to Spark's
+    reader, which knows their columns.
     """
     files = spark.read.format("binaryFile").load(path)
-    largest, total = files.agg(F.max("length"), F.sum("length")).first()
-    settings = spark._jsparkSession.sessionState().conf()
-    even_share = (total or 0) / spark.sparkContext.defaultParallelism
-    split = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), even_share))
-    return files.columns[-1] == "content" and (largest or 0) > 2 * split
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    large = files.select("length").where(F.col("length") > task_bytes)
+    return files.columns[-1] == "content" and not large.isEmpty()
 
 
 def _read_in_blocks(spark: SparkSession, path: str, infer_types: bool) -> DataFrame:
     """What Spark's multi-line reader returns, which would read each file in a single task."""
-    records = csv_records(located_lines(spark.read.text(path, lineSep="\n")))
+    headers, body = csv_records(located_lines(spark.read.text(path, lineSep="\n")))
     options = {**read_options(multiline=False), "header": "false", "enforceSchema": "true"}
     schema = spark.read.options(**read_options()).csv(path).schema
     fields = F.from_csv("record", F.lit(schema.json()), options)
-    names = F.array(*(F.lower(fields[name]) for name in schema.names))
-    if len(headers := records.where("is_header").select(names).distinct().take(2)) > 1:
-        raise ValueError(f"The headers under {path} differ: {[row[0] for row in headers]}")
-    body = records.where("NOT is_header").select("record")
+    names = headers.withColumn("record", F.lower("record")).select(fields)
+    if len(layouts := names.distinct().take(2)) > 1:
+        raise ValueError(f"The headers under {path} differ: {[list(row[0]) for row in layouts]}")
     if infer_types:
         # Only the JVM's reader takes its text from a DataFrame.
         text = getattr(body._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())

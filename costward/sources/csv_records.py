@@ -25,25 +25,40 @@ _TRACED = (
 )
 
 
-def csv_records(lines: DataFrame) -> DataFrame:
+def csv_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Join the lines of a text scan, with their ``uri`` and ``block_start``, into whole records.
 
-    Returns each non-empty ``record``, and whether it ``is_header``: the first such in its file.
+    Returns two tables of non-empty ``record`` values: the first of each file, and all others.
     """
     ship_package(lines.sparkSession)
     valid = lines.withColumn("line_text", F.make_valid_utf8("line_text"))
     traced = materialize_as_table(valid.mapInArrow(_trace, _TRACED))
-    settled = Lookup(_settle_blocks(traced), _BLOCK).attach_to(traced)
-    placed = settled.withColumn("first", F.coalesce(_true_case("first"), "carried_first"))
-    placed = placed.withColumn("is_header", F.col("first") == F.col("header_place"))
+    blocks = Lookup(_settle_blocks(traced), _BLOCK)
+    first = F.coalesce(_true_case("first"), "carried_first")
+    placed = blocks.attach_to(traced).withColumn("first", first)
+    # This filter reaches the scan, so the headers are found without reading the later blocks.
+    opening = placed.where(F.col("block_start") <= _last_header_block(blocks.facts))
+    headers, body = opening.where("first = header_place"), placed.where("first != header_place")
     is_whole = (F.col("first") == F.col("place")) & ~_true_case("open")
+    single = body.where(is_whole & _has_text()).select(_record(F.col("line_text")))
+    return _join_lines(headers), single.union(_join_lines(body.where(~is_whole)))
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("place", "line_text")))["line_text"]
-    spanning = placed.where(~is_whole).groupBy("uri", "first", "is_header")
-    joined = spanning.agg(F.array_join(in_order, "\n").alias("line_text"))
-    single = placed.where(is_whole & _has_text()).select("line_text", "is_header")
-    text = F.col("line_text")
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return single.union(joined.select(*single.columns)).select(record.alias("record"), "is_header")
+    return lines.groupBy("uri", "first").agg(_record(F.array_join(in_order, "\n"))).select("record")
+
+
+def _record(text: Column) -> Column:
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
+    return without_return.otherwise(text).alias("record")
+
+
+def _last_header_block(blocks: DataFrame) -> int:
+    """The start of the last block in which any file's header begins or goes on."""
+    is_continued = F.col("starts_inside") & (F.col("carried_first") == F.col("header_place"))
+    holders = blocks.where((F.col("header_place") >= F.col("block_start")) | is_continued)
+    return holders.agg(F.max("block_start")).first()[0] or 0
 
 
 def _settle_blocks(traced: DataFrame) -> DataFrame:
@@ -89,8 +104,7 @@ def _trace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if block != (own := (run["uri"][0], run["block_start"][0].as_py())):
             block, next_place, carried = own, own[1], [(False, -1), (True, -1)]
         places = np.arange(next_place, next_place := next_place + len(run))
-        texts = (run["line_text"], pc.binary_join_element_wise('"', run["line_text"], ""))
-        opens, stays_open = (np.array(pc.match_substring_regex(t, _ENDS_IN_QUOTES)) for t in texts)
+        opens, stays_open = _ends_in_quotes(run["line_text"])
         flips = np.cumsum(opens)
         last_forced = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(run)), -1))
         columns = [*run.columns, places]
@@ -104,6 +118,17 @@ def _trace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, [field.split()[0] for field in _TRACED.split(",")])
 
 
+def _ends_in_quotes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each line ends inside quotes if it begins outside them, and if it begins inside."""
+    opens, stays_open = np.zeros(len(lines), bool), np.ones(len(lines), bool)
+    has_quote = np.array(pc.match_substring_regex(lines, '"'))
+    quoted = lines.filter(has_quote)
+    reopened = pc.binary_join_element_wise('"', quoted, "")
+    opens[has_quote] = pc.match_substring_regex(quoted, _ENDS_IN_QUOTES)
+    stays_open[has_quote] = pc.match_substring_regex(reopened, _ENDS_IN_QUOTES)
+    return opens, stays_open
+
+
 def _runs_of_one_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         differs = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _BLOCK))

@@ -87,6 +87,17 @@ def test_one_file_with_quoted_line_breaks_is_split(spark, tmp_path, small_blocks
     assert found.select(F.spark_partition_id()).distinct().count() > 2
 
 
+def test_a_header_is_found_and_checked_beyond_the_first_block(spark, tmp_path, small_blocks):
+    long_name = '"' + "name\n" * 700 + '"'
+    write_file(tmp_path / "a.csv", f"{long_name},Paid", *["1,20"] * 1_000)
+    write_file(tmp_path / "b.csv", *[""] * 4_000, f'{long_name},"PAID"', "2,30")
+    rows = [("1", "20")] * 1_000 + [("2", "30")]
+    assert_same_rows(read_csv(spark, str(tmp_path)).collect(), rows)
+    write_file(tmp_path / "c.csv", *[""] * 6_000, f"{long_name},charged", "3,40")
+    with pytest.raises(ValueError, match="headers"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_split_files_with_other_headers_are_refused(spark, tmp_path, small_blocks):
     write_file(tmp_path / "a.csv", "id,paid", *["1,20"] * 1_000)
     write_file(tmp_path / "b.csv", "paid,id", "30,2")
