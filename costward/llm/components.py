@@ -31,9 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize_as_table(ordered.where("a != b").distinct())
         tasks = math.ceil(edges.count() / EDGES_PER_TASK)
         merge = functools.partial(_merge_locally, seed=seed)
-        # Making the edges distinct has dealt them evenly already.
-        dealt = edges.coalesce(max(tasks, 1))
-        stars = dealt.mapInArrow(merge, "node bigint, root bigint, rank bigint")
+        stars = _deal(edges, tasks).mapInArrow(merge, "node bigint, root bigint, rank bigint")
         if not tasks:
             return functools.reduce(_follow, reversed(passes or [stars.drop("rank")]))
         stars = materialize_as_table(stars)
@@ -57,6 +55,11 @@ def local_roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     return roots
 
 
+def _deal(edges: DataFrame, tasks: int) -> DataFrame:
+    """Spread edges evenly. Their scan is split by compressed bytes, which bounds no count."""
+    return edges.repartition(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+
+
 def _merge_locally(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     pairs = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if pairs:

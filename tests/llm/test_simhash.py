@@ -2,6 +2,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from costward.llm import anchors, components, queries
 from costward.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
@@ -81,7 +82,16 @@ def test_a_long_chain_and_a_hub_are_contracted_over_many_tasks(spark, monkeypatc
     edges = [(at, at + 1) for at in range(600)] + [(-1, -at) for at in range(2, 400)]
     edges += [(1000 + 2 * at, 1001 + 2 * at) for at in range(50)] * 2
     table = small_table(spark, edges, "a bigint, b bigint")
+    map_in_arrow, task_sizes = type(table).mapInArrow, []
+
+    def measured(rows, *arguments):
+        tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        task_sizes.extend(size for _, size in tasks.collect())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(table), "mapInArrow", measured)
     found = components.connected_components(table).collect()
+    assert len(task_sizes) > 7 and max(task_sizes) <= 200
     nodes = {node for edge in edges for node in edge}
     assert sorted(row.node for row in found) == sorted(nodes)
     assert len({row.root for row in found}) == 52
