@@ -11,13 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costward.llm.arrays import code_points, is_letter
 from costward.llm.frames import with_text_columns
 from costward.llm.svm import Tournament, fit_svm
-from costward.workspace import materialize_as_table, small_table
+from costward.workspace import materialize_as_table, shuffle_partitions, small_table
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 1_000
@@ -101,8 +101,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, with each machine fitted in a task of its own.
 
-    Of a language with more than ``sample_size`` rows, that many are drawn on average, by the hash
-    of their text. Copies count once. Rows without a language or without a letter are ignored.
+    Of each language, the ``sample_size`` different texts with the lowest hashes are drawn, or all
+    if it has fewer. Copies count once. Rows without a language or without a letter are ignored.
     """
     sample = _sample_vectors(docs, sample_size)
     languages = sorted(row.lang for row in sample.select("lang").distinct().take(MAX_MACHINES + 2))
@@ -138,6 +138,22 @@ def train_language_model(
     return LanguageModel({name: tournament(name) for name in entrants})
 
 
+def draw_sample(docs: DataFrame, size: int) -> DataFrame:
+    """``lang``, ``text`` and its hash ``draw``, for the ``size`` lowest hashes of each language.
+
+    Only hashes are ranked, first within many lanes, so no language is gathered in one task.
+    """
+    labelled = docs.select("lang", "text").dropna().withColumn("draw", F.xxhash64("text"))
+    lane = F.pmod("draw", F.lit(shuffle_partitions(docs.sparkSession)))
+    lowest = labelled.select("lang", "draw").distinct()
+    for group in (["lang", lane], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        lowest = lowest.withColumn("rank", rank).where(F.col("rank") <= size).drop("rank")
+    # Stored, so that Spark knows how small the table is and does not shuffle the texts to join it.
+    drawn = labelled.join(materialize_as_table(lowest), ["lang", "draw"], "left_semi")
+    return drawn.dropDuplicates(["lang", "draw"])
+
+
 def _sample_vectors(docs: DataFrame, size: int) -> DataFrame:
     """``lang``, ``draw`` and the sparse n-gram vector (``places``, ``values``) of the sample."""
 
@@ -145,17 +161,8 @@ def _sample_vectors(docs: DataFrame, size: int) -> DataFrame:
         vector = ngram_vector(text)
         return (None, None) if vector is None else (np.flatnonzero(vector), vector[vector != 0])
 
-    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    # Stored, so that Spark knows how small the table is and does not shuffle the texts to join it.
-    counts = materialize_as_table(labelled.groupBy("lang").count())
-    drawn = (
-        labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53)
-        .join(counts, "lang")
-        .where(F.col("draw") * F.col("count") < size)
-        .dropDuplicates(["lang", "draw"])
-    )
     vectors = with_text_columns(
-        drawn,
+        draw_sample(docs, size),
         lambda texts: list(zip(*map(sparse, texts.to_pylist()))),
         "places array<int>, values array<float>",
     )

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +57,16 @@ def test_fewer_than_two_languages_need_no_machine(spark, languages, answer):
     assert train_language_model(corpus(spark, languages)).identify("any text") == answer
 
 
+def test_the_sample_has_its_full_size_and_no_more_however_many_copies_there_are(spark):
+    sizes = {"da": 200, "sv": 21, "ru": 3}
+    rows = [(speak(lang, seed, 9), lang) for lang, size in sizes.items() for seed in range(size)]
+    rows += rows[-1:] * 2_000 + rows[:1] * 2_000 + [(None, "ru"), ("no language", None)]
+    docs = small_table(spark, rows, "text string, lang string")
+    drawn = language_id.draw_sample(docs, 20).collect()
+    assert Counter(row.lang for row in drawn) == {"da": 20, "sv": 20, "ru": 3}
+    assert sorted(language_id.draw_sample(docs.distinct(), 20).collect()) == sorted(drawn)
+
+
 def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_MACHINES", 5)
     with pytest.raises(ValueError, match="machines"):
