@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from costward.llm.arrays import code_points, is_letter
 from costward.llm.frames import with_text_columns
 from costward.llm.svm import Tournament, fit_svm
-from costward.workspace import materialize_as_table, shuffle_partitions, small_table
+from costward.workspace import materialize_as_table, small_table
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 1_000
@@ -43,6 +43,7 @@ FAMILIES = {
 }
 
 _N_FEATURES = 2**FEATURE_BITS
+_SPARE_DRAWS = 50
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 # The name under which the machines that separate families are filed.
 _ALL_FAMILIES = "*"
@@ -141,17 +142,19 @@ def train_language_model(
 def draw_sample(docs: DataFrame, size: int) -> DataFrame:
     """``lang``, ``text`` and its hash ``draw``, for the ``size`` lowest hashes of each language.
 
-    Only hashes are ranked, first within many lanes, so no language is gathered in one task.
+    Hashes spread evenly from 0 to 1, so a sketch of their number says how low those are. Only the
+    hashes below a generous cutoff are shuffled and ranked: about twice ``size`` for a language.
     """
-    labelled = docs.select("lang", "text").dropna().withColumn("draw", F.xxhash64("text"))
-    lane = F.pmod("draw", F.lit(shuffle_partitions(docs.sparkSession)))
-    lowest = labelled.select("lang", "draw").distinct()
-    for group in (["lang", lane], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
-        lowest = lowest.withColumn("rank", rank).where(F.col("rank") <= size).drop("rank")
+    draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
+    labelled = docs.select("lang", "text").dropna().withColumn("draw", draw)
+    cutoff = (2 * size + _SPARE_DRAWS) / F.approx_count_distinct("draw")
     # Stored, so that Spark knows how small the table is and does not shuffle the texts to join it.
-    drawn = labelled.join(materialize_as_table(lowest), ["lang", "draw"], "left_semi")
-    return drawn.dropDuplicates(["lang", "draw"])
+    cutoffs = materialize_as_table(labelled.groupBy("lang").agg(cutoff.alias("cutoff")))
+    low = labelled.join(cutoffs, "lang").where("draw < cutoff").drop("cutoff")
+    candidates = materialize_as_table(low.dropDuplicates(["lang", "draw"]))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    lowest = candidates.select("lang", "draw", rank.alias("rank")).where(F.col("rank") <= size)
+    return candidates.join(lowest, ["lang", "draw"], "left_semi")
 
 
 def _sample_vectors(docs: DataFrame, size: int) -> DataFrame:
