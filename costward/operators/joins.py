@@ -1,6 +1,7 @@
 """Joins in which null is a key like any other and no key is too hot for one task."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from costward.workspace import materialize, shuffle_partitions
 BROADCAST_BYTES = 32 * 2**20
 # The smallest share of the rows that Spark's frequent-items sketch can look for.
 _SMALLEST_HOT_SHARE = 1e-4
+# A Bloom filter gives each key a few bits in one 64-bit word. It lets under 1% of the other keys
+# through, and more once it has reached the largest size that is still broadcast.
+_FILTER_BITS_PER_KEY = 4
+_FILTER_KEYS_PER_WORD = 4
+_MOST_FILTER_WORDS = 2**20
 
 
 def join_on(
@@ -33,7 +39,8 @@ class Lookup:
 
     The facts are materialised and measured. If they fit in ``BROADCAST_BYTES`` they are broadcast,
     and the large table is not shuffled. Otherwise both sides are shuffled, with the rows of each
-    hot key spread over many tasks.
+    hot key spread over many tasks. Semi and anti joins then shuffle only the rows that pass a Bloom
+    filter of the keys, since the others are known to have no facts.
 
     ``prune_by`` names keys by which the large table is stored in order. Their range in the facts
     reaches its scan as a filter, so that whole files can be skipped.
@@ -45,9 +52,11 @@ class Lookup:
         self.keys = list(keys)
         self.facts = materialize(facts)
         ranges = [F.struct(F.min(key), F.max(key)) for key in prune_by]
-        size, *bounds = self.facts.agg(F.sum(_row_bytes(facts)), *ranges).first()
+        measures = self.facts.agg(F.count("*"), F.sum(_row_bytes(facts)), *ranges)
+        count, size, *bounds = measures.first()
         self.size_in_bytes = size or 0
         self._bounds = dict(zip(prune_by, bounds))
+        self._filter_words = min(count // _FILTER_KEYS_PER_WORD + 1, _MOST_FILTER_WORDS)
 
     @property
     def is_empty(self) -> bool:
@@ -64,23 +73,69 @@ class Lookup:
                 rows = rows.where(F.col(key).between(lowest, highest) | F.col(key).isNull())
         if self.is_broadcast:
             return join_on(rows, F.broadcast(self.facts), self.keys, how)
+        if how == "left_anti":
+            in_place, shuffled = self.unmatched(rows)
+            return in_place.unionByName(shuffled)
+        if how == "left_semi":
+            rows, _ = self._screen(rows)
         return self._salted_join(rows, how)
 
+    def unmatched(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows without facts: those that stayed in their tasks, and those that were shuffled.
+
+        ``rows`` may be read twice, and must be the same both times.
+        """
+        if self.is_broadcast:
+            return self.attach_to(rows, "left_anti"), rows.limit(0)
+        candidates, others = self._screen(rows)
+        return others, self._salted_join(candidates, "left_anti")
+
+    @property
+    def _key_hash(self) -> Column:
+        key_types = self.facts.select(*self.keys).dtypes
+        return F.xxhash64(*(F.col(key).try_cast(dtype) for key, dtype in key_types))
+
+    def _filter_place(self) -> tuple[Column, Column]:
+        """The number of a key's word in the Bloom filter, and the key's bits in that word."""
+        rest, bits = self._key_hash, F.lit(0).cast("bigint")
+        for _ in range(_FILTER_BITS_PER_KEY):
+            position = rest.bitwiseAND(63).cast("int")
+            bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+            rest = F.shiftrightunsigned(rest, 6)
+        return rest % self._filter_words, bits
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        word, bits = self._filter_place()
+        words = self.facts.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return materialize(words)
+
+    def _screen(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Split ``rows``, without a shuffle, into those that may have facts and the others."""
+        word, bits = self._filter_place()
+        probed = rows.join(F.broadcast(self._filter), word == F.col("_word"), "left")
+        passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        candidates, others = probed.where(passes), probed.where(~passes)
+        return candidates.drop("_word", "_bits"), others.drop("_word", "_bits")
+
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         tasks = shuffle_partitions(rows.sparkSession)
-        key_types = self.facts.select(*self.keys).dtypes
-        key_hash = F.xxhash64(*(F.col(key).try_cast(dtype) for key, dtype in key_types))
+        key_hash = self._key_hash
         hot_share = max(0.5 / tasks, _SMALLEST_HOT_SHARE)
         hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0]
         is_hot, home = key_hash.isin(hot_hashes), F.pmod(key_hash, F.lit(tasks)).cast("int")
         # Salting by input partition also splits identical rows, and a retried task repeats it.
         own_task = F.when(is_hot, (home + F.spark_partition_id()) % tasks).otherwise(home)
         every_task = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
-        salted = rows.withColumn("_task", own_task).repartitionById(tasks, "_task")
+        salted = rows.withColumn("_task", own_task)
         copies = self.facts.withColumn("_copy", F.explode(every_task))
-        placed = copies.repartitionById(tasks, "_copy").hint("merge")
+        # Spark runs a semi or anti join ahead of a repartition, and would shuffle its result again.
+        if how not in ("left_semi", "left_anti"):
+            salted = salted.repartitionById(tasks, "_task")
+            copies = copies.repartitionById(tasks, "_copy")
         same_task = F.col("_task") == F.col("_copy")
-        return join_on(salted, placed, self.keys, how, same_task).drop("_task", "_copy")
+        joined = join_on(salted, copies.hint("merge"), self.keys, how, same_task)
+        return joined.drop("_task", "_copy")
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -17,10 +17,12 @@ from costward.operators.revisions import REVISION_KEY, REVISION_ORDER, latest_re
 from costward.schema import OUTLIER, PAYMENT, PROCESSED_TYPES, STATE, YEAR
 from costward.sources.dataset import PROVIDER_RAW, PROVIDER_REVISIONS, read_providers, read_table
 from costward.sources.tables import ParquetTable
-from costward.workspace import scratch_folder, small_table
+from costward.workspace import scratch_folder, session_with, small_table
 
 TARGET_FILE_BYTES = 128 * 2**20
 _PROVENANCE = {"revision_id": "bigint", "revised_at": "timestamp"}
+# A task that may keep a file open for each of its few states need not sort its rows, or spill them.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def revisable_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -40,7 +42,9 @@ def merge_revisions(table: ParquetTable, revisions: DataFrame) -> None:
     A revision that is no newer than the stored one is skipped, so revisions may be merged in any
     order and any number of times. Only the states that lose or gain a row are rewritten.
     """
-    stored = table.read()
+    session = session_with(table.spark, _UNSORTED_WRITES)
+    target = dataclasses.replace(table, spark=session, rebalance=False)
+    stored = target.read()
     version = F.struct(*REVISION_ORDER)
     merged = stored.where("revision_id IS NOT NULL").select(*REVISION_KEY, version.alias("merged"))
     newer = (
@@ -53,10 +57,10 @@ def merge_revisions(table: ParquetTable, revisions: DataFrame) -> None:
         return
     losing = latest.attach_to(stored.select(*REVISION_KEY, STATE), "left_semi").select(STATE)
     states = _states_of(losing.union(latest.facts.select(STATE)))
-    kept = latest.attach_to(stored.where(_is_in(states)), "left_anti")
-    # A broadcast join leaves the kept rows grouped by state, so only the new ones are shuffled.
-    target = dataclasses.replace(table, rebalance=not latest.is_broadcast)
-    target.replace_partitions(kept.unionByName(latest.facts.hint("rebalance", STATE)), states)
+    in_place, shuffled = latest.unmatched(stored.where(_is_in(states)))
+    # Rows that stayed in their tasks are still grouped by state, so only the others are gathered.
+    gathered = shuffled.unionByName(latest.facts).hint("rebalance", STATE)
+    target.replace_partitions(in_place.unionByName(gathered), states)
 
 
 def remove_repeated_rows(table: ParquetTable) -> None:

@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -82,6 +83,29 @@ def setting(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def stages_of(spark):
+    """A function that runs a job and returns the metrics of its stages."""
+    context = spark.sparkContext
+    tracker, core = context.statusTracker(), context._jsc.sc()
+
+    def run(job) -> list:
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            job()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        core.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for info in jobs for stage in info.stageIds}
+        # Spark may already have forgotten the stages that it skipped.
+        known = filter(tracker.getStageInfo, stages)
+        return [core.statusStore().lastStageAttempt(stage) for stage in known]
+
+    return run
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Take the paths of very large data: nothing is broadcast or sorted in one task."""

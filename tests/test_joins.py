@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from costward.operators import joins
 from costward.operators.joins import Lookup
 from costward.workspace import small_table
+from tests.builders import column
 from tests.comparison import assert_same_rows
 
 ROWS = [("hot", 0)] * 40 + [(None, 1), (None, 2), ("", 3), ("rare", 4), ("unknown", 5)]
@@ -38,3 +39,19 @@ def test_a_hot_key_is_spread_over_tasks_without_a_broadcast(spark, as_if_huge, s
     tasks = joined.select(F.spark_partition_id().alias("task")).toPandas()["task"]
     assert len(tasks) == 30_000
     assert tasks.value_counts().max() < 30_000 / 6
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_rows_that_cannot_match_are_not_shuffled(spark, as_if_huge, stages_of, how):
+    lookup = Lookup(spark.range(0, 50_000, 100), ["id"])
+    stages = stages_of(lambda: lookup.attach_to(spark.range(50_000), how).collect())
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 3_000
+
+
+@pytest.mark.parametrize("words", [1, 20, 1000], ids=["full", "crowded", "roomy"])
+def test_the_size_of_the_key_filter_changes_no_row(spark, as_if_huge, monkeypatch, words):
+    monkeypatch.setattr(joins, "_MOST_FILTER_WORDS", words)
+    lookup = Lookup(spark.range(0, 1500, 3), ["id"])
+    rows = spark.range(1500).select(F.col("id").cast("int"))
+    assert column(lookup.attach_to(rows, "left_semi"), "id") == list(range(0, 1500, 3))
+    assert column(lookup.attach_to(rows, "left_anti"), "id") == [n for n in range(1500) if n % 3]

@@ -106,6 +106,22 @@ def test_a_merge_moves_rows_and_ignores_repeats_and_older_ones(spark, tmp_path,
     assert set(tmp_path.glob(f"{STATE}=OH/*")) == untouched
 
 
+def test_a_large_merge_leaves_unrevised_rows_out_of_its_shuffles(
+    spark, tmp_path, as_if_huge, stages_of
+):
+    def repeated(rows, ids):
+        return ids.crossJoin(rows).withColumn(NPI, F.col("id"))
+
+    table = revisable_table(spark, str(tmp_path))
+    load_revisable(table, repeated(frame(spark, [provider()]), spark.range(50_000)))
+    moved = frame(spark, [revision(1, 0, state="TX")], "provider_revisions")
+    revisions = repeated(moved, spark.range(0, 50_000, 100)).withColumn("revision_id", F.col("id"))
+    stages = stages_of(lambda: merge_revisions(table, revisions))
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 10_000
+    stored = sorted(map(tuple, table.read().select(NPI, STATE, "revision_id").collect()))
+    assert stored == [(n, "CA", None) if n % 100 else (n, "TX", n) for n in range(50_000)]
+
+
 def test_failing_rows_are_quarantined_with_their_rules(spark, tmp_path):
     raw = [provider(), provider(npi=2, allowed=None), provider(npi=None, state="ca", payment=200.0)]
     run_quality_check(frame(spark, raw), str(tmp_path))
