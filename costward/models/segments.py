@@ -2,6 +2,10 @@
 
 From a cold start k-means needs dozens of passes. So the centres are seeded on a grid that condenses
 the rows, and Lloyd's algorithm then runs on the rows themselves until their segments settle.
+
+That can still take dozens of passes, and two things keep them cheap without changing their outcome.
+The rows are packed into blocks once, since handing them to NumPy costs more than the arithmetic.
+And rows too deep inside a segment to leave it in the next passes are folded into their mean.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +20,12 @@ from pyspark.sql import functions as F
 from costward.operators.cleaning import fill_with_zero
 from costward.schema import BENEFICIARIES, NPI, PAYMENT, PERCENTAGES, SERVICES, YEAR
 from costward.sources.dataset import read_providers
-from costward.workspace import materialize, materialize_as_table, ship_package
+from costward.workspace import (
+    materialize,
+    materialize_as_table,
+    releasing_intermediates,
+    ship_package,
+)
 
 SEGMENT_COUNT = 8
 # The segments have settled when a pass moves at most this share of the rows.
@@ -26,6 +35,8 @@ _VOLUMES = (PAYMENT, BENEFICIARIES, SERVICES)
 _CELL_WIDTHS = (1.0, 2.0**-2, 2.0**-8, 2.0**-50)
 _FEWEST_CELLS_PER_SEGMENT = 100
 _COPIES_PER_CELL = 5
+# Centres tend to keep their course, so rows are folded around their places this many steps ahead.
+_STEPS_AHEAD = 3
 
 
 def with_segments(
@@ -41,10 +52,11 @@ def with_segments(
         ((feature - mean) / deviation if varies else F.lit(0.0)).alias(f"x{index}")
         for index, (feature, (mean, deviation, varies)) in enumerate(zip(features, statistics))
     ]
-    points = materialize_as_table(rows.select(*coordinates))
-    cells = _condense(points, row_count, count * _FEWEST_CELLS_PER_SEGMENT)
-    seeds = KMeans(k=count, seed=seed, tol=0.02, weightCol="weight").fit(cells).clusterCenters()
-    centres = _settle(points, np.array(seeds), SETTLED_SHARE * row_count)
+    with releasing_intermediates():
+        points = materialize_as_table(rows.select(*coordinates))
+        cells = _condense(points, row_count, count * _FEWEST_CELLS_PER_SEGMENT)
+        seeds = KMeans(k=count, seed=seed, tol=0.02, weightCol="weight").fit(cells).clusterCenters()
+        centres = _settle(points, np.array(seeds), SETTLED_SHARE * row_count)
     assign = F.arrow_udf(lambda own: pa.array(_nearest(_matrix(own.flatten()), centres)), "bigint")
     return rows.withColumn("segment", assign(F.struct(*coordinates)).cast("int"))
 
@@ -77,43 +89,126 @@ def _condense(points: DataFrame, row_count: int, fewest_cells: int) -> DataFrame
     return cells.select("features", F.explode(weights).alias("weight"))
 
 
-def _settle(points: DataFrame, centres: np.ndarray, most_moved: float) -> np.ndarray:
+def _settle(points: DataFrame, seeds: np.ndarray, most_moved: float) -> np.ndarray:
     """Move each centre to the mean of its rows until that moves few rows, as it always does."""
-    earlier = None
+    blocks = _pack(points)
+    earlier, (centres, _) = seeds, _segment_means(blocks, seeds, None)
     while True:
-        means, moved = _segment_means(points, centres, earlier)
-        if moved <= most_moved:
-            return centres
-        earlier, centres = centres, means
+        steps = _shifts(earlier, centres)
+        expected = centres + _STEPS_AHEAD * (centres - earlier)
+        # The reach takes in the earlier centres too, against which the moved rows are counted.
+        reach = (_STEPS_AHEAD + 1) * steps + steps.mean() / 2
+        with releasing_intermediates():
+            folded = _fold(blocks, expected, reach)
+            while True:
+                means, moved = _segment_means(folded, centres, earlier)
+                if moved <= most_moved:
+                    return centres
+                earlier, centres = centres, means
+                # Out of reach the folding no longer holds, and slower centres allow a tighter one.
+                strayed = (_shifts(expected, centres) >= reach).any()
+                if strayed or _shifts(earlier, centres).max() < steps.max() / 3:
+                    break
+
+
+def _pack(points: DataFrame) -> DataFrame:
+    """One row per Arrow batch of ``points``: a block in which each of them has the weight 1."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield _block(np.ones(len(batch)), _matrix(batch.columns))
+
+    return materialize(points.mapInArrow(pack, "block binary"))
+
+
+def _fold(blocks: DataFrame, centres: np.ndarray, reach: np.ndarray) -> DataFrame:
+    """Smaller blocks that give the same segment means while each centre stays in its ``reach``.
+
+    A point stays with its centre if every other is farther by more than their two reaches. So does
+    the mean of such points, because a segment is convex, and it replaces them with their weight.
+    """
+    count, width = centres.shape
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for weights, own in _unpack(batches, width):
+            distances = np.sqrt(_squared_distances(own, centres))
+            at_most = (distances + reach[:, None]).min(axis=0)
+            contested = (distances - reach[:, None] <= at_most).sum(axis=0) > 1
+            totals = _totals(distances.argmin(axis=0), weights * ~contested, own, count)
+            totals = totals[:, totals[0] > 0]
+            yield _block(
+                np.hstack([weights[contested], totals[0]]),
+                np.hstack([own[:, contested], totals[1:] / totals[0]]),
+            )
+
+    return materialize(blocks.mapInArrow(fold, blocks.schema))
 
 
 def _segment_means(
-    points: DataFrame, centres: np.ndarray, earlier: np.ndarray | None
+    blocks: DataFrame, centres: np.ndarray, earlier: np.ndarray | None
 ) -> tuple[np.ndarray, int]:
     """One pass: the mean of each centre's rows, and how many rows had another ``earlier`` one."""
-    names = ["segment", "rows", "moved", *points.columns]
+    count, width = centres.shape
+    names = ["segment", "moved", "rows", *(f"x{index}" for index in range(width))]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            own = _matrix(batch.columns)
+        moved, totals = np.zeros(count), np.zeros((1 + width, count))
+        for weights, own in _unpack(batches, width):
             segments = _nearest(own, centres)
-            moved = segments != (-1 if earlier is None else _nearest(own, earlier))
-            addends = [np.ones(len(own)), moved, *own.T]
-            sums = [np.bincount(segments, values, len(centres)) for values in addends]
-            yield pa.record_batch([np.arange(len(centres), dtype=float), *sums], names)
+            has_moved = segments != (-1 if earlier is None else _nearest(own, earlier))
+            moved += np.bincount(segments, weights * has_moved, count)
+            totals += _totals(segments, weights, own, count)
+        yield pa.record_batch([np.arange(count, dtype=float), moved, *totals], names)
 
-    partial = points.mapInArrow(add_up, ", ".join(f"{name} double" for name in names))
+    partial = blocks.mapInArrow(add_up, ", ".join(f"{name} double" for name in names))
     means, all_moved = centres.copy(), 0
-    for segment, rows, moved, *sums in partial.groupBy("segment").sum(*names[1:]).collect():
+    for segment, moved, rows, *sums in partial.groupBy("segment").sum(*names[1:]).collect():
         all_moved += int(moved)
         if rows:
             means[int(segment)] = np.array(sums) / rows
     return means, all_moved
 
 
+def _block(weights: np.ndarray, points: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"block": [np.vstack([weights, points]).tobytes()]})
+
+
+def _unpack(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The weights and the points of each block."""
+    for batch in batches:
+        for block in batch["block"]:
+            values = np.frombuffer(block.as_buffer()).reshape(1 + width, -1)
+            yield values[0], values[1:]
+
+
 def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    return np.column_stack([column.to_numpy() for column in columns])
+    """One row per feature and one column per point, so that NumPy works along long rows."""
+    return np.stack([column.to_numpy() for column in columns])
+
+
+def _totals(
+    segments: np.ndarray, weights: np.ndarray, points: np.ndarray, count: int
+) -> np.ndarray:
+    """One column per segment: its weight, and then the weighted sum of each feature."""
+    addends = [weights, *(weights * points)]
+    return np.array([np.bincount(segments, values, count) for values in addends])
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    distances = np.zeros((len(centres), points.shape[1]))
+    gaps = np.empty_like(distances)
+    for values, places in zip(points, centres.T):
+        np.subtract(values, places[:, None], out=gaps)
+        distances += np.square(gaps, out=gaps)
+    return distances
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    return _squared_distances(points, centres).argmin(axis=0)
+
+
+def _shifts(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """How far each centre has moved."""
+    return np.linalg.norm(after - before, axis=1)

@@ -8,7 +8,7 @@ from costward.models.anomalies import billing_anomaly_scores, score_anomalies
 from costward.models.expected_payment import expected_payment_model, score_payments
 from costward.models.imputation import ESTIMATES, chronic_pct_imputation, estimate_percentages
 from costward.models.outlier_forecast import next_year_outlier_model
-from costward.models.segments import provider_segments, with_segments
+from costward.models.segments import _fold, _pack, _settle, provider_segments, with_segments
 from costward.schema import (
     ALLOWED,
     BENEFICIARIES,
@@ -136,6 +136,32 @@ def test_one_extreme_row_does_not_collapse_the_other_segments(spark):
     assert set(column(segmented, "segment")) == {0, 1, 2, 3}
 
 
+def test_settling_does_not_read_the_rows_again_for_every_pass(spark, stages_of):
+    points = spark.range(20_000, numPartitions=2).select(F.col("id").cast("double"))
+    stages = stages_of(lambda: _settle(points, np.array([[0.0], [1.0]]), 40))
+    assert 20_000 <= sum(stage.inputRecords() for stage in stages) < 2 * 20_000
+
+
+@pytest.mark.parametrize("most_moved", [0, 10])
+def test_folding_ends_at_the_same_centres_as_passes_over_all_rows(spark, most_moved):
+    points = np.random.default_rng(3).normal(size=(3000, 2)) * [2, 1]
+    centres, earlier = points[:4], -1
+    while True:
+        segments = ((points[:, None] - centres) ** 2).sum(2).argmin(1)
+        if (segments != earlier).sum() <= most_moved:
+            break
+        centres, earlier = np.array([points[segments == n].mean(0) for n in range(4)]), segments
+    rows = spark.createDataFrame(points, ["x0", "x1"]).repartition(2)
+    assert _settle(rows, points[:4], most_moved) == pytest.approx(centres, abs=1e-12)
+
+
+def test_only_rows_near_a_border_stay_unfolded(spark):
+    blocks = _pack(spark.range(101, numPartitions=1).select(F.col("id").cast("double")))
+    (block,) = column(_fold(blocks, np.array([[25.0], [75.0]]), reach=np.ones(2)), "block")
+    weights, places = np.frombuffer(block).reshape(2, -1)
+    assert sorted(zip(places, weights)) == [(24, 49), (49, 1), (50, 1), (51, 1), (76, 49)]
+
+
 def test_planted_anomalies_rank_at_the_top_with_their_cause(providers):
     complete = F.col(CHARGED).isNotNull() & (F.col(ALLOWED) > 0) & F.col(NPI).isNotNull()
     planted = complete & (F.pmod(F.xxhash64(NPI, YEAR), F.lit(300)) == 0)
